@@ -1,0 +1,30 @@
+"""The schema rules of stored tables, checked before a write because Parquet checks only on read."""
+
+from pyspark.sql.types import StructType
+
+from millrace.errors import SchemaError
+
+
+def accept_schema(table: StructType, batch: StructType, path: str, may_grow: bool) -> StructType:
+    """The table's schema once it has taken the batch.
+
+    Column order and nullability never matter, and a column never changes its type or spelling.
+    If the table ``may_grow``, the batch can add columns and leave some out.
+
+    Raises:
+        SchemaError: Naming every column that is in the way.
+    """
+    known = {field.name.lower(): field for field in table}
+    added = [field for field in batch.toNullable() if field.name.lower() not in known]
+    problems = [
+        f"{known[field.name.lower()].simpleString()} would become {field.simpleString()}"
+        for field in batch
+        if known.get(field.name.lower(), field).simpleString() != field.simpleString()
+    ]
+    if not may_grow:
+        offered = {name.lower() for name in batch.names}
+        problems += [f"{field.name} is new" for field in added]
+        problems += [f"{name} is missing" for name in table.names if name.lower() not in offered]
+    if problems:
+        raise SchemaError(f"The table {path} refuses the batch: {'; '.join(problems)}")
+    return StructType([*table, *added])
