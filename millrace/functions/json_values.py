@@ -7,22 +7,36 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from millrace.files import unique_token
 from millrace.functions.time import parse_instant
 
+# Spark's parser stops after the first value and overlooks what follows it. A line is therefore
+# parsed as the first element of an array, and is one value only if this seal comes out second.
+_SEAL = f"seal{unique_token()}"
 
-def parse_one_value(text: Column) -> Column:
-    """A variant array whose first element is the parsed text; null if it is not JSON.
 
-    Spark's parser stops after the first value and overlooks what follows. The text is therefore
-    parsed inside an array that ends with the text's own hash; see ``is_one_value``.
-    """
-    seal = F.xxhash64(text).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+def parse_line(text: Column) -> Column:
+    """The parsed text, to be read with ``is_json``, ``is_object``, ``member`` and ``members``."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":0}}]')))
+
+
+def is_json(parsed: Column | str) -> Column:
+    """True if the line was exactly one JSON value."""
+    return F.try_variant_get(parsed, f"$[1].{_SEAL}", "variant").isNotNull()
+
+
+def is_object(parsed: Column | str) -> Column:
+    return F.try_variant_get(parsed, "$[0]", "struct<>").isNotNull()
+
+
+def member(parsed: Column | str, name: str) -> Column:
+    """The variant value of a top-level field, or null if it is absent. Case counts."""
+    return F.try_variant_get(parsed, f'$[0]["{name}"]', "variant")
 
 
-def is_one_value(parsed: Column, text: Column) -> Column:
-    """True if the text behind ``parse_one_value`` was exactly one JSON value."""
-    return F.try_variant_get(parsed, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
+def members(parsed: Column | str) -> Column:
+    """All top-level fields, as a map from name to variant."""
+    return F.try_variant_get(parsed, "$[0]", "map<string,variant>")
 
 
 def _variant_type(value: Column) -> Column:
@@ -80,12 +94,12 @@ def read_as(value: Column, data_type: T.DataType) -> Column:
         elements = value.try_cast("array<variant>")
         return F.transform(elements, lambda element: read_as(element, data_type.elementType))
     if isinstance(data_type, T.MapType):
-        members = value.try_cast("map<string,variant>")
-        return F.transform_values(members, lambda _, member: read_as(member, data_type.valueType))
+        entries = value.try_cast("map<string,variant>")
+        return F.transform_values(entries, lambda _, entry: read_as(entry, data_type.valueType))
     if isinstance(data_type, T.StructType):
-        members = value.try_cast("map<string,variant>")
-        fields = [read_as(members[f.name], f.dataType).alias(f.name) for f in data_type]
-        return F.when(members.isNotNull(), F.struct(*fields))
+        entries = value.try_cast("map<string,variant>")
+        fields = [read_as(entries[f.name], f.dataType).alias(f.name) for f in data_type]
+        return F.when(entries.isNotNull(), F.struct(*fields))
     if isinstance(data_type, T.IntegralType):
         allowed = ["BIG"]
     elif isinstance(data_type, T.NumericType):

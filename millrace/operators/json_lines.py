@@ -1,75 +1,83 @@
 """From raw JSON Lines to typed rows, without losing a line or a value.
 
-A line is parsed once into a map of variants. Columns, faults and rescued fields all come from it.
+A line is parsed once into a variant. Columns, faults and rescued fields all come from that.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
+from millrace.functions import json_values as values
 from millrace.functions.columns import column
-from millrace.functions.json_values import (
-    column_type,
-    common_type,
-    has_value,
-    is_one_value,
-    json_type,
-    parse_one_value,
-    read_as,
-)
 from millrace.functions.keys import is_blank
+from millrace.operators.skew import spread
 
 LINE = "raw_line"
-FIELDS = "_fields"
 FAULT = "_fault"
 RESCUED = "_rescued"
+_PARSED = "_parsed"
+
+# Parsing costs far more per byte than the scan by which Spark sizes its tasks.
+_BYTES_PER_TASK = 256 << 10
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Parse the column ``raw_line``, leaving out blank lines.
+    """Parse the column ``raw_line`` for the other functions here, leaving out blank lines.
 
-    Adds ``_fields``, the members of a line that is exactly one JSON object, and ``_fault``, which
-    is 'malformed' or 'not_object' for any other line.
+    Adds ``_fault``: null for exactly one JSON object, else 'malformed' or 'not_object'.
 
     Of a name repeated in an object the last counts. Spark offers that only as a setting, which
-    this switches on in the session of ``lines``; a micro-batch has a session of its own.
+    this switches on in the session of ``lines``.
     """
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    line, parsed = F.col(LINE), F.col("_parsed")
-    is_json = is_one_value(parsed, line)
-    members = F.try_variant_get(parsed, "$[0]", "map<string,variant>")
+    fault = F.when(~values.is_json(_PARSED), "malformed").when(
+        ~values.is_object(_PARSED), "not_object"
+    )
     return (
-        lines.where(~is_blank(line))
-        .withColumn("_parsed", parse_one_value(line))
-        .withColumn(FIELDS, F.when(is_json, members))
-        .withColumn(FAULT, F.when(~is_json, "malformed").when(F.isnull(FIELDS), "not_object"))
-        .drop("_parsed")
+        spread(lines.where(~is_blank(LINE)), _BYTES_PER_TASK)
+        .withColumn(_PARSED, values.parse_line(F.col(LINE)))
+        .withColumn(FAULT, fault)
     )
 
 
+def object_members() -> Column:
+    """Over ``parse_lines``: the line's fields as a map of variants, or null if it has a fault.
+
+    Use an outer explode on it. For an inner one the optimiser adds a filter that parses again.
+    """
+    return F.when(F.isnull(FAULT), values.members(_PARSED))
+
+
 def decode_fields(parsed: DataFrame, schema: StructType, strict: Sequence[str] = ()) -> DataFrame:
-    """Replace ``_fields`` by one column per field of ``schema``, matching names case-sensitively.
+    """Give parsed lines one column per field of ``schema``, matching names case-sensitively.
 
     A value that does not fit a ``strict`` field gives its line the fault 'bad_<field>'. Any other
-    such value reads as null and is kept in the map ``_rescued`` as JSON text, and so is every
-    field that the schema does not know.
+    such value reads as null and is kept in ``_rescued``, the text of a JSON object, and so is
+    every field that the schema does not know.
     """
-    fields = F.col(FIELDS)
-    typed = parsed.withColumns({f.name: read_as(fields[f.name], f.dataType) for f in schema})
-    misfit = {name: column(name).isNull() & has_value(fields[name]) for name in schema.names}
-    misfits = F.array(*(F.when(failed, name) for name, failed in misfit.items()))
-    fault = F.coalesce(FAULT, *(F.when(misfit[name], f"bad_{name}") for name in strict))
+    raw = {name: values.member(_PARSED, name) for name in schema.names}
+    typed = {field.name: values.read_as(raw[field.name], field.dataType) for field in schema}
+    misfit = {
+        field.name: column(field.name).isNull() & values.has_value(raw[field.name])
+        for field in schema
+        if field.dataType != StringType()
+    }
+    faults = [F.when(misfit[name], f"bad_{name}") for name in strict if name in misfit]
+    misfits = [F.when(failed, name) for name, failed in misfit.items() if name not in strict]
 
     def is_left_over(name: Column, _: Column) -> Column:
-        return ~name.isin(schema.names) | F.array_contains(F.col("_misfits"), name)
+        is_misfit = (F.size("_misfits") > 0) & F.array_contains("_misfits", name)
+        return ~name.isin(schema.names) | is_misfit
 
-    rescued = F.transform_values(F.map_filter(fields, is_left_over), lambda _, v: F.to_json(v))
     return (
-        typed.withColumns({FAULT: fault, "_misfits": misfits.cast("array<string>")})
-        .withColumn(RESCUED, rescued)
-        .drop(FIELDS, "_misfits")
+        parsed.withColumns(typed)
+        .withColumn(FAULT, F.coalesce(FAULT, *faults))
+        .withColumn("_misfits", F.array_compact(F.array(*misfits).cast("array<string>")))
+        .withColumn(RESCUED, F.map_filter(values.members(_PARSED), is_left_over))
+        .withColumn(RESCUED, F.when(F.size(RESCUED) > 0, F.to_json(RESCUED)))
+        .drop(_PARSED, "_misfits")
     )
 
 
@@ -86,31 +94,31 @@ def field_types(
     """
     carried = [column(seen_at).alias("first_seen")] if seen_at else []
     first_seen = [F.min("first_seen").alias("first_seen")] if seen_at else []
-    # An inner explode would make the optimiser add a filter that parses each line again.
-    members = parsed.select(*carried, F.explode_outer(FIELDS).alias("field", "value"))
     kinds = (
-        members.where(F.isnotnull("field") & ~F.col("field").isin(list(skip)))
-        .groupBy("field", column_type(F.col("value")).alias("kind"))
+        parsed.select(*carried, F.explode_outer(object_members()).alias("field", "value"))
+        .where(F.isnotnull("field") & ~F.col("field").isin(list(skip)))
+        .groupBy("field", values.column_type(F.col("value")).alias("kind"))
         .agg(F.count("*").alias("lines"), *first_seen)
     )
     return kinds.groupBy("field").agg(
-        common_type("kind").alias("field_type"), F.sum("lines").alias("lines"), *first_seen
+        values.common_type("kind").alias("field_type"), F.sum("lines").alias("lines"), *first_seen
     )
 
 
 def list_rescued(rows: DataFrame, *carried: str) -> DataFrame:
     """One row per rescued field of a stored table, with its JSON type and its value."""
+    rescued = F.parse_json(RESCUED).cast("map<string,variant>")
     value, kind = F.col("_value"), F.col("json_type")
     return (
-        rows.select(*carried, F.explode(RESCUED).alias("field", "raw_json"))
-        .withColumn("_value", F.parse_json("raw_json"))
-        .withColumn("json_type", json_type(value))
+        rows.where(F.isnotnull(RESCUED))
+        .select(*carried, F.explode(rescued).alias("field", "_value"))
+        .withColumn("json_type", values.json_type(value))
         .select(
             *carried,
             "field",
             kind,
             F.when(kind.isin("string", "boolean"), value.try_cast("string")).alias("text_value"),
             F.when(kind == "number", value.try_cast("double")).alias("number_value"),
-            "raw_json",
+            F.to_json(value).alias("raw_json"),
         )
     )

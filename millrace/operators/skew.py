@@ -41,6 +41,27 @@ def settled(rows: DataFrame, label: str) -> DataFrame:
     return rows if is_small(rows) else materialize(rows, label)
 
 
+def spread(rows: DataFrame, bytes_per_task: int) -> DataFrame:
+    """Give costly work on a small input more than the one or two tasks that its scan has."""
+    if rows.isStreaming or not is_small(rows):
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, estimated_bytes(rows) // bytes_per_task)
+    return rows.repartition(tasks) if tasks > 1 else rows
+
+
+def clustered_for_writing(rows: DataFrame, by: Sequence[str], folders: int = 64) -> DataFrame:
+    """Bring the rows of each output folder together, so that it gets few files.
+
+    Rebalancing lets several tasks write a large folder, but would leave all the folders of a
+    small input to a single task.
+    """
+    if not is_small(rows):
+        return rows.hint("rebalance", *by)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(min(cores, folders), *by)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that would each fill over half of an average shuffle partition.
 

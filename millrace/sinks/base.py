@@ -81,9 +81,9 @@ class FanOut(Sink):
 
 
 @contextmanager
-def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+def persisted(rows: DataFrame, only_if: bool = True) -> Iterator[DataFrame]:
     """Keep rows cached inside a ``with`` block, unless an outer block already does."""
-    if rows.is_cached:
+    if rows.is_cached or not only_if:
         yield rows
         return
     try:

@@ -10,6 +10,7 @@ from millrace.errors import SettingsError
 from millrace.files import Folder
 from millrace.functions.columns import Names, as_names, columns, require_keys
 from millrace.functions.keys import bucket_of
+from millrace.operators.skew import clustered_for_writing
 from millrace.sinks.base import counting
 from millrace.sources.tables import read_table
 
@@ -28,13 +29,13 @@ def write_by_key(
 ) -> int:
     """Write a new table in which all rows of a key share a partition. Returns the row count.
 
-    Rebalancing, unlike repartitioning, lets several tasks write a large bucket and one task write
-    several small ones. So neither a hot key nor the number of buckets limits parallelism.
+    A large bucket is written by several tasks, so neither a hot key nor the number of buckets
+    limits parallelism.
     """
     keys = as_names(keys)
     require_keys(rows, keys, "batch")
     placed = rows.select("*", bucket_of(columns(keys), buckets).alias(bucket_column))
-    placed, count = counting(placed.hint("rebalance", bucket_column))
+    placed, count = counting(clustered_for_writing(placed, [bucket_column], buckets))
     placed.write.partitionBy(bucket_column).parquet(path)
     return count()
 

@@ -46,7 +46,7 @@ class JsonFields:
     """What is known in advance about the fields of a JSON feed. Schemas may be given as DDL.
 
     A field that gets no column, and a value that does not fit its column, go to the row's
-    ``_rescued`` map, so no setting here loses data.
+    ``_rescued`` column, so no setting here loses data.
 
     Attributes:
         declared: Fields that are columns from the start.
@@ -95,6 +95,10 @@ class StreamSchema:
         """Whether the schema is still to be inferred, once and for all."""
         return self.fields.infer == "first_batch" and not self._journal.latest()
 
+    def is_open(self) -> bool:
+        """Whether the next batch can add columns."""
+        return self.fields.infer == "always" or self.awaits_first_batch()
+
     def extend(self, parsed: DataFrame, reserved_prefix: str = "_") -> T.StructType:
         """Add the new fields of a parsed batch, store the result and return it.
 
@@ -102,7 +106,7 @@ class StreamSchema:
             reserved_prefix: Marks the names that later steps use for columns of their own.
         """
         schema = self.current()
-        if self.fields.infer == "always" or self.awaits_first_batch():
+        if self.is_open():
             for name, data_type in self._new_fields(parsed, schema, reserved_prefix).items():
                 log.info("Adding %s %s to %s", name, data_type.simpleString(), self.location)
                 schema.add(name, data_type)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from millrace.files import Folder
 from millrace.functions.time import EXACT_JSON_TIMES
 from millrace.operators.json_lines import LINE
+from millrace.operators.skew import clustered_for_writing
 
 _OPTIONS = {
     # Small row groups let Spark split a slot's files among all cores, however few files it has.
@@ -68,7 +69,7 @@ class Replay:
             slotted = slotted.select(LINE, "_due", *files_by)
         self.schema = slotted.drop("_due", *files_by).schema
         if files_by:
-            slotted = slotted.hint("rebalance", *files_by)
+            slotted = clustered_for_writing(slotted, files_by)
         writer = slotted.write.format(format).options(**_OPTIONS[format])
         writer.partitionBy("_due", *files_by).save(self._folder / "waiting")
         self._folder.create("inbox")

@@ -60,10 +60,8 @@ class Enricher(Sink):
         self.output.close()
 
     def _enrich(self, rows: DataFrame, snapshot: Snapshot, batch: BatchId) -> int:
-        if is_small(rows) or is_small(snapshot.rows):
-            return self.output.write(self._join(rows, snapshot, batch.number), batch)
         # A join of two large sides reads the batch again to find its hot keys.
-        with persisted(rows):
+        with persisted(rows, only_if=not (is_small(rows) or is_small(snapshot.rows))):
             return self.output.write(self._join(rows, snapshot, batch.number), batch)
 
     def _join(self, rows: DataFrame, snapshot: Snapshot, batch_no: int) -> DataFrame:

@@ -31,30 +31,34 @@ class JsonDecoder(Sink):
         self.reserved_prefix = reserved_prefix
 
     def prepare(self, rows: DataFrame) -> None:
-        good, bad = self._split(parse_lines(rows), self.schema.current(), rows.columns)
+        good, bad = _split(self._decode(parse_lines(rows), self.schema.current()), rows.columns)
         self.quarantine.prepare(bad)
         # A table of fixed schema must not be created before the first batch has shaped it.
         if not self.schema.awaits_first_batch():
             self.output.prepare(good)
 
     def write(self, rows: DataFrame, batch: BatchId) -> int:
-        with persisted(parse_lines(rows)) as parsed:
+        parsed = parse_lines(rows)
+        with persisted(parsed, only_if=self.schema.is_open()):
             schema = self.schema.extend(parsed, self.reserved_prefix)
-            good, bad = self._split(parsed, schema, rows.columns)
-            self.quarantine.write(bad, batch)
-            return self.output.write(good, batch)
+            with persisted(self._decode(parsed, schema)) as decoded:
+                good, bad = _split(decoded, rows.columns)
+                self.quarantine.write(bad, batch)
+                return self.output.write(good, batch)
 
     def close(self) -> None:
         self.output.close()
         self.quarantine.close()
 
-    def _split(
-        self, parsed: DataFrame, schema: StructType, line_columns: list[str]
-    ) -> tuple[DataFrame, DataFrame]:
+    def _decode(self, parsed: DataFrame, schema: StructType) -> DataFrame:
         decoded = decode_fields(parsed, schema, self.schema.fields.strict)
-        good = decoded.where(F.isnull(FAULT)).drop(FAULT, LINE)
-        bad = decoded.where(F.isnotnull(FAULT)).select(*line_columns, F.col(FAULT).alias("reason"))
-        return good, bad
+        return decoded.withColumn(LINE, F.when(F.isnotnull(FAULT), F.col(LINE)))
+
+
+def _split(decoded: DataFrame, line_columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    good = decoded.where(F.isnull(FAULT)).drop(FAULT, LINE)
+    bad = decoded.where(F.isnotnull(FAULT)).select(*line_columns, F.col(FAULT).alias("reason"))
+    return good, bad
 
 
 class FieldCatalog(Sink):

@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from contextlib import nullcontext
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -72,7 +71,7 @@ class Replicator(Sink):
         if rows.isEmpty():
             log.info("Batch %d is empty", batch.number)
             return 0
-        with persisted(rows) if self.rejects else nullcontext():
+        with persisted(rows, only_if=self.rejects is not None):
             if self.rejects:
                 self.rejects.write(rows.where(~all_present(self.keys)), batch)
             written = self.collection.write(self._winners(rows), batch)
