@@ -11,6 +11,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# Writer options for folders that a rename or a version file marks as complete.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def unique_token() -> str:
     """A random name part that no other run will pick."""
@@ -49,6 +52,7 @@ class Folder:
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._locate(name))]
 
     def size_bytes(self, name: str = "") -> int:
+        """The size of a file, or of all the files below a folder."""
         return self._fs.getContentSummary(self._locate(name)).getLength()
 
     def rename(self, name: str, new_name: str) -> None:
@@ -65,6 +69,7 @@ class Folder:
         return name
 
     def reserved(self) -> set[str]:
+        """The names that this object has reserved and not discarded."""
         return set(self._reserved)
 
     def discard(self, name: str) -> None:
@@ -75,14 +80,13 @@ class Folder:
         self._reserved.remove(name)
 
     @contextmanager
-    def publishing(self, name: str) -> Iterator[str]:
-        """Yield a hidden path to write to, which becomes ``name`` if the block succeeds."""
-        draft = self.reserve("_draft-")
+    def draft(self) -> Iterator[str]:
+        """Yield a name that readers ignore. What the block does not rename is discarded."""
+        name = self.reserve("_draft-")
         try:
-            yield self / draft
-            self.rename(draft, name)
+            yield name
         finally:
-            self.discard(draft)
+            self.discard(name)
 
     def read_json(self, name: str) -> Any:
         source = self._fs.open(self._locate(name))
@@ -92,12 +96,14 @@ class Folder:
             source.close()
 
     def write_json(self, name: str, content: Any) -> None:
-        with self.publishing(name) as draft:
-            target = self._fs.create(self._path_class(draft), False)
+        """Store a new file, which appears whole or not at all."""
+        with self.draft() as draft:
+            target = self._fs.create(self._locate(draft), False)
             try:
                 target.write(json.dumps(content, indent=1).encode())
             finally:
                 target.close()
+            self.rename(draft, name)
 
 
 class Journal:

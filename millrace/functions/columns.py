@@ -1,8 +1,6 @@
 """Helpers for column names that come from settings or from the data."""
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
-from operator import and_
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +11,7 @@ Names = str | Sequence[str]
 
 
 def as_names(names: Names) -> list[str]:
+    """One name or several, as a list."""
     return [names] if isinstance(names, str) else list(names)
 
 
@@ -22,20 +21,24 @@ def quoted(name: str) -> str:
 
 
 def column(name: str) -> Column:
-    return F.col(quoted(name))
+    """The top-level column of that name, whatever characters it has."""
+    return F.expr(quoted(name))
 
 
 def columns(names: Iterable[str]) -> list[Column]:
+    """``column`` for each of the names."""
     return [column(name) for name in names]
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(and_, conditions)
-
-
 def all_present(names: Iterable[str]) -> Column:
     """True where none of the named columns is null."""
-    return all_of(column(name).isNotNull() for name in names)
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
+
+
+def equal_columns(pairs: Mapping[str, str], null_safe: bool = False) -> Column:
+    """True where each named column equals its partner. Null equals null only if ``null_safe``."""
+    equals = "<=>" if null_safe else "="
+    return F.expr(" AND ".join(f"{quoted(a)} {equals} {quoted(b)}" for a, b in pairs.items()))
 
 
 def require_keys(rows: DataFrame, keys: Iterable[str], role: str) -> None:

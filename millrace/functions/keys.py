@@ -32,12 +32,17 @@ def id_verdict(key: Column) -> Column:
 
 
 def key_hash(keys: Sequence[str]) -> Column:
+    """A 64-bit stand-in for the values of the key columns. It is never null."""
     return F.xxhash64(*columns(keys))
 
 
 def bucket_of(key: Sequence[Column], buckets: int) -> Column:
-    """A partition number that depends on the key's values alone."""
-    return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
+    """A partition number that depends on the key's values alone.
+
+    It uses the hash by which Spark shuffles. If ``buckets`` divides the number of shuffle
+    partitions, each partition of rows that were grouped by the key lies in a single bucket.
+    """
+    return F.pmod(F.hash(*key), F.lit(buckets))
 
 
 def normalized_key(key: Column | str) -> Column:

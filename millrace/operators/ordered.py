@@ -10,9 +10,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.execution import hot_key_slices
 from millrace.functions.columns import columns
 from millrace.operators.skew import has_key_in, hot_keys
-from millrace.session import shuffle_partitions
 from millrace.workspace import materialize
 
 Fold = tuple[Callable[[str], Column], Column]
@@ -80,6 +80,6 @@ def _cut_into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFram
     The input partition breaks ties, which lets a long run of equal rows span several ranges.
     """
     ranged = rows.withColumn("_range", F.spark_partition_id()).repartitionByRange(
-        shuffle_partitions(rows.sparkSession), *order, "_range"
+        hot_key_slices(rows.sparkSession) // 2, *order, "_range"
     )
     return materialize(ranged.withColumn("_range", F.spark_partition_id()), "ranges")

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.execution import settled
 from millrace.functions.columns import column, columns
 from millrace.operators.ordered import with_preceding
-from millrace.operators.skew import settled
 
 
 def distribution(

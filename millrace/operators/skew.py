@@ -7,67 +7,37 @@ only while it is under ``spark.sql.autoBroadcastJoinThreshold``.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from millrace.functions.columns import all_of, all_present, column, columns
+from pyspark.sql.types import IntegralType, TimestampType
+
+from millrace.execution import (
+    estimated_bytes,
+    fits_broadcast,
+    hot_key_slices,
+    is_small,
+    shuffle_partitions,
+)
+from millrace.functions.columns import all_present, columns, equal_columns
 from millrace.functions.keys import key_hash
-from millrace.session import shuffle_partitions
-from millrace.workspace import materialize
 
+# Lighter keys than the heaviest 1,024 have under a thousandth of the rows each, and join unsalted.
 MAX_HOT_KEYS = 1024
+
 _SAMPLE_BYTES = 1 << 20
 _MIN_SAMPLE_FRACTION = 0.001
 _MIN_SAMPLED_ROWS = 8
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size estimate, or the size of the inputs if less: joins are estimated as products."""
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    leaves = plan.collectLeaves()
-    inputs = sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
-    return min(int(plan.stats().sizeInBytes()), inputs)
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether the rows are under the session's broadcast threshold, and so fit any one task."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
-
-
-def settled(rows: DataFrame, label: str) -> DataFrame:
-    """The rows in a form that is cheap to read again: written down, unless they are small."""
-    return rows if is_small(rows) else materialize(rows, label)
-
-
-def spread(rows: DataFrame, bytes_per_task: int) -> DataFrame:
-    """Give costly work on a small input more than the one or two tasks that its scan has."""
-    if rows.isStreaming or not is_small(rows):
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, estimated_bytes(rows) // bytes_per_task)
-    return rows.repartition(tasks) if tasks > 1 else rows
-
-
-def clustered_for_writing(rows: DataFrame, by: Sequence[str], folders: int = 64) -> DataFrame:
-    """Bring the rows of each output folder together, so that it gets few files.
-
-    Rebalancing lets several tasks write a large folder, but would leave all the folders of a
-    small input to a single task.
-    """
-    if not is_small(rows):
-        return rows.hint("rebalance", *by)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(min(cores, folders), *by)
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that would each fill over half of an average shuffle partition.
 
     They are found in a sample and decide only where rows go, never which rows come out.
     """
-    if is_small(rows):
+    if rows.isStreaming or is_small(rows):
         return []
     fraction = min(1.0, max(_MIN_SAMPLE_FRACTION, _SAMPLE_BYTES / max(estimated_bytes(rows), 1)))
     sample = rows.select(key_hash(keys).alias("key")).sample(fraction, seed=0)
@@ -78,6 +48,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 
 
 def has_key_in(keys: Sequence[str], hashes: Sequence[int]) -> Column:
+    """True for the rows whose key is among the given ``hot_keys``."""
     return key_hash(keys).isin(list(hashes))
 
 
@@ -85,90 +56,96 @@ def lookup_join(
     left: DataFrame,
     right: DataFrame,
     on: Mapping[str, str],
+    how: Literal["left", "left_anti"] = "left",
     *,
     where: Column | None = None,
     left_hot: Sequence[int] | None = None,
     right_hot: Sequence[int] | None = (),
     right_in_place: bool = False,
 ) -> DataFrame:
-    """Left outer equi-join of two frames that share no column name.
+    """Equi-join of two frames that share no column name, with no task left to a single key.
 
     Args:
         on: Each left key column with the right key column it must equal.
         where: A condition on the left row, without which it matches nothing.
         left_hot: The left side's ``hot_keys``; None to look for them.
-        right_hot: The same for the right side. The default suits a side with one row per key.
+        right_hot: The same for the right side of a 'left' join. The default suits a side with
+            one row per key.
         right_in_place: The right side is cached by its key and should not be shuffled again.
     """
     left_keys, right_keys = list(on), list(on.values())
-    same_key = all_of(column(a) == column(b) for a, b in on.items())
+    same_key = equal_columns(on)
     match = same_key if where is None else same_key & where
-    if left.isStreaming or (not right_in_place and is_small(right)):
-        return left.join(right, match, "left")
+    if not right_in_place and fits_broadcast(right):
+        return left.join(right, match, how)
 
     if right_hot is None:
         right_hot = hot_keys(right.where(all_present(right_keys)), right_keys)
-    if not right_in_place and is_small(left):
-        right = right.join(left.select(columns(left_keys)), same_key, "left_semi")
+    if not left.isStreaming and fits_broadcast(left):
+        # A small batch picks its partners out of a large table before anything is shuffled.
+        right, left_hot = right.join(left, same_key, "left_semi"), []
     if left_hot is None:
         left_hot = hot_keys(left, left_keys)
 
-    def split_off(hashes: Sequence[int]) -> tuple[DataFrame, DataFrame]:
-        nonlocal left, right
-        in_left, in_right = has_key_in(left_keys, hashes), has_key_in(right_keys, hashes)
-        part = left.where(in_left), right.where(in_right)
-        left, right = left.where(~in_left), right.where(~in_right)
-        return part
-
     parts = []
     if right_hot:
-        parts.append(_join_to_crowd(*split_off(right_hot), match, right_keys))
-    if left_hot and right_in_place:
-        parts.append(_salted_join(*split_off(left_hot), match, "left"))
-    if left_hot and not right_in_place:
-        joined = _salted_join(
-            left,
-            right,
-            match,
-            "left",
-            has_key_in(left_keys, left_hot),
-            has_key_in(right_keys, left_hot),
-        )
+        crowded_left, left = _split(left, left_keys, right_hot)
+        crowd, right = _split(right, right_keys, right_hot)
+        parts.append(_join_to_crowd(crowded_left, crowd, match, right_keys))
+    if not left_hot:
+        parts.append(left.join(right, match, how))
+    elif right_in_place:
+        hot_left, left = _split(left, left_keys, left_hot)
+        partners = right.where(has_key_in(right_keys, left_hot))
+        parts += [left.join(right, match, how), _salted_join(hot_left, partners, match, how)]
     else:
-        joined = left.join(right, match, "left")
-    for part in parts:
-        joined = joined.unionByName(part)
-    return joined
+        is_hot = has_key_in(left_keys, left_hot), has_key_in(right_keys, left_hot)
+        parts.append(_salted_join(left, right, match, how, *is_hot))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _split(
+    rows: DataFrame, keys: Sequence[str], hashes: Sequence[int]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with one of the given keys, and all the others."""
+    chosen = has_key_in(keys, hashes)
+    return rows.where(chosen), rows.where(~chosen)
 
 
 def _salted_join(
-    spread: DataFrame,
+    dealt: DataFrame,
     copied: DataFrame,
     match: Column,
     how: str,
-    spread_if: Column | bool = True,
+    deal_if: Column | bool = True,
     copy_if: Column | bool = True,
 ) -> DataFrame:
-    """Deal one side's rows over all tasks and give each task a copy of their partners.
-
-    The salt is the number of the input partition. Unlike a hash of the row it separates identical
-    rows, and unlike a random number it is the same when a lost task runs again.
-    """
-    salts = shuffle_partitions(spread.sparkSession)
-    salt = F.when(F.lit(spread_if), F.spark_partition_id() % salts).otherwise(0)
+    """Deal one side's rows over all tasks and give each task a copy of their partners."""
+    salts = hot_key_slices(dealt.sparkSession)
+    salt = F.when(F.lit(deal_if), F.pmod(_scatter(dealt), F.lit(salts))).otherwise(0)
     last_salt = F.when(F.lit(copy_if), salts - 1).otherwise(0)
     copies = copied.withColumn("_copy", F.explode(F.sequence(F.lit(0), last_salt)))
     return (
-        spread.withColumn("_salt", salt)
-        .join(copies, match & (F.col("_salt") == F.col("_copy")), how)
+        dealt.withColumn("_salt", salt)
+        .join(copies, match & F.expr("_salt = _copy"), how)
         .drop("_salt", "_copy")
     )
 
 
+def _scatter(rows: DataFrame) -> Column:
+    """A number that differs among the rows of a key: a hash of two cheap columns and the task.
+
+    The task separates identical rows. Unlike a random number, the result is the same when a lost
+    task runs again, so no row goes to two places or to none.
+    """
+    cheap = [f.name for f in rows.schema if isinstance(f.dataType, IntegralType | TimestampType)]
+    return F.hash(F.spark_partition_id(), *columns(cheap[:2]))
+
+
 def _join_to_crowd(
     left: DataFrame, right: DataFrame, match: Column, right_keys: Sequence[str]
 ) -> DataFrame:
-    """Left outer join for keys with very many right rows: those are spread instead."""
+    """Left outer join for keys with very many right rows: those are dealt out instead."""
     matched = _salted_join(right, left, match, "inner")
     unmatched = left.join(right.select(columns(right_keys)).distinct(), match, "left_anti")
-    return matched.unionByName(unmatched, allowMissingColumns=True)
+    return unmatched.unionByName(matched, allowMissingColumns=True)

@@ -28,13 +28,16 @@ class ChangeLog:
 
     @property
     def order(self) -> list[str]:
+        """The columns by which changes apply, first to last."""
         return [self.time, self.position]
 
     @property
     def is_delete(self) -> Column:
+        """True for a change that removes its key; never null."""
         return column(self.delete_flag).eqNullSafe(True)
 
     def last_changes(self, changes: DataFrame) -> DataFrame:
+        """Each key's last change, which alone decides its state."""
         return last_per_key(changes, self.key, self.order)
 
 
@@ -52,9 +55,9 @@ def apply_changes(
 ) -> DataFrame:
     """The dimension after all the changes, with the snapshot's columns."""
     changed = changes.select(column(log.key).alias("_changed")).distinct()
-    untouched = lookup_join(snapshot, changed, {log.key: "_changed"}).where("_changed IS NULL")
+    untouched = lookup_join(snapshot, changed, {log.key: "_changed"}, "left_anti")
     written = log.last_changes(changes).where(~log.is_delete)
-    return untouched.drop("_changed").unionByName(written.select(_shaped_like(changes, snapshot)))
+    return untouched.unionByName(written.select(_shaped_like(changes, snapshot)))
 
 
 def version_history(
@@ -106,7 +109,7 @@ def changed_since(
     )
     new = F.col("new")
     change_type = (
-        F.when(F.col("old_rows").isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+        F.when(F.isnull("old_rows"), "added").when(new.isNull(), "removed").otherwise("changed")
     )
     return (
         newest.join(held, log.key, "left")

@@ -13,7 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.sinks.base import persisted
+from millrace.execution import persisted
 
 BATCH_INPUTS = ["input_rows", "cache_hit", "memory_pct"]
 RUN_INPUTS = ["cache_mode", "workers", "table_bytes"]

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.execution import settled
 from millrace.functions.time import seconds_between
 from millrace.operators.ordered import with_preceding
-from millrace.operators.skew import hot_keys, lookup_join, settled
+from millrace.operators.skew import hot_keys, lookup_join
 from millrace.reports.log import attempts
 
 

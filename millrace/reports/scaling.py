@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.execution import settled
 from millrace.operators.ordered import with_preceding
-from millrace.operators.skew import lookup_join, settled
+from millrace.operators.skew import lookup_join
 from millrace.reports.log import successes, with_run
 
 MIN_BATCH_SIZES = 30

@@ -1,5 +1,6 @@
-"""The schema rules of stored tables, checked before a write because Parquet checks only on read."""
+"""The schema rules of stored tables. They are checked on writing; Parquet checks on reading."""
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millrace.errors import SchemaError
@@ -28,3 +29,8 @@ def accept_schema(table: StructType, batch: StructType, path: str, may_grow: boo
     if problems:
         raise SchemaError(f"The table {path} refuses the batch: {'; '.join(problems)}")
     return StructType([*table, *added])
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that the optimiser knows to be empty and so runs no task for."""
+    return spark.createDataFrame([], schema).limit(0)

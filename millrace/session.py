@@ -1,7 +1,9 @@
 """Spark session settings. Every job also runs on a session that the caller built."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -13,18 +15,44 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a call site for each column expression is a large share of a short batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With isolation every stream gets a class loader of its own, and compiles all code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# On a local disk the default checkpoint manager starts several processes for each rename.
+LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+
+class StorageMemory(NamedTuple):
+    """The memory that all executors together have for cached data, and how much of it is used."""
+
+    total_bytes: int
+    used_bytes: int
+
+    @property
+    def used_pct(self) -> float:
+        return 100 * self.used_bytes / self.total_bytes
+
 
 def build_session(
     name: str = "millrace", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get a session with the recommended settings, overridden by ``settings``."""
-    builder = SparkSession.builder.appName(name)
+    builder = SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS)
     if master:
-        builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if is_local(master) else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    """Whether a master URL runs all tasks in one process."""
+    return master.partition("[")[0] == "local"
 
 
 @contextmanager
@@ -43,6 +71,9 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iter
                 spark.conf.set(name, value)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def storage_memory(spark: SparkSession) -> StorageMemory:
+    """The cluster's storage memory now. It is fetched as text, in one call for all executors."""
+    pairs = spark.sparkContext._jsc.sc().getExecutorMemoryStatus().values().mkString()
+    sizes = [int(size) for size in re.findall(r"-?\d+", pairs)]
+    total, free = sum(sizes[0::2]), sum(sizes[1::2])
+    return StorageMemory(total, total - free)

@@ -1,14 +1,15 @@
 """An append-only Parquet table that takes each batch exactly once."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from millrace.files import Folder, Journal
-from millrace.sinks.base import BatchId, Sink, counting
-from millrace.sinks.schemas import accept_schema
+from millrace.execution import counting
+from millrace.files import NO_SUCCESS_FILE, Folder, Journal
+from millrace.schemas import accept_schema
+from millrace.sinks.base import BatchId, Sink
 from millrace.sources.tables import SCHEMA_FOLDER, read_table, stream_table
 
 log = logging.getLogger(__name__)
@@ -43,10 +44,12 @@ class AppendTable(Sink):
 
     @property
     def schema(self) -> StructType | None:
+        """The columns of the table, or None if it has not been created yet."""
         stored = self._schemas.latest()
         return StructType.fromJson(stored) if stored else None
 
     def has(self, batch: BatchId) -> bool:
+        """Whether rows of the batch are in the table."""
         return self._folder.exists(_folder_name(batch))
 
     def prepare(self, rows: DataFrame) -> None:
@@ -58,19 +61,20 @@ class AppendTable(Sink):
             self._schemas.add(schema.jsonValue())
 
     def write(self, rows: DataFrame, batch: BatchId | None = None) -> int:
+        """Append the rows, unless they are a batch that the table has already."""
         name = _folder_name(batch or BatchId.one_off())
         if self._folder.exists(name):
             log.info("Batch %s is in %s already", batch, self.path)
             return self.spark.read.schema(self.schema).parquet(self._folder / name).count()
         self.prepare(rows)
-        counted, count = counting(rows.withColumns(self.split_by) if self.split_by else rows)
-        with self._folder.publishing(name) as draft:
-            counted.write.parquet(draft, partitionBy=list(self.split_by))
-        appended = count()
+        if self.split_by:
+            rows = rows.withColumns(self.split_by)
+        appended = publish(rows, self._folder, name, partition_by=list(self.split_by))
         log.info("Appended %d rows to %s", appended, self.path)
         return appended
 
     def read(self) -> DataFrame:
+        """The rows in the table now."""
         return read_table(self.spark, self.path)
 
     def stream(self, options: Mapping[str, str] | None = None) -> DataFrame:
@@ -78,5 +82,21 @@ class AppendTable(Sink):
         return stream_table(self.spark, self.path, options=options)
 
 
+def publish(
+    rows: DataFrame,
+    folder: Folder,
+    name: str,
+    format: str = "parquet",
+    partition_by: Sequence[str] = (),
+) -> int:
+    """Write a subfolder that appears whole, and only if there are rows. Returns their number."""
+    counted, count = counting(rows)
+    with folder.draft() as draft:
+        counted.write.save(folder / draft, format, partitionBy=list(partition_by), **NO_SUCCESS_FILE)
+        if written := count():
+            folder.rename(draft, name)
+    return written
+
+
 def _folder_name(batch: BatchId) -> str:
     return f"append_id={batch}"

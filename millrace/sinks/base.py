@@ -1,13 +1,12 @@
 """The interface between a stream and whatever consumes its batches."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from millrace.execution import persisted
 from millrace.files import unique_token
 
 
@@ -59,40 +58,27 @@ class Transformed(Sink):
 
 
 class FanOut(Sink):
-    """Gives each batch, read once, to several sinks in turn.
+    """Gives each batch to several sinks in turn.
 
     The stream commits the batch only after the last of them, so a restart brings all level.
+
+    Args:
+        cache: Compute the batch only once. Worth it unless it comes straight from Parquet files,
+            which are read again faster than they are cached.
     """
 
-    def __init__(self, *outputs: Sink):
+    def __init__(self, *outputs: Sink, cache: bool = False):
         self.outputs = outputs
+        self.cache = cache
 
     def prepare(self, rows: DataFrame) -> None:
         for output in self.outputs:
             output.prepare(rows)
 
     def write(self, rows: DataFrame, batch: BatchId) -> int:
-        with persisted(rows):
+        with persisted(rows, only_if=self.cache):
             return sum(output.write(rows, batch) for output in self.outputs)
 
     def close(self) -> None:
         for output in self.outputs:
             output.close()
-
-
-@contextmanager
-def persisted(rows: DataFrame, only_if: bool = True) -> Iterator[DataFrame]:
-    """Keep rows cached inside a ``with`` block, unless an outer block already does."""
-    if rows.is_cached or not only_if:
-        yield rows
-        return
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
-def counting(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
-    """Rows that count themselves as they are written, and a function to ask for the count."""
-    observation = Observation()
-    return rows.observe(observation, F.expr("count(1) AS n")), lambda: observation.get["n"]

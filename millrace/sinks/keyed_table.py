@@ -1,7 +1,7 @@
 """A Parquet table that takes upserts and deletes by key: the stored document collection."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.errors import KeyColumnError
-from millrace.files import Folder, Journal
-from millrace.functions.columns import Names, all_of, as_names, column, columns, require_keys
+from millrace.execution import clustered_for_writing, counting
+from millrace.files import NO_SUCCESS_FILE, Folder, Journal
+from millrace.functions.columns import Names, as_names, column, columns, equal_columns, require_keys
 from millrace.functions.keys import bucket_of
+from millrace.schemas import accept_schema, empty_frame
 from millrace.sinks.base import BatchId, Sink
-from millrace.sinks.bulk import write_by_key
-from millrace.sinks.schemas import accept_schema
 
 log = logging.getLogger(__name__)
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -36,9 +38,10 @@ class KeyedTable(Sink):
     """A base and a few increments of Parquet files, each partitioned by a hash of the key.
 
     A batch of scattered keys touches every partition, so rewriting the touched ones would cost as
-    much as the whole table. Instead each batch is written once as a new layer, which hides the
-    older rows of its keys, and layers are merged now and then. A layer counts only once a small
-    version file names it, so an interrupted write loses nothing. A table has one writer at a time.
+    much as the whole table. Instead each batch is written once as a new layer, a read anti-joins
+    away the older rows of its keys, and layers are merged now and then. A layer counts only once
+    a small version file names it, so an interrupted write loses nothing. A table has one writer
+    at a time. Null is a key like any other.
 
     Args:
         buckets: The partitions of a new table. They serve lookups, not parallelism.
@@ -60,6 +63,9 @@ class KeyedTable(Sink):
         self._folder = Folder(spark, path)
         self._versions = Journal(spark, self._folder / "_versions")
         self._blank = _Version(self.keys, buckets, StructType().jsonValue())
+        aliases = {key: f"_key{i}" for i, key in enumerate(self.keys)}
+        self._aliased_keys = [column(key).alias(alias) for key, alias in aliases.items()]
+        self._same_key = equal_columns(aliases, null_safe=True)
         self.path = self._folder.path
 
     @property
@@ -72,31 +78,32 @@ class KeyedTable(Sink):
         return self._current().progress.get(batch.stream, -1) >= batch.number
 
     def is_blank(self) -> bool:
-        """Whether no rows are stored, which can be told without reading any."""
+        """Whether nothing is stored, which can be told without reading a row."""
         return not self._current().layers
 
     def read(self) -> DataFrame:
-        version = self._current()
-        return self._visible(version, self._scan(version, list(version.layers)))
+        """The rows in the table now."""
+        return self._visible(lambda rows: rows)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows of the keys that occur in ``wanted``, picked out before layers are compared."""
-        version = self._current()
-        keys = wanted.select(self._key_aliases()).distinct()
-        rows = self._scan(version, list(version.layers)).join(keys, self._same_key(), "left_semi")
-        return self._visible(version, rows)
+        keys = wanted.select(self._aliased_keys).distinct()
+        return self._visible(lambda rows: rows.join(keys, self._same_key, "left_semi"))
 
     def get(self, *key: object) -> DataFrame:
         """The rows of one key, read from its partition alone."""
         version = self._current()
-        rows = self._scan(version, list(version.layers))
-        values = {
-            name: F.lit(value).cast(rows.schema[name].dataType)
-            for name, value in zip(self.keys, key, strict=True)
-        }
-        in_bucket = F.col("_bucket") == bucket_of(list(values.values()), version.buckets)
-        is_key = all_of(column(name).eqNullSafe(value) for name, value in values.items())
-        return self._visible(version, rows, in_bucket & is_key)
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            values = [
+                F.lit(value).cast(rows.schema[name].dataType)
+                for name, value in zip(self.keys, key, strict=True)
+            ]
+            for name, value in zip(self.keys, values):
+                rows = rows.where(column(name).eqNullSafe(value))
+            return rows.where(F.col("_bucket") == bucket_of(values, version.buckets))
+
+        return self._visible(narrow)
 
     def prepare(self, rows: DataFrame) -> None:
         """Create the table, or add the columns of ``rows`` that it lacks."""
@@ -116,7 +123,7 @@ class KeyedTable(Sink):
         version = self._widened(self._current(), rows)
         if delete_if is not None:
             rows = rows.withColumn("_deleted", delete_if)
-        layer, count = self._write_layer(version, rows)
+        layer, count = self._write_layer(self._with_bucket(version, rows))
         self._commit(replace(version, layers=version.layers | layer), batch)
         if len(version.layers) + len(layer) > self.max_layers:
             self.vacuum()
@@ -128,13 +135,14 @@ class KeyedTable(Sink):
     ) -> int:
         """Replace the table's rows, columns and notes in one step."""
         version = self._widened(replace(self._current(), schema=self._blank.schema), rows)
-        layer, count = self._write_layer(version, rows)
+        layer, count = self._write_layer(self._with_bucket(version, rows))
         self._commit(replace(version, layers=layer, notes=dict(notes or {})), batch)
         return count
 
     def compact(self) -> None:
         """Merge all layers into one, which holds no replaced or deleted row."""
-        self._merge(list(self._current().layers))
+        if layers := list(self._current().layers):
+            self._merge(layers)
 
     def vacuum(self) -> None:
         """Remove the layers that this object wrote and the table no longer uses.
@@ -166,60 +174,55 @@ class KeyedTable(Sink):
         reached = {batch.stream: batch.number} if batch else {}
         self._versions.add(asdict(replace(version, progress=version.progress | reached)))
 
-    def _write_layer(self, version: _Version, rows: DataFrame) -> tuple[dict[str, int], int]:
-        """Layer names sort by age, because they start with the number of their version."""
+    def _with_bucket(self, version: _Version, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_bucket", bucket_of(columns(self.keys), version.buckets))
+
+    def _write_layer(self, rows: DataFrame) -> tuple[dict[str, int], int]:
+        """Write rows where they are. Once grouped by key, they lie by bucket without a shuffle."""
         name = self._folder.reserve(f"_layer={self._versions.number + 1:010d}-")
-        count = write_by_key(rows, self._folder / name, self.keys, version.buckets, "_bucket")
-        if not count:
-            self._folder.discard(name)
-            return {}, 0
-        return {name: self._folder.size_bytes(name)}, count
+        counted, count = counting(rows)
+        counted.write.options(**NO_SUCCESS_FILE).parquet(self._folder / name, partitionBy="_bucket")
+        if written := count():
+            return {name: self._folder.size_bytes(name)}, written
+        self._folder.discard(name)
+        return {}, 0
 
     def _merge(self, newest: list[str]) -> None:
         """Rewrite the newest layers as one. Deletions are kept while older layers remain."""
-        if not newest:
-            return
         version = self._current()
         older = {name: size for name, size in version.layers.items() if name not in newest}
-        rows = self._unhidden(version, self._scan(version, newest), newest)
+        rows = self._latest(version, newest, lambda rows: rows)
         if not older:
             rows = rows.where("_deleted IS NOT TRUE")
-        layer, count = self._write_layer(version, rows.drop("_layer", "_bucket"))
+        layer, count = self._write_layer(clustered_for_writing(rows, ["_bucket"], version.buckets))
         self._commit(replace(version, layers=older | layer), None)
         log.info("Merged %d layers of %s into one of %d rows", len(newest), self.path, count)
 
-    def _scan(self, version: _Version, layers: list[str]) -> DataFrame:
+    def _visible(self, narrow: Narrowing) -> DataFrame:
+        version = self._current()
         if version is self._blank:
             raise FileNotFoundError(f"There is no keyed table at {self.path}")
+        rows = self._latest(version, list(version.layers), narrow)
+        return rows.where("_deleted IS NOT TRUE").drop("_deleted", "_bucket")
+
+    def _latest(self, version: _Version, layers: list[str], narrow: Narrowing) -> DataFrame:
+        """Each key's rows in the newest layer that has any. Only increments' keys are gathered."""
+        rows = narrow(self._scan(version, layers))
+        if len(layers) > 1:
+            age = "bigint(left(_layer, 10))"
+            increments = narrow(self._scan(version, layers[1:]))
+            newest = increments.groupBy(self._aliased_keys).agg(F.expr(f"max({age}) AS _newest"))
+            rows = rows.join(newest, self._same_key & F.expr(f"{age} < _newest"), "left_anti")
+        return rows.drop("_layer")
+
+    def _scan(self, version: _Version, layers: list[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         schema = schema.add("_deleted", "boolean").add("_layer", "string").add("_bucket", "integer")
         if not layers:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(self._folder / name for name in layers))
 
-    def _visible(self, version: _Version, rows: DataFrame, only: Column | None = None) -> DataFrame:
-        rows = self._unhidden(version, rows, list(version.layers), only)
-        return rows.where("_deleted IS NOT TRUE").drop("_deleted", "_layer", "_bucket")
-
-    def _unhidden(
-        self, version: _Version, rows: DataFrame, layers: list[str], only: Column | None = None
-    ) -> DataFrame:
-        """Drop the rows whose key is in a newer layer. Only keys of increments are gathered."""
-        only = F.lit(True) if only is None else only
-        if len(layers) < 2:
-            return rows.where(only)
-        increments = self._scan(version, layers[1:]).where(only)
-        newest = increments.groupBy(self._key_aliases()).agg(F.max("_layer").alias("_newest"))
-        is_hidden = self._same_key() & F.expr("_layer < _newest")
-        return rows.where(only).join(newest, is_hidden, "left_anti")
-
-    def _key_aliases(self) -> list[Column]:
-        return [key.alias(f"_key{i}") for i, key in enumerate(columns(self.keys))]
-
-    def _same_key(self) -> Column:
-        return all_of(key.eqNullSafe(F.col(f"_key{i}")) for i, key in enumerate(columns(self.keys)))
-
 
 def _layers_to_merge(sizes: Mapping[str, int]) -> list[str]:
     """The newest layers, down to the oldest one that is no larger than all those above it.

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from millrace.execution import clustered_for_writing
 from millrace.files import Folder
 from millrace.functions.time import EXACT_JSON_TIMES
 from millrace.operators.json_lines import LINE
-from millrace.operators.skew import clustered_for_writing
 
 _OPTIONS = {
     # Small row groups let Spark split a slot's files among all cores, however few files it has.
