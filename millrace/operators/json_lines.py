@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from millrace.execution import spread
 from millrace.functions import json_values as values
 from millrace.functions.columns import column
 from millrace.functions.keys import is_blank
-from millrace.operators.skew import spread
 
 LINE = "raw_line"
 FAULT = "_fault"

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.errors import SettingsError, require_settings
+from millrace.execution import counting
 from millrace.files import Folder
 from millrace.functions.columns import column, require_keys
 from millrace.functions.time import EXACT_JSON_TIMES
-from millrace.sinks.base import BatchId, Sink, counting
+from millrace.sinks.append_table import publish
+from millrace.sinks.base import BatchId, Sink
 
 log = logging.getLogger(__name__)
 
@@ -46,11 +48,9 @@ class DocumentFolder(Sink):
         name = str(batch or BatchId.one_off())
         if self._folder.exists(name):
             return self.spark.read.text(self._folder / name).count()
-        documents, count = counting(to_documents(rows, self.key))
-        with self._folder.publishing(name) as draft:
-            documents.write.text(draft)
-        log.info("Wrote %d documents to %s", count(), self.path)
-        return count()
+        written = publish(to_documents(rows, self.key), self._folder, name, "text")
+        log.info("Wrote %d documents to %s", written, self.path)
+        return written
 
     def read(self, schema: StructType) -> DataFrame:
         """The members of each document as the columns of ``schema``, and its text as ``doc``."""

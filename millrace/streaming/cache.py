@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.errors import SettingsError
+from millrace.execution import is_small, persist_uncompressed, shuffle_partitions
 from millrace.files import Folder, unique_token
 from millrace.functions.columns import Names, all_present, as_names, columns, require_keys
-from millrace.operators.skew import hot_keys, is_small
-from millrace.session import shuffle_partitions
+from millrace.operators.skew import hot_keys
 from millrace.sources.dimension import Listing, StoredDimension
 from millrace.workspace import new_workspace
 
@@ -213,7 +213,7 @@ class DimensionCache:
         """
         if self._cached is not None:
             self._cached.unpersist()
-        self._cached = rows.withColumn("_copy_id", F.lit(unique_token())).persist()
+        self._cached = persist_uncompressed(rows.withColumn("_copy_id", F.lit(unique_token())))
         log.info("Holding %d rows of %s", self._cached.count(), self.source.paths[0])
         return self._cached.drop("_copy_id")
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.execution import is_small, persisted
 from millrace.functions.columns import Names, as_names
 from millrace.operators.enrich import PREFIX, enrich
-from millrace.operators.skew import is_small
-from millrace.sinks.base import BatchId, Sink, persisted
+from millrace.sinks.base import BatchId, Sink
 from millrace.streaming.cache import DimensionCache, Snapshot
 from millrace.streaming.metrics import RunRecorder
 
