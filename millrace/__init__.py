@@ -11,11 +11,18 @@ from millrace.sinks.keyed_table import KeyedTable
 from millrace.sources.dimension import StoredDimension
 from millrace.sources.json_files import JsonFields
 from millrace.sources.tables import read_table, stream_table
-from millrace.streaming.cache import Adaptive, DimensionCache, Expiring, OnChange, Pinned
+from millrace.streaming.cache import (
+    Adaptive,
+    DimensionCache,
+    Expiring,
+    OnChange,
+    Pinned,
+    memory_budget,
+)
 from millrace.streaming.enrichment import Enricher
 from millrace.streaming.metrics import RunRecorder
 from millrace.streaming.replication import NewestWins, Replicator, SoftDeletes
-from millrace.streaming.runner import AVAILABLE_NOW, drain, running, start_stream
+from millrace.streaming.runner import AVAILABLE_NOW, drain, running, start_append, start_stream
 
 __all__ = [
     "AVAILABLE_NOW",
@@ -45,8 +52,10 @@ __all__ = [
     "build_session",
     "drain",
     "enrich",
+    "memory_budget",
     "read_table",
     "running",
+    "start_append",
     "start_enrichment",
     "start_ingestion",
     "start_replication",

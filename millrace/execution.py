@@ -4,14 +4,29 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from threading import Lock
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.session import scoped_settings
 from millrace.workspace import materialize
 
 _MIN_SLICES = 64
-_cache_setting = Lock()
+
+# Spark's scans and rebalancing cut rows into tasks of about this size, and often no finer.
+_FULL_TASK_BYTES = 128 << 20
+
+_CACHE_SETTINGS = {
+    # Uncompressed rows take half the time to cache and to scan.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Otherwise a small result keeps one partition, and later one file, per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+_cache_settings_lock = Lock()
+
+
+def cores(spark: SparkSession) -> int:
+    """The number of tasks that the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -47,29 +62,38 @@ def settled(rows: DataFrame, label: str) -> DataFrame:
 
 
 def spread(rows: DataFrame, bytes_per_task: int) -> DataFrame:
-    """Give costly work on a small input more than the one or two tasks that its scan has."""
-    if rows.isStreaming or (size := estimated_bytes(rows)) > _broadcast_threshold(rows):
+    """Deal out the rows for costly work, unless they are so many that a scan fills all cores."""
+    if rows.isStreaming or _fills_all_cores(rows):
         return rows
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // bytes_per_task)
+    tasks = min(cores(rows.sparkSession), estimated_bytes(rows) // bytes_per_task)
     return rows.repartition(tasks) if tasks > 1 else rows
 
 
+def in_even_ranges(rows: DataFrame, order: Sequence[Column | str], ranges: int) -> DataFrame:
+    """Partition the rows into successive ranges of the order, all of about the same size.
+
+    The input partition breaks ties, which lets a long run of equal rows span several ranges.
+    """
+    tied = rows.withColumn("_tie_break", F.spark_partition_id())
+    return tied.repartitionByRange(ranges, *order, "_tie_break").drop("_tie_break")
+
+
 def clustered_for_writing(rows: DataFrame, by: Sequence[str], folders: int = 64) -> DataFrame:
-    """Bring the rows of each output folder together, so that it gets few files.
+    """Bring the rows of each output folder together, but let several tasks write a large one.
 
-    Rebalancing lets several tasks write a large folder, but would leave all the folders of a
-    small input to a single task.
+    Rebalancing does that without the sampling pass of ranges, though only in tasks of full size.
     """
-    if not is_small(rows):
+    tasks = cores(rows.sparkSession)
+    if is_small(rows):
+        return rows.repartition(min(tasks, folders), *by)
+    if _fills_all_cores(rows):
         return rows.hint("rebalance", *by)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(min(cores, folders), *by)
+    return in_even_ranges(rows, by, tasks)
 
 
 def persist_uncompressed(rows: DataFrame) -> DataFrame:
-    """Cache rows in memory and on disk as they are, which halves the time to build and to scan."""
-    setting = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
-    with _cache_setting, scoped_settings(rows.sparkSession, setting):
+    """Cache rows in memory and on disk as they are. Lost parts are rebuilt from their lineage."""
+    with _cache_settings_lock, scoped_settings(rows.sparkSession, _CACHE_SETTINGS):
         return rows.persist()
 
 
@@ -91,6 +115,10 @@ def counting(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
     return rows.observe(observation, F.expr("count(1) AS n")), lambda: observation.get["n"]
 
 
+def _fills_all_cores(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) >= cores(rows.sparkSession) * _FULL_TASK_BYTES
+
+
 def _optimized(rows: DataFrame):
     """PySpark has no public way to a plan's statistics, so this module asks the JVM."""
     return rows._jdf.queryExecution().optimizedPlan()

@@ -42,6 +42,9 @@ class Folder:
     def is_file(self, name: str = "") -> bool:
         return self._fs.isFile(self._locate(name))
 
+    def is_on_local_disk(self) -> bool:
+        return self._fs.getUri().getScheme() == "file"
+
     def create(self, name: str = "") -> None:
         self._fs.mkdirs(self._locate(name))
 

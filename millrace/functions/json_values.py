@@ -26,6 +26,7 @@ def is_json(parsed: Column | str) -> Column:
 
 
 def is_object(parsed: Column | str) -> Column:
+    """True if the line's value is a JSON object."""
     return F.try_variant_get(parsed, "$[0]", "struct<>").isNotNull()
 
 

@@ -26,10 +26,12 @@ _ANY_ISO = (
 
 
 def plus_seconds(time: Column | str, seconds: int) -> Column:
+    """The instant that many seconds after ``time``."""
     return F.timestamp_micros(F.unix_micros(time) + seconds * MICROS)
 
 
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
+    """The seconds from one instant to another, with their fraction."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / MICROS
 
 
@@ -51,6 +53,7 @@ def period_ceiling(time: Column | str, seconds: int) -> Column:
 
 
 def utc_date(time: Column | str) -> Column:
+    """The date of an instant in UTC."""
     return F.date_from_unix_date((F.unix_seconds(period_start(time, DAY)) / DAY).cast("int"))
 
 

@@ -17,7 +17,12 @@ from millrace.sinks.keyed_table import KeyedTable
 from millrace.sources.dimension import StoredDimension
 from millrace.sources.json_files import JsonFields, StreamSchema, stream_lines
 from millrace.sources.tables import stream_table
-from millrace.streaming.cache import DEFAULT_LIFETIME_SECONDS, DimensionCache, Expiring, RefreshPolicy
+from millrace.streaming.cache import (
+    DEFAULT_LIFETIME_SECONDS,
+    DimensionCache,
+    Expiring,
+    RefreshPolicy,
+)
 from millrace.streaming.enrichment import Enricher
 from millrace.streaming.ingestion import JsonDecoder
 from millrace.streaming.metrics import RunRecorder
@@ -29,7 +34,7 @@ from millrace.streaming.runner import logged_errors, start_stream
 def start_ingestion(
     spark: SparkSession,
     input_path: str | None = None,
-    output_path: str | None = None,
+    output: str | Sink | None = None,
     checkpoint_path: str | None = None,
     *,
     fields: JsonFields = JsonFields(),
@@ -41,18 +46,25 @@ def start_ingestion(
     """Land arriving JSON Lines files in a typed table, each row with its ``source_file``.
 
     Args:
+        output: The path of an ``AppendTable``, or any other sink.
         fields: Which fields become columns, and which must fit for a line to be good.
         quarantine_path: The table of bad lines; by default the output path plus ``_quarantine``.
         schema_path: Where the stream's schema is kept; by default inside the checkpoint.
         trigger: See ``start_stream``.
         source_options: Options of Spark's file source, such as ``maxFilesPerTrigger``.
     """
-    require_settings(input_path=input_path, output_path=output_path, checkpoint_path=checkpoint_path)
+    quarantine_path = quarantine_path or _beside(output, "quarantine")
+    require_settings(
+        input_path=input_path,
+        output=output,
+        checkpoint_path=checkpoint_path,
+        quarantine_path=quarantine_path,
+    )
     lines = stream_lines(spark, input_path, source_options)
     decoder = JsonDecoder(
         StreamSchema(spark, schema_path or f"{checkpoint_path}/schema", fields),
-        AppendTable(spark, output_path, merge_schema=fields.infer == "always"),
-        AppendTable(spark, quarantine_path or f"{output_path}_quarantine"),
+        _as_sink(spark, output, fields),
+        AppendTable(spark, quarantine_path),
     )
     return start_stream(lines, decoder, checkpoint_path, trigger=trigger)
 
@@ -62,7 +74,7 @@ def start_enrichment(
     spark: SparkSession,
     input_path: str | None = None,
     dimension: str | StoredDimension | None = None,
-    output_path: str | None = None,
+    output: str | Sink | None = None,
     checkpoint_path: str | None = None,
     *,
     keys: Names = "id",
@@ -89,11 +101,13 @@ def start_enrichment(
         budget_bytes: The stored size above which the dimension is not held after all.
         recorder: Where to log the size, duration and cache use of each batch.
     """
+    quarantine_path = quarantine_path or _beside(output, "quarantine")
     require_settings(
         input_path=input_path,
         dimension=dimension,
-        output_path=output_path,
+        output=output,
         checkpoint_path=checkpoint_path,
+        quarantine_path=quarantine_path,
     )
     lines = stream_lines(spark, input_path, source_options)
     if not isinstance(dimension, StoredDimension):
@@ -104,14 +118,14 @@ def start_enrichment(
     policy = Expiring(hold) if isinstance(hold, int | float) else hold
     enricher = Enricher(
         DimensionCache(dimension, policy, keys, budget_bytes=budget_bytes),
-        AppendTable(spark, output_path, merge_schema=fields.infer == "always"),
+        _as_sink(spark, output, fields),
         prefix_all=True,
         recorder=recorder,
     )
     decoder = JsonDecoder(
         StreamSchema(spark, schema_path or f"{checkpoint_path}/schema", fields),
         enricher,
-        AppendTable(spark, quarantine_path or f"{output_path}_quarantine"),
+        AppendTable(spark, quarantine_path),
         reserved_prefix=PREFIX,
     )
     return start_stream(lines, decoder, checkpoint_path, trigger=trigger)
@@ -146,7 +160,9 @@ def start_replication(
         trigger: See ``start_stream``.
         source_schema: Needed only for a plain folder that has no files yet.
     """
-    require_settings(source_path=source_path, collection=collection, checkpoint_path=checkpoint_path)
+    require_settings(
+        source_path=source_path, collection=collection, checkpoint_path=checkpoint_path
+    )
     rows = stream_table(spark, source_path, source_format, source_options, source_schema)
     replicator = Replicator(
         collection if isinstance(collection, Sink) else KeyedTable(spark, collection, keys),
@@ -156,3 +172,14 @@ def start_replication(
         on_missing_key=on_missing_key,
     )
     return start_stream(stamp(rows), replicator, checkpoint_path, trigger=trigger)
+
+
+def _beside(output: str | Sink | None, suffix: str) -> str | None:
+    """The default path of a side table. A sink has no path to put it next to."""
+    return None if isinstance(output, Sink) else f"{str(output).rstrip('/')}_{suffix}"
+
+
+def _as_sink(spark: SparkSession, output: str | Sink, fields: JsonFields) -> Sink:
+    if isinstance(output, Sink):
+        return output
+    return AppendTable(spark, output, merge_schema=fields.infer == "always")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import all_present, column, columns
 from millrace.operators.enrich import PREFIX
 from millrace.operators.keyed import last_per_key
+from millrace.operators.replica import reconcile, stamp
 from millrace.operators.skew import lookup_join
 from millrace.sinks.keyed_table import KeyedTable
 from millrace.workspace import materialize
@@ -32,6 +33,20 @@ def merge_batch(
     return collection.write(merged.drop("_old"))
 
 
+def repair_replica(
+    collection: KeyedTable, source: DataFrame, order_by: Sequence[str], content: Sequence[str]
+) -> int:
+    """Make a collection agree with its source, writing only the documents that are wrong.
+
+    Missing and different documents are rewritten, stamped and marked with their ``problem``;
+    extra ones are removed. Returns the number of all three, which is 0 on a second call.
+    """
+    wrong = reconcile(source, collection.read(), collection.keys, order_by, content)
+    identity = [name for name in [*collection.keys, *order_by] if name not in content]
+    repairs = stamp(wrong.select(*columns(identity), "expected.*", "problem"))
+    return collection.write(repairs, delete_if=F.col("problem") == "extra")
+
+
 def with_match_state(enriched: DataFrame, key: str = "id", prefix: str = PREFIX) -> DataFrame:
     """Mark enriched rows as 'matched' or 'unmatched', for ``repair_unmatched``."""
     found = column(prefix + key).isNotNull()
@@ -49,10 +64,9 @@ def repair_unmatched(table: KeyedTable, late_rows: DataFrame, prefix: str = PREF
         late_rows: At most one dimension row per key, with unprefixed column names.
     """
     filled = [prefix + name for name in late_rows.columns]
-    open_keys = table.read().where(F.col(MATCH_STATE) == "unmatched").select(columns(table.keys))
-    needed = late_rows.join(open_keys.distinct(), table.keys, "left_semi")
-    needed = materialize(needed, "repairs")
     is_open = F.col(MATCH_STATE) == "unmatched"
+    open_keys = table.read().where(is_open).select(columns(table.keys)).distinct()
+    needed = materialize(late_rows.join(open_keys, table.keys, "left_semi"), "repairs")
     offers = {name: f"_late_{name}" for name in filled}
     repaired = lookup_join(
         table.lookup(needed),

@@ -56,8 +56,8 @@ def follow_links(links: DataFrame, weights: Sequence[str]) -> DataFrame:
 def _store_pass(nodes: DataFrame) -> tuple[DataFrame, int, int]:
     """Write one pass down, counting its finished and unfinished nodes on the way."""
     progress = Observation()
-    counted = nodes.observe(progress, F.count_if("finished").alias("done"), F.count("*").alias("all"))
-    stored = materialize(counted, "links")
+    totals = F.count_if("finished").alias("done"), F.count("*").alias("all")
+    stored = materialize(nodes.observe(progress, *totals), "links")
     counts = progress.get
     return stored, counts["done"], counts["all"] - counts["done"]
 

@@ -19,6 +19,7 @@ def enrich(
     *,
     prefix: str = PREFIX,
     prefix_all: bool = False,
+    records_hot: Sequence[int] | None = None,
     dimension_hot: Sequence[int] | None = None,
     dimension_in_place: bool = False,
 ) -> DataFrame:
@@ -31,6 +32,7 @@ def enrich(
         on: Key columns of both sides, or each record column with its dimension column.
         prefix: Put before the dimension columns whose names the records also use.
         prefix_all: Put the prefix before every dimension column.
+        records_hot: The records' ``hot_keys`` if known. They are looked for, except in a stream.
         dimension_hot: The dimension's hot keys if known, such as none for unique keys.
         dimension_in_place: The dimension is cached by its key and should not be shuffled.
 
@@ -45,12 +47,14 @@ def enrich(
         records,
         dimension.toDF(*names.values()),
         {key: names[partner] for key, partner in pairs.items()},
+        left_hot=records_hot,
         right_hot=dimension_hot,
         right_in_place=dimension_in_place,
     )
 
 
 def check_join_keys(records: DataFrame, dimension: DataFrame, pairs: Mapping[str, str]) -> None:
+    """Raise unless both sides have their key columns, and partners are of the same type."""
     if not pairs:
         raise KeyColumnError("A join needs at least one key column")
     require_keys(records, pairs, "record side")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from millrace.errors import SchemaError
 from millrace.execution import spread
 from millrace.functions import json_values as values
 from millrace.functions.columns import column
@@ -81,6 +82,20 @@ def decode_fields(parsed: DataFrame, schema: StructType, strict: Sequence[str] =
     )
 
 
+def promote_rescued(rows: DataFrame, fields: StructType) -> DataFrame:
+    """Move fields out of the ``_rescued`` of stored rows into new columns.
+
+    A value that does not fit its column reads as null and stays rescued.
+    """
+    taken = {name.lower() for name in rows.columns}
+    if clashes := [name for name in fields.names if name.lower() in taken]:
+        raise SchemaError(f"These fields are columns already: {', '.join(clashes)}")
+    parsed = rows.withColumns(
+        {_PARSED: values.parse_line(F.col(RESCUED)), FAULT: F.lit(None).cast("string")}
+    )
+    return decode_fields(parsed, fields).drop(FAULT)
+
+
 def field_types(
     parsed: DataFrame, seen_at: str | None = None, skip: Sequence[str] = ()
 ) -> DataFrame:

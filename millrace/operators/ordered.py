@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.execution import hot_key_slices
+from millrace.execution import in_even_ranges, shuffle_partitions
 from millrace.functions.columns import columns
 from millrace.operators.skew import has_key_in, hot_keys
 from millrace.workspace import materialize
@@ -75,11 +75,6 @@ def _windowed(
 
 
 def _cut_into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Number even ranges of the order. Their bounds are sampled, so the result is written down.
-
-    The input partition breaks ties, which lets a long run of equal rows span several ranges.
-    """
-    ranged = rows.withColumn("_range", F.spark_partition_id()).repartitionByRange(
-        hot_key_slices(rows.sparkSession) // 2, *order, "_range"
-    )
+    """Number even ranges of the order. Their bounds are sampled, so the result is written down."""
+    ranged = in_even_ranges(rows, order, shuffle_partitions(rows.sparkSession))
     return materialize(ranged.withColumn("_range", F.spark_partition_id()), "ranges")

@@ -27,7 +27,8 @@ def reconcile(
 ) -> DataFrame:
     """The keys whose document is 'missing', 'extra' or 'different' from their last source row.
 
-    ``differing`` lists the unequal content columns of a different document.
+    ``differing`` lists the unequal content columns of a different document, and ``expected``
+    holds the content that it should have.
     """
     keys, body = as_names(keys), F.struct(*columns(content))
     identity = columns([*keys, *order_by])
@@ -43,6 +44,7 @@ def reconcile(
             *identity,
             problem.alias("problem"),
             F.when(problem == "different", F.concat_ws(",", *unequal)).alias("differing"),
+            new.alias("expected"),
         )
     )
 
@@ -78,7 +80,8 @@ def hottest_keys(
 ) -> DataFrame:
     """The ``top`` keys by their most writes in one minute, then by all their writes."""
     writes = source.where(column(key).isNotNull())
-    minutes = writes.groupBy(column(key), period_start(column(time), MINUTE).alias("minute")).count()
+    minute = period_start(column(time), MINUTE).alias("minute")
+    minutes = writes.groupBy(column(key), minute).count()
     busiest_then_earliest = F.struct(-F.col("count"), "minute")
     peaks = minutes.groupBy(column(key)).agg(
         F.max("count").alias("peak_writes"),

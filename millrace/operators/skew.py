@@ -52,6 +52,11 @@ def has_key_in(keys: Sequence[str], hashes: Sequence[int]) -> Column:
     return key_hash(keys).isin(list(hashes))
 
 
+def key_set(keys: DataFrame) -> DataFrame:
+    """The right side of a semi or anti join: without repeats, unless it is broadcast anyway."""
+    return keys if fits_broadcast(keys) else keys.distinct()
+
+
 def lookup_join(
     left: DataFrame,
     right: DataFrame,
@@ -81,7 +86,7 @@ def lookup_join(
 
     if right_hot is None:
         right_hot = hot_keys(right.where(all_present(right_keys)), right_keys)
-    if not left.isStreaming and fits_broadcast(left):
+    if not right_in_place and not left.isStreaming and fits_broadcast(left):
         # A small batch picks its partners out of a large table before anything is shuffled.
         right, left_hot = right.join(left, same_key, "left_semi"), []
     if left_hot is None:

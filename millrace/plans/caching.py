@@ -63,7 +63,7 @@ def enrich_adaptive_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_cache_fallback(
     spark: SparkSession, data_dir: str, cutover: datetime = CUTOVER
 ) -> DataFrame:
-    """Hold the dimension for an hour at a time, until the budget drops to zero after the cutover."""
+    """Hold the dimension an hour at a time, until the budget drops to zero after the cutover."""
 
     def budget_at(now: float) -> int | None:
         return None if now <= cutover.timestamp() else 0

@@ -50,7 +50,8 @@ STALE_RECORDS_PER_BATCH = f"""{_schedule(_EXPIRED)},
 judged AS (
     SELECT batch_clock, loaded_at, id,
            (SELECT min(committed_at) FROM entity_changes c
-            WHERE c.id = r.id AND committed_at > loaded_at AND committed_at <= batch_clock) AS missed
+            WHERE c.id = r.id AND committed_at > loaded_at AND committed_at <= batch_clock)
+               AS missed
     FROM records r JOIN schedule USING (batch_clock))
 SELECT batch_clock, loaded_at, count(*) AS records, count(missed) AS stale_records,
        count(DISTINCT id) FILTER (missed IS NOT NULL) AS stale_ids, min(missed) AS oldest_missed

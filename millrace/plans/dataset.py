@@ -32,6 +32,7 @@ RECORD_FIELDS = JsonFields(
 
 
 def before(time: str, cutover: datetime) -> Column:
+    """True for the rows whose ``time`` is strictly before the cutover."""
     return F.col(time) < F.lit(cutover)
 
 
@@ -50,6 +51,7 @@ class Run:
         self.checkpoint = self.path("checkpoint")
 
     def table(self, name: str) -> DataFrame:
+        """One of the input tables, whole."""
         return table(self.spark, self.data_dir, name)
 
     def stream(self, name: str) -> DataFrame:
@@ -57,6 +59,7 @@ class Run:
         return stream_table(self.spark, table_path(self.data_dir, name))
 
     def dimension(self, name: str) -> StoredDimension:
+        """An input table as a dimension that does not change."""
         path = table_path(self.data_dir, name)
         return StoredDimension.table(self.spark, path, immutable_files=True)
 
@@ -66,6 +69,7 @@ class Run:
         return StoredDimension.with_change_log(self.spark, path, changes.inbox, changes.schema)
 
     def replay(self, rows: DataFrame, due: Column, **settings: object) -> Replay:
+        """Stage rows in the workspace, to arrive when they are ``due``."""
         return Replay(rows, self.workspace, due, **settings)
 
     def replay_in_order(
@@ -81,6 +85,7 @@ class Run:
             feed.play(query)
 
     def path(self, name: str) -> str:
+        """A location in the workspace."""
         return f"{self.workspace}/{name}"
 
     def store(self, rows: DataFrame, name: str) -> DataFrame:
@@ -89,19 +94,30 @@ class Run:
         return read_table(self.spark, self.path(name))
 
     def append_table(self, name: str, **settings: object) -> AppendTable:
+        """Open an append-only table in the workspace."""
         return AppendTable(self.spark, self.path(name), **settings)
 
     def keyed_table(self, name: str, keys: Names = "id", **settings: object) -> KeyedTable:
+        """Open a keyed table in the workspace."""
         return KeyedTable(self.spark, self.path(name), keys, **settings)
 
+    def starting_collection(self) -> KeyedTable:
+        """Create the keyed table ``collection`` from the documents in ``replica_docs``."""
+        collection = self.keyed_table("collection")
+        collection.overwrite(self.table("replica_docs"))
+        return collection
+
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies: one Parquet file, or a folder of them."""
     return f"{data_dir}/{name}.parquet"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one table of the folder."""
     return read_table(spark, table_path(data_dir, name))
 
 
 def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several tables of the folder."""
     return [table(spark, data_dir, name) for name in names]

@@ -12,6 +12,7 @@ from millrace.operators.chains import enrich_with_root
 from millrace.operators.enrich import enrich
 from millrace.operators.join_profile import fan_out_profile
 from millrace.operators.keyed import last_per_key
+from millrace.operators.skew import hot_keys
 from millrace.operators.versions import ChangeLog, enrich_as_of
 from millrace.plans.dataset import CUTOVER, Run, due_around, tables
 from millrace.sinks.base import Sink, Transformed
@@ -19,7 +20,7 @@ from millrace.streaming.cache import DimensionCache, Expiring
 from millrace.streaming.dedup import Deduplicator
 from millrace.streaming.drills import CrashAfterWrite, surviving_planned_crash
 from millrace.streaming.enrichment import Enricher
-from millrace.streaming.runner import drain, running
+from millrace.streaming.runner import AVAILABLE_NOW, drain, running, start_append
 from millrace.streaming.waiting import WaitingRoom, interleave
 
 _RECORD = ["record_id", "id", "value"]
@@ -31,6 +32,23 @@ def enrich_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich(*tables(spark, data_dir, "stream_records", "entities"))
 
 
+def enrich_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrich from a dimension that never changes, as one stream-static join into a file sink.
+
+    A stream cannot be sampled, so the ids to salt are taken from the records stored so far.
+    """
+    run = Run(spark, data_dir, "enrich-stream")
+    enriched = enrich(
+        run.stream("stream_records").select(*_RECORD, "ts"),
+        run.table("entities").select(_ENTITY),
+        prefix_all=True,
+        records_hot=hot_keys(run.table("stream_records"), ["id"]),
+    )
+    output = run.path("enriched")
+    start_append(enriched, output, run.checkpoint, trigger=AVAILABLE_NOW).awaitTermination()
+    return spark.read.schema(enriched.schema).parquet(output)
+
+
 def enrich_events_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream events as JSON files and add the customer, market segment and nation of each."""
     run = Run(spark, data_dir, "enrich-events")
@@ -48,7 +66,7 @@ def enrich_events_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_multi_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enrich one stream from the large entities by id and the small catalog by producer and kind."""
+    """Enrich one stream from the large entities by id and a small catalog by producer and kind."""
     run = Run(spark, data_dir, "enrich-multi")
     entities = DimensionCache(run.dimension("entities").select("id", "segment"), Expiring())
     catalog = DimensionCache(run.dimension("feed_catalog"), Expiring(), ["producer", "kind"])
@@ -88,7 +106,8 @@ def enrich_normalized_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     output = run.append_table("enriched")
     cache = DimensionCache(entities, Expiring(), "match_key")
     records = with_match_key(run.stream("stream_records").select(_RECORD))
-    drain(records, Enricher(cache, Transformed(flag_exact, output), prefix_all=True), run.checkpoint)
+    job = Enricher(cache, Transformed(flag_exact, output), prefix_all=True)
+    drain(records, job, run.checkpoint)
     return output.read()
 
 

@@ -8,6 +8,10 @@ RECORDS_WITH_ENTITIES = """
 SELECT r.*, e.id AS dim_id, e.value AS dim_value, e.ts AS dim_ts, e.* EXCLUDE (id, value, ts)
 FROM stream_records r LEFT JOIN entities e ON r.id = e.id"""
 
+RECORDS_WITH_SEGMENTS = f"""
+SELECT record_id, r.id, r.value, r.ts, {_DIM}
+FROM stream_records r LEFT JOIN entities e ON r.id = e.id"""
+
 EVENTS_WITH_CUSTOMERS = """
 SELECT event_id, ts, user_id, event_type, value, c_custkey, c_name, c_mktsegment, n_name
 FROM events LEFT JOIN customer ON user_id = c_custkey LEFT JOIN nation ON c_nationkey = n_nationkey

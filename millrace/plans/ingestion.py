@@ -5,12 +5,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from millrace.execution import cores
 from millrace.jobs import start_enrichment, start_ingestion, start_replication
-from millrace.operators.json_lines import list_rescued
+from millrace.operators.json_lines import list_rescued, promote_rescued
 from millrace.operators.landing import audit_files, schema_drift
 from millrace.plans.dataset import CUTOVER, RECORD_FIELDS, Run, due_around, tables
+from millrace.schemas import empty_frame
 from millrace.session import scoped_settings
+from millrace.sinks.append_table import AppendTable
 from millrace.sources.json_files import SOURCE_FILE, JsonFields, StreamSchema
 from millrace.sources.tables import read_table
 from millrace.streaming.cache import DEFAULT_LIFETIME_SECONDS
@@ -18,9 +22,12 @@ from millrace.streaming.ingestion import FieldCatalog, JsonDecoder
 from millrace.streaming.replication import NewestWins
 from millrace.streaming.runner import AVAILABLE_NOW, drain, stopping
 
+_LINE = ["file_id", "line_no"]
 _RECORD = ["record_id", "id", "value", "ts", "kind"]
 _ENTITY = ["dim_id", "dim_value", "dim_ts", "dim_segment"]
 _NESTED_FIELDS = "note string, geo struct<lat: double, lon: double>, flags array<string>"
+_FIXED_FIELDS = replace(RECORD_FIELDS, infer="never")
+_LENIENT_FIELDS = replace(_FIXED_FIELDS, strict=())
 
 
 def enrich_json_cached(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,15 +37,15 @@ def enrich_json_cached(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = Run(spark, data_dir, "enrich-json-cached")
     enriched = _enrich_json(run, RECORD_FIELDS, hold=DEFAULT_LIFETIME_SECONDS)
-    never_sent = spark.createDataFrame([], RECORD_FIELDS.hints).limit(0)
+    never_sent = empty_frame(spark, StructType.fromDDL(RECORD_FIELDS.hints))
     enriched = enriched.unionByName(never_sent, allowMissingColumns=True)
     return enriched.select(*_RECORD, *never_sent.columns, *_ENTITY)
 
 
 def enrich_json_uncached(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enrich arriving JSON files from entities read for each batch, into a table of fixed schema."""
+    """Enrich arriving JSON files from entities read for each batch, into a fixed-schema table."""
     run = Run(spark, data_dir, "enrich-json-uncached")
-    enriched = _enrich_json(run, replace(RECORD_FIELDS, infer="never"), hold=None)
+    enriched = _enrich_json(run, _FIXED_FIELDS, hold=None)
     return enriched.select(*_RECORD, *_ENTITY)
 
 
@@ -63,7 +70,7 @@ def enrich_then_replicate(spark: SparkSession, data_dir: str) -> DataFrame:
             run.dimension("entities"),
             enriched,
             run.path("enrichment-checkpoint"),
-            fields=replace(RECORD_FIELDS, infer="never"),
+            fields=_FIXED_FIELDS,
         )
         with stopping(enrichment):
             replication = start_replication(
@@ -97,12 +104,9 @@ def json_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def _land_files(spark: SparkSession, data_dir: str) -> Run:
     """Ingest one file per ``file_id``, restarting the job for each wave of arrivals."""
     run = Run(spark, data_dir, "land-files")
-    fields = replace(
-        RECORD_FIELDS, declared=f"{RECORD_FIELDS.declared}, {_NESTED_FIELDS}", infer="never"
-    )
+    fields = replace(_FIXED_FIELDS, declared=f"{RECORD_FIELDS.declared}, {_NESTED_FIELDS}")
     # By default Spark lists each of up to 10,000 small files in a task of its own.
-    cores = spark.sparkContext.defaultParallelism
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(spark)}
     lines = run.table("landing_lines")
     with (
         run.replay_in_order(lines, "arrived_at", format="text", files_by=["file_id"]) as files,
@@ -144,12 +148,39 @@ def json_schema_tracking(
 def json_rescued_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that a fixed schema does not know, read back from beside the typed rows."""
     run = Run(spark, data_dir, "rescued-fields")
-    fields = replace(RECORD_FIELDS, strict=(), infer="never")
-    schema, landed = StreamSchema(spark, run.path("schema"), fields), run.append_table("landed")
-    decoder = JsonDecoder(schema, landed, run.append_table("quarantine"))
-    drain(run.stream("landing_lines"), decoder, run.checkpoint)
-    rescued = list_rescued(landed.read(), "file_id", "line_no")
-    return rescued.where(~F.col("field").isin(schema.current().names))
+    landed, _ = _decode(run, "landing", run.stream("landing_lines"), _LENIENT_FIELDS)
+    return list_rescued(landed.read(), *_LINE).where(~F.col("field").isin(_RECORD))
+
+
+def json_promote_rescued(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the columns ``channel`` and ``score`` from what a fixed schema had rescued."""
+    run = Run(spark, data_dir, "promote-rescued")
+    landed, _ = _decode(run, "landing", run.stream("landing_lines"), _FIXED_FIELDS)
+    later = StructType.fromDDL(RECORD_FIELDS.hints)
+    widened = run.store(promote_rescued(landed.read(), later), "widened")
+    return widened.select(*_LINE, *_RECORD, *later.names)
+
+
+def json_quarantine_recover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tail the quarantine under lenient rules, to save the lines that only had a bad value.
+
+    Such a value reads as null and is rescued. ``rejected_as`` is the line's first verdict.
+    """
+    run = Run(spark, data_dir, "quarantine-recover")
+    _, quarantine = _decode(run, "landing", run.stream("landing_lines"), _FIXED_FIELDS)
+    rejected = quarantine.stream().withColumnRenamed("reason", "rejected_as")
+    recovered, _ = _decode(run, "recovery", rejected, _LENIENT_FIELDS)
+    return recovered.read().select(*_LINE, "rejected_as", *_RECORD)
+
+
+def _decode(
+    run: Run, stage: str, lines: DataFrame, fields: JsonFields
+) -> tuple[AppendTable, AppendTable]:
+    """Work a stream of lines off into a table of good rows and a table of bad lines."""
+    schema = StreamSchema(run.spark, run.path(f"{stage}/schema"), fields)
+    good, bad = run.append_table(f"{stage}/good"), run.append_table(f"{stage}/bad")
+    drain(lines, JsonDecoder(schema, good, bad), run.path(f"{stage}/checkpoint"))
+    return good, bad
 
 
 def json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

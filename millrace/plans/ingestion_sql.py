@@ -79,6 +79,15 @@ FROM records"""
 BAD_LINES = f"""{_RECORDS}
 SELECT file_id, raw_line, reason FROM judged WHERE reason IS NOT NULL"""
 
+LINES_WITH_LATER_FIELDS = f"""{_RECORDS}
+SELECT file_id, line_no, record_id, id, value, ts, kind, doc ->> '$.channel' AS channel,
+       {_number("score")} AS score
+FROM records"""
+
+OBJECTS_WITH_A_BAD_VALUE = f"""{_RECORDS}
+SELECT file_id, line_no, reason AS rejected_as, record_id, id, value, ts, kind
+FROM judged WHERE starts_with(reason, 'bad_')"""
+
 INFERRED_FIELD_TYPES = f"""{_FIELDS}
 SELECT field,
        CASE WHEN bool_and(is_bigint) FILTER (json_type <> 'null') THEN 'bigint'

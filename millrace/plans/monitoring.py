@@ -1,9 +1,11 @@
 """Plans that watch the record stream: totals, lateness, silences and key statistics."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.execution import cores
 from millrace.operators.join_profile import key_overlap
 from millrace.plans.dataset import Run, tables
 from millrace.streaming import monitors, totals
@@ -11,8 +13,8 @@ from millrace.streaming.cache import DimensionCache, Expiring
 from millrace.streaming.drills import CrashAfterWrite, surviving_planned_crash
 from millrace.streaming.runner import drain
 
-# Tasks aggregate before the shuffle, so a monitor's few groups need only a few state stores.
-_STATE_PARTITIONS = 4
+# Tasks aggregate before the shuffle, so a monitor needs far fewer state stores than cores.
+_CORES_PER_STATE_STORE = 4
 
 
 def enrich_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,5 +91,6 @@ def _monitor(
     run = Run(spark, data_dir, "monitor")
     state = run.keyed_table("state", keys, buckets=1)
     groups = aggregate(run.stream("stream_records"))
-    drain(groups, state, run.checkpoint, output_mode="update", state_partitions=_STATE_PARTITIONS)
+    stores = math.ceil(cores(spark) / _CORES_PER_STATE_STORE)
+    drain(groups, state, run.checkpoint, output_mode="update", state_partitions=stores)
     return state.read()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.keys import ACCEPTED
 from millrace.jobs import start_replication
-from millrace.maintenance import merge_batch
+from millrace.maintenance import merge_batch, repair_replica
 from millrace.operators.replica import STAMP, backlog, hottest_keys, reconcile, stamp
 from millrace.plans.dataset import (
     COMMIT_ORDER,
@@ -19,7 +19,6 @@ from millrace.plans.dataset import (
     tables,
 )
 from millrace.sinks.base import FanOut, Sink, Transformed
-from millrace.sinks.keyed_table import KeyedTable
 from millrace.streaming.drills import CrashAfterWrite, surviving_planned_crash
 from millrace.streaming.replication import (
     ChangeFilter,
@@ -35,17 +34,10 @@ from millrace.streaming.runner import drain, stopping
 _DOCUMENT = ["id", "value", "ts", "status", "amount"]
 
 
-def starting_collection(run: Run) -> KeyedTable:
-    """A stored collection that holds ``replica_docs``."""
-    collection = run.keyed_table("collection")
-    collection.overwrite(run.table("replica_docs"))
-    return collection
-
-
 def replicate_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection after tailing the source, and whether this run stamped each document."""
     run = Run(spark, data_dir, "replicate")
-    collection = starting_collection(run)
+    collection = run.starting_collection()
     began = datetime.now(UTC).replace(microsecond=0)
     with run.replay_in_order(run.table("source_rows"), "committed_at") as source:
         source.deliver_next()
@@ -75,7 +67,7 @@ def replicate_restart_after_failure(
     ``run_no`` is the run that last wrote the document, or 0.
     """
     run = Run(spark, data_dir, "replicate-restart")
-    collection = starting_collection(run)
+    collection = run.starting_collection()
 
     def new_job(run_no: int) -> Sink:
         replicator = Replicator(run.keyed_table("collection"), COMMIT_ORDER)
@@ -92,7 +84,7 @@ def replicate_restart_after_failure(
 def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the whole source into the collection as one batch, with each document's ``outcome``."""
     run = Run(spark, data_dir, "keyed-upsert")
-    collection = starting_collection(run)
+    collection = run.starting_collection()
     merge_batch(collection, run.table("source_rows"), COMMIT_ORDER, DOCUMENT_CONTENT)
     return collection.read().select("id", *DOCUMENT_CONTENT, "outcome").fillna("kept", ["outcome"])
 
@@ -100,7 +92,7 @@ def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_newest_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate by edit time, so that a late, older version never replaces a newer document."""
     run = Run(spark, data_dir, "newest-wins")
-    collection, by_edit_time = starting_collection(run), ["ts", *COMMIT_ORDER]
+    collection, by_edit_time = run.starting_collection(), ["ts", *COMMIT_ORDER]
     job = Replicator(NewestWins(collection, by_edit_time), by_edit_time)
     drain(stamp(run.stream("source_rows")), job, run.checkpoint)
     return collection.read().select(*_DOCUMENT, "row_id")
@@ -109,7 +101,7 @@ def upsert_newest_wins(spark: SparkSession, data_dir: str) -> DataFrame:
 def replicate_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate, removing the documents whose last version has the status 'deleted'."""
     run = Run(spark, data_dir, "replicate-deletes")
-    collection = starting_collection(run)
+    collection = run.starting_collection()
     job = Replicator(SoftDeletes(collection, F.lower("status") == "deleted"), COMMIT_ORDER)
     with run.replay_in_order(run.table("source_rows"), "committed_at") as feed:
         run.play(feed, job, stamped=True)
@@ -122,7 +114,7 @@ def replicate_changed_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of the source rows that changed their document. Only those were written."""
     run = Run(spark, data_dir, "replicate-changes")
     changes = run.append_table("changes")
-    job = ChangeFilter(starting_collection(run), changes, COMMIT_ORDER, DOCUMENT_CONTENT)
+    job = ChangeFilter(run.starting_collection(), changes, COMMIT_ORDER, DOCUMENT_CONTENT)
     with run.replay_in_order(run.table("source_rows"), "committed_at") as feed:
         run.play(feed, job, stamped=True)
     return changes.read().selectExpr(
@@ -141,10 +133,11 @@ def replicate_snapshot_then_tail(
 ) -> DataFrame:
     """Rebuild the collection from a snapshot taken at the cutover, then follow later appends."""
     run = Run(spark, data_dir, "snapshot-then-tail")
-    collection = starting_collection(run)
+    collection = run.starting_collection()
     with run.replay(run.table("source_rows"), due_around("committed_at", cutover)) as source:
         source.deliver(until=cutover.timestamp())
-        load_snapshot(collection, source.read().withColumn("phase", F.lit("snapshot")), COMMIT_ORDER)
+        snapshot = source.read().withColumn("phase", F.lit("snapshot"))
+        load_snapshot(collection, snapshot, COMMIT_ORDER)
         source.deliver()
         tail = after_snapshot(source.stream(), collection, COMMIT_ORDER)
         tail = stamp(tail.withColumn("phase", F.lit("tail")))
@@ -183,6 +176,14 @@ def replica_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return problems.select("id", "problem", "row_id", "differing")
 
 
+def replica_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collection after its wrong documents were repaired, each with the problem it had."""
+    run = Run(spark, data_dir, "replica-repair")
+    collection = run.starting_collection()
+    repair_replica(collection, run.table("source_rows"), COMMIT_ORDER, DOCUMENT_CONTENT)
+    return collection.read().select(*_DOCUMENT, "tags", "address.city", "memo", "problem")
+
+
 def replica_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids with commits that the collection has not processed, and for how long."""
     return backlog(*tables(spark, data_dir, "source_rows", "replica_docs"))

@@ -40,7 +40,8 @@ WHERE row_id IS NULL OR lower(status) IS DISTINCT FROM 'deleted'"""
 ROWS_THAT_CHANGE_A_DOCUMENT = f"""
 WITH versions AS (
     SELECT *, {CONTENT} AS content,
-           lag({CONTENT}) OVER (PARTITION BY id ORDER BY committed_at NULLS FIRST, row_id) AS earlier
+           lag({CONTENT}) OVER (PARTITION BY id ORDER BY committed_at NULLS FIRST, row_id)
+               AS earlier
     FROM (FROM source_rows UNION ALL BY NAME FROM replica_docs) WHERE id IS NOT NULL)
 SELECT row_id, id, if(earlier IS NULL, 'insert', 'update') AS change_type,
        earlier.value AS old_value, value AS new_value,
@@ -78,6 +79,12 @@ compared AS (
 SELECT id, problem, row_id, CASE WHEN problem = 'different' THEN unequal END AS differing
 FROM compared WHERE problem <> 'different' OR unequal <> ''"""
 
+REPAIRED_DOCUMENTS = f"""{_COLLECTION}
+SELECT id, value, ts, status, amount, tags, address.city AS city, memo,
+       CASE WHEN stored IS NULL THEN 'missing'
+            WHEN stored IS DISTINCT FROM {CONTENT} THEN 'different' END AS problem
+FROM winners LEFT JOIN (SELECT id, {CONTENT} AS stored FROM replica_docs) USING (id)"""
+
 PENDING_COMMITS_PER_ID = """
 SELECT s.id, count(*) AS pending_rows, min(committed_at) AS oldest_pending,
        (epoch_us((SELECT max(committed_at) FROM source_rows)) - epoch_us(min(committed_at)))

@@ -30,6 +30,11 @@ def throughput_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.hourly_throughput(table(spark, data_dir, "batch_log"))
 
 
+def trigger_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each run keeps up with its trigger interval."""
+    return performance.trigger_load(*_log_and_runs(spark, data_dir))
+
+
 def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the performance report: how much caching speeds up each workload."""
     report = performance.compare_speed(*_log_and_runs(spark, data_dir))

@@ -48,6 +48,18 @@ SELECT run_id, {period("started_at", 3600)} AS hour_start, count(*) AS batches,
            / nullif(sum(duration_ms) FILTER (input_rows IS NOT NULL), 0) AS records_per_second
 FROM log WHERE NOT failed GROUP BY ALL"""
 
+OVERRUNS_PER_RUN = f"""{_LOG},
+batches AS (
+    SELECT run_id, trigger_seconds, 1000 * trigger_seconds::BIGINT AS interval_ms,
+           sum(duration_ms)::BIGINT AS busy_ms
+    FROM log WHERE trigger_seconds > 0 AND duration_ms IS NOT NULL
+    GROUP BY run_id, trigger_seconds, batch_no)
+SELECT run_id, trigger_seconds, count(*) AS batches,
+       count(*) FILTER (busy_ms > interval_ms) AS overruns,
+       greatest(max(busy_ms - interval_ms), 0) AS worst_overrun_ms,
+       avg(busy_ms / interval_ms) AS utilisation
+FROM batches GROUP BY run_id, trigger_seconds"""
+
 SPEED_BY_CACHE_MODE = f"""{_LOG},
 speeds AS (
     SELECT workload, cache_mode, avg(duration_ms) AS avg_ms, min(duration_ms)::DOUBLE AS min_ms,
@@ -68,7 +80,8 @@ FROM both_sides"""
 COSTS_BY_CACHE_MODE = f"""{_USAGE},
 costs AS (
     SELECT workload, cache_mode, 0.02 * loads_per_hour AS storage, 0.02 * gb_per_hour AS network,
-           if(cache_mode = 'cached', 15, 20)::DOUBLE AS compute, storage + network + compute AS total
+           if(cache_mode = 'cached', 15, 20)::DOUBLE AS compute,
+           storage + network + compute AS total
     FROM usage WHERE loads_per_hour IS NOT NULL),
 {_both_sides("costs", "factor")}
 SELECT *, 100 * (uncached - cached) / nullif(uncached, 0) AS savings_pct FROM both_sides"""

@@ -9,7 +9,7 @@ from millrace.reports.log import attempts, with_run
 
 
 def hit_rates(log: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each listed run's cache hits, dimension loads, attempts that reported neither, and hit rate."""
+    """Each listed run's hits, loads, attempts that reported neither, and hit rate."""
     hit = F.col("cache_hit")
     counts = (
         attempts(log, "cache_hit")
@@ -29,7 +29,7 @@ def hit_rates(log: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def load_history(log: DataFrame, runs: DataFrame) -> DataFrame:
-    """Every load of a cached run: its ``cause``, the hits it served, and if the table had changed."""
+    """Each load of a cached run: its ``cause``, the hits it served, and if the table changed."""
     cached = with_run(log.dropna(subset=["cache_hit"]), runs, "cache_mode").where(
         F.col("cache_mode") == "cached"
     )

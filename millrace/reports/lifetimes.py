@@ -11,7 +11,7 @@ from millrace.operators.chains import follow_links
 from millrace.operators.ordered import with_preceding
 from millrace.operators.skew import lookup_join
 from millrace.operators.versions import ChangeLog
-from millrace.reports.log import successes
+from millrace.reports.log import ATTEMPT_KEY, successes
 from millrace.workspace import materialize
 
 CANDIDATE_LIFETIMES = (60, 300, 900, 3600, 14400)
@@ -34,7 +34,7 @@ def lifetime_tradeoff(
     usable = log.where("NOT failed AND table_version IS NOT NULL")
     long_runs = usable.groupBy("run_id").count().where(F.col("count") > max_folded)
     batches = successes(usable, "started_at", "table_version").selectExpr(
-        "run_id", "unix_micros(started_at) AS time", "batch_no", "attempt", "table_version AS version"
+        *ATTEMPT_KEY, "unix_micros(started_at) AS time", "table_version AS version"
     )
     candidates = F.explode(F.lit(list(lifetimes)).cast("array<int>")).alias("lifetime_seconds")
     if long_runs.isEmpty():
@@ -150,8 +150,8 @@ def staleness_audit(
     clock = F.unix_seconds(period_end(column(arrived), batch_seconds)).alias("clock")
     sizes = records.groupBy(clock).agg(F.count("*").alias("records"))
     schedule = materialize(_load_schedule(sizes, lifetime_seconds), "schedule")
-    unseen = F.sequence(F.col("loaded") + batch_seconds, "clock", F.lit(batch_seconds))
-    blind_spots = schedule.where("loaded < clock").select("clock", F.explode(unseen).alias("_unseen"))
+    unseen = F.explode(F.sequence(F.col("loaded") + batch_seconds, "clock", F.lit(batch_seconds)))
+    blind_spots = schedule.where("loaded < clock").select("clock", unseen.alias("_unseen"))
     commits = changes.groupBy(
         column(log.key),
         F.unix_seconds(period_ceiling(column(log.time), batch_seconds)).alias("interval_end"),
@@ -193,8 +193,9 @@ def _load_schedule(batches: DataFrame, lifetime_seconds: int) -> DataFrame:
     """
 
     def step(loads: Column, batch: Column) -> Column:
-        is_held = batch["clock"] - F.try_element_at(loads, F.lit(-1)) <= lifetime_seconds
-        return F.array_append(loads, F.when(is_held, F.element_at(loads, -1)).otherwise(batch["clock"]))
+        now, last_load = batch["clock"], F.try_element_at(loads, F.lit(-1))
+        load = F.when(now - last_load <= lifetime_seconds, last_load).otherwise(now)
+        return F.array_append(loads, load)
 
     return (
         batches.agg(F.sort_array(F.collect_list(F.struct("clock", "records"))).alias("batch"))

@@ -57,6 +57,7 @@ def side_by_side(sides: DataFrame, label: str, figures: dict[str, Column]) -> Da
 
 
 def percent_of_uncached(amount: Column) -> Column:
+    """Over ``side_by_side``: an amount in percent of the uncached figure; null if that is 0."""
     return F.try_divide(100 * amount, F.col("uncached"))
 
 

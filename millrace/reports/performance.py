@@ -80,6 +80,28 @@ def hourly_throughput(log: DataFrame) -> DataFrame:
     )
 
 
+def trigger_load(log: DataFrame, runs: DataFrame) -> DataFrame:
+    """For each run on a trigger interval: how often and how far its batches overran it.
+
+    A batch's time is that of all its attempts. ``utilisation`` is the mean batch time as a share
+    of the interval; a run above 1 falls ever further behind its input.
+    """
+    triggered = with_run(log.dropna(subset=["duration_ms"]), runs, "trigger_seconds")
+    batches = (
+        attempts(triggered.where("trigger_seconds > 0"), "trigger_seconds", "duration_ms")
+        .groupBy("run_id", "trigger_seconds", "batch_no")
+        .agg(F.sum("duration_ms").alias("busy_ms"))
+    )
+    interval_ms = 1000 * F.col("trigger_seconds").cast("bigint")
+    overrun_ms = F.greatest(F.col("busy_ms") - interval_ms, F.lit(0))
+    return batches.groupBy("run_id", "trigger_seconds").agg(
+        F.count("*").alias("batches"),
+        F.count_if(overrun_ms > 0).alias("overruns"),
+        F.max(overrun_ms).alias("worst_overrun_ms"),
+        (F.avg("busy_ms") / interval_ms).alias("utilisation"),
+    )
+
+
 def compare_speed(log: DataFrame, runs: DataFrame) -> DataFrame:
     """Per workload, batch times and throughput without and with a cache, and the improvement."""
     timed = with_side(log.dropna(subset=["duration_ms", "input_rows"]), runs)
@@ -110,7 +132,8 @@ def compare_resources(log: DataFrame, runs: DataFrame) -> DataFrame:
     }
     rates = {"loads_per_hour": _per_hour("loads"), "gb_per_hour": _per_hour("gigabytes")}
     change = F.col("cached") - F.col("uncached")
-    difference = F.when(F.col("metric").isin(*levels), change).otherwise(percent_of_uncached(change))
+    is_level = F.col("metric").isin(*levels)
+    difference = F.when(is_level, change).otherwise(percent_of_uncached(change))
     return side_by_side(_usage(log, runs), "metric", levels | rates).withColumn(
         "difference", difference
     )

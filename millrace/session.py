@@ -7,12 +7,16 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# Unlike the INT96 default, these timestamps have statistics, so time filters skip row groups.
+WRITING_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 RECOMMENDED_SETTINGS = {
+    **WRITING_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Unlike the INT96 default, these timestamps have statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A stream runs the same plans again and again; by default only 100 compiled classes are kept.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for each column expression is a large share of a short batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # With isolation every stream gets a class loader of its own, and compiles all code anew.
@@ -21,7 +25,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 # On a local disk the default checkpoint manager starts several processes for each rename.
-LOCAL_SETTINGS = {
+LOCAL_CHECKPOINT_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"
         ".FileSystemBasedCheckpointFileManager"
@@ -37,6 +41,7 @@ class StorageMemory(NamedTuple):
 
     @property
     def used_pct(self) -> float:
+        """The used share, from 0 to 100."""
         return 100 * self.used_bytes / self.total_bytes
 
 
@@ -46,7 +51,9 @@ def build_session(
     """Get a session with the recommended settings, overridden by ``settings``."""
     builder = SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS)
     if master:
-        builder = builder.master(master).config(map=LOCAL_SETTINGS if is_local(master) else {})
+        builder = builder.master(master)
+    if master and is_local(master):
+        builder = builder.config(map=LOCAL_CHECKPOINT_SETTINGS)
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
@@ -55,6 +62,11 @@ def is_local(master: str) -> bool:
     return master.partition("[")[0] == "local"
 
 
+def left_unset(spark: SparkSession, defaults: Mapping[str, object]) -> dict[str, object]:
+    """Those of the defaults for which the session has not been given a value."""
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply SQL settings inside a ``with`` block. A stream started there keeps them."""

@@ -92,7 +92,7 @@ def publish(
     """Write a subfolder that appears whole, and only if there are rows. Returns their number."""
     counted, count = counting(rows)
     with folder.draft() as draft:
-        counted.write.save(folder / draft, format, partitionBy=list(partition_by), **NO_SUCCESS_FILE)
+        counted.write.partitionBy(*partition_by).save(folder / draft, format, **NO_SUCCESS_FILE)
         if written := count():
             folder.rename(draft, name)
     return written

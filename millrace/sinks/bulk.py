@@ -4,10 +4,9 @@ import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from millrace.errors import SettingsError
-from millrace.execution import clustered_for_writing, counting
+from millrace.execution import clustered_for_writing, cores, counting, in_even_ranges
 from millrace.files import Folder
 from millrace.functions.columns import Names, as_names, columns, require_keys
 from millrace.functions.keys import bucket_of
@@ -15,6 +14,9 @@ from millrace.sources.tables import read_table
 
 TARGET_FILE_BYTES = 128 << 20
 
+# Rather than leave cores idle, compaction writes files down to this share of the target size.
+_SMALLEST_FILE_SHARE = 1 / 16
+
 
 def create_table(
     rows: DataFrame, path: str, format: str = "parquet", options: Mapping[str, str] | None = None
@@ -60,15 +62,12 @@ def compact_table(
     if target_file_bytes <= 0:
         raise SettingsError("target_file_bytes must be positive")
     partition_by = dict(partition_by or {})
-    files = math.ceil(Folder(spark, source_path).size_bytes() / target_file_bytes)
+    full_files = Folder(spark, source_path).size_bytes() / target_file_bytes
+    files = max(full_files, min(full_files / _SMALLEST_FILE_SHARE, cores(spark)), 1)
     rows = read_table(spark, source_path).withColumns(partition_by)
-    order = [*columns([*partition_by, *sort_by]), F.col("_tie_break")]
-    (
-        rows.withColumn("_tie_break", F.spark_partition_id())
-        .repartitionByRange(max(files, 1), *order)
-        .sortWithinPartitions(*order)
-        .drop("_tie_break")
-        .write.partitionBy(*partition_by)
-        .parquet(target_path)
-    )
+    order = columns([*partition_by, *sort_by])
+    ranges = in_even_ranges(rows, order, math.ceil(files))
+    if order:
+        ranges = ranges.sortWithinPartitions(order)
+    ranges.write.partitionBy(*partition_by).parquet(target_path)
     return spark.read.schema(rows.schema).parquet(target_path)

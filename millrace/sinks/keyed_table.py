@@ -14,6 +14,7 @@ from millrace.execution import clustered_for_writing, counting
 from millrace.files import NO_SUCCESS_FILE, Folder, Journal
 from millrace.functions.columns import Names, as_names, column, columns, equal_columns, require_keys
 from millrace.functions.keys import bucket_of
+from millrace.operators.skew import key_set
 from millrace.schemas import accept_schema, empty_frame
 from millrace.sinks.base import BatchId, Sink
 
@@ -87,7 +88,7 @@ class KeyedTable(Sink):
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows of the keys that occur in ``wanted``, picked out before layers are compared."""
-        keys = wanted.select(self._aliased_keys).distinct()
+        keys = key_set(wanted.select(self._aliased_keys))
         return self._visible(lambda rows: rows.join(keys, self._same_key, "left_semi"))
 
     def get(self, *key: object) -> DataFrame:

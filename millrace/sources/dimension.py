@@ -43,6 +43,7 @@ class StoredDimension:
         *,
         immutable_files: bool = False,
     ) -> "StoredDimension":
+        """A table at a path, in any format that the session can read."""
         return cls(spark, [path], lambda: read_table(spark, path, format, options), immutable_files)
 
     @classmethod
@@ -68,6 +69,7 @@ class StoredDimension:
         return replace(self, load=lambda: function(self.load()))
 
     def select(self, *names: str) -> "StoredDimension":
+        """Only the named columns."""
         return self.transform(lambda rows: rows.select(columns(names)))
 
     def distinct_keys(self, *keys: str) -> "StoredDimension":

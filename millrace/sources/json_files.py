@@ -87,6 +87,7 @@ class StreamSchema:
             raise SettingsError(f"Strict fields must be declared: {', '.join(undeclared)}")
 
     def current(self) -> T.StructType:
+        """The stored columns, followed by any that have been declared since."""
         stored = self._journal.latest()
         known = T.StructType.fromJson(stored) if stored else T.StructType()
         return accept_schema(known, self._declared, self.location, may_grow=True)

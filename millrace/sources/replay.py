@@ -12,6 +12,7 @@ from millrace.execution import clustered_for_writing
 from millrace.files import Folder
 from millrace.functions.time import EXACT_JSON_TIMES
 from millrace.operators.json_lines import LINE
+from millrace.session import WRITING_SETTINGS, scoped_settings
 
 _OPTIONS = {
     # Small row groups let Spark split a slot's files among all cores, however few files it has.
@@ -71,7 +72,8 @@ class Replay:
         if files_by:
             slotted = clustered_for_writing(slotted, files_by)
         writer = slotted.write.format(format).options(**_OPTIONS[format])
-        writer.partitionBy("_due", *files_by).save(self._folder / "waiting")
+        with scoped_settings(self.spark, WRITING_SETTINGS):
+            writer.partitionBy("_due", *files_by).save(self._folder / "waiting")
         self._folder.create("inbox")
         slots = (name.partition("_due=")[2] for name in self._folder.names("waiting"))
         self._slots = sorted(int(slot) for slot in slots if slot)

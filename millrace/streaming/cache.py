@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.errors import SettingsError
@@ -15,6 +15,7 @@ from millrace.execution import is_small, persist_uncompressed, shuffle_partition
 from millrace.files import Folder, unique_token
 from millrace.functions.columns import Names, all_present, as_names, columns, require_keys
 from millrace.operators.skew import hot_keys
+from millrace.session import storage_memory
 from millrace.sources.dimension import Listing, StoredDimension
 from millrace.workspace import new_workspace
 
@@ -22,6 +23,9 @@ log = logging.getLogger(__name__)
 
 DEFAULT_LIFETIME_SECONDS = 3600
 
+# Compressed Parquet takes about this many times its size once it is cached.
+_MEMORY_PER_STORED_BYTE = 5
+
 
 class RefreshPolicy(ABC):
     """Decides before each batch whether the held copy must be replaced."""
@@ -97,6 +101,14 @@ class Adaptive(Expiring):
         return changed
 
 
+def memory_budget(spark: SparkSession, share: float = 0.5) -> Callable[[], int]:
+    """A ``budget_bytes`` that grants a share of the cluster's storage memory as it is now.
+
+    It shrinks when executors are lost and grows when they return.
+    """
+    return lambda: int(share * storage_memory(spark).total_bytes / _MEMORY_PER_STORED_BYTE)
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """The dimension that one batch is joined to.

@@ -1,4 +1,4 @@
-"""Recovery drills: making a job fail at its most awkward moment, to prove that a restart is safe."""
+"""Recovery drills: failing a job at its most awkward moment, to prove that a restart is safe."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager

@@ -52,6 +52,10 @@ class Enricher(Sink):
             attempt.input_rows = rows.count()
             snapshot = self.dimension.snapshot()
             attempt.batch_clock, attempt.cache_hit = snapshot.now, snapshot.hit
+            if self.recorder.watch_dimension:
+                listing = self.dimension.source.listing()
+                attempt.table_version = listing.digest
+                attempt.bytes_read = 0 if snapshot.hit else listing.size_bytes
             attempt.output_rows = self._enrich(rows, snapshot, batch)
         return attempt.output_rows
 

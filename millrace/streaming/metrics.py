@@ -12,6 +12,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.session import storage_memory
 from millrace.sinks.append_table import AppendTable
 from millrace.sinks.base import BatchId
 
@@ -29,7 +30,7 @@ ATTEMPT_COLUMNS = (
 
 @dataclass
 class Attempt:
-    """What a step reports about one attempt at a batch. Anything it leaves out is logged as null."""
+    """What a step reports about one attempt at a batch. What it leaves out is logged as null."""
 
     batch_clock: float | None = None
     input_rows: int | None = None
@@ -50,6 +51,8 @@ class RunRecorder:
         workload: Runs with the same workload are compared with each other.
         cache_mode: 'cached' or 'uncached'.
         run_id: Pass the same id after a restart to go on with the same run.
+        watch_dimension: List the dimension's files in every batch, to log a ``table_version``
+            that changes with them and their size as the ``bytes_read`` of a load.
     """
 
     def __init__(
@@ -63,8 +66,10 @@ class RunRecorder:
         workers: int | None = None,
         trigger_seconds: int | None = None,
         table_bytes: int | None = None,
+        watch_dimension: bool = False,
     ):
         self.spark = spark
+        self.watch_dimension = watch_dimension
         self.run_id = secrets.randbits(63) if run_id is None else run_id
         self.runs = AppendTable(spark, f"{path}/job_runs.parquet")
         self.batches = AppendTable(spark, f"{path}/batch_log.parquet")
@@ -83,7 +88,7 @@ class RunRecorder:
     @contextmanager
     def attempt(self, batch: BatchId) -> Iterator[Attempt]:
         """Time the block and log it as the batch's next attempt, whether or not it fails."""
-        attempt, error_text = Attempt(), None
+        attempt, error_text = Attempt(memory_pct=storage_memory(self.spark).used_pct), None
         started_at, timer = time.time(), time.perf_counter()
         try:
             yield attempt
@@ -114,8 +119,8 @@ class RunRecorder:
 
     def _row(self, schema: str, **values: object) -> DataFrame:
         """One row, built from a literal so that writing it starts no Python worker."""
-        text = json.dumps({"run_id": self.run_id, **values})
-        return self.spark.range(0, 1, 1, 1).select(F.inline(F.array(F.from_json(F.lit(text), schema))))
+        row = F.from_json(F.lit(json.dumps({"run_id": self.run_id, **values})), schema)
+        return self.spark.range(1, numPartitions=1).select(F.inline(F.array(row)))
 
 
 def _instant(seconds: float) -> str:

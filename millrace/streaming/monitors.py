@@ -117,7 +117,9 @@ def frequent_key_sketches(
     )
 
 
-def hot_key_report(shards: DataFrame, key: str = "id", min_share: float = HOT_KEY_SHARE) -> DataFrame:
+def hot_key_report(
+    shards: DataFrame, key: str = "id", min_share: float = HOT_KEY_SHARE
+) -> DataFrame:
     """From ``frequent_key_sketches``: the keys estimated to hold ``min_share`` of all rows."""
     return (
         shards.select(F.inline("leaders"))

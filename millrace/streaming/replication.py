@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.errors import KeyColumnError, SettingsError
-from millrace.execution import persisted
+from millrace.execution import is_small, persisted
 from millrace.functions.columns import (
     Names,
     all_present,
@@ -24,6 +24,7 @@ from millrace.operators.replica import STAMP, stamp
 from millrace.sinks.append_table import AppendTable
 from millrace.sinks.base import BatchId, FanOut, Sink, Transformed
 from millrace.sinks.keyed_table import KeyedTable
+from millrace.workspace import temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -72,10 +73,9 @@ class Replicator(Sink):
         if rows.isEmpty():
             log.info("Batch %d is empty", batch.number)
             return 0
-        with persisted(rows, only_if=self.rejects is not None):
-            if self.rejects:
-                self.rejects.write(rows.where(~all_present(self.keys)), batch)
-            written = self.collection.write(self._winners(rows), batch)
+        if self.rejects:
+            self.rejects.write(rows.where(~all_present(self.keys)), batch)
+        written = self.collection.write(self._winners(rows), batch)
         log.info("Batch %d wrote %d rows to the collection", batch.number, written)
         return written
 
@@ -110,6 +110,8 @@ class NewestWins(Sink):
         self.collection.prepare(rows)
 
     def write(self, rows: DataFrame, batch: BatchId) -> int:
+        if self.collection.is_blank():
+            return self.collection.write(rows, batch)
         keys, rank = self.collection.keys, F.struct(*columns(self.order_by))
         with persisted(rows):
             stored = self.collection.lookup(rows).select(*columns(keys), rank.alias("_stored"))
@@ -152,7 +154,7 @@ class ChangeFilter(Sink):
         self.order_by = list(order_by)
         self.content = list(content)
         # The log comes first: once the collection has the batch, its changes cannot be told.
-        self._outputs = FanOut(change_log, Transformed(self._documents, collection))
+        self._outputs = FanOut(change_log, Transformed(self._documents, collection), cache=True)
 
     def prepare(self, rows: DataFrame) -> None:
         self.collection.prepare(rows)
@@ -161,7 +163,7 @@ class ChangeFilter(Sink):
     def write(self, rows: DataFrame, batch: BatchId) -> int:
         if self.collection.has(batch):
             return 0
-        with persisted(rows):
+        with temporary_tables(), persisted(rows, only_if=not is_small(rows)):
             return self._outputs.write(self._changes(rows), batch)
 
     def _changes(self, rows: DataFrame) -> DataFrame:
@@ -220,7 +222,9 @@ class BatchAudit(Sink):
         )
 
 
-def audited_replication(collection: KeyedTable, audit: AppendTable, order_by: Sequence[str]) -> Sink:
+def audited_replication(
+    collection: KeyedTable, audit: AppendTable, order_by: Sequence[str]
+) -> Sink:
     """A step that replicates each stamped batch and keeps one ``BatchAudit`` row for it.
 
     The row is stored before the collection changes, and a replay leaves it as it is.

@@ -1,18 +1,24 @@
 """Starting and stopping a checkpointed stream that feeds a sink."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
 from functools import cache
 from threading import Thread
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace.errors import require_settings
 from millrace.files import Folder
-from millrace.session import scoped_settings
+from millrace.schemas import empty_frame
+from millrace.session import (
+    LOCAL_CHECKPOINT_SETTINGS,
+    WRITING_SETTINGS,
+    left_unset,
+    scoped_settings,
+)
 from millrace.sinks.base import BatchId, Sink
 
 log = logging.getLogger(__name__)
@@ -46,6 +52,25 @@ def start_stream(
     return query
 
 
+def start_append(
+    stream: DataFrame,
+    output_path: str,
+    checkpoint_path: str,
+    *,
+    format: str = "parquet",
+    options: Mapping[str, str] | None = None,
+    trigger: str | None = None,
+) -> StreamingQuery:
+    """Append a stream through the format's own streaming sink, with no Python in any batch.
+
+    This suits a stream whose whole work is one plan, such as a join to a fixed dimension. The
+    output remembers its batch numbers, so it must stay with this checkpoint.
+    """
+    require_settings(output_path=output_path, checkpoint_path=checkpoint_path)
+    writer = stream.writeStream.format(format).options(**(options or {}), path=output_path)
+    return _launch(stream.sparkSession, writer, checkpoint_path, trigger, {})
+
+
 @contextmanager
 def running(
     stream: DataFrame,
@@ -100,7 +125,7 @@ def _start(
 ) -> StreamingQuery:
     require_settings(checkpoint_path=checkpoint_path)
     spark = stream.sparkSession
-    sink.prepare(spark.createDataFrame([], stream.schema).limit(0))
+    sink.prepare(empty_frame(spark, stream.schema))
 
     @cache
     def stream_id() -> str:
@@ -111,12 +136,24 @@ def _start(
             sink.write(rows, BatchId(stream_id(), number))
 
     writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode)
+    settings = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
+    return _launch(spark, writer, checkpoint_path, trigger, settings)
+
+
+def _launch(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint_path: str,
+    trigger: str | None,
+    settings: Mapping[str, object],
+) -> StreamingQuery:
     if trigger == AVAILABLE_NOW:
         writer = writer.trigger(availableNow=True)
     elif trigger:
         writer = writer.trigger(processingTime=trigger)
-    settings = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
-    with scoped_settings(spark, settings):
+    is_local = Folder(spark, checkpoint_path).is_on_local_disk()
+    defaults = WRITING_SETTINGS | (LOCAL_CHECKPOINT_SETTINGS if is_local else {})
+    with scoped_settings(spark, {**left_unset(spark, defaults), **settings}):
         query = writer.start(checkpointLocation=checkpoint_path)
     log.info("Started stream %s with the checkpoint %s", query.id, checkpoint_path)
     return query

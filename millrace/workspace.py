@@ -1,13 +1,18 @@
 """Working storage that every executor can reach and that outlives any one of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.errors import SettingsError
-from millrace.files import unique_token
+from millrace.files import Folder, unique_token
 from millrace.session import is_local
 
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -28,6 +33,18 @@ def new_workspace(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to the shared folder and read them back, which fixes them and cuts lineage."""
-    path = new_workspace(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    shared = Folder(spark, shared_folder(spark))
+    name = shared.reserve(f"{label}-")
+    if removals := _removals.get():
+        removals.callback(shared.discard, name)
+    rows.write.parquet(shared / name)
+    return spark.read.schema(rows.schema).parquet(shared / name)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove what ``materialize`` writes in the block, so that a stream does not pile it up."""
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
