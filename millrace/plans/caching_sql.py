@@ -4,17 +4,36 @@ from millrace.plans.dataset_sql import CUTOVER, period
 
 _EXPIRED = "epoch(b.batch_clock) - epoch(s.loaded_at) > 3600"
 
-
-def _schedule(reloads: str) -> str:
-    """Each batch ``b`` with its load, given a condition on it and on the batch ``s`` before it."""
-    return f"""
+_BATCHES = f"""
 WITH RECURSIVE records AS (
     SELECT *, {period("arrived_at", 1800, shift=1800)} AS batch_clock FROM stream_records),
 batches AS (
     SELECT batch_clock, row_number() OVER (ORDER BY batch_clock) AS n,
            (SELECT max(committed_at) FROM entity_changes WHERE committed_at <= batch_clock)
                AS last_commit
-    FROM (SELECT DISTINCT batch_clock FROM records)),
+    FROM (SELECT DISTINCT batch_clock FROM records))"""
+
+_ADAPTIVE_SCHEDULE = f"""{_BATCHES},
+schedule AS (
+    SELECT n, batch_clock, batch_clock AS loaded_at, batch_clock AS checked_at,
+           3600::DOUBLE AS lifetime_seconds
+    FROM batches WHERE n = 1
+    UNION ALL
+    SELECT n, batch_clock, if(due AND changed, batch_clock, loaded_at),
+           if(due, batch_clock, checked_at),
+           CASE WHEN NOT due THEN lifetime_seconds
+                WHEN changed THEN greatest(lifetime_seconds / 2, 900)
+                ELSE least(lifetime_seconds * 2, 14400) END
+    FROM (
+        SELECT b.n, b.batch_clock, loaded_at, checked_at, lifetime_seconds,
+               epoch(b.batch_clock) - epoch(checked_at) > lifetime_seconds AS due,
+               last_commit > loaded_at AS changed
+        FROM schedule s JOIN batches b ON b.n = s.n + 1))"""
+
+
+def _schedule(reloads: str) -> str:
+    """Each batch ``b`` with its load, given a condition on it and on the batch ``s`` before it."""
+    return f"""{_BATCHES},
 schedule AS (
     SELECT n, batch_clock, batch_clock AS loaded_at FROM batches WHERE n = 1
     UNION ALL
@@ -22,8 +41,8 @@ schedule AS (
     FROM schedule s JOIN batches b ON b.n = s.n + 1)"""
 
 
-def _enriched(reloads: str) -> str:
-    return f"""{_schedule(reloads)},
+def _enriched(schedule: str, shown: str = "batch_clock, loaded_at") -> str:
+    return f"""{schedule},
 loads AS (SELECT DISTINCT loaded_at FROM schedule),
 in_force AS (
     SELECT * FROM loads JOIN entity_changes ON committed_at <= loaded_at
@@ -31,20 +50,23 @@ in_force AS (
         PARTITION BY loaded_at, id ORDER BY committed_at DESC, change_id DESC) = 1),
 scheduled AS (SELECT * FROM records JOIN schedule USING (batch_clock))
 SELECT record_id, r.id, r.value, e.id AS dim_id, e.value AS dim_value, e.segment AS dim_segment,
-       batch_clock, loaded_at
+       {shown}
 FROM (FROM scheduled ANTI JOIN in_force USING (loaded_at, id)) r
 LEFT JOIN entities e ON r.id = e.id
 UNION ALL
 SELECT record_id, id, r.value, if(is_delete, NULL, id), if(is_delete, NULL, c.value),
-       if(is_delete, NULL, c.segment), batch_clock, loaded_at
+       if(is_delete, NULL, c.segment), {shown}
 FROM scheduled r JOIN in_force c USING (loaded_at, id)"""
 
 
-RECORDS_FROM_FIRST_LOAD = _enriched("false")
-RECORDS_FROM_FRESH_LOADS = f"SELECT * EXCLUDE (loaded_at) FROM ({_enriched('true')})"
-RECORDS_FROM_HOURLY_LOADS = _enriched(_EXPIRED)
-RECORDS_FROM_LOADS_ON_CHANGE = _enriched("b.last_commit > s.loaded_at")
-RECORDS_WITH_FALLBACK = _enriched(f"{_EXPIRED} OR b.batch_clock > {CUTOVER}")
+RECORDS_FROM_FIRST_LOAD = _enriched(_schedule("false"))
+RECORDS_FROM_FRESH_LOADS = _enriched(_schedule("true"), "batch_clock")
+RECORDS_FROM_HOURLY_LOADS = _enriched(_schedule(_EXPIRED))
+RECORDS_FROM_LOADS_ON_CHANGE = _enriched(_schedule("b.last_commit > s.loaded_at"))
+RECORDS_WITH_FALLBACK = _enriched(_schedule(f"{_EXPIRED} OR b.batch_clock > {CUTOVER}"))
+RECORDS_FROM_ADAPTIVE_LOADS = _enriched(
+    _ADAPTIVE_SCHEDULE, "batch_clock, loaded_at, lifetime_seconds"
+)
 
 STALE_RECORDS_PER_BATCH = f"""{_schedule(_EXPIRED)},
 judged AS (

@@ -35,6 +35,9 @@ both_sides AS (
     WHERE u.cache_mode = 'uncached' AND c.cache_mode = 'cached')"""
 
 
+# What the estimates and models are checked against.
+ATTEMPTS_WITH_THEIR_RUNS = f"{_LOG} SELECT * FROM log"
+
 BATCH_TIMES_PER_RUN = f"""{_LOG}
 SELECT run_id, cache_mode, count(*) AS batches, avg(duration_ms) AS avg_ms,
        min(duration_ms) AS min_ms, max(duration_ms) AS max_ms,

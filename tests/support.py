@@ -1,12 +1,18 @@
 """Helpers for comparing Spark results with DuckDB statements and with plain Python values."""
 
 import math
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from millrace.sinks.base import BatchId, Sink
 
 
 def at(text: str) -> datetime:
@@ -14,6 +20,37 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def make_frame(spark: SparkSession, ddl: str, rows: Sequence[tuple]) -> DataFrame:
+    """A local relation, whose size Spark knows and which needs no Python worker."""
+    schema = StructType.fromDDL(ddl)
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
+def batch(number: int) -> BatchId:
+    """The id of a batch of the one stream that a test pretends to run."""
+    return BatchId("test", number)
+
+
+def feed(sink: Sink, *batches: DataFrame, times: int = 1) -> None:
+    """Give batches to a sink as a stream would, each one ``times`` over to mimic replays."""
+    sink.prepare(batches[0].limit(0))
+    for number, rows in enumerate(batches):
+        for _ in range(times):
+            sink.write(rows, batch(number))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The text of the plan that Spark would run."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that come out of the fullest task."""
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a DuckDB statement over the Parquet tables of a folder."""
     with duckdb.connect() as database:
