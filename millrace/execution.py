@@ -11,6 +11,8 @@ from millrace.session import scoped_settings
 from millrace.workspace import materialize
 
 _MIN_SLICES = 64
+_FEW_PARTITIONS = 16
+_THIN_BYTES = 256 << 10
 
 # Spark's scans and rebalancing cut rows into tasks of about this size, and often no finer.
 _FULL_TASK_BYTES = 128 << 20
@@ -56,6 +58,12 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _broadcast_threshold(rows)
 
 
+def scatters_thinly(rows: DataFrame) -> bool:
+    """Whether a shuffle of the rows leaves many partitions with hardly anything in them."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    return partitions > _FEW_PARTITIONS and estimated_bytes(rows) < partitions * _THIN_BYTES
+
+
 def settled(rows: DataFrame, label: str) -> DataFrame:
     """The rows in a form that is cheap to read again: written down, unless they are small."""
     return rows if is_small(rows) else materialize(rows, label)

@@ -16,7 +16,7 @@ _SEAL = f"seal{unique_token()}"
 
 
 def parse_line(text: Column) -> Column:
-    """The parsed text, to be read with ``is_json``, ``is_object``, ``member`` and ``members``."""
+    """The parsed text, to be read with ``is_json`` and ``members``."""
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":0}}]')))
 
 
@@ -25,18 +25,8 @@ def is_json(parsed: Column | str) -> Column:
     return F.try_variant_get(parsed, f"$[1].{_SEAL}", "variant").isNotNull()
 
 
-def is_object(parsed: Column | str) -> Column:
-    """True if the line's value is a JSON object."""
-    return F.try_variant_get(parsed, "$[0]", "struct<>").isNotNull()
-
-
-def member(parsed: Column | str, name: str) -> Column:
-    """The variant value of a top-level field, or null if it is absent. Case counts."""
-    return F.try_variant_get(parsed, f'$[0]["{name}"]', "variant")
-
-
 def members(parsed: Column | str) -> Column:
-    """All top-level fields, as a map from name to variant."""
+    """All top-level fields, as a map from name to variant; null if the value is no object."""
     return F.try_variant_get(parsed, "$[0]", "map<string,variant>")
 
 

@@ -4,12 +4,15 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from millrace.errors import KeyColumnError, SchemaError
-from millrace.functions.columns import Names, as_names, require_keys
+from millrace.execution import scatters_thinly, shuffle_partitions
+from millrace.functions.columns import Names, as_names, columns, quoted, require_keys
 from millrace.operators.skew import lookup_join
 
 PREFIX = "dim_"
+PACKED_ROW = "_row"
 
 
 def enrich(
@@ -21,7 +24,6 @@ def enrich(
     prefix_all: bool = False,
     records_hot: Sequence[int] | None = None,
     dimension_hot: Sequence[int] | None = None,
-    dimension_in_place: bool = False,
 ) -> DataFrame:
     """Left-join bounded or streaming records to a dimension, keeping all columns of both.
 
@@ -34,7 +36,6 @@ def enrich(
         prefix_all: Put the prefix before every dimension column.
         records_hot: The records' ``hot_keys`` if known. They are looked for, except in a stream.
         dimension_hot: The dimension's hot keys if known, such as none for unique keys.
-        dimension_in_place: The dimension is cached by its key and should not be shuffled.
 
     Raises:
         KeyColumnError: A key is absent, or the two sides would need a cast to compare.
@@ -49,10 +50,44 @@ def enrich(
         {key: names[partner] for key, partner in pairs.items()},
         left_hot=records_hot,
         right_hot=dimension_hot,
-        right_in_place=dimension_in_place,
     )
 
 
+def arrange_by_key(dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The form in which to cache a large dimension: its keys, and each row packed as ``_row``.
+
+    It is partitioned and sorted by key, so a join neither shuffles nor sorts it again. A scan of a
+    cache decodes every column of every row, but packed rows are decoded only where they match.
+    """
+    names = [f"_key{i}" for i in range(len(keys))]
+    return (
+        dimension.select(*columns(keys), F.struct("*"))
+        .toDF(*names, PACKED_ROW)
+        .repartition(shuffle_partitions(dimension.sparkSession), *names)
+        .sortWithinPartitions(names)
+    )
+
+
+def enrich_from_arranged(
+    records: DataFrame,
+    arranged: DataFrame,
+    on: Mapping[str, str],
+    *,
+    prefix: str = PREFIX,
+    prefix_all: bool = False,
+) -> DataFrame:
+    """``enrich`` from a cached ``arrange_by_key``, whose keys ``on`` lists in the same order."""
+    dimension = arranged.select(f"{PACKED_ROW}.*")
+    check_join_keys(records, dimension, on)
+    names = dimension_names(records.columns, dimension.columns, prefix, prefix_all)
+    joined = lookup_join(records, arranged, dict(zip(on, arranged.columns)), right_in_place=True)
+    if scatters_thinly(records):
+        # The join keeps the cache's partitions, and each of them would become a tiny file.
+        joined = joined.hint("rebalance")
+    unpacked = (f"{PACKED_ROW}.{quoted(old)} AS {quoted(new)}" for old, new in names.items())
+    return joined.selectExpr(*map(quoted, records.columns), *unpacked)
+
+
 def check_join_keys(records: DataFrame, dimension: DataFrame, pairs: Mapping[str, str]) -> None:
     """Raise unless both sides have their key columns, and partners are of the same type."""
     if not pairs:

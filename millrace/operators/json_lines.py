@@ -1,6 +1,6 @@
 """From raw JSON Lines to typed rows, without losing a line or a value.
 
-A line is parsed once into a variant. Columns, faults and rescued fields all come from that.
+A line is parsed once into a map of variants. Columns, faults and rescued fields come from that.
 """
 
 from collections.abc import Sequence
@@ -18,7 +18,7 @@ from millrace.functions.keys import is_blank
 LINE = "raw_line"
 FAULT = "_fault"
 RESCUED = "_rescued"
-_PARSED = "_parsed"
+MEMBERS = "_members"
 
 # Parsing costs far more per byte than the scan by which Spark sizes its tasks.
 _BYTES_PER_TASK = 256 << 10
@@ -27,30 +27,26 @@ _BYTES_PER_TASK = 256 << 10
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse the column ``raw_line`` for the other functions here, leaving out blank lines.
 
-    Adds ``_fault``: null for exactly one JSON object, else 'malformed' or 'not_object'.
+    A line that is exactly one JSON object gets its ``_members``; any other gets the ``_fault``
+    'malformed' or 'not_object'. Use an outer explode on the members: for an inner one the
+    optimiser adds a filter that parses again.
 
     Of a name repeated in an object the last counts. Spark offers that only as a setting, which
     this switches on in the session of ``lines``.
     """
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    fault = F.when(~values.is_json(_PARSED), "malformed").when(
-        ~values.is_object(_PARSED), "not_object"
-    )
+    is_json = F.col("_is_json")
+    fault = F.when(~is_json, "malformed").when(F.isnull(MEMBERS), "not_object")
     return (
         spread(lines.where(~is_blank(LINE)), _BYTES_PER_TASK)
-        .withColumn(_PARSED, values.parse_line(F.col(LINE)))
+        .withColumn("_parsed", values.parse_line(F.col(LINE)))
+        .withColumn("_is_json", values.is_json("_parsed"))
+        .withColumn(MEMBERS, F.when(is_json, values.members("_parsed")))
         .withColumn(FAULT, fault)
+        .drop("_parsed", "_is_json")
     )
 
 
-def object_members() -> Column:
-    """Over ``parse_lines``: the line's fields as a map of variants, or null if it has a fault.
-
-    Use an outer explode on it. For an inner one the optimiser adds a filter that parses again.
-    """
-    return F.when(F.isnull(FAULT), values.members(_PARSED))
-
-
 def decode_fields(parsed: DataFrame, schema: StructType, strict: Sequence[str] = ()) -> DataFrame:
     """Give parsed lines one column per field of ``schema``, matching names case-sensitively.
 
@@ -58,7 +54,8 @@ def decode_fields(parsed: DataFrame, schema: StructType, strict: Sequence[str] =
     such value reads as null and is kept in ``_rescued``, the text of a JSON object, and so is
     every field that the schema does not know.
     """
-    raw = {name: values.member(_PARSED, name) for name in schema.names}
+    members = F.col(MEMBERS)
+    raw = {name: members[name] for name in schema.names}
     typed = {field.name: values.read_as(raw[field.name], field.dataType) for field in schema}
     misfit = {
         field.name: column(field.name).isNull() & values.has_value(raw[field.name])
@@ -66,19 +63,16 @@ def decode_fields(parsed: DataFrame, schema: StructType, strict: Sequence[str] =
         if field.dataType != StringType()
     }
     faults = [F.when(misfit[name], f"bad_{name}") for name in strict if name in misfit]
-    misfits = [F.when(failed, name) for name, failed in misfit.items() if name not in strict]
-
-    def is_left_over(name: Column, _: Column) -> Column:
-        is_misfit = (F.size("_misfits") > 0) & F.array_contains("_misfits", name)
-        return ~name.isin(schema.names) | is_misfit
-
+    misfits = [F.when(misfit[name], name) for name in misfit if name not in strict]
+    unknown = F.array_except(F.map_keys(members), F.lit(schema.names).cast("array<string>"))
+    left_over = F.concat(unknown, F.array_compact(F.array(*misfits).cast("array<string>")))
+    rescued = F.map_filter(members, lambda name, _: F.array_contains("_left_over", name))
     return (
         parsed.withColumns(typed)
         .withColumn(FAULT, F.coalesce(FAULT, *faults))
-        .withColumn("_misfits", F.array_compact(F.array(*misfits).cast("array<string>")))
-        .withColumn(RESCUED, F.map_filter(values.members(_PARSED), is_left_over))
-        .withColumn(RESCUED, F.when(F.size(RESCUED) > 0, F.to_json(RESCUED)))
-        .drop(_PARSED, "_misfits")
+        .withColumn("_left_over", left_over)
+        .withColumn(RESCUED, F.when(F.size("_left_over") > 0, F.to_json(rescued)))
+        .drop(MEMBERS, "_left_over")
     )
 
 
@@ -90,9 +84,8 @@ def promote_rescued(rows: DataFrame, fields: StructType) -> DataFrame:
     taken = {name.lower() for name in rows.columns}
     if clashes := [name for name in fields.names if name.lower() in taken]:
         raise SchemaError(f"These fields are columns already: {', '.join(clashes)}")
-    parsed = rows.withColumns(
-        {_PARSED: values.parse_line(F.col(RESCUED)), FAULT: F.lit(None).cast("string")}
-    )
+    members = values.members(values.parse_line(F.col(RESCUED)))
+    parsed = rows.withColumns({MEMBERS: members, FAULT: F.lit(None).cast("string")})
     return decode_fields(parsed, fields).drop(FAULT)
 
 
@@ -110,7 +103,7 @@ def field_types(
     carried = [column(seen_at).alias("first_seen")] if seen_at else []
     first_seen = [F.min("first_seen").alias("first_seen")] if seen_at else []
     kinds = (
-        parsed.select(*carried, F.explode_outer(object_members()).alias("field", "value"))
+        parsed.select(*carried, F.explode_outer(MEMBERS).alias("field", "value"))
         .where(F.isnotnull("field") & ~F.col("field").isin(list(skip)))
         .groupBy("field", values.column_type(F.col("value")).alias("kind"))
         .agg(F.count("*").alias("lines"), *first_seen)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.json_values import json_type
 from millrace.functions.keys import is_blank
-from millrace.operators.json_lines import FAULT, LINE, object_members, parse_lines
+from millrace.operators.json_lines import FAULT, LINE, MEMBERS, parse_lines
 from millrace.operators.skew import lookup_join
 from millrace.workspace import materialize
 
@@ -59,7 +59,7 @@ def schema_drift(files: DataFrame, lines: DataFrame) -> DataFrame:
         "producer",
         "arrived_at",
         F.isnull(FAULT).alias("is_object"),
-        F.posexplode_outer(object_members()).alias("position", "field", "value"),
+        F.posexplode_outer(MEMBERS).alias("position", "field", "value"),
     )
     # Each object is counted at its first member, so one parse yields the fields and the totals.
     opens_object = F.col("is_object") & (F.coalesce("position", F.lit(0)) == 0)

@@ -3,7 +3,7 @@
 import logging
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cache
 
@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.errors import SettingsError
-from millrace.execution import is_small, persist_uncompressed, shuffle_partitions
+from millrace.execution import is_small, persist_uncompressed
 from millrace.files import Folder, unique_token
-from millrace.functions.columns import Names, all_present, as_names, columns, require_keys
+from millrace.functions.columns import Names, all_present, as_names, require_keys
+from millrace.operators.enrich import PACKED_ROW, arrange_by_key, enrich, enrich_from_arranged
 from millrace.operators.skew import hot_keys
 from millrace.session import storage_memory
 from millrace.sources.dimension import Listing, StoredDimension
@@ -117,16 +118,22 @@ class Snapshot:
         now: The clock when the batch asked for it.
         loaded_at: The clock when it was read from storage.
         hit: It was held from an earlier batch.
-        partitioned: It is cached partitioned and sorted by its key.
-        hot_keys: Its hot keys, if they have been looked for.
+        hot_keys: The keys that hold a large share of its rows.
+        arranged: Its cached ``arrange_by_key``, if it is held in that form.
     """
 
     rows: DataFrame
     now: float
     loaded_at: float
     hit: bool = False
-    partitioned: bool = False
-    hot_keys: Sequence[int] | None = None
+    hot_keys: Sequence[int] = ()
+    arranged: DataFrame | None = None
+
+    def enrich(self, records: DataFrame, on: Mapping[str, str], **naming: object) -> DataFrame:
+        """Left-join records to it, with the ``prefix`` and ``prefix_all`` of ``enrich``."""
+        if self.arranged is not None:
+            return enrich_from_arranged(records, self.arranged, on, **naming)
+        return enrich(records, self.rows, on, dimension_hot=self.hot_keys, **naming)
 
 
 class DimensionCache:
@@ -161,6 +168,8 @@ class DimensionCache:
         self._cached: DataFrame | None = None
         self._saved: Folder | None = None
         self._over_budget = False
+        self._hot_keys: list[int] = []
+        self._sampled_at = float("-inf")
 
     def snapshot(self) -> Snapshot:
         """The dimension for a batch that starts now."""
@@ -168,7 +177,7 @@ class DimensionCache:
         listing = cache(self.source.listing)
         if self.policy is None or self._exceeds_budget(listing):
             self.release()
-            return Snapshot(self.source.load(), now, now)
+            return self._read_through(now)
         if self._held and not self.policy.is_due(now, lambda: listing() != self._held_listing):
             return replace(self._held, now=now, hit=True)
         self.release()
@@ -193,13 +202,21 @@ class DimensionCache:
         if exceeds and not self._over_budget:
             log.warning(
                 "Falling back to uncached reads: %s takes %d bytes, but the budget is %d",
-                self.source.paths[0],
+                ", ".join(self.source.paths),
                 listing().size_bytes,
                 budget,
             )
         self._over_budget = exceeds
         return exceeds
 
+    def _read_through(self, now: float) -> Snapshot:
+        """The stored rows. Hot keys change slowly, so they are not sampled for every batch."""
+        rows = self.source.load()
+        if now - self._sampled_at > DEFAULT_LIFETIME_SECONDS:
+            self._hot_keys = hot_keys(rows.where(all_present(self.keys)), self.keys)
+            self._sampled_at = now
+        return Snapshot(rows, now, now, hot_keys=self._hot_keys)
+
     def _hold(self, now: float) -> Snapshot:
         rows = self.source.load()
         require_keys(rows, self.keys, "dimension")
@@ -208,14 +225,12 @@ class DimensionCache:
             rows = self._save(rows)
         # Files are compressed, so only the cached size shows whether it can be broadcast.
         if is_small(rows) and is_small(held := self._cache(rows)):
-            return Snapshot(held, now, now, hot_keys=[])
+            return Snapshot(held, now, now)
         hot = hot_keys(rows, self.keys)
         if hot:
             return Snapshot(self._cache(rows), now, now, hot_keys=hot)
-        keys = columns(self.keys)
-        arranged = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
-        held = self._cache(arranged.sortWithinPartitions(keys))
-        return Snapshot(held, now, now, partitioned=True, hot_keys=[])
+        arranged = self._cache(arrange_by_key(rows, self.keys))
+        return Snapshot(arranged.select(f"{PACKED_ROW}.*"), now, now, arranged=arranged)
 
     def _cache(self, rows: DataFrame) -> DataFrame:
         """Persist and load the rows.
@@ -226,7 +241,7 @@ class DimensionCache:
         if self._cached is not None:
             self._cached.unpersist()
         self._cached = persist_uncompressed(rows.withColumn("_copy_id", F.lit(unique_token())))
-        log.info("Holding %d rows of %s", self._cached.count(), self.source.paths[0])
+        log.info("Holding %d rows of %s", self._cached.count(), ", ".join(self.source.paths))
         return self._cached.drop("_copy_id")
 
     def _save(self, rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.execution import is_small, persisted
 from millrace.functions.columns import Names, as_names
-from millrace.operators.enrich import PREFIX, enrich
+from millrace.operators.enrich import PREFIX
 from millrace.sinks.base import BatchId, Sink
 from millrace.streaming.cache import DimensionCache, Snapshot
 from millrace.streaming.metrics import RunRecorder
@@ -69,15 +69,7 @@ class Enricher(Sink):
             return self.output.write(self._join(rows, snapshot, batch.number), batch)
 
     def _join(self, rows: DataFrame, snapshot: Snapshot, batch_no: int) -> DataFrame:
-        joined = enrich(
-            rows,
-            snapshot.rows,
-            self.on,
-            prefix=self.prefix,
-            prefix_all=self.prefix_all,
-            dimension_hot=snapshot.hot_keys,
-            dimension_in_place=snapshot.partitioned,
-        )
+        joined = snapshot.enrich(rows, self.on, prefix=self.prefix, prefix_all=self.prefix_all)
         if not self.provenance:
             return joined
         policy = self.dimension.policy

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
 from functools import cache
-from threading import Thread
+from threading import Lock, Thread
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 
 AVAILABLE_NOW = "available_now"
 
+_launch_settings_lock = Lock()
+
 
 def start_stream(
     stream: DataFrame,
@@ -153,7 +155,7 @@ def _launch(
         writer = writer.trigger(processingTime=trigger)
     is_local = Folder(spark, checkpoint_path).is_on_local_disk()
     defaults = WRITING_SETTINGS | (LOCAL_CHECKPOINT_SETTINGS if is_local else {})
-    with scoped_settings(spark, {**left_unset(spark, defaults), **settings}):
+    with _launch_settings_lock, scoped_settings(spark, {**left_unset(spark, defaults), **settings}):
         query = writer.start(checkpointLocation=checkpoint_path)
     log.info("Started stream %s with the checkpoint %s", query.id, checkpoint_path)
     return query

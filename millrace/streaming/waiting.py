@@ -106,11 +106,9 @@ class WaitingRoom(Sink):
 
     def _unknown_records(self, rows: DataFrame) -> DataFrame:
         key = self.log.key
-        snapshot = self.known.snapshot()
-        known = snapshot.rows.select(column(key).alias("_known"))
         records = rows.select("record.*").where(column(key).isNotNull())
-        joined = lookup_join(records, known, {key: "_known"}, right_in_place=snapshot.partitioned)
-        return joined.where("_known IS NULL").drop("_known")
+        joined = self.known.snapshot().enrich(records, {key: key}, prefix="_known_")
+        return joined.where(column(f"_known_{key}").isNull()).select(columns(records.columns))
 
     def _horizon(self, rows: DataFrame) -> int | None:
         """The time, in microseconds, before which all changes have been seen."""

@@ -14,7 +14,6 @@ from millrace import (
     Pinned,
     SettingsError,
     StoredDimension,
-    enrich,
     memory_budget,
 )
 from tests.support import physical_plan, tuples
@@ -121,7 +120,7 @@ def test_a_large_held_dimension_is_not_shuffled_or_sorted_again(spark, path, new
     others.write.mode("append").parquet(path("dimension"))
     snapshot = new_cache(Pinned()).snapshot()
     records = frame("id string", ("a",), ("b",))
-    joined = enrich(records, snapshot.rows, dimension_in_place=snapshot.partitioned)
+    joined = snapshot.enrich(records, {"id": "id"})
     per_batch, found, _ = physical_plan(joined).partition("InMemoryTableScan")
     assert found and per_batch.count("Exchange") == per_batch.count("Sort [") == 1
     assert tuples(joined, "id", "version") == [("a", 1), ("b", None)]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from millrace import KeyColumnError, SchemaError, enrich
 from millrace.functions.keys import normalized_key
 from millrace.operators.chains import enrich_with_root
+from millrace.operators.enrich import arrange_by_key, enrich_from_arranged
 from millrace.operators.skew import hot_keys
 from millrace.operators.versions import enrich_as_of
 from millrace.plans.dataset import tables
@@ -68,11 +69,14 @@ def fixed_tasks(spark, as_if_large):
 
 
 @pytest.mark.usefixtures("fixed_tasks")
-@pytest.mark.parametrize("in_place", [False, True])
+@pytest.mark.parametrize("arranged", [False, True])
 @pytest.mark.parametrize("hot_key", [1, None])
-def test_a_hot_record_key_is_spread_over_all_tasks(spark, hot_key, in_place):
-    records, dimension = skewed(spark, 9000, hot_key, "n"), spark.range(0, 9000, 1)
-    joined = enrich(records, dimension, dimension_in_place=in_place)
+def test_a_hot_record_key_is_spread_over_all_tasks(spark, hot_key, arranged):
+    records, dimension = skewed(spark, 9000, hot_key, "n"), spark.range(9000)
+    if arranged:
+        joined = enrich_from_arranged(records, arrange_by_key(dimension, ["id"]), {"id": "id"})
+    else:
+        joined = enrich(records, dimension)
     plain = records.join(dimension.toDF("dim_id"), F.expr("id = dim_id"), "left")
     assert_same_rows(joined, plain)
     assert largest_task_share(joined) < 0.2 < 0.33 < largest_task_share(plain)
@@ -87,6 +91,13 @@ def test_a_hot_dimension_key_is_spread_over_all_tasks(spark):
     assert largest_task_share(joined) < 0.2 < 0.33 < largest_task_share(plain)
 
 
+def test_a_small_batch_does_not_leave_in_one_partition_per_part_of_the_dimension(spark):
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": 50}):
+        arranged = arrange_by_key(spark.range(1_000_000), ["id"])
+        joined = enrich_from_arranged(spark.range(500), arranged, {"id": "id"})
+        assert largest_task_share(joined) == 1
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_evenly_spread_keys_are_not_hot(spark):
     assert hot_keys(spark.range(9000), ["id"]) == []
