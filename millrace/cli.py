@@ -135,7 +135,7 @@ def _variable(name: str) -> str:
 
 
 def _session(options: Namespace) -> SparkSession:
-    return build_session(master=options.master)
+    return build_session(master=options.master, settings=dict(options.conf))
 
 
 def _json_settings(options: Namespace) -> dict[str, object]:
@@ -162,6 +162,7 @@ def _pair(text: str) -> tuple[str, str]:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="millrace", description=__doc__)
     parser.add_argument("--master", help="Spark master URL, if spark-submit does not set it")
+    _add_pairs(parser, "--conf", "NAME=VALUE", "a Spark setting")
     commands = parser.add_subparsers(required=True)
 
     def command(name: str, run: Callable[[Namespace], None], summary: str) -> ArgumentParser:
@@ -180,6 +181,10 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _add_pairs(parser: ArgumentParser, flag: str, form: str, meaning: str) -> None:
+    parser.add_argument(flag, type=_pair, action="append", default=[], metavar=form, help=meaning)
+
+
 def _add_stream_options(parser: ArgumentParser, trigger: str | None) -> None:
     parser.add_argument("--checkpoint-path", help="where progress is kept (required)")
     parser.add_argument("--trigger", default=trigger, help="an interval, or available_now")
@@ -217,6 +222,5 @@ def _add_replicate_options(parser: ArgumentParser) -> None:
     parser.add_argument("--order-by", nargs="+", default=(), help="order of a key's versions")
     parser.add_argument("--rejects-path", help="table for rows whose key is null")
     parser.add_argument("--connector", help="Spark data source that upserts into a database")
-    pairs = {"type": _pair, "action": "append", "default": []}
-    parser.add_argument("--option", **pairs, metavar="NAME=VALUE", help="a connector option")
-    parser.add_argument("--secret", **pairs, metavar="NAME=VARIABLE", help="one read from there")
+    _add_pairs(parser, "--option", "NAME=VALUE", "a connector option")
+    _add_pairs(parser, "--secret", "NAME=VARIABLE", "a connector option from the environment")

@@ -25,7 +25,7 @@ from millrace.streaming.cache import (
 )
 from millrace.streaming.enrichment import Enricher
 from millrace.streaming.ingestion import JsonDecoder
-from millrace.streaming.metrics import RunRecorder
+from millrace.streaming.metrics import Recorded, RunRecorder
 from millrace.streaming.replication import Replicator
 from millrace.streaming.runner import logged_errors, start_stream
 
@@ -142,6 +142,7 @@ def start_replication(
     order_by: Sequence[str] = (),
     rejects_path: str | None = None,
     on_missing_key: Literal["raise", "skip"] = "raise",
+    recorder: RunRecorder | None = None,
     trigger: str | None = "1 minute",
     source_format: str = "parquet",
     source_schema: StructType | None = None,
@@ -157,6 +158,7 @@ def start_replication(
         order_by: Decides which of a key's rows in one batch is the last.
         rejects_path: A table for the rows whose key is null.
         on_missing_key: See ``Replicator``.
+        recorder: Where to log the size and duration of each batch.
         trigger: See ``start_stream``.
         source_schema: Needed only for a plain folder that has no files yet.
     """
@@ -171,7 +173,8 @@ def start_replication(
         rejects=AppendTable(spark, rejects_path) if rejects_path else None,
         on_missing_key=on_missing_key,
     )
-    return start_stream(stamp(rows), replicator, checkpoint_path, trigger=trigger)
+    job = Recorded(replicator, recorder) if recorder else replicator
+    return start_stream(stamp(rows), job, checkpoint_path, trigger=trigger)
 
 
 def _beside(output: str | Sink | None, suffix: str) -> str | None:

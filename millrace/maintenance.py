@@ -60,7 +60,7 @@ def repair_unmatched(table: KeyedTable, late_rows: DataFrame, prefix: str = PREF
     repair are rewritten, so a second call writes nothing. Returns the number of rows rewritten.
 
     Args:
-        table: Enriched rows with a ``match_state``, keyed by the join key.
+        table: Enriched rows with a ``match_state``, keyed by the join key, with ``repeated_keys``.
         late_rows: At most one dimension row per key, with unprefixed column names.
     """
     filled = [prefix + name for name in late_rows.columns]

@@ -52,18 +52,14 @@ def has_key_in(keys: Sequence[str], hashes: Sequence[int]) -> Column:
     return key_hash(keys).isin(list(hashes))
 
 
-def key_set(keys: DataFrame) -> DataFrame:
-    """The right side of a semi or anti join: without repeats, unless it is broadcast anyway."""
-    return keys if fits_broadcast(keys) else keys.distinct()
-
-
 def lookup_join(
     left: DataFrame,
     right: DataFrame,
     on: Mapping[str, str],
-    how: Literal["left", "left_anti"] = "left",
+    how: Literal["left", "left_anti", "left_semi"] = "left",
     *,
     where: Column | None = None,
+    null_safe: bool = False,
     left_hot: Sequence[int] | None = None,
     right_hot: Sequence[int] | None = (),
     right_in_place: bool = False,
@@ -72,14 +68,15 @@ def lookup_join(
 
     Args:
         on: Each left key column with the right key column it must equal.
-        where: A condition on the left row, without which it matches nothing.
+        where: A further condition that two rows must meet to match.
+        null_safe: Let null keys match each other.
         left_hot: The left side's ``hot_keys``; None to look for them.
         right_hot: The same for the right side of a 'left' join. The default suits a side with
             one row per key.
         right_in_place: The right side is cached by its key and should not be shuffled again.
     """
     left_keys, right_keys = list(on), list(on.values())
-    same_key = equal_columns(on)
+    same_key = equal_columns(on, null_safe)
     match = same_key if where is None else same_key & where
     if not right_in_place and fits_broadcast(right):
         return left.join(right, match, how)
@@ -88,7 +85,8 @@ def lookup_join(
         right_hot = hot_keys(right.where(all_present(right_keys)), right_keys)
     if not right_in_place and not left.isStreaming and fits_broadcast(left):
         # A small batch picks its partners out of a large table before anything is shuffled.
-        right, left_hot = right.join(left, same_key, "left_semi"), []
+        wanted = left.select(columns(left_keys)).distinct()
+        right, left_hot = right.join(wanted, same_key, "left_semi"), []
     if left_hot is None:
         left_hot = hot_keys(left, left_keys)
 

@@ -10,7 +10,7 @@ from millrace.functions.columns import column, columns
 from millrace.operators.enrich import PREFIX, check_join_keys, dimension_names
 from millrace.operators.keyed import last_per_key
 from millrace.operators.ordered import with_preceding
-from millrace.operators.skew import hot_keys, key_set, lookup_join
+from millrace.operators.skew import hot_keys, lookup_join
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,7 @@ def apply_changes(
     snapshot: DataFrame, changes: DataFrame, log: ChangeLog = ChangeLog()
 ) -> DataFrame:
     """The dimension after all the changes, with the snapshot's columns."""
-    changed = key_set(changes.select(column(log.key).alias("_changed")))
+    changed = changes.select(column(log.key).alias("_changed")).distinct()
     untouched = lookup_join(snapshot, changed, {log.key: "_changed"}, "left_anti")
     written = log.last_changes(changes).where(~log.is_delete)
     return untouched.unionByName(written.select(_shaped_like(changes, snapshot)))
@@ -99,7 +99,7 @@ def changed_since(
     row = F.struct(*columns(snapshot.columns))
     held = (
         apply_changes(snapshot, changes.where(is_held), log)
-        .join(key_set(changes.where(~is_held).select(column(log.key))), log.key, "left_semi")
+        .join(changes.where(~is_held).select(column(log.key)).distinct(), log.key, "left_semi")
         .groupBy(column(log.key))
         .agg(F.count("*").alias("old_rows"), F.min(row).alias("_least"), F.max(row).alias("_most"))
     )
@@ -140,7 +140,7 @@ def enrich_as_of(
     check_join_keys(records, snapshot, {log.key: log.key})
     names = dimension_names([*records.columns, log.position], snapshot.columns, prefix, True)
     version = F.when(~log.is_delete, F.struct(*_shaped_like(changes, snapshot)))
-    commits = changes.select(
+    commits = changes.where(column(log.key).isNotNull()).select(
         column(log.key),
         column(log.time).alias("_at"),
         F.struct(*columns(log.order), version.alias("_row")).alias("_change"),

@@ -128,7 +128,7 @@ def enrich_repair_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir, "enrich-repair")
     records = run.table("stream_records").select(_RECORD)
     entities = run.table("entities").select(_ENTITY)
-    enriched = run.keyed_table("enriched")
+    enriched = run.keyed_table("enriched", repeated_keys=True)
     enriched.overwrite(with_match_state(enrich(records, entities, prefix_all=True)))
     log = ChangeLog()
     created = log.last_changes(run.table("entity_changes")).where(~log.is_delete)

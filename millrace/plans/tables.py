@@ -77,7 +77,7 @@ def dimension_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the stored dimension current by merging its stream of inserts, updates and deletes."""
     run, log = Run(spark, data_dir, "apply-changes"), ChangeLog()
     initial = run.table("entities").select("id", "value", "ts", "segment")
-    dimension = run.keyed_table("entities")
+    dimension = run.keyed_table("entities", repeated_keys=True)
     dimension.overwrite(initial)
     with run.replay_in_order(run.table("entity_changes"), log.time) as feed:
         run.play(feed, Replicator(SoftDeletes(dimension, log.is_delete), log.order))

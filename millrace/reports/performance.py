@@ -67,8 +67,8 @@ def latency_trend(log: DataFrame, runs: DataFrame, accuracy: int = 1000) -> Data
 def hourly_throughput(log: DataFrame) -> DataFrame:
     """Successful batches and records per run and hour, and records per second of processing."""
     is_timed = F.isnotnull("input_rows") & F.isnotnull("duration_ms")
-    timed_rows = F.sum(F.when(is_timed, F.col("input_rows"))).cast("double")
-    timed_ms = F.sum(F.when(is_timed, F.col("duration_ms")))
+    timed_rows = F.sum(F.when(is_timed, F.col("input_rows").cast("double")))
+    timed_ms = F.sum(F.when(is_timed, F.col("duration_ms").cast("double")))
     return (
         successes(log, "started_at", "input_rows", "duration_ms")
         .groupBy("run_id", period_start("started_at", HOUR).alias("hour_start"))

@@ -58,7 +58,11 @@ class AppendTable(Sink):
         may_grow = self.merge_schema or current is None
         schema = accept_schema(current or StructType(), rows.schema, self.path, may_grow)
         if schema != current:
-            self._schemas.add(schema.jsonValue())
+            try:
+                self._schemas.add(schema.jsonValue())
+            except FileExistsError:
+                log.info("Another writer changed the schema of %s first", self.path)
+                self.prepare(rows)
 
     def write(self, rows: DataFrame, batch: BatchId | None = None) -> int:
         """Append the rows, unless they are a batch that the table has already."""

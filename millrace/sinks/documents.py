@@ -1,7 +1,7 @@
 """Delivering rows as documents: as JSON Lines files, or through any Spark connector."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +45,7 @@ class DocumentFolder(Sink):
         self._folder.create()
 
     def write(self, rows: DataFrame, batch: BatchId | None = None) -> int:
+        """Export the rows as one subfolder, unless the batch has been exported already."""
         name = str(batch or BatchId.one_off())
         if self._folder.exists(name):
             return self.spark.read.text(self._folder / name).count()
@@ -64,14 +65,25 @@ class ConnectorSink(Sink):
 
     Delivery is at least once. Configure the connector to upsert by key, which makes a replay
     harmless, and put a ``Replicator`` in front so that a batch holds each key only once.
+
+    Args:
+        batch_options: Gives further options for one batch. A table format that takes a
+            transaction id this way can skip a replay, which makes plain appends exactly once.
     """
 
-    def __init__(self, format: str, options: Mapping[str, str]):
+    def __init__(
+        self,
+        format: str,
+        options: Mapping[str, str],
+        batch_options: Callable[[BatchId], Mapping[str, object]] = lambda batch: {},
+    ):
         require_settings(**{"format": format, **options})
         self.format = format
         self.options = dict(options)
+        self.batch_options = batch_options
 
     def write(self, rows: DataFrame, batch: BatchId | None = None) -> int:
         counted, count = counting(rows)
-        counted.write.format(self.format).options(**self.options).mode("append").save()
+        options = {**self.options, **self.batch_options(batch or BatchId.one_off())}
+        counted.write.format(self.format).options(**options).mode("append").save()
         return count()

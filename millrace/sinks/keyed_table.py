@@ -14,7 +14,7 @@ from millrace.execution import clustered_for_writing, counting
 from millrace.files import NO_SUCCESS_FILE, Folder, Journal
 from millrace.functions.columns import Names, as_names, column, columns, equal_columns, require_keys
 from millrace.functions.keys import bucket_of
-from millrace.operators.skew import key_set
+from millrace.operators.skew import lookup_join
 from millrace.schemas import accept_schema, empty_frame
 from millrace.sinks.base import BatchId, Sink
 
@@ -47,6 +47,7 @@ class KeyedTable(Sink):
     Args:
         buckets: The partitions of a new table. They serve lookups, not parallelism.
         max_layers: How many layers may pile up before the newest ones are merged.
+        repeated_keys: A key may have very many rows, so reads look for hot keys and salt them.
     """
 
     def __init__(
@@ -57,16 +58,17 @@ class KeyedTable(Sink):
         *,
         buckets: int = 8,
         max_layers: int = 16,
+        repeated_keys: bool = False,
     ):
         self.spark = spark
         self.keys = as_names(keys)
         self.max_layers = max_layers
+        self.repeated_keys = repeated_keys
         self._folder = Folder(spark, path)
         self._versions = Journal(spark, self._folder / "_versions")
         self._blank = _Version(self.keys, buckets, StructType().jsonValue())
-        aliases = {key: f"_key{i}" for i, key in enumerate(self.keys)}
-        self._aliased_keys = [column(key).alias(alias) for key, alias in aliases.items()]
-        self._same_key = equal_columns(aliases, null_safe=True)
+        self._aliases = {key: f"_key{i}" for i, key in enumerate(self.keys)}
+        self._aliased_keys = [column(key).alias(alias) for key, alias in self._aliases.items()]
         self.path = self._folder.path
 
     @property
@@ -88,8 +90,8 @@ class KeyedTable(Sink):
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows of the keys that occur in ``wanted``, picked out before layers are compared."""
-        keys = key_set(wanted.select(self._aliased_keys))
-        return self._visible(lambda rows: rows.join(keys, self._same_key, "left_semi"))
+        keys = wanted.select(self._aliased_keys).distinct()
+        return self._visible(lambda rows: self._filter_by_keys(rows, keys, "left_semi"))
 
     def get(self, *key: object) -> DataFrame:
         """The rows of one key, read from its partition alone."""
@@ -213,9 +215,16 @@ class KeyedTable(Sink):
             age = "bigint(left(_layer, 10))"
             increments = narrow(self._scan(version, layers[1:]))
             newest = increments.groupBy(self._aliased_keys).agg(F.expr(f"max({age}) AS _newest"))
-            rows = rows.join(newest, self._same_key & F.expr(f"{age} < _newest"), "left_anti")
+            rows = self._filter_by_keys(rows, newest, "left_anti", f"{age} < _newest")
         return rows.drop("_layer")
 
+    def _filter_by_keys(
+        self, rows: DataFrame, keys: DataFrame, how: str, where: str = "true"
+    ) -> DataFrame:
+        if self.repeated_keys:
+            return lookup_join(rows, keys, self._aliases, how, where=F.expr(where), null_safe=True)
+        return rows.join(keys, equal_columns(self._aliases, null_safe=True) & F.expr(where), how)
+
     def _scan(self, version: _Version, layers: list[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         schema = schema.add("_deleted", "boolean").add("_layer", "string").add("_bucket", "integer")

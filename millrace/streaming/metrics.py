@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from millrace.session import storage_memory
 from millrace.sinks.append_table import AppendTable
-from millrace.sinks.base import BatchId
+from millrace.sinks.base import BatchId, Sink
 
 RUN_COLUMNS = (
     "run_id bigint, workload string, cache_mode string, workers int, trigger_seconds int, "
@@ -123,5 +123,25 @@ class RunRecorder:
         return self.spark.range(1, numPartitions=1).select(F.inline(F.array(row)))
 
 
+class Recorded(Sink):
+    """Logs every batch of any sink. An ``Enricher`` logs its own, which adds its cache use."""
+
+    def __init__(self, output: Sink, recorder: RunRecorder):
+        self.output = output
+        self.recorder = recorder
+
+    def prepare(self, rows: DataFrame) -> None:
+        self.output.prepare(rows)
+
+    def write(self, rows: DataFrame, batch: BatchId) -> int:
+        with self.recorder.attempt(batch) as attempt:
+            attempt.input_rows = rows.count()
+            attempt.output_rows = self.output.write(rows, batch)
+        return attempt.output_rows
+
+    def close(self) -> None:
+        self.output.close()
+
+
 def _instant(seconds: float) -> str:
     return datetime.fromtimestamp(seconds, UTC).isoformat()

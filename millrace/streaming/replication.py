@@ -81,6 +81,8 @@ class Replicator(Sink):
 
     def close(self) -> None:
         self.collection.close()
+        if self.rejects:
+            self.rejects.close()
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return last_per_key(rows.where(all_present(self.keys)), self.keys, self.order_by)
@@ -166,6 +168,9 @@ class ChangeFilter(Sink):
         with temporary_tables(), persisted(rows, only_if=not is_small(rows)):
             return self._outputs.write(self._changes(rows), batch)
 
+    def close(self) -> None:
+        self._outputs.close()
+
     def _changes(self, rows: DataFrame) -> DataFrame:
         keys = self.collection.keys
         keyed = rows.where(all_present(keys))

@@ -35,6 +35,21 @@ def test_a_failed_write_leaves_nothing_and_can_be_repeated(spark, path):
     assert table.write(rows, batch(0)) == table.read().count() == 8
 
 
+def test_writers_that_create_the_table_together_keep_each_others_columns(
+    spark, path, frame, monkeypatch
+):
+    first, second = (AppendTable(spark, path("t"), merge_schema=True) for _ in range(2))
+
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        first.write(frame("a int", (1,)))
+        return accept_schema(*arguments)
+
+    monkeypatch.setattr("millrace.sinks.append_table.accept_schema", overtaken)
+    second.write(frame("b int", (2,)))
+    assert tuples(first.read()) == [(None, 2), (1, None)]
+
+
 def test_an_empty_batch_creates_the_table_but_no_file(spark, path, frame):
     table = AppendTable(spark, path("t"))
     assert table.write(frame(PAIR)) == 0

@@ -88,6 +88,12 @@ def test_a_document_has_a_text_id_exact_numbers_and_utc_times(spark, path, frame
     assert caplog.text.count("Wrote 1 documents") == 1
 
 
+def test_a_connector_can_be_told_which_batch_it_writes(spark, path):
+    connector = ConnectorSink("json", {}, lambda batch: {"path": path(f"out/n={batch.number}")})
+    feed(connector, spark.range(1), spark.range(2))
+    assert tuples(spark.read.json(path("out")), "n", "id") == [(0, 0), (1, 0), (1, 1)]
+
+
 def test_unusable_names_and_empty_connector_options_are_refused(spark, path):
     with pytest.raises(SettingsError, match="cannot be the name"):
         DocumentFolder(spark, path("export"), "..", "orders")

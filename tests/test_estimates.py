@@ -32,6 +32,12 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(params=["sf0.01", "sf0.1"])
+def log_dir(request, test_data) -> str:
+    """Sample tables with enough batches to learn from."""
+    return str(test_data / request.param)
+
+
 def logged_attempts(data_dir: str) -> pd.DataFrame:
     return run_sql(data_dir, reporting_sql.ATTEMPTS_WITH_THEIR_RUNS).to_pandas()
 
@@ -98,17 +104,17 @@ def test_latency_percentiles_are_within_half_a_percent_of_their_rank(spark, data
             assert first - slack <= share * count <= last + slack
 
 
-def test_durations_are_predicted_far_better_than_by_their_mean(spark, large_dir):
-    timed = logged_attempts(large_dir).query("not failed").dropna(subset=["duration_ms"])
+def test_durations_are_predicted_far_better_than_by_their_mean(spark, log_dir):
+    timed = logged_attempts(log_dir).query("not failed").dropna(subset=["duration_ms"])
     timed = timed.assign(hit=timed.cache_hit.eq(True))
     past, later = timed[timed.started_at < CUTOVER], timed[timed.started_at >= CUTOVER]
     by_mean = later.hit.map(past.groupby("hit").duration_ms.mean())
-    predictions = reporting.batch_duration_model(spark, large_dir)
+    predictions = reporting.batch_duration_model(spark, log_dir)
     predicted = predictions.toArrow().to_pandas()
     assert len(predicted) == len(later)
     error = (predicted.predicted_ms - predicted.duration_ms).abs().mean()
     assert error <= 0.6 * (by_mean - later.duration_ms).abs().mean()
-    assert tuples(reporting.batch_duration_model(spark, large_dir)) == tuples(predictions)
+    assert tuples(reporting.batch_duration_model(spark, log_dir)) == tuples(predictions)
 
 
 def area_under_curve(scores: pd.Series, failed: pd.Series) -> float:
@@ -116,10 +122,10 @@ def area_under_curve(scores: pd.Series, failed: pd.Series) -> float:
     return (ranks[failed].mean() - (failures + 1) / 2) / (len(failed) - failures)
 
 
-def test_failure_risks_rank_well_and_are_calibrated(spark, large_dir):
-    log = logged_attempts(large_dir)
+def test_failure_risks_rank_well_and_are_calibrated(spark, log_dir):
+    log = logged_attempts(log_dir)
     past, later = log[log.started_at < CUTOVER], log[log.started_at >= CUTOVER]
-    predicted = reporting.batch_failure_model(spark, large_dir).toArrow().to_pandas()
+    predicted = reporting.batch_failure_model(spark, log_dir).toArrow().to_pandas()
     assert len(predicted) == len(later) and predicted.risk.between(0, 1).all()
     by_memory = area_under_curve(later.memory_pct, later.failed)
     assert area_under_curve(predicted.risk, predicted.failed) >= by_memory - 0.03
@@ -148,11 +154,11 @@ def test_an_exact_bend_is_recovered(spark):
     assert (fit["slope"], fit["extra_slope"]) == pytest.approx((2, 3))
 
 
-def test_no_decile_is_a_better_threshold_than_the_fitted_one(spark, large_dir):
+def test_no_decile_is_a_better_threshold_than_the_fitted_one(spark, log_dir):
     needed = ["workload", "cache_hit", "input_rows", "duration_ms"]
-    usable = logged_attempts(large_dir).query("not failed").dropna(subset=needed)
+    usable = logged_attempts(log_dir).query("not failed").dropna(subset=needed)
     groups = {k: rows for k, rows in usable.groupby(needed[:2]) if rows.input_rows.nunique() >= 30}
-    fits = tuples(reporting.scaling_threshold_fit(spark, large_dir))
+    fits = tuples(reporting.scaling_threshold_fit(spark, log_dir))
     assert len(fits) == len(groups) > 0
     for workload, hit, batches, threshold, *weights in fits:
         x, y = groups[workload, hit][needed[2:]].to_numpy(float).T

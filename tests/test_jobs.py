@@ -128,7 +128,10 @@ def test_replication_copies_existing_rows_and_then_later_appends(spark, path, fr
     source = AppendTable(spark, path("source"))
     source.write(frame(PAIR, ("a", 1), ("b", 1)))
     caplog.set_level(logging.INFO, "millrace")
-    query = start_replication(spark, source.path, path("copy"), path("ck"), trigger="0.1 seconds")
+    recorder = RunRecorder(spark, path("metrics"), "copy", "uncached")
+    query = start_replication(
+        spark, source.path, path("copy"), path("ck"), recorder=recorder, trigger="0.1 seconds"
+    )
     with stopping(query):
         query.processAllAvailable()
         source.write(frame(PAIR, ("b", 2), ("c", 2)))
@@ -137,6 +140,7 @@ def test_replication_copies_existing_rows_and_then_later_appends(spark, path, fr
     assert [a[:2], b[:2], c[:2]] == [("a", 1), ("b", 2), ("c", 2)]
     assert a[2] < b[2] == c[2]
     assert "Batch 1 wrote 2 rows" in caplog.text
+    assert tuples(recorder.batches.read(), "batch_no", "input_rows") == [(0, 2), (1, 2)]
 
 
 def test_a_connector_gets_each_key_once_and_the_same_stamp_on_a_replay(spark, path, frame):

@@ -9,7 +9,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from millrace import KeyColumnError, KeyedTable
-from tests.support import batch, physical_plan, tuples
+from millrace.session import scoped_settings
+from tests.support import assert_same_rows, batch, largest_task_share, physical_plan, tuples
 
 PAIR = "id string, value int"
 
@@ -38,6 +39,17 @@ def test_a_row_replaces_all_rows_and_columns_of_its_key(spark, path, frame):
     assert tuples(table.read()) == [("a", None, "new"), ("b", 3, None), ("b", 3, None)]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_key_with_very_many_rows_is_read_by_all_tasks(spark, path):
+    rows = spark.range(9000, numPartitions=8).selectExpr("if(id % 3 = 0, NULL, id) AS k", "id AS n")
+    table = KeyedTable(spark, path("t"), "k", buckets=1, repeated_keys=True)
+    table.overwrite(rows)
+    table.write(rows.where("k IS NULL OR k < 100"))
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert_same_rows(table.read(), rows)
+        assert largest_task_share(table.read()) < 0.2
+
+
 def test_an_upsert_does_not_rewrite_the_stored_rows(spark, path, frame):
     table = KeyedTable(spark, path("t"), buckets=1)
     table.overwrite(frame(PAIR, ("a", 1), ("b", 1)))
