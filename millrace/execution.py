@@ -58,6 +58,11 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _broadcast_threshold(rows)
 
 
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether the rows are so few that balancing them would take longer than it saves."""
+    return 4 * estimated_bytes(rows) <= _broadcast_threshold(rows)
+
+
 def scatters_thinly(rows: DataFrame) -> bool:
     """Whether a shuffle of the rows leaves many partitions with hardly anything in them."""
     partitions = shuffle_partitions(rows.sparkSession)

@@ -6,7 +6,7 @@ here, so hot keys are salted explicitly. Nothing is broadcast by hint: Spark bro
 only while it is under ``spark.sql.autoBroadcastJoinThreshold``.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import Literal
 
@@ -19,6 +19,7 @@ from millrace.execution import (
     fits_broadcast,
     hot_key_slices,
     is_small,
+    is_tiny,
     shuffle_partitions,
 )
 from millrace.functions.columns import all_present, columns, equal_columns
@@ -32,12 +33,17 @@ _MIN_SAMPLE_FRACTION = 0.001
 _MIN_SAMPLED_ROWS = 8
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], unless: Callable[[DataFrame], bool] = is_small
+) -> list[int]:
     """Hashes of the keys that would each fill over half of an average shuffle partition.
 
     They are found in a sample and decide only where rows go, never which rows come out.
+
+    Args:
+        unless: Tells the inputs that are not worth balancing.
     """
-    if rows.isStreaming or is_small(rows):
+    if rows.isStreaming or unless(rows):
         return []
     fraction = min(1.0, max(_MIN_SAMPLE_FRACTION, _SAMPLE_BYTES / max(estimated_bytes(rows), 1)))
     sample = rows.select(key_hash(keys).alias("key")).sample(fraction, seed=0)
@@ -52,6 +58,23 @@ def has_key_in(keys: Sequence[str], hashes: Sequence[int]) -> Column:
     return key_hash(keys).isin(list(hashes))
 
 
+def with_salt(rows: DataFrame, name: str, salts: int, where: Column | bool) -> DataFrame:
+    """Add a number below ``salts`` that varies among the chosen rows, and is 0 for the others.
+
+    It is a hash of two cheap columns and of the task, which separates identical rows. Unlike a
+    random number it is the same when a lost task runs again, so no row is doubled or dropped.
+    """
+    cheap = [f.name for f in rows.schema if isinstance(f.dataType, IntegralType | TimestampType)]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *columns(cheap[:2])), F.lit(salts))
+    return rows.withColumn(name, F.when(F.lit(where), salt).otherwise(0))
+
+
+def with_copies(rows: DataFrame, name: str, salts: int, where: Column | bool) -> DataFrame:
+    """The partner of ``with_salt``: the chosen rows once for every salt, the others only for 0."""
+    last = F.when(F.lit(where), salts - 1).otherwise(0)
+    return rows.withColumn(name, F.explode(F.sequence(F.lit(0), last)))
+
+
 def lookup_join(
     left: DataFrame,
     right: DataFrame,
@@ -68,7 +91,7 @@ def lookup_join(
 
     Args:
         on: Each left key column with the right key column it must equal.
-        where: A further condition that two rows must meet to match.
+        where: A further condition for a match; on the left row alone if the right has hot keys.
         null_safe: Let null keys match each other.
         left_hot: The left side's ``hot_keys``; None to look for them.
         right_hot: The same for the right side of a 'left' join. The default suits a side with
@@ -83,12 +106,11 @@ def lookup_join(
 
     if right_hot is None:
         right_hot = hot_keys(right.where(all_present(right_keys)), right_keys)
-    if not right_in_place and not left.isStreaming and fits_broadcast(left):
-        # A small batch picks its partners out of a large table before anything is shuffled.
-        wanted = left.select(columns(left_keys)).distinct()
-        right, left_hot = right.join(wanted, same_key, "left_semi"), []
     if left_hot is None:
-        left_hot = hot_keys(left, left_keys)
+        left_hot = hot_keys(left, left_keys, unless=is_small if right_in_place else is_tiny)
+    if not right_in_place and not left.isStreaming and is_tiny(left):
+        # A tiny batch picks its partners out of a large table before that is shuffled.
+        right = right.join(left.select(columns(left_keys)).distinct(), same_key, "left_semi")
 
     parts = []
     if right_hot:
@@ -125,24 +147,9 @@ def _salted_join(
 ) -> DataFrame:
     """Deal one side's rows over all tasks and give each task a copy of their partners."""
     salts = hot_key_slices(dealt.sparkSession)
-    salt = F.when(F.lit(deal_if), F.pmod(_scatter(dealt), F.lit(salts))).otherwise(0)
-    last_salt = F.when(F.lit(copy_if), salts - 1).otherwise(0)
-    copies = copied.withColumn("_copy", F.explode(F.sequence(F.lit(0), last_salt)))
-    return (
-        dealt.withColumn("_salt", salt)
-        .join(copies, match & F.expr("_salt = _copy"), how)
-        .drop("_salt", "_copy")
-    )
-
-
-def _scatter(rows: DataFrame) -> Column:
-    """A number that differs among the rows of a key: a hash of two cheap columns and the task.
-
-    The task separates identical rows. Unlike a random number, the result is the same when a lost
-    task runs again, so no row goes to two places or to none.
-    """
-    cheap = [f.name for f in rows.schema if isinstance(f.dataType, IntegralType | TimestampType)]
-    return F.hash(F.spark_partition_id(), *columns(cheap[:2]))
+    dealt = with_salt(dealt, "_salt", salts, deal_if)
+    copies = with_copies(copied, "_copy", salts, copy_if)
+    return dealt.join(copies, match & F.expr("_salt = _copy"), how).drop("_salt", "_copy")
 
 
 def _join_to_crowd(

@@ -36,7 +36,7 @@ def lifetime_tradeoff(
     batches = successes(usable, "started_at", "table_version").selectExpr(
         *ATTEMPT_KEY, "unix_micros(started_at) AS time", "table_version AS version"
     )
-    candidates = F.explode(F.lit(list(lifetimes)).cast("array<int>")).alias("lifetime_seconds")
+    candidates = F.lit(list(lifetimes)).cast("array<int>")
     if long_runs.isEmpty():
         return _walk_runs(batches, candidates)
     long_runs = materialize(long_runs.selectExpr("run_id AS _long"), "long-runs")
@@ -51,6 +51,8 @@ def _lifetime_micros() -> Column:
 
 
 def _walk_runs(batches: DataFrame, candidates: Column) -> DataFrame:
+    """Fold each run's batches in order, once per lifetime. The caller bounds their number."""
+
     def state(expiry: Column, version: Column, loads: Column, stale: Column) -> Column:
         return F.struct(
             expiry.alias("expiry"),
@@ -71,7 +73,7 @@ def _walk_runs(batches: DataFrame, candidates: Column) -> DataFrame:
     return (
         batches.groupBy("run_id")
         .agg(F.count("*").alias("batches"), in_order.alias("in_order"))
-        .select("*", candidates)
+        .withColumn("lifetime_seconds", F.explode(candidates))
         .withColumn("walk", F.aggregate("in_order", state(nothing, nothing, zero, zero), step))
         .select("run_id", "lifetime_seconds", "batches", "walk.loads", "walk.stale_batches")
     )
@@ -80,39 +82,37 @@ def _walk_runs(batches: DataFrame, candidates: Column) -> DataFrame:
 def _chain_loads(batches: DataFrame, candidates: Column) -> DataFrame:
     """Suppose a load at every instant, link each to the load it would lead to, and follow links.
 
-    The true loads are the chain that starts at the run's first instant.
+    The true loads are the chain that starts at the run's first instant. Supposed loads are
+    numbered, because each pass joins on them and numbers sort faster than structs.
     """
-    first_version = F.min_by("version", F.struct("batch_no", "attempt"))
-    loads = materialize(
-        batches.groupBy("run_id", "time").agg(first_version.alias("version")), "instants"
-    ).select("*", candidates)
-    loads = loads.select(
-        "run_id",
-        "version",
-        "time",
-        F.struct("run_id", "lifetime_seconds", "time").alias("node"),
-        (F.col("time") + _lifetime_micros()).alias("expiry"),
+    first_version = F.min(F.struct("batch_no", "attempt", "version"))["version"]
+    instants = batches.groupBy("run_id", "time").agg(first_version.alias("version"))
+    first_node = F.monotonically_increasing_id() * F.size(candidates)
+    instants = materialize(instants.withColumn("first_node", first_node), "instants")
+    loads = instants.select("*", F.posexplode(candidates).alias("choice", "lifetime_seconds"))
+    loads = loads.withColumns(
+        {"node": F.expr("first_node + choice"), "expiry": F.col("time") + _lifetime_micros()}
     )
-    links = _next_loads(batches, loads).join(_fresh_batches(batches, loads), "node")
+    links = _next_loads(instants, loads).join(_fresh_batches(batches, loads), "node")
     chains = follow_links(links.withColumn("loads", F.lit(1).cast("bigint")), ["loads", "fresh"])
     runs = batches.groupBy("run_id").agg(F.min("time").alias("time"), F.count("*").alias("batches"))
-    return runs.join(chains.select("node.*", "loads", "fresh"), ["run_id", "time"]).selectExpr(
+    first_loads = runs.join(loads, ["run_id", "time"])
+    return first_loads.join(chains, "node").selectExpr(
         "run_id", "lifetime_seconds", "batches", "loads", "batches - fresh AS stale_batches"
     )
 
 
-def _next_loads(batches: DataFrame, loads: DataFrame) -> DataFrame:
-    """For each supposed load, the ``next`` one: at the first batch strictly after its expiry."""
-    timeline = loads.selectExpr("run_id", "expiry AS time", "node").unionByName(
-        batches.select("run_id", "time"), allowMissingColumns=True
+def _next_loads(instants: DataFrame, loads: DataFrame) -> DataFrame:
+    """For each supposed load, the ``next`` one: at the first instant strictly after its expiry."""
+    timeline = loads.selectExpr("run_id", "expiry AS time", "node", "choice").unionByName(
+        instants.select("run_id", "time", "first_node"), allowMissingColumns=True
     )
-    is_batch = F.isnull("node")
-    later = {"later": (F.min, F.when(is_batch, F.col("time")))}
-    following = F.when(F.isnotnull("later"), F.col("node").withField("time", F.col("later")))
+    is_instant = F.isnull("node")
+    later = {"later": (F.min, F.when(is_instant, F.struct("time", "first_node")))}
     return (
-        with_preceding(timeline, ["run_id"], [F.desc("time"), is_batch], later)
-        .where(~is_batch)
-        .select("node", following.alias("next"))
+        with_preceding(timeline, ["run_id"], [F.desc("time"), is_instant], later)
+        .where(~is_instant)
+        .selectExpr("node", "later.first_node + choice AS next")
     )
 
 

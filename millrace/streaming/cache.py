@@ -14,7 +14,8 @@ from millrace.errors import SettingsError
 from millrace.execution import is_small, persist_uncompressed
 from millrace.files import Folder, unique_token
 from millrace.functions.columns import Names, all_present, as_names, require_keys
-from millrace.operators.enrich import PACKED_ROW, arrange_by_key, enrich, enrich_from_arranged
+from millrace.operators.arranged import ArrangedDimension
+from millrace.operators.enrich import enrich
 from millrace.operators.skew import hot_keys
 from millrace.session import storage_memory
 from millrace.sources.dimension import Listing, StoredDimension
@@ -119,7 +120,7 @@ class Snapshot:
         loaded_at: The clock when it was read from storage.
         hit: It was held from an earlier batch.
         hot_keys: The keys that hold a large share of its rows.
-        arranged: Its cached ``arrange_by_key``, if it is held in that form.
+        arranged: The form in which it is held if it is too large to broadcast.
     """
 
     rows: DataFrame
@@ -127,12 +128,12 @@ class Snapshot:
     loaded_at: float
     hit: bool = False
     hot_keys: Sequence[int] = ()
-    arranged: DataFrame | None = None
+    arranged: ArrangedDimension | None = None
 
     def enrich(self, records: DataFrame, on: Mapping[str, str], **naming: object) -> DataFrame:
         """Left-join records to it, with the ``prefix`` and ``prefix_all`` of ``enrich``."""
-        if self.arranged is not None:
-            return enrich_from_arranged(records, self.arranged, on, **naming)
+        if self.arranged:
+            return self.arranged.enrich(records, on, **naming)
         return enrich(records, self.rows, on, dimension_hot=self.hot_keys, **naming)
 
 
@@ -171,8 +172,12 @@ class DimensionCache:
         self._hot_keys: list[int] = []
         self._sampled_at = float("-inf")
 
-    def snapshot(self) -> Snapshot:
-        """The dimension for a batch that starts now."""
+    def snapshot(self, records_hot: Callable[[], Sequence[int]] = tuple) -> Snapshot:
+        """The dimension for a batch that starts now.
+
+        Args:
+            records_hot: Finds the batch's ``hot_keys``. A large copy is laid out to suit them.
+        """
         now = self.clock()
         listing = cache(self.source.listing)
         if self.policy is None or self._exceeds_budget(listing):
@@ -183,7 +188,7 @@ class DimensionCache:
         self.release()
         # Listed before it is read: a change in between costs a reload instead of going unseen.
         self._held_listing = listing() if self.policy.watches_files else None
-        self._held = self._hold(now)
+        self._held = self._hold(now, records_hot)
         self.policy.loaded(now)
         return self._held
 
@@ -217,7 +222,7 @@ class DimensionCache:
             self._sampled_at = now
         return Snapshot(rows, now, now, hot_keys=self._hot_keys)
 
-    def _hold(self, now: float) -> Snapshot:
+    def _hold(self, now: float, records_hot: Callable[[], Sequence[int]]) -> Snapshot:
         rows = self.source.load()
         require_keys(rows, self.keys, "dimension")
         rows = rows.where(all_present(self.keys))
@@ -229,8 +234,9 @@ class DimensionCache:
         hot = hot_keys(rows, self.keys)
         if hot:
             return Snapshot(self._cache(rows), now, now, hot_keys=hot)
-        arranged = self._cache(arrange_by_key(rows, self.keys))
-        return Snapshot(arranged.select(f"{PACKED_ROW}.*"), now, now, arranged=arranged)
+        arranged = ArrangedDimension.of(rows, self.keys, records_hot())
+        arranged = replace(arranged, packed=self._cache(arranged.packed))
+        return Snapshot(arranged.rows, now, now, arranged=arranged)
 
     def _cache(self, rows: DataFrame) -> DataFrame:
         """Persist and load the rows.

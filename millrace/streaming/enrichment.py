@@ -1,14 +1,17 @@
 """The enrichment step of a stream."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.execution import is_small, persisted
+from millrace.execution import is_small, is_tiny, persisted
 from millrace.functions.columns import Names, as_names
 from millrace.operators.enrich import PREFIX
+from millrace.operators.skew import hot_keys
 from millrace.sinks.base import BatchId, Sink
 from millrace.streaming.cache import DimensionCache, Snapshot
-from millrace.streaming.metrics import RunRecorder
+from millrace.streaming.metrics import Attempt, RunRecorder
 
 
 class Enricher(Sink):
@@ -47,25 +50,28 @@ class Enricher(Sink):
 
     def write(self, rows: DataFrame, batch: BatchId) -> int:
         if not self.recorder:
-            return self._enrich(rows, self.dimension.snapshot(), batch)
+            return self._enrich(rows, batch, Attempt())
         with self.recorder.attempt(batch) as attempt:
             attempt.input_rows = rows.count()
-            snapshot = self.dimension.snapshot()
-            attempt.batch_clock, attempt.cache_hit = snapshot.now, snapshot.hit
-            if self.recorder.watch_dimension:
-                listing = self.dimension.source.listing()
+            listing = self.dimension.source.listing() if self.recorder.watch_dimension else None
+            attempt.output_rows = self._enrich(rows, batch, attempt)
+            if listing:
                 attempt.table_version = listing.digest
-                attempt.bytes_read = 0 if snapshot.hit else listing.size_bytes
-            attempt.output_rows = self._enrich(rows, snapshot, batch)
+                attempt.bytes_read = 0 if attempt.cache_hit else listing.size_bytes
         return attempt.output_rows
 
     def close(self) -> None:
         self.dimension.release()
         self.output.close()
 
-    def _enrich(self, rows: DataFrame, snapshot: Snapshot, batch: BatchId) -> int:
-        # A join of two large sides reads the batch again to find its hot keys.
-        with persisted(rows, only_if=not (is_small(rows) or is_small(snapshot.rows))):
+    def _enrich(self, rows: DataFrame, batch: BatchId, attempt: Attempt) -> int:
+        with ExitStack() as caching:
+            # A join of two large sides reads the batch again to find its hot keys.
+            caching.enter_context(persisted(rows, only_if=not is_small(rows)))
+            snapshot = self.dimension.snapshot(lambda: hot_keys(rows, list(self.on), is_tiny))
+            attempt.batch_clock, attempt.cache_hit = snapshot.now, snapshot.hit
+            if is_small(snapshot.rows):
+                caching.close()
             return self.output.write(self._join(rows, snapshot, batch.number), batch)
 
     def _join(self, rows: DataFrame, snapshot: Snapshot, batch_no: int) -> DataFrame:

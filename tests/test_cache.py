@@ -16,6 +16,7 @@ from millrace import (
     StoredDimension,
     memory_budget,
 )
+from millrace.operators.skew import hot_keys
 from tests.support import physical_plan, tuples
 
 
@@ -115,15 +116,20 @@ def test_over_budget_nothing_is_held_until_there_is_room_again(spark, new_cache,
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_large_held_dimension_is_not_shuffled_or_sorted_again(spark, path, new_cache, frame):
+@pytest.mark.parametrize("copies", [1, 100])
+def test_a_large_held_dimension_is_not_shuffled_or_sorted_again(
+    spark, path, new_cache, frame, copies
+):
     others = spark.range(1000).selectExpr("string(id) AS id", "0 AS version")
     others.write.mode("append").parquet(path("dimension"))
-    snapshot = new_cache(Pinned()).snapshot()
-    records = frame("id string", ("a",), ("b",))
+    ids = ["a"] * copies + [f"b{n}" for n in range(200)]
+    records = frame("n int, id string", *enumerate(ids))
+    snapshot = new_cache(Pinned()).snapshot(lambda: hot_keys(records, ["id"]))
     joined = snapshot.enrich(records, {"id": "id"})
     per_batch, found, _ = physical_plan(joined).partition("InMemoryTableScan")
     assert found and per_batch.count("Exchange") == per_batch.count("Sort [") == 1
-    assert tuples(joined, "id", "version") == [("a", 1), ("b", None)]
+    assert "Union" not in per_batch
+    assert tuples(joined, "id", "version") == [(id, 1 if id == "a" else None) for id in sorted(ids)]
 
 
 def test_an_adaptive_lifetime_halves_on_change_and_doubles_when_quiet():

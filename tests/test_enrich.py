@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from millrace import KeyColumnError, SchemaError, enrich
 from millrace.functions.keys import normalized_key
+from millrace.operators.arranged import ArrangedDimension
 from millrace.operators.chains import enrich_with_root
-from millrace.operators.enrich import arrange_by_key, enrich_from_arranged
 from millrace.operators.skew import hot_keys
 from millrace.operators.versions import enrich_as_of
 from millrace.plans.dataset import tables
@@ -69,14 +69,17 @@ def fixed_tasks(spark, as_if_large):
 
 
 @pytest.mark.usefixtures("fixed_tasks")
-@pytest.mark.parametrize("arranged", [False, True])
+@pytest.mark.parametrize("layout", ["plain", "arranged", "arranged for the hot key"])
 @pytest.mark.parametrize("hot_key", [1, None])
-def test_a_hot_record_key_is_spread_over_all_tasks(spark, hot_key, arranged):
+def test_a_hot_record_key_is_spread_over_all_tasks(spark, hot_key, layout):
     records, dimension = skewed(spark, 9000, hot_key, "n"), spark.range(9000)
-    if arranged:
-        joined = enrich_from_arranged(records, arrange_by_key(dimension, ["id"]), {"id": "id"})
-    else:
+    if layout == "plain":
         joined = enrich(records, dimension)
+    else:
+        foreseen = [] if layout == "arranged" else hot_keys(records, ["id"])
+        arranged = ArrangedDimension.of(dimension, ["id"], foreseen)
+        assert_same_rows(arranged.rows, dimension)
+        joined = arranged.enrich(records, {"id": "id"})
     plain = records.join(dimension.toDF("dim_id"), F.expr("id = dim_id"), "left")
     assert_same_rows(joined, plain)
     assert largest_task_share(joined) < 0.2 < 0.33 < largest_task_share(plain)
@@ -93,8 +96,8 @@ def test_a_hot_dimension_key_is_spread_over_all_tasks(spark):
 
 def test_a_small_batch_does_not_leave_in_one_partition_per_part_of_the_dimension(spark):
     with scoped_settings(spark, {"spark.sql.shuffle.partitions": 50}):
-        arranged = arrange_by_key(spark.range(1_000_000), ["id"])
-        joined = enrich_from_arranged(spark.range(500), arranged, {"id": "id"})
+        arranged = ArrangedDimension.of(spark.range(1_000_000), ["id"])
+        joined = arranged.enrich(spark.range(500), {"id": "id"})
         assert largest_task_share(joined) == 1
 
 
@@ -120,9 +123,11 @@ def test_a_dimension_is_broadcast_only_while_it_is_small(spark, small_dir):
         assert "Broadcast" not in plan()
 
 
-def test_unused_columns_are_not_read(spark, small_dir):
-    joined = enrich(*tables(spark, small_dir, "stream_records", "entities"))
-    plan = physical_plan(joined.select("record_id", "segment"))
+@pytest.mark.parametrize("threshold", ["10m", -1])
+def test_unused_columns_are_not_read(spark, small_dir, threshold):
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        joined = enrich(*tables(spark, small_dir, "stream_records", "entities"))
+        plan = physical_plan(joined.select("record_id", "segment"))
     assert "ReadSchema: struct<record_id:bigint,id:string>" in plan
     assert "ReadSchema: struct<id:string,segment:string>" in plan
 
