@@ -104,6 +104,7 @@ def _replicate(options: Namespace) -> None:
         **locations,
         keys=options.keys,
         order_by=options.order_by,
+        arrives_in_order=options.arrives_in_order,
         rejects_path=options.rejects_path,
         source_format=options.source_format,
         trigger=options.trigger,
@@ -220,6 +221,7 @@ def _add_replicate_options(parser: ArgumentParser) -> None:
     parser.add_argument("--source-format", default="parquet")
     parser.add_argument("--keys", nargs="+", default=["id"], help="columns that name a document")
     parser.add_argument("--order-by", nargs="+", default=(), help="order of a key's versions")
+    parser.add_argument("--arrives-in-order", action="store_true", help="upsert without reading")
     parser.add_argument("--rejects-path", help="table for rows whose key is null")
     parser.add_argument("--connector", help="Spark data source that upserts into a database")
     _add_pairs(parser, "--option", "NAME=VALUE", "a connector option")

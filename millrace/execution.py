@@ -7,9 +7,12 @@ from threading import Lock
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.session import scoped_settings
+from millrace.session import scoped_settings, storage_memory
 from millrace.workspace import materialize
 
+# Compressed Parquet takes about this many times its size once it is cached.
+MEMORY_PER_STORED_BYTE = 5
+
 _MIN_SLICES = 64
 _FEW_PARTITIONS = 16
 _THIN_BYTES = 256 << 10
@@ -104,6 +107,12 @@ def clustered_for_writing(rows: DataFrame, by: Sequence[str], folders: int = 64)
     return in_even_ranges(rows, by, tasks)
 
 
+def worth_caching(rows: DataFrame) -> bool:
+    """Whether to cache a batch that is read twice: not if it is small, nor if it would spill."""
+    room = storage_memory(rows.sparkSession).total_bytes / MEMORY_PER_STORED_BYTE
+    return _broadcast_threshold(rows) < estimated_bytes(rows) <= room
+
+
 def persist_uncompressed(rows: DataFrame) -> DataFrame:
     """Cache rows in memory and on disk as they are. Lost parts are rebuilt from their lineage."""
     with _cache_settings_lock, scoped_settings(rows.sparkSession, _CACHE_SETTINGS):

@@ -12,11 +12,11 @@ from millrace.functions.columns import Names, as_names, require_keys
 from millrace.operators.enrich import PREFIX
 from millrace.operators.replica import stamp
 from millrace.sinks.append_table import AppendTable
-from millrace.sinks.base import Sink
+from millrace.sinks.base import Sink, Transformed
 from millrace.sinks.keyed_table import KeyedTable
 from millrace.sources.dimension import StoredDimension
 from millrace.sources.json_files import JsonFields, StreamSchema, stream_lines
-from millrace.sources.tables import stream_table
+from millrace.sources.tables import require_all_columns, stream_table
 from millrace.streaming.cache import (
     DEFAULT_LIFETIME_SECONDS,
     DimensionCache,
@@ -26,7 +26,7 @@ from millrace.streaming.cache import (
 from millrace.streaming.enrichment import Enricher
 from millrace.streaming.ingestion import JsonDecoder
 from millrace.streaming.metrics import Recorded, RunRecorder
-from millrace.streaming.replication import Replicator
+from millrace.streaming.replication import NewestWins, Replicator
 from millrace.streaming.runner import logged_errors, start_stream
 
 
@@ -140,6 +140,7 @@ def start_replication(
     *,
     keys: Names = "id",
     order_by: Sequence[str] = (),
+    arrives_in_order: bool = False,
     rejects_path: str | None = None,
     on_missing_key: Literal["raise", "skip"] = "raise",
     recorder: RunRecorder | None = None,
@@ -150,12 +151,15 @@ def start_replication(
 ) -> StreamingQuery:
     """Copy an append-only table into a keyed collection: its rows so far, then later appends.
 
-    Each batch is stamped with one ``processed_timestamp`` and upserted in bulk.
+    Each batch is stamped with one ``processed_timestamp`` and upserted in bulk. If the source
+    gains columns the job stops with an error, and carries on with them when it is restarted.
 
     Args:
         collection: The path of a ``KeyedTable``, or any sink that upserts, such as a
             ``ConnectorSink`` for a document database.
-        order_by: Decides which of a key's rows in one batch is the last.
+        order_by: Decides which of a key's rows is the last. Without it the later batch wins.
+        arrives_in_order: No batch holds a row that is older than one of an earlier batch, so a
+            ``KeyedTable`` need not be read for comparison. Other sinks never are.
         rejects_path: A table for the rows whose key is null.
         on_missing_key: See ``Replicator``.
         recorder: Where to log the size and duration of each batch.
@@ -166,14 +170,16 @@ def start_replication(
         source_path=source_path, collection=collection, checkpoint_path=checkpoint_path
     )
     rows = stream_table(spark, source_path, source_format, source_options, source_schema)
-    replicator = Replicator(
-        collection if isinstance(collection, Sink) else KeyedTable(spark, collection, keys),
-        order_by,
-        keys,
-        rejects=AppendTable(spark, rejects_path) if rejects_path else None,
-        on_missing_key=on_missing_key,
-    )
-    job = Recorded(replicator, recorder) if recorder else replicator
+    if not isinstance(collection, Sink):
+        collection = KeyedTable(spark, collection, keys)
+    if isinstance(collection, KeyedTable) and order_by and not arrives_in_order:
+        collection = NewestWins(collection, order_by)
+    rejects = AppendTable(spark, rejects_path) if rejects_path else None
+    job = Replicator(collection, order_by, keys, rejects=rejects, on_missing_key=on_missing_key)
+    if source_schema is None:
+        job = Transformed(lambda batch: require_all_columns(batch, source_path), job)
+    if recorder:
+        job = Recorded(job, recorder)
     return start_stream(stamp(rows), job, checkpoint_path, trigger=trigger)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from millrace.execution import hot_key_slices, scatters_thinly, shuffle_partitions
 from millrace.functions.columns import columns, quoted
 from millrace.operators.enrich import PREFIX, check_join_keys, dimension_names
-from millrace.operators.skew import has_key_in, lookup_join, with_copies, with_salt
+from millrace.operators.skew import lookup_join, with_copies, with_salt
 
 _SALT = "_held_salt"
 _COPY = "_held_copy"
@@ -39,7 +39,7 @@ class ArrangedDimension:
         salts = hot_key_slices(spark)
         packed = dimension.select(*columns(keys), F.struct("*")).toDF(*names, "_row")
         if records_hot:
-            packed = with_copies(packed, _COPY, salts, has_key_in(names, records_hot))
+            packed = with_copies(packed, names, records_hot, salts, _COPY)
             names.append(_COPY)
         packed = packed.repartition(shuffle_partitions(spark), *names).sortWithinPartitions(names)
         return cls(packed, records_hot, salts)
@@ -67,7 +67,7 @@ class ArrangedDimension:
         names = dimension_names(records.columns, dimension.columns, prefix, prefix_all)
         dealt, pairs = records, dict(zip(on, self.packed.columns))
         if self.salted:
-            dealt = with_salt(records, _SALT, self.salts, has_key_in(list(on), self.salted))
+            dealt = with_salt(records, list(on), self.salted, self.salts, _SALT)
             pairs[_SALT] = _COPY
         joined = lookup_join(dealt, self.packed, pairs, right_in_place=True)
         if scatters_thinly(records):

@@ -58,20 +58,25 @@ def has_key_in(keys: Sequence[str], hashes: Sequence[int]) -> Column:
     return key_hash(keys).isin(list(hashes))
 
 
-def with_salt(rows: DataFrame, name: str, salts: int, where: Column | bool) -> DataFrame:
-    """Add a number below ``salts`` that varies among the chosen rows, and is 0 for the others.
+def with_salt(
+    rows: DataFrame, keys: Sequence[str], hot: Sequence[int], salts: int, name: str
+) -> DataFrame:
+    """Add a number below ``salts`` that varies among a hot key's rows, and is 0 for the others.
 
-    It is a hash of two cheap columns and of the task, which separates identical rows. Unlike a
-    random number it is the same when a lost task runs again, so no row is doubled or dropped.
+    It hashes the first number or time that is no key, and the task, which separates identical
+    rows. Unlike a random number it is the same when a lost task runs again, so no row is doubled.
     """
     cheap = [f.name for f in rows.schema if isinstance(f.dataType, IntegralType | TimestampType)]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *columns(cheap[:2])), F.lit(salts))
-    return rows.withColumn(name, F.when(F.lit(where), salt).otherwise(0))
+    varying = columns([other for other in cheap if other not in keys][:1])
+    salt = F.pmod(F.hash(F.spark_partition_id(), *varying), F.lit(salts))
+    return rows.withColumn(name, F.when(has_key_in(keys, hot), salt).otherwise(0))
 
 
-def with_copies(rows: DataFrame, name: str, salts: int, where: Column | bool) -> DataFrame:
-    """The partner of ``with_salt``: the chosen rows once for every salt, the others only for 0."""
-    last = F.when(F.lit(where), salts - 1).otherwise(0)
+def with_copies(
+    rows: DataFrame, keys: Sequence[str], hot: Sequence[int], salts: int, name: str
+) -> DataFrame:
+    """The partner of ``with_salt``: a hot key's rows once for every salt, the others for 0."""
+    last = F.when(has_key_in(keys, hot), salts - 1).otherwise(0)
     return rows.withColumn(name, F.explode(F.sequence(F.lit(0), last)))
 
 
@@ -116,16 +121,16 @@ def lookup_join(
     if right_hot:
         crowded_left, left = _split(left, left_keys, right_hot)
         crowd, right = _split(right, right_keys, right_hot)
-        parts.append(_join_to_crowd(crowded_left, crowd, match, right_keys))
+        parts.append(_join_to_crowd(crowded_left, crowd, on, right_hot, match))
     if not left_hot:
         parts.append(left.join(right, match, how))
     elif right_in_place:
         hot_left, left = _split(left, left_keys, left_hot)
         partners = right.where(has_key_in(right_keys, left_hot))
-        parts += [left.join(right, match, how), _salted_join(hot_left, partners, match, how)]
+        parts.append(left.join(right, match, how))
+        parts.append(_salted_join(hot_left, partners, on, left_hot, match, how))
     else:
-        is_hot = has_key_in(left_keys, left_hot), has_key_in(right_keys, left_hot)
-        parts.append(_salted_join(left, right, match, how, *is_hot))
+        parts.append(_salted_join(left, right, on, left_hot, match, how))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -140,22 +145,22 @@ def _split(
 def _salted_join(
     dealt: DataFrame,
     copied: DataFrame,
+    on: Mapping[str, str],
+    hot: Sequence[int],
     match: Column,
     how: str,
-    deal_if: Column | bool = True,
-    copy_if: Column | bool = True,
 ) -> DataFrame:
-    """Deal one side's rows over all tasks and give each task a copy of their partners."""
+    """Deal one side's hot rows over all tasks and give each task a copy of their partners."""
     salts = hot_key_slices(dealt.sparkSession)
-    dealt = with_salt(dealt, "_salt", salts, deal_if)
-    copies = with_copies(copied, "_copy", salts, copy_if)
+    dealt = with_salt(dealt, list(on), hot, salts, "_salt")
+    copies = with_copies(copied, list(on.values()), hot, salts, "_copy")
     return dealt.join(copies, match & F.expr("_salt = _copy"), how).drop("_salt", "_copy")
 
 
 def _join_to_crowd(
-    left: DataFrame, right: DataFrame, match: Column, right_keys: Sequence[str]
+    left: DataFrame, right: DataFrame, on: Mapping[str, str], hot: Sequence[int], match: Column
 ) -> DataFrame:
     """Left outer join for keys with very many right rows: those are dealt out instead."""
-    matched = _salted_join(right, left, match, "inner")
-    unmatched = left.join(right.select(columns(right_keys)).distinct(), match, "left_anti")
+    matched = _salted_join(right, left, dict(zip(on.values(), on)), hot, match, "inner")
+    unmatched = left.join(right.select(columns(on.values())).distinct(), match, "left_anti")
     return unmatched.unionByName(matched, allowMissingColumns=True)

@@ -1,10 +1,12 @@
 """The telemetry tables that the plans read. The README describes their columns."""
 
+import math
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.execution import estimated_bytes
 from millrace.functions.columns import Names
 from millrace.operators.replica import stamp
 from millrace.sinks.append_table import AppendTable
@@ -14,7 +16,7 @@ from millrace.sinks.keyed_table import KeyedTable
 from millrace.sources.dimension import StoredDimension
 from millrace.sources.json_files import JsonFields
 from millrace.sources.replay import Replay, equal_spans
-from millrace.sources.tables import read_table, stream_table
+from millrace.sources.tables import MAX_BATCH_BYTES, read_table, stream_table
 from millrace.streaming.runner import running
 from millrace.workspace import new_workspace
 
@@ -75,8 +77,9 @@ class Run:
     def replay_in_order(
         self, rows: DataFrame, time: str, batches: int = 2, **settings: object
     ) -> Replay:
-        """Replay rows in the order of ``time``, as up to ``batches`` spans of equal length."""
-        return self.replay(rows, equal_spans(rows, time, batches), **settings)
+        """Replay rows in the order of ``time``, as equal spans: ``batches``, or more if large."""
+        spans = max(batches, math.ceil(estimated_bytes(rows) / MAX_BATCH_BYTES))
+        return self.replay(rows, equal_spans(rows, time, spans), **settings)
 
     def play(self, feed: Replay, job: Sink, stamped: bool = False) -> None:
         """Start a job from the run's checkpoint, play the rest of the feed to it, and stop it."""

@@ -19,7 +19,6 @@ from millrace.sources.json_files import SOURCE_FILE, JsonFields, StreamSchema
 from millrace.sources.tables import read_table
 from millrace.streaming.cache import DEFAULT_LIFETIME_SECONDS
 from millrace.streaming.ingestion import FieldCatalog, JsonDecoder
-from millrace.streaming.replication import NewestWins
 from millrace.streaming.runner import AVAILABLE_NOW, drain, stopping
 
 _LINE = ["file_id", "line_no"]
@@ -76,7 +75,7 @@ def enrich_then_replicate(spark: SparkSession, data_dir: str) -> DataFrame:
             replication = start_replication(
                 spark,
                 enriched,
-                NewestWins(collection, newest),
+                collection,
                 run.path("replication-checkpoint"),
                 order_by=newest,
                 trigger=None,

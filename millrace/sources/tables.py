@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from millrace.errors import SchemaError
 from millrace.files import Folder, Journal
 
 SCHEMA_FOLDER = "_schema"
@@ -48,6 +49,17 @@ def stream_table(
     return reader.options(**with_batch_limit(options)).load(_as_folder_or_glob(spark, path))
 
 
+def require_all_columns(batch: DataFrame, path: str) -> DataFrame:
+    """Pass a batch of a table's stream, unless the table has gained columns since the start.
+
+    A running stream would overlook them. Failing leaves the batch to be read again in full.
+    """
+    stored = _stored_schema(batch.sparkSession, path) or StructType()
+    if gained := [name for name in stored.names if name not in batch.columns]:
+        raise SchemaError(f"{path} has gained {', '.join(gained)}; restart the stream to read them")
+    return batch
+
+
 def with_batch_limit(options: Mapping[str, str] | None) -> dict[str, str]:
     """File source options with the default limit on a batch's size, unless they set their own."""
     options = dict(options or {})

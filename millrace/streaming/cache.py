@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.errors import SettingsError
-from millrace.execution import is_small, persist_uncompressed
+from millrace.execution import MEMORY_PER_STORED_BYTE, is_small, persist_uncompressed
 from millrace.files import Folder, unique_token
 from millrace.functions.columns import Names, all_present, as_names, require_keys
 from millrace.operators.arranged import ArrangedDimension
@@ -25,9 +25,6 @@ log = logging.getLogger(__name__)
 
 DEFAULT_LIFETIME_SECONDS = 3600
 
-# Compressed Parquet takes about this many times its size once it is cached.
-_MEMORY_PER_STORED_BYTE = 5
-
 
 class RefreshPolicy(ABC):
     """Decides before each batch whether the held copy must be replaced."""
@@ -108,7 +105,7 @@ def memory_budget(spark: SparkSession, share: float = 0.5) -> Callable[[], int]:
 
     It shrinks when executors are lost and grows when they return.
     """
-    return lambda: int(share * storage_memory(spark).total_bytes / _MEMORY_PER_STORED_BYTE)
+    return lambda: int(share * storage_memory(spark).total_bytes / MEMORY_PER_STORED_BYTE)
 
 
 @dataclass(frozen=True)

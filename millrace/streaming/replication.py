@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.errors import KeyColumnError, SettingsError
-from millrace.execution import is_small, persisted
+from millrace.execution import persisted, worth_caching
 from millrace.functions.columns import (
     Names,
     all_present,
@@ -165,7 +165,7 @@ class ChangeFilter(Sink):
     def write(self, rows: DataFrame, batch: BatchId) -> int:
         if self.collection.has(batch):
             return 0
-        with temporary_tables(), persisted(rows, only_if=not is_small(rows)):
+        with temporary_tables(), persisted(rows, only_if=worth_caching(rows)):
             return self._outputs.write(self._changes(rows), batch)
 
     def close(self) -> None:

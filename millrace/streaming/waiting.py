@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.execution import is_small, persisted
+from millrace.execution import persisted, worth_caching
 from millrace.functions.columns import column, columns
 from millrace.functions.time import HALF_HOUR, MICROS, plus_seconds
 from millrace.operators.enrich import PREFIX
@@ -70,7 +70,7 @@ class WaitingRoom(Sink):
     def write(self, rows: DataFrame, batch: BatchId) -> int:
         if self.waiting.has(batch):
             return 0
-        with persisted(rows, only_if=not is_small(rows)):
+        with persisted(rows, only_if=worth_caching(rows)):
             created = self._first_creations(rows)
             self.creations.write(
                 created.join(self.creations.lookup(created), self.log.key, "left_anti"), batch

@@ -143,6 +143,38 @@ def test_replication_copies_existing_rows_and_then_later_appends(spark, path, fr
     assert tuples(recorder.batches.read(), "batch_no", "input_rows") == [(0, 2), (1, 2)]
 
 
+@pytest.mark.parametrize(("arrives_in_order", "winner"), [(False, 2), (True, 1)])
+def test_versions_split_over_batches(spark, path, frame, arrives_in_order, winner):
+    source = AppendTable(spark, path("source"))
+    for value in (2, 1):
+        source.write(frame(PAIR, ("a", value)))
+    start_replication(
+        spark,
+        source.path,
+        path("copy"),
+        path("ck"),
+        order_by=["value"],
+        arrives_in_order=arrives_in_order,
+        trigger=AVAILABLE_NOW,
+        source_options={"maxFilesPerTrigger": "1"},
+    ).awaitTermination()
+    assert tuples(KeyedTable(spark, path("copy")).read(), "value") == [(winner,)]
+
+
+def test_replication_stops_for_new_columns_and_a_restart_copies_them(spark, path, frame):
+    source = AppendTable(spark, path("source"), merge_schema=True)
+    source.write(frame(PAIR, ("a", 1)))
+    locations = source.path, path("copy"), path("ck")
+    with stopping(start_replication(spark, *locations, trigger=None)) as query:
+        query.processAllAvailable()
+        source.write(frame("id string, note string", ("b", "new")))
+        with pytest.raises(StreamingQueryException, match="has gained note"):
+            query.processAllAvailable()
+    start_replication(spark, *locations, trigger=AVAILABLE_NOW).awaitTermination()
+    copied = KeyedTable(spark, path("copy")).read()
+    assert tuples(copied, "id", "note") == [("a", None), ("b", "new")]
+
+
 def test_a_connector_gets_each_key_once_and_the_same_stamp_on_a_replay(spark, path, frame):
     frame(PAIR, ("a", 1), ("a", 2), (None, 3)).write.orc(path("source"))
     connector = ConnectorSink("json", {"path": path("store")})
