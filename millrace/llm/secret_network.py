@@ -62,22 +62,23 @@ class Network(NamedTuple):
         to_active = np.repeat(to_mean[:, None] / places, places, axis=1)
         strongest = np.arange(len(views))[:, None], active.argmax(axis=1), np.arange(_FILTERS)
         to_active[strongest] += to_maximum
-        to_active = (to_active * (active > 0)).reshape(-1, _FILTERS)
+        to_active *= active > 0
         to_patches = (to_active @ self.filters.T).reshape(-1, self.embedding.shape[1])
         chars = _windows(views).ravel()
         to_embedding = [np.bincount(chars, part, len(self.embedding)) for part in to_patches.T]
         return Network(
             np.transpose(to_embedding),
-            patches.T @ to_active,
-            to_active.sum(axis=0),
+            (patches.mT @ to_active).sum(axis=0),
+            to_active.sum(axis=(0, 1)),
             pooled.T @ error,
             error.sum(keepdims=True),
         )
 
     def _activations(self, views: np.ndarray) -> tuple[np.ndarray, ...]:
-        patches = self.embedding.take(_windows(views), axis=0).reshape(-1, len(self.filters))
+        # One small product per view stays on one core, where a large one would start threads.
+        patches = self.embedding.take(_windows(views), axis=0)
+        patches = patches.reshape(len(views), -1, len(self.filters))
         active = np.maximum(patches @ self.filters + self.filter_bias, 0)
-        active = active.reshape(len(views), -1, _FILTERS)
         pooled = np.hstack([active.max(axis=1), active.mean(axis=1)])
         return patches, active, pooled, pooled @ self.output + self.output_bias
 
