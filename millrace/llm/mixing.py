@@ -127,8 +127,12 @@ def rake(
     budget = min(keep_share * tokens.sum(), allowed.sum())
     goals = [margin.within_supply(allowed, budget) for margin in margins]
     for _ in range(_MAX_SWEEPS):
-        gaps = [margin.scale_to(goal, expected()) for margin, goal in zip(margins, goals)]
-        if max(gaps) <= _TOLERANCE * budget:
+        before = expected()
+        for margin, goal in zip(margins, goals):
+            margin.scale_to(goal, expected())
+        # Targets that contradict each other would drive their factors apart for ever.
+        diverges = max(margin.factors.max() for margin in margins) > _MAX_FACTOR
+        if diverges or np.abs(expected() - before).sum() <= _TOLERANCE * budget:
             break
     for name, margin in zip(targets, margins):
         gap = np.abs(margin.totals(expected()) - margin.shares * budget).max()
@@ -164,13 +168,11 @@ class _Margin:
             goal[short], open_values = supply[short], open_values & ~short
         return goal
 
-    def scale_to(self, goal: np.ndarray, tokens: np.ndarray) -> float:
-        """One raking step. Returns the largest gap that it had to close."""
+    def scale_to(self, goal: np.ndarray, tokens: np.ndarray) -> None:
+        """One raking step."""
         totals = self.totals(tokens)
         present = totals > 0
-        scaled = self.factors[present] * goal[present] / totals[present]
-        self.factors[present] = np.clip(scaled, 1 / _MAX_FACTOR, _MAX_FACTOR)
-        return np.abs(totals - goal).max()
+        self.factors[present] *= goal[present] / totals[present]
 
 
 def _weights(rows: DataFrame, axis: str, target: Weights | Tempered) -> Weights:
