@@ -15,7 +15,7 @@ from millrace.llm.exact_dedup import drop_exact_copies
 from millrace.llm.quality import score_quality
 from millrace.llm.simhash import drop_near_copies
 from millrace.session import build_session
-from millrace.workspace import materialize
+from millrace.workspace import new_workspace, temporary_tables
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,9 +61,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     All but the last return whole input rows, whatever extra columns they have. Texts of any length
     are processed whole, and an empty table passes through every stage.
     """
-    docs = plans.documents(spark, sf_dir)
+    docs, workspace = plans.documents(spark, sf_dir), new_workspace(spark, "corpus")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with temporary_tables():
+            stage(spark, docs, sf_dir).write.parquet(f"{workspace}/{name}")
+        docs = spark.read.parquet(f"{workspace}/{name}")
     return docs
 
 
