@@ -38,7 +38,8 @@ def tie_break(docs: DataFrame) -> Column:
 
 def on_all_cores(docs: DataFrame) -> DataFrame:
     """Deal out a table that is one small file, which a scan would leave to a single task."""
-    return spread(docs, _MIN_TASK_BYTES) if len(docs.inputFiles()) == 1 else docs
+    dealt = spread(docs, _MIN_TASK_BYTES)
+    return dealt if dealt is not docs and len(docs.inputFiles()) == 1 else docs
 
 
 def enclose(docs: DataFrame, keep: Sequence[str] | None = None, **working: Column) -> DataFrame:
