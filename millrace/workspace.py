@@ -1,9 +1,11 @@
 """Working storage that every executor can reach and that outlives any one of them."""
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,8 @@ from millrace.errors import SettingsError
 from millrace.files import Folder, unique_token
 from millrace.session import is_local
 
+log = logging.getLogger(__name__)
+
 _removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
 
 
@@ -19,6 +23,8 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
+        if named.startswith("file:") and not is_local(context.master):
+            _warn_of_local_folder(named)
         return named.rstrip("/")
     if not is_local(context.master):
         raise SettingsError("Set spark.checkpoint.dir to a folder that all executors share")
@@ -48,3 +54,8 @@ def temporary_tables() -> Iterator[None]:
     with ExitStack() as removals:
         removals.callback(_removals.reset, _removals.set(removals))
         yield
+
+
+@cache
+def _warn_of_local_folder(path: str) -> None:
+    log.warning("%s is a local path; it must be the same mounted folder on every machine", path)

@@ -26,6 +26,12 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_local_path_on_a_cluster_gives_a_warning(caplog):
+    context, settings = SimpleNamespace(master="yarn"), {"spark.checkpoint.dir": "file:/mnt/work"}
+    assert shared_folder(SimpleNamespace(sparkContext=context, conf=settings)) == "file:/mnt/work"
+    assert "file:/mnt/work is a local path" in caplog.text
+
+
 def test_a_folder_neither_removes_nor_replaces_what_it_did_not_make(spark, tmp_path):
     (tmp_path / "theirs").write_text("1")
     folder = Folder(spark, tmp_path.as_uri())
