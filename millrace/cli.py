@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.errors import SettingsError, require_settings
-from millrace.jobs import start_enrichment, start_ingestion, start_replication
+from millrace.jobs import REPLICATION_TRIGGER, start_enrichment, start_ingestion, start_replication
 from millrace.plans import (
     caching,
     enrichment,
@@ -87,6 +87,8 @@ def _enrich(options: Namespace) -> None:
         keys=options.keys,
         hold=options.hold,
         budget_bytes=options.budget_bytes,
+        max_memory_pct=options.max_memory_pct,
+        memory_log_path=options.memory_log_path,
         recorder=recorder,
     ).awaitTermination()
 
@@ -99,14 +101,22 @@ def _replicate(options: Namespace) -> None:
         locations["collection"] = ConnectorSink(options.connector, dict(options.option) | hidden)
     else:
         locations = _required(options, "source_path", "collection", "checkpoint_path")
+    spark, recorder, progress_path = _session(options), None, None
+    if options.metrics_path:
+        recorder = RunRecorder(spark, options.metrics_path, options.workload, "uncached")
+        progress_path = f"{options.metrics_path}/progress.parquet"
     start_replication(
-        _session(options),
+        spark,
         **locations,
         keys=options.keys,
         order_by=options.order_by,
         arrives_in_order=options.arrives_in_order,
         rejects_path=options.rejects_path,
+        recorder=recorder,
+        progress_path=progress_path,
+        commit_time=options.commit_time,
         source_format=options.source_format,
+        source_options=dict(options.source_option),
         trigger=options.trigger,
     ).awaitTermination()
 
@@ -142,6 +152,9 @@ def _session(options: Namespace) -> SparkSession:
 def _json_settings(options: Namespace) -> dict[str, object]:
     return {
         "fields": JsonFields(options.fields, options.strict, options.hints, options.infer),
+        "output_format": options.output_format,
+        "output_options": dict(options.output_option),
+        "source_options": dict(options.source_option),
         "quarantine_path": options.quarantine_path,
         "trigger": options.trigger,
     }
@@ -189,11 +202,19 @@ def _add_pairs(parser: ArgumentParser, flag: str, form: str, meaning: str) -> No
 def _add_stream_options(parser: ArgumentParser, trigger: str | None) -> None:
     parser.add_argument("--checkpoint-path", help="where progress is kept (required)")
     parser.add_argument("--trigger", default=trigger, help="an interval, or available_now")
+    _add_pairs(parser, "--source-option", "NAME=VALUE", "such as maxFilesPerTrigger=60")
+
+
+def _add_metrics_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--metrics-path", help="folder in which to log the run and its batches")
+    parser.add_argument("--workload", default="default", help="runs of a workload are compared")
 
 
 def _add_json_options(parser: ArgumentParser) -> None:
     parser.add_argument("--input-path", help="folder in which files arrive (required)")
     parser.add_argument("--output", help="table to append to (required)")
+    parser.add_argument("--output-format", default="parquet", help="any installed format")
+    _add_pairs(parser, "--output-option", "NAME=VALUE", "a write option of that format")
     _add_stream_options(parser, trigger=None)
     parser.add_argument("--quarantine-path", help="table for bad lines")
     parser.add_argument("--fields", default="", help="declared fields, as in 'id string, n int'")
@@ -210,19 +231,22 @@ def _add_enrich_options(parser: ArgumentParser) -> None:
     holds = ", ".join(["seconds", "never", *_POLICIES])
     parser.add_argument("--hold", type=_policy, default=Expiring(), help=f"one of: {holds}")
     parser.add_argument("--budget-bytes", type=int, help="stored size above which nothing is held")
-    parser.add_argument("--metrics-path", help="folder in which to log the run and its batches")
-    parser.add_argument("--workload", default="default", help="runs of a workload are compared")
+    parser.add_argument("--max-memory-pct", type=float, help="cache use above which none is held")
+    parser.add_argument("--memory-log-path", help="table for the memory readings of each batch")
+    _add_metrics_options(parser)
 
 
 def _add_replicate_options(parser: ArgumentParser) -> None:
     parser.add_argument("--source-path", help="append-only table to copy (required)")
     parser.add_argument("--collection", help="keyed table to write (required without a connector)")
-    _add_stream_options(parser, trigger="1 minute")
+    _add_stream_options(parser, trigger=REPLICATION_TRIGGER)
     parser.add_argument("--source-format", default="parquet")
     parser.add_argument("--keys", nargs="+", default=["id"], help="columns that name a document")
     parser.add_argument("--order-by", nargs="+", default=(), help="order of a key's versions")
-    parser.add_argument("--arrives-in-order", action="store_true", help="upsert without reading")
+    parser.add_argument("--arrives-in-order", action="store_true", help="the later batch wins")
     parser.add_argument("--rejects-path", help="table for rows whose key is null")
+    _add_metrics_options(parser)
+    parser.add_argument("--commit-time", help="column that measures progress, if not file times")
     parser.add_argument("--connector", help="Spark data source that upserts into a database")
     _add_pairs(parser, "--option", "NAME=VALUE", "a connector option")
     _add_pairs(parser, "--secret", "NAME=VARIABLE", "a connector option from the environment")

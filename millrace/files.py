@@ -58,6 +58,10 @@ class Folder:
         """The size of a file, or of all the files below a folder."""
         return self._fs.getContentSummary(self._locate(name)).getLength()
 
+    def set_time(self, name: str, millis: int) -> None:
+        """Set the time at which a file counts as last modified."""
+        self._fs.setTimes(self._locate(name), millis, -1)
+
     def rename(self, name: str, new_name: str) -> None:
         """Move an entry in one step. An existing entry is never replaced."""
         if self.exists(new_name):

@@ -14,6 +14,13 @@ from millrace.functions.time import parse_instant
 # parsed as the first element of an array, and is one value only if this seal comes out second.
 _SEAL = f"seal{unique_token()}"
 
+# A number with more digits than a decimal or more range than a double, and the text up to one.
+_OVERSIZED = r"[\d.]{39}|\d[eE][+-]?\d{3,}+\s*+[,}\]]"
+_NUMBER = r"-?\d[\d.eE+-]*+"
+_UP_TO_OVERSIZED = (
+    rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!-?[\d.]*?(?:{_OVERSIZED})){_NUMBER})*+)({_NUMBER})'
+)
+
 
 def parse_line(text: Column) -> Column:
     """The parsed text, to be read with ``is_json`` and ``members``."""
@@ -30,14 +37,28 @@ def members(parsed: Column | str) -> Column:
     return F.try_variant_get(parsed, "$[0]", "map<string,variant>")
 
 
+def exact_members(text: Column) -> Column:
+    """For the rare line with a number that a variant would round: ``members`` with its digits kept.
+
+    Such a number is held as sealed text, which ``exact_text`` turns back. Other lines give null.
+    """
+    sealed = F.regexp_replace(text, _UP_TO_OVERSIZED, f'$1"{_SEAL}$2"')
+    return F.when(text.rlike(_OVERSIZED), members(parse_line(sealed)))
+
+
+def exact_text(sealed: Column, usual: Column) -> Column:
+    """Text that was made from ``exact_members``, or else the same made from ``members``."""
+    return F.coalesce(F.regexp_replace(sealed, f'"?{_SEAL}([^"]*)"?', "$1"), usual)
+
+
 def _variant_type(value: Column) -> Column:
     """The first three letters of the variant's SQL type, which tell all JSON types apart."""
     return F.substring(F.schema_of_variant(value), 1, 3)
 
 
 def _translate(value: Column, names: dict[str, str]) -> Column:
-    table = F.create_map(*(F.lit(text) for pair in names.items() for text in pair))
-    return F.try_element_at(table, _variant_type(value))
+    entries = ", ".join(f"'{text}'" for pair in names.items() for text in pair)
+    return F.try_element_at(F.expr(f"map({entries})"), _variant_type(value))
 
 
 def json_type(value: Column) -> Column:
@@ -54,17 +75,12 @@ def column_type(value: Column) -> Column:
     return _translate(value, numbers | others)
 
 
-def common_type(kind: Column | str) -> Column:
-    """Aggregate: the narrowest ``column_type`` that holds all of a group's; null if it has none.
-
-    Results of this aggregate can be aggregated again, so it works across batches.
-    """
-    kinds = F.sort_array(F.collect_set(kind))
-    return (
-        F.when(F.size(kinds) <= 1, F.get(kinds, 0))
-        .when(kinds == F.array(F.lit("bigint"), F.lit("double")), "double")
-        .otherwise("string")
-    )
+def common_type(*kinds: str | None) -> str | None:
+    """The narrowest ``column_type`` that holds all of the given ones, in whatever order."""
+    distinct = set(kinds) - {None}
+    if len(distinct) > 1:
+        return "double" if distinct == {"bigint", "double"} else "string"
+    return next(iter(distinct), None)
 
 
 def has_value(value: Column) -> Column:

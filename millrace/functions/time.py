@@ -16,11 +16,12 @@ EXACT_JSON_TIMES = {
     "timeZone": "UTC",
 }
 
-# ISO-8601 date and time: the usual spelling, and all spellings (basic or extended format, with
-# optional seconds, fraction and offset).
+# ISO-8601 date and time: the usual spelling, and all spellings (basic or extended format but no
+# mixture, with optional seconds, fraction and offset).
 _USUAL_ISO = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
 _ANY_ISO = (
-    r"\A(\d{4})-?(\d\d)-?(\d\d)[T ](\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?"
+    r"\A(?=\d{4}-\d\d-\d\d.\d\d:\d\d(?!\d)|\d{8}\D\d{4}(?!:))"
+    r"(\d{4})-?(\d\d)-?(\d\d)[T ](\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?"
     r"(Z|[+-]\d\d(?::?\d\d)?)?\z"
 )
 

@@ -3,20 +3,29 @@
 from collections.abc import Callable, Mapping, Sequence
 from typing import Literal
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from millrace.errors import require_settings
-from millrace.functions.columns import Names, as_names, require_keys
+from millrace.errors import SettingsError, require_settings
+from millrace.functions.columns import Names, as_names, column, require_keys
 from millrace.operators.enrich import PREFIX
 from millrace.operators.replica import stamp
 from millrace.sinks.append_table import AppendTable
 from millrace.sinks.base import Sink, Transformed
+from millrace.sinks.formats import appending_to
 from millrace.sinks.keyed_table import KeyedTable
 from millrace.sources.dimension import StoredDimension
 from millrace.sources.json_files import JsonFields, StreamSchema, stream_lines
-from millrace.sources.tables import require_all_columns, stream_table
+from millrace.sources.tables import (
+    APPEND_ORDER,
+    FILE_FORMATS,
+    in_append_order,
+    read_table,
+    require_all_columns,
+    stream_table,
+    with_file_position,
+)
 from millrace.streaming.cache import (
     DEFAULT_LIFETIME_SECONDS,
     DimensionCache,
@@ -25,10 +34,12 @@ from millrace.streaming.cache import (
 )
 from millrace.streaming.enrichment import Enricher
 from millrace.streaming.ingestion import JsonDecoder
-from millrace.streaming.metrics import Recorded, RunRecorder
-from millrace.streaming.replication import NewestWins, Replicator
+from millrace.streaming.metrics import MemoryLog, ProgressLog, Recorded, RunRecorder
+from millrace.streaming.replication import NewestWins, Replicator, SoftDeletes, StaleFilter
 from millrace.streaming.runner import logged_errors, start_stream
 
+REPLICATION_TRIGGER = "1 minute"
+
 
 @logged_errors("start the ingestion")
 def start_ingestion(
@@ -38,6 +49,8 @@ def start_ingestion(
     checkpoint_path: str | None = None,
     *,
     fields: JsonFields = JsonFields(),
+    output_format: str = "parquet",
+    output_options: Mapping[str, str] | None = None,
     quarantine_path: str | None = None,
     schema_path: str | None = None,
     trigger: str | None = None,
@@ -46,7 +59,8 @@ def start_ingestion(
     """Land arriving JSON Lines files in a typed table, each row with its ``source_file``.
 
     Args:
-        output: The path of an ``AppendTable``, or any other sink.
+        output: The path of a table, or any sink.
+        output_format: The table's format, any that is installed, written with ``output_options``.
         fields: Which fields become columns, and which must fit for a line to be good.
         quarantine_path: The table of bad lines; by default the output path plus ``_quarantine``.
         schema_path: Where the stream's schema is kept; by default inside the checkpoint.
@@ -63,7 +77,7 @@ def start_ingestion(
     lines = stream_lines(spark, input_path, source_options)
     decoder = JsonDecoder(
         StreamSchema(spark, schema_path or f"{checkpoint_path}/schema", fields),
-        _as_sink(spark, output, fields),
+        _as_sink(spark, output, output_format, output_options, fields),
         AppendTable(spark, quarantine_path),
     )
     return start_stream(lines, decoder, checkpoint_path, trigger=trigger)
@@ -80,7 +94,11 @@ def start_enrichment(
     keys: Names = "id",
     hold: float | RefreshPolicy | None = DEFAULT_LIFETIME_SECONDS,
     budget_bytes: int | Callable[[], int | None] | None = None,
+    max_memory_pct: float | None = None,
+    memory_log_path: str | None = None,
     fields: JsonFields = JsonFields(),
+    output_format: str = "parquet",
+    output_options: Mapping[str, str] | None = None,
     quarantine_path: str | None = None,
     schema_path: str | None = None,
     recorder: RunRecorder | None = None,
@@ -99,6 +117,8 @@ def start_enrichment(
         hold: For how many seconds a loaded dimension is reused, or another ``RefreshPolicy``.
             With None it is read anew for every batch.
         budget_bytes: The stored size above which the dimension is not held after all.
+        max_memory_pct: The share of cache memory in use above which it is not held either.
+        memory_log_path: A table for the memory readings of each batch.
         recorder: Where to log the size, duration and cache use of each batch.
     """
     quarantine_path = quarantine_path or _beside(output, "quarantine")
@@ -116,12 +136,18 @@ def start_enrichment(
     require_keys(stored, as_names(keys), "dimension")
     fields = fields.also_declaring(StructType([stored.schema[key] for key in as_names(keys)]))
     policy = Expiring(hold) if isinstance(hold, int | float) else hold
+    if memory_log_path and max_memory_pct is None:
+        max_memory_pct = 100
+    limits = {"budget_bytes": budget_bytes, "max_memory_pct": max_memory_pct}
+    cache = DimensionCache(dimension, policy, keys, **limits)
     enricher = Enricher(
-        DimensionCache(dimension, policy, keys, budget_bytes=budget_bytes),
-        _as_sink(spark, output, fields),
+        cache,
+        _as_sink(spark, output, output_format, output_options, fields),
         prefix_all=True,
         recorder=recorder,
     )
+    if memory_log_path:
+        enricher = MemoryLog(enricher, cache, AppendTable(spark, memory_log_path))
     decoder = JsonDecoder(
         StreamSchema(spark, schema_path or f"{checkpoint_path}/schema", fields),
         enricher,
@@ -144,7 +170,9 @@ def start_replication(
     rejects_path: str | None = None,
     on_missing_key: Literal["raise", "skip"] = "raise",
     recorder: RunRecorder | None = None,
-    trigger: str | None = "1 minute",
+    progress_path: str | None = None,
+    commit_time: str | None = None,
+    trigger: str | None = REPLICATION_TRIGGER,
     source_format: str = "parquet",
     source_schema: StructType | None = None,
     source_options: Mapping[str, str] | None = None,
@@ -157,38 +185,73 @@ def start_replication(
     Args:
         collection: The path of a ``KeyedTable``, or any sink that upserts, such as a
             ``ConnectorSink`` for a document database.
-        order_by: Decides which of a key's rows is the last. Without it the later batch wins.
-        arrives_in_order: No batch holds a row that is older than one of an earlier batch, so a
-            ``KeyedTable`` need not be read for comparison. Other sinks never are.
+        order_by: Decides which of a key's rows is the last, however they are split into batches.
+            Among files the order of appending comes next: by the file's time and name, then by the
+            row's place. A table format shows no such order, so it needs this one.
+        arrives_in_order: No batch holds a row that is older than one of an earlier batch, so rows
+            need not be compared across batches.
         rejects_path: A table for the rows whose key is null.
         on_missing_key: See ``Replicator``.
         recorder: Where to log the size and duration of each batch.
+        progress_path: A table that tells per batch how far the job got and how many rows remain.
+        commit_time: The column that progress is measured by; by default the time of the files.
         trigger: See ``start_stream``.
         source_schema: Needed only for a plain folder that has no files yet.
     """
     require_settings(
         source_path=source_path, collection=collection, checkpoint_path=checkpoint_path
     )
+    from_files = source_format in FILE_FORMATS
+    if not from_files and not order_by:
+        raise SettingsError(f"A {source_format} source needs order_by to tell a key's last row")
     rows = stream_table(spark, source_path, source_format, source_options, source_schema)
+    order = [*order_by, APPEND_ORDER] if from_files else list(order_by)
     if not isinstance(collection, Sink):
         collection = KeyedTable(spark, collection, keys)
-    if isinstance(collection, KeyedTable) and order_by and not arrives_in_order:
-        collection = NewestWins(collection, order_by)
-    rejects = AppendTable(spark, rejects_path) if rejects_path else None
-    job = Replicator(collection, order_by, keys, rejects=rejects, on_missing_key=on_missing_key)
-    if source_schema is None:
-        job = Transformed(lambda batch: require_all_columns(batch, source_path), job)
+    if arrives_in_order:
+        collection = _without_position(collection)
+    elif isinstance(collection, KeyedTable | SoftDeletes):
+        collection = NewestWins(collection, order)
+    else:
+        sent = KeyedTable(spark, f"{checkpoint_path}/sent", keys)
+        collection = StaleFilter(_without_position(collection), sent, order)
+    rejects = _without_position(AppendTable(spark, rejects_path)) if rejects_path else None
+    job = Replicator(collection, order, keys, rejects=rejects, on_missing_key=on_missing_key)
+
+    def checked(batch: DataFrame) -> DataFrame:
+        complete = require_all_columns(batch, source_path, source_format, source_options)
+        return in_append_order(complete)
+
+    def whole_source() -> DataFrame:
+        table = read_table(spark, source_path, source_format, source_options)
+        return with_file_position(table) if from_files else table
+
+    if from_files:
+        rows, job = with_file_position(rows), Transformed(checked, job)
+    if progress_path:
+        time = column(commit_time) if commit_time else column(APPEND_ORDER)["time"]
+        job = ProgressLog(job, whole_source, time, AppendTable(spark, progress_path))
     if recorder:
         job = Recorded(job, recorder)
     return start_stream(stamp(rows), job, checkpoint_path, trigger=trigger)
 
 
+def _without_position(output: Sink) -> Sink:
+    return Transformed(lambda rows: rows.drop(APPEND_ORDER), output)
+
+
 def _beside(output: str | Sink | None, suffix: str) -> str | None:
     """The default path of a side table. A sink has no path to put it next to."""
     return None if isinstance(output, Sink) else f"{str(output).rstrip('/')}_{suffix}"
 
 
-def _as_sink(spark: SparkSession, output: str | Sink, fields: JsonFields) -> Sink:
+def _as_sink(
+    spark: SparkSession,
+    output: str | Sink,
+    format: str,
+    options: Mapping[str, str] | None,
+    fields: JsonFields,
+) -> Sink:
     if isinstance(output, Sink):
         return output
-    return AppendTable(spark, output, merge_schema=fields.infer == "always")
+    return appending_to(spark, output, format, options, merge_schema=fields.infer == "always")

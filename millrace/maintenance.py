@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import all_present, column, columns
 from millrace.operators.enrich import PREFIX
 from millrace.operators.keyed import last_per_key
+from millrace.operators.ordered import with_preceding
 from millrace.operators.replica import reconcile, stamp
 from millrace.operators.skew import lookup_join
+from millrace.operators.versions import ChangeLog
 from millrace.sinks.keyed_table import KeyedTable
 from millrace.workspace import materialize
 
 MATCH_STATE = "match_state"
+REPAIRED = "repaired"
+
+_COPIES_PER_ARRAY = 10_000
 
 
 def merge_batch(
@@ -77,3 +82,59 @@ def repair_unmatched(table: KeyedTable, late_rows: DataFrame, prefix: str = PREF
         | {MATCH_STATE: F.when(is_open, "repaired").otherwise(F.col(MATCH_STATE))}
     )
     return table.write(repaired.drop(*offers.values()))
+
+
+def repair_stale(
+    table: KeyedTable,
+    snapshot: DataFrame,
+    changes: DataFrame,
+    log: ChangeLog = ChangeLog(),
+    prefix: str = PREFIX,
+) -> int:
+    """Re-enrich the stored records whose key changed between the dimension's load and their batch.
+
+    Each such record becomes one ``repaired`` row, from its key's last change by the batch's clock.
+    Only their rows are rewritten, and a second call writes nothing. Returns the rows written.
+
+    Args:
+        table: Rows with an ``Enricher``'s provenance and all dimension columns prefixed, keyed by
+            the join key and ``batch_clock``, with ``repeated_keys``.
+        snapshot: The dimension before any change, with the columns that were joined.
+    """
+    table.prepare(table.read().withColumn(REPAIRED, F.lit(False)))
+    batches = table.read().where(f"{REPAIRED} IS NOT TRUE").where(all_present([log.key]))
+    stale = materialize(_missed_changes(batches, snapshot, changes, log), "stale")
+    filled = {prefix + name: name for name in snapshot.columns}
+    rows = table.lookup(stale).drop(*filled)
+    on = {key: f"_stale_{key}" for key in table.keys}
+    counted = rows.groupBy(columns(rows.columns)).agg(F.count("*").alias("_rows"))
+    records = lookup_join(counted, stale.withColumnsRenamed(on), on)
+
+    # A record has one stored row per match, so division tells repeats from the join's fan-out.
+    last, step = F.expr("_rows DIV _matches"), F.lit(_COPIES_PER_ARRAY)
+    records = records.withColumn("_copy", F.explode(F.sequence(F.lit(1), last, step)))
+    copies = F.sequence("_copy", F.least(F.col("_copy") + step - 1, last))
+    change = F.when(~F.col("_change")[log.delete_flag].eqNullSafe(True), F.col("_change"))
+    repaired = records.withColumn("_copy", F.explode(copies)).withColumn(REPAIRED, F.lit(True))
+    logged = [change[old].alias(new) for new, old in filled.items() if old in changes.columns]
+    return table.write(repaired.select(*columns(rows.columns), *logged))
+
+
+def _missed_changes(
+    rows: DataFrame, snapshot: DataFrame, changes: DataFrame, log: ChangeLog
+) -> DataFrame:
+    """Each stale key and ``batch_clock``, with the ``_change`` due and the ``_matches`` loaded."""
+    key, time = column(log.key), column(log.time)
+    others = [name for name in changes.columns if name not in log.order]
+    commits = changes.select(
+        key, time.alias("_at"), F.struct(columns([*log.order, *others])).alias("_change")
+    )
+    batches = rows.select(key, F.col("batch_clock").alias("_at"), "loaded_at").distinct()
+    timeline = batches.unionByName(commits, allowMissingColumns=True)
+    committed, loaded_at = F.col("_change")[log.time], F.col("loaded_at")
+    folds = {"_change": (F.max, F.col("_change")), "_first": (F.min, committed)}
+    dated = with_preceding(timeline, [log.key], ["_at", "loaded_at"], folds)
+    initial = snapshot.groupBy(key.alias("_of")).agg(F.count("*").alias("_initial"))
+    stale = lookup_join(dated.where(committed > loaded_at), initial, {log.key: "_of"}, left_hot=())
+    matches = F.coalesce(F.when(F.col("_first") > loaded_at, F.col("_initial")), F.lit(1))
+    return stale.select(key, F.expr("_at AS batch_clock"), "_change", matches.alias("_matches"))

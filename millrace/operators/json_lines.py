@@ -4,6 +4,7 @@ A line is parsed once into a map of variants. Columns, faults and rescued fields
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ LINE = "raw_line"
 FAULT = "_fault"
 RESCUED = "_rescued"
 MEMBERS = "_members"
+_EXACT = "_exact_members"
 
 # Parsing costs far more per byte than the scan by which Spark sizes its tasks.
 _BYTES_PER_TASK = 256 << 10
@@ -31,15 +33,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     'malformed' or 'not_object'. Use an outer explode on the members: for an inner one the
     optimiser adds a filter that parses again.
 
-    Of a name repeated in an object the last counts. Spark offers that only as a setting, which
-    this switches on in the session of ``lines``.
+    Of a name repeated in an object the last counts. Spark offers that only as one of the
+    ``JSON_SETTINGS``, which every stream of this library has. Without it such a line is malformed.
     """
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    is_json = F.col("_is_json")
+    line, is_json = F.col(LINE), F.col("_is_json")
     fault = F.when(~is_json, "malformed").when(F.isnull(MEMBERS), "not_object")
     return (
         spread(lines.where(~is_blank(LINE)), _BYTES_PER_TASK)
-        .withColumn("_parsed", values.parse_line(F.col(LINE)))
+        .withColumns({"_parsed": values.parse_line(line), _EXACT: values.exact_members(line)})
         .withColumn("_is_json", values.is_json("_parsed"))
         .withColumn(MEMBERS, F.when(is_json, values.members("_parsed")))
         .withColumn(FAULT, fault)
@@ -47,33 +48,48 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def decode_fields(parsed: DataFrame, schema: StructType, strict: Sequence[str] = ()) -> DataFrame:
-    """Give parsed lines one column per field of ``schema``, matching names case-sensitively.
+class FieldReader:
+    """Moves the fields of a schema out of the ``_members`` of parsed lines, into columns.
 
-    A value that does not fit a ``strict`` field gives its line the fault 'bad_<field>'. Any other
-    such value reads as null and is kept in ``_rescued``, the text of a JSON object, and so is
-    every field that the schema does not know.
+    Names match case-sensitively. A value that does not fit a ``strict`` field gives its line the
+    fault 'bad_<field>'. Any other such value reads as null and stays a member. The expressions take
+    longer to build than a small batch to run, so a stream keeps its reader.
     """
-    members = F.col(MEMBERS)
-    raw = {name: members[name] for name in schema.names}
-    typed = {field.name: values.read_as(raw[field.name], field.dataType) for field in schema}
-    misfit = {
-        field.name: column(field.name).isNull() & values.has_value(raw[field.name])
-        for field in schema
-        if field.dataType != StringType()
-    }
-    faults = [F.when(misfit[name], f"bad_{name}") for name in strict if name in misfit]
-    misfits = [F.when(misfit[name], name) for name in misfit if name not in strict]
-    unknown = F.array_except(F.map_keys(members), F.lit(schema.names).cast("array<string>"))
-    left_over = F.concat(unknown, F.array_compact(F.array(*misfits).cast("array<string>")))
-    rescued = F.map_filter(members, lambda name, _: F.array_contains("_left_over", name))
-    return (
-        parsed.withColumns(typed)
-        .withColumn(FAULT, F.coalesce(FAULT, *faults))
-        .withColumn("_left_over", left_over)
-        .withColumn(RESCUED, F.when(F.size("_left_over") > 0, F.to_json(rescued)))
-        .drop(MEMBERS, "_left_over")
-    )
+
+    def __init__(self, schema: StructType, strict: Sequence[str] = ()):
+        members, typed, misfit = F.col(MEMBERS), {}, {}
+        for name, data_type in ((field.name, field.dataType) for field in schema):
+            typed[name] = values.read_as(members[name], data_type)
+            if data_type == StringType():
+                typed[name] = values.exact_text(F.col(_EXACT)[name].try_cast("string"), typed[name])
+            else:
+                misfit[name] = column(name).isNull() & values.has_value(members[name])
+        faults = [F.when(misfit[name], f"bad_{name}") for name in strict if name in misfit]
+        misfits = [F.when(misfit[name], name) for name in misfit if name not in strict]
+        unknown = F.array_except(F.map_keys(members), F.lit(schema.names).cast("array<string>"))
+        left_over = F.concat(unknown, F.array_compact(F.array(*misfits).cast("array<string>")))
+        remaining = {
+            name: F.map_filter(name, lambda member, _: F.array_contains("_left_over", member))
+            for name in (MEMBERS, _EXACT)
+        }
+        self.schema = schema
+        self._steps = typed, {FAULT: F.coalesce(FAULT, *faults), "_left_over": left_over}, remaining
+
+    def read(self, parsed: DataFrame) -> DataFrame:
+        for step in self._steps:
+            parsed = parsed.withColumns(step)
+        return parsed.drop("_left_over")
+
+
+def rescue_members(parsed: DataFrame) -> DataFrame:
+    """Keep the members that got no column in ``_rescued``, as the text of a JSON object."""
+    text = values.exact_text(F.to_json(_EXACT), F.to_json(MEMBERS))
+    return parsed.withColumn(RESCUED, F.when(F.size(MEMBERS) > 0, text)).drop(MEMBERS, _EXACT)
+
+
+def decode_fields(parsed: DataFrame, schema: StructType, strict: Sequence[str] = ()) -> DataFrame:
+    """Give parsed lines one column per field of ``schema``, and rescue whatever else they hold."""
+    return rescue_members(FieldReader(schema, strict).read(parsed))
 
 
 def promote_rescued(rows: DataFrame, fields: StructType) -> DataFrame:
@@ -84,42 +100,48 @@ def promote_rescued(rows: DataFrame, fields: StructType) -> DataFrame:
     taken = {name.lower() for name in rows.columns}
     if clashes := [name for name in fields.names if name.lower() in taken]:
         raise SchemaError(f"These fields are columns already: {', '.join(clashes)}")
-    members = values.members(values.parse_line(F.col(RESCUED)))
-    parsed = rows.withColumns({MEMBERS: members, FAULT: F.lit(None).cast("string")})
-    return decode_fields(parsed, fields).drop(FAULT)
+    return decode_fields(_parse_rescued(rows), fields).drop(FAULT)
 
 
-def field_types(
-    parsed: DataFrame, seen_at: str | None = None, skip: Sequence[str] = ()
-) -> DataFrame:
-    """Each ``field`` with its number of ``lines`` and the ``field_type`` that holds all its values.
+class Sighting(NamedTuple):
+    """A member with values of one ``column_type`` in good or in bad lines.
 
-    The type is null for a field that has only been null.
+    ``field`` is None for the lines without members, and ``first_seen`` is in microseconds.
+    """
+
+    is_bad: bool
+    field: str | None
+    kind: str | None
+    lines: int
+    first_seen: int | None
+
+
+def sight_members(
+    parsed: DataFrame, seen_at: str | None = None, only: Sequence[str] | None = None
+) -> list[Sighting]:
+    """Sum up the members of parsed lines in one pass.
 
     Args:
-        seen_at: A column of the lines whose least value is returned as ``first_seen``.
-        skip: Fields that are of no interest.
+        seen_at: The column whose least value is returned as ``first_seen``.
+        only: The names to tell apart, by default all.
     """
-    carried = [column(seen_at).alias("first_seen")] if seen_at else []
-    first_seen = [F.min("first_seen").alias("first_seen")] if seen_at else []
-    kinds = (
-        parsed.select(*carried, F.explode_outer(MEMBERS).alias("field", "value"))
-        .where(F.isnotnull("field") & ~F.col("field").isin(list(skip)))
-        .groupBy("field", values.column_type(F.col("value")).alias("kind"))
-        .agg(F.count("*").alias("lines"), *first_seen)
-    )
-    return kinds.groupBy("field").agg(
-        values.common_type("kind").alias("field_type"), F.sum("lines").alias("lines"), *first_seen
+    time = F.unix_micros(column(seen_at)) if seen_at else F.lit(None).cast("bigint")
+    field = F.col("field") if only is None else F.when(F.col("field").isin(*only), F.col("field"))
+    sightings = (
+        parsed.select(FAULT, time.alias("time"), F.explode_outer(MEMBERS).alias("field", "value"))
+        .groupBy(F.isnotnull(FAULT), field, values.column_type(F.col("value")))
+        .agg(F.count("*"), F.min("time"))
     )
+    return [Sighting(*row) for row in sightings.collect()]
 
 
 def list_rescued(rows: DataFrame, *carried: str) -> DataFrame:
     """One row per rescued field of a stored table, with its JSON type and its value."""
-    rescued = F.parse_json(RESCUED).cast("map<string,variant>")
     value, kind = F.col("_value"), F.col("json_type")
+    exact = F.try_element_at(_EXACT, "field")
     return (
-        rows.where(F.isnotnull(RESCUED))
-        .select(*carried, F.explode(rescued).alias("field", "_value"))
+        _parse_rescued(rows.where(F.isnotnull(RESCUED)))
+        .select(*carried, _EXACT, F.explode_outer(MEMBERS).alias("field", "_value"))
         .withColumn("json_type", values.json_type(value))
         .select(
             *carried,
@@ -127,6 +149,12 @@ def list_rescued(rows: DataFrame, *carried: str) -> DataFrame:
             kind,
             F.when(kind.isin("string", "boolean"), value.try_cast("string")).alias("text_value"),
             F.when(kind == "number", value.try_cast("double")).alias("number_value"),
-            F.to_json(value).alias("raw_json"),
+            values.exact_text(F.to_json(exact), F.to_json(value)).alias("raw_json"),
         )
     )
+
+
+def _parse_rescued(rows: DataFrame) -> DataFrame:
+    text = F.col(RESCUED)
+    members = {MEMBERS: values.members(values.parse_line(text)), _EXACT: values.exact_members(text)}
+    return rows.withColumns(members | {FAULT: F.lit(None).cast("string")})

@@ -7,6 +7,7 @@ from millrace.functions.json_values import json_type
 from millrace.functions.keys import is_blank
 from millrace.operators.json_lines import FAULT, LINE, MEMBERS, parse_lines
 from millrace.operators.skew import lookup_join
+from millrace.session import JSON_SETTINGS, scoped_settings
 from millrace.workspace import materialize
 
 
@@ -54,7 +55,24 @@ def schema_drift(files: DataFrame, lines: DataFrame) -> DataFrame:
     ``line_share`` is relative to the producer's lines that are JSON objects. Nulls are ignored.
     """
     producers = files.select(F.col("file_id").alias("_file"), "producer")
-    parsed = parse_lines(lookup_join(lines, producers, {"file_id": "_file"}))
+    with scoped_settings(lines.sparkSession, JSON_SETTINGS):
+        counts = _count_members(lookup_join(lines, producers, {"file_id": "_file"}))
+        counts = materialize(counts, "drift").withColumn("_sender", F.struct("producer"))
+    totals = counts.groupBy(F.col("_sender").alias("_of")).agg(F.sum("objects").alias("_objects"))
+    return lookup_join(counts.where("json_type <> 'null'"), totals, {"_sender": "_of"}).select(
+        "producer",
+        "field",
+        "json_type",
+        "line_count",
+        "first_seen",
+        "last_seen",
+        (F.col("line_count") / F.col("_objects")).alias("line_share"),
+        (F.count("*").over(Window.partitionBy("producer", "field")) > 1).alias("conflicting"),
+    )
+
+
+def _count_members(lines: DataFrame) -> DataFrame:
+    parsed = parse_lines(lines)
     members = parsed.select(
         "producer",
         "arrived_at",
@@ -63,21 +81,9 @@ def schema_drift(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
     # Each object is counted at its first member, so one parse yields the fields and the totals.
     opens_object = F.col("is_object") & (F.coalesce("position", F.lit(0)) == 0)
-    counts = members.groupBy("producer", "field", json_type(F.col("value")).alias("json_type")).agg(
+    return members.groupBy("producer", "field", json_type(F.col("value")).alias("json_type")).agg(
         F.count("*").alias("line_count"),
         F.min("arrived_at").alias("first_seen"),
         F.max("arrived_at").alias("last_seen"),
         F.count_if(opens_object).alias("objects"),
     )
-    counts = materialize(counts, "drift").withColumn("_sender", F.struct("producer"))
-    totals = counts.groupBy(F.col("_sender").alias("_of")).agg(F.sum("objects").alias("_objects"))
-    return lookup_join(counts.where("json_type <> 'null'"), totals, {"_sender": "_of"}).select(
-        "producer",
-        "field",
-        "json_type",
-        "line_count",
-        "first_seen",
-        "last_seen",
-        (F.col("line_count") / F.col("_objects")).alias("line_share"),
-        (F.count("*").over(Window.partitionBy("producer", "field")) > 1).alias("conflicting"),
-    )

@@ -8,11 +8,14 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.functions.time import HALF_HOUR, HOUR, period_ceiling, period_end
+from millrace.maintenance import REPAIRED, repair_stale
 from millrace.plans.dataset import CUTOVER, Run, tables
 from millrace.reports.lifetimes import staleness_audit
 from millrace.reports.log import with_run
+from millrace.sinks.base import Sink
 from millrace.sources.replay import Replay
 from millrace.streaming.cache import (
     Adaptive,
@@ -23,7 +26,7 @@ from millrace.streaming.cache import (
     RefreshPolicy,
 )
 from millrace.streaming.enrichment import Enricher
-from millrace.streaming.metrics import RunRecorder
+from millrace.streaming.metrics import MemoryLog, RunRecorder
 from millrace.streaming.runner import running
 
 _ENTITY = ["id", "value", "segment"]
@@ -72,6 +75,29 @@ def enrich_cache_fallback(
     return enriched.select(*_ENRICHED, "loaded_at")
 
 
+def cache_memory_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The memory readings of two runs that give up the held dimension above 80% and 0% in use."""
+    run = Run(spark, data_dir, "memory-guard")
+    entities, readings = run.dimension("entities").select(*_ENTITY), run.append_table("readings")
+    with _half_hourly_records(run) as feed:
+        for limit in (80, 0):
+            cache = DimensionCache(entities, Expiring(), max_memory_pct=limit, clock=feed.clock)
+            job = MemoryLog(Enricher(cache, run.append_table(f"enriched-{limit}")), cache, readings)
+            with running(feed.stream(), job, run.path(f"checkpoint-{limit}")) as query:
+                feed.play(query)
+            feed.rewind()
+    return readings.read().withColumn("threshold_pct", F.col("threshold_pct").cast("int"))
+
+
+def enrich_repair_stale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrich from a one-hour cache, then repair the rows that it served from outdated entities."""
+    run = Run(spark, data_dir, "repair-stale")
+    enriched = run.keyed_table("enriched", ["id", "batch_clock"], buckets=1, repeated_keys=True)
+    _play_amid_changes(run, enriched, Expiring())
+    repair_stale(enriched, run.table("entities").select(_ENTITY), run.table("entity_changes"))
+    return enriched.read().select(*_ENRICHED, "loaded_at", REPAIRED).fillna(False, [REPAIRED])
+
+
 def cache_staleness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch, how many records a one-hour cache would enrich from outdated rows."""
     return staleness_audit(*tables(spark, data_dir, "stream_records", "entity_changes"))
@@ -113,6 +139,16 @@ def _enrich_amid_changes(
 ) -> DataFrame:
     run = Run(spark, data_dir, "enrich-amid-changes")
     output = run.append_table("enriched")
+    _play_amid_changes(run, output, policy, budget_at)
+    return output.read()
+
+
+def _play_amid_changes(
+    run: Run,
+    output: Sink,
+    policy: RefreshPolicy | None,
+    budget_at: Callable[[float], int | None] = lambda now: None,
+) -> None:
     visible_at = period_ceiling("committed_at", HALF_HOUR)
     with (
         _half_hourly_records(run) as feed,
@@ -127,4 +163,3 @@ def _enrich_amid_changes(
         job = Enricher(cache, output, prefix_all=True, provenance=True)
         with running(feed.stream().drop("arrived_at"), job, run.checkpoint) as query:
             feed.play(query, before=changes.deliver)
-    return output.read()

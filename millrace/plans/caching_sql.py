@@ -90,3 +90,21 @@ sizes AS (
 SELECT 'cached' AS cache_mode, * FROM sizes
 UNION ALL
 SELECT 'uncached', * REPLACE (false AS cache_hit) FROM sizes"""
+
+# All columns but the readings and the mode that follows from them.
+ROWS_PER_MEMORY_THRESHOLD = f"""
+SELECT unnest([80, 0]) AS threshold_pct, batch_clock, output_rows
+FROM ({BATCH_SIZES_PER_CACHE_MODE}) WHERE cache_mode = 'cached'"""
+
+_IS_STALE = """EXISTS (
+    FROM entity_changes c
+    WHERE c.id = r.id AND committed_at > loaded_at AND committed_at <= batch_clock)"""
+
+RECORDS_AFTER_STALE_REPAIR = f"""
+WITH held AS ({RECORDS_FROM_HOURLY_LOADS}),
+fresh AS (
+    FROM ({RECORDS_FROM_FRESH_LOADS})
+    JOIN (SELECT DISTINCT batch_clock, loaded_at FROM held) USING (batch_clock))
+SELECT *, false AS repaired FROM held r WHERE NOT {_IS_STALE}
+UNION ALL
+SELECT *, true FROM fresh r WHERE {_IS_STALE}"""

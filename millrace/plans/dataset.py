@@ -1,14 +1,16 @@
 """The telemetry tables that the plans read. The README describes their columns."""
 
 import math
+from contextlib import AbstractContextManager
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.execution import estimated_bytes
+from millrace.execution import cores, estimated_bytes
 from millrace.functions.columns import Names
 from millrace.operators.replica import stamp
+from millrace.session import scoped_settings
 from millrace.sinks.append_table import AppendTable
 from millrace.sinks.base import Sink
 from millrace.sinks.bulk import create_table
@@ -87,6 +89,21 @@ class Run:
         with running(stream, job, self.checkpoint) as query:
             feed.play(query)
 
+    def play_stateful(self, stream: DataFrame, job: Sink, *feeds: Replay) -> None:
+        """Like ``play``, for a stream with state per key. The feeds deliver a slot each in turn."""
+        state = {"state_on_disk": True, "state_partitions": cores(self.spark)}
+        with running(stream, job, self.checkpoint, output_mode="update", **state) as query:
+            query.processAllAvailable()
+            while any(feed.pending for feed in feeds):
+                for feed in feeds:
+                    feed.deliver_next()
+                query.processAllAvailable()
+
+    def listing_many_files(self) -> AbstractContextManager[None]:
+        """Inside a ``with`` block, list files in one task per core instead of one per file."""
+        setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+        return scoped_settings(self.spark, {setting: cores(self.spark)})
+
     def path(self, name: str) -> str:
         """A location in the workspace."""
         return f"{self.workspace}/{name}"

@@ -17,10 +17,11 @@ from millrace.operators.versions import ChangeLog, enrich_as_of
 from millrace.plans.dataset import CUTOVER, Run, due_around, tables
 from millrace.sinks.base import Sink, Transformed
 from millrace.streaming.cache import DimensionCache, Expiring
-from millrace.streaming.dedup import Deduplicator
+from millrace.streaming.dedup import first_deliveries, with_new_keys
 from millrace.streaming.drills import CrashAfterWrite, surviving_planned_crash
 from millrace.streaming.enrichment import Enricher
 from millrace.streaming.runner import AVAILABLE_NOW, drain, running, start_append
+from millrace.streaming.sync import enriched_documents, newest_versions
 from millrace.streaming.waiting import WaitingRoom, interleave
 
 _RECORD = ["record_id", "id", "value"]
@@ -200,14 +201,34 @@ def stream_dedup_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich only the first delivery of each record, however much later the others come."""
     run = Run(spark, data_dir, "dedup-enrich")
     entities = DimensionCache(run.dimension("entities").select(*_ENTITY), Expiring())
-    seen, output = run.keyed_table("seen", "record_id"), run.append_table("enriched")
-    job = Deduplicator(seen, ["arrived_at"], Enricher(entities, output, prefix_all=True))
+    output = run.append_table("enriched")
+    job = first_deliveries(["arrived_at"], Enricher(entities, output, prefix_all=True))
     records = run.table("stream_records").select(*_RECORD, "ts", "arrived_at")
     with run.replay_in_order(records, "arrived_at") as feed:
-        run.play(feed, job)
+        run.play_stateful(with_new_keys(feed.stream(), "record_id"), job, feed)
     return output.read()
 
 
+def enriched_documents_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One document per id, rewritten whenever a newer record arrives or its entity changes."""
+    run = Run(spark, data_dir, "documents-sync")
+    entities = run.dimension("entities").transform(
+        lambda rows: last_per_key(rows.select(*_ENTITY, "ts"), "id", ["ts", "value", "segment"])
+    )
+    collection = run.keyed_table("collection")
+    job = enriched_documents(DimensionCache(entities, Expiring()), ["value", "segment"], collection)
+    records = run.table("stream_records").select(*_RECORD, "ts", "arrived_at")
+    with (
+        run.replay_in_order(records, "arrived_at", batches=3) as feed,
+        run.replay_in_order(run.table("entity_changes"), "committed_at", batches=3) as changes,
+    ):
+        newest = newest_versions(feed.stream(), changes.stream(), ["ts", "record_id", "arrived_at"])
+        run.play_stateful(newest, job, feed, changes)
+    return collection.read().select(
+        "id", "record_id", "value", "ts", "matched", "dim_value", "dim_segment", "change_id"
+    )
+
+
 def stream_wait_for_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records with an unknown id, after waiting up to 30 minutes for a change to create it."""
     run = Run(spark, data_dir, "wait-for-dimension")

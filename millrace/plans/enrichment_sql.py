@@ -128,3 +128,19 @@ SELECT record_id, w.id, arrived_at, c.id IS NOT NULL AS resolved, change_id,
        c.value AS dim_value, c.segment AS dim_segment,
        if(resolved, greatest(arrived_at, committed_at), deadline) AS released_at
 FROM waiting w LEFT JOIN creations c ON w.id = c.id AND committed_at <= deadline"""
+
+NEWEST_RECORDS_WITH_CURRENT_ENTITY = f"""
+WITH newest AS (
+    SELECT * FROM stream_records WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY ts DESC NULLS LAST, record_id DESC, arrived_at DESC) = 1),
+states AS (
+    SELECT id, NOT is_delete AS found, value, segment, change_id FROM ({LAST_CHANGES})
+    UNION ALL
+    SELECT id, true, value, segment, NULL FROM entities ANTI JOIN entity_changes USING (id)
+    QUALIFY row_number() OVER (
+        PARTITION BY id
+        ORDER BY ts DESC NULLS LAST, value DESC NULLS LAST, segment DESC NULLS LAST) = 1)
+SELECT id, record_id, r.value, ts, coalesce(found, false) AS matched,
+       if(found, s.value, NULL) AS dim_value, if(found, segment, NULL) AS dim_segment, change_id
+FROM newest r LEFT JOIN states s USING (id)"""

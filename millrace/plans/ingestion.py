@@ -2,23 +2,24 @@
 
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.execution import cores
 from millrace.jobs import start_enrichment, start_ingestion, start_replication
 from millrace.operators.json_lines import list_rescued, promote_rescued
 from millrace.operators.landing import audit_files, schema_drift
 from millrace.plans.dataset import CUTOVER, RECORD_FIELDS, Run, due_around, tables
 from millrace.schemas import empty_frame
-from millrace.session import scoped_settings
 from millrace.sinks.append_table import AppendTable
 from millrace.sources.json_files import SOURCE_FILE, JsonFields, StreamSchema
+from millrace.sources.replay import Replay
 from millrace.sources.tables import read_table
 from millrace.streaming.cache import DEFAULT_LIFETIME_SECONDS
-from millrace.streaming.ingestion import FieldCatalog, JsonDecoder
+from millrace.streaming.drills import CrashAfterWrite, surviving_planned_crash
+from millrace.streaming.ingestion import JsonDecoder, SchemaTracker
 from millrace.streaming.runner import AVAILABLE_NOW, drain, stopping
 
 _LINE = ["file_id", "line_no"]
@@ -57,6 +58,35 @@ def _enrich_json(run: Run, fields: JsonFields, hold: int | None) -> DataFrame:
     return read_table(run.spark, output)
 
 
+def enrich_into_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recovery drill: enrich JSON files into an ORC and a JSON table, each with a failed batch."""
+    run = Run(spark, data_dir, "enrich-into-format")
+    with run.replay_in_order(run.table("landing_lines"), "arrived_at", format="text") as files:
+        orc, json = (_enrich_with_restart(run, files, format) for format in ("orc", "json"))
+    return orc.unionByName(json)
+
+
+def _enrich_with_restart(run: Run, files: Replay, format: str) -> DataFrame:
+    table = run.append_table(f"{format}/enriched", format=format)
+    start = partial(
+        start_enrichment,
+        run.spark,
+        files.inbox,
+        run.dimension("entities"),
+        checkpoint_path=run.path(f"{format}/checkpoint"),
+        quarantine_path=run.path(f"{format}/quarantine"),
+        fields=_FIXED_FIELDS,
+    )
+    files.rewind()
+    with surviving_planned_crash(), stopping(start(CrashAfterWrite(table, 0))) as query:
+        files.play(query)
+    with stopping(start(table.path, output_format=format)) as query:
+        files.play(query)
+    shown = ["dim_id", "dim_value", "dim_segment", "dim_credit", "dim_tags"]
+    named = table.read().withColumn("table_format", F.lit(format))
+    return named.select("table_format", "record_id", "id", "value", "ts", *shown)
+
+
 def enrich_then_replicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich JSON files into a table, and tail that table into one newest document per id."""
     run = Run(spark, data_dir, "enrich-then-replicate")
@@ -104,12 +134,10 @@ def _land_files(spark: SparkSession, data_dir: str) -> Run:
     """Ingest one file per ``file_id``, restarting the job for each wave of arrivals."""
     run = Run(spark, data_dir, "land-files")
     fields = replace(_FIXED_FIELDS, declared=f"{RECORD_FIELDS.declared}, {_NESTED_FIELDS}")
-    # By default Spark lists each of up to 10,000 small files in a task of its own.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(spark)}
     lines = run.table("landing_lines")
     with (
         run.replay_in_order(lines, "arrived_at", format="text", files_by=["file_id"]) as files,
-        scoped_settings(spark, listing),
+        run.listing_many_files(),
     ):
         for _ in range(max(len(files.pending), 1)):
             files.deliver_next()
@@ -139,9 +167,9 @@ def json_schema_tracking(
     with run.replay(lines, due_around("arrived_at", cutover)) as feed:
         for run_no, until in enumerate([cutover.timestamp(), float("inf")], start=1):
             feed.deliver(until)
-            catalog = FieldCatalog(spark, run.path("schema"), "arrived_at", run_no)
-            drain(feed.stream(), catalog, run.checkpoint)
-    return catalog.read().select("field", "field_type", "first_seen", "run_no")
+            schema = StreamSchema(spark, run.path("schema"), run_no=run_no)
+            drain(feed.stream(), SchemaTracker(schema, "arrived_at"), run.checkpoint)
+    return schema.observed()
 
 
 def json_rescued_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,8 @@ judged AS (
     FROM typed),
 records AS (SELECT * FROM judged WHERE reason IS NULL),
 enriched AS (
-    SELECT r.*, e.id AS dim_id, e.value AS dim_value, e.ts AS dim_ts, e.segment AS dim_segment
+    SELECT r.*, e.id AS dim_id, e.value AS dim_value, e.ts AS dim_ts, e.segment AS dim_segment,
+           e.credit AS dim_credit, e.tags AS dim_tags
     FROM records r LEFT JOIN entities e ON r.id = e.id)"""
 
 ENRICHED_LINES_WITH_LATER_FIELDS = f"""{_RECORDS}
@@ -63,6 +64,11 @@ FROM enriched"""
 ENRICHED_LINES = f"""{_RECORDS}
 SELECT record_id, id, value, ts, kind, dim_id, dim_value, dim_ts, dim_segment FROM enriched"""
 
+ENRICHED_LINES_PER_FORMAT = f"""{_RECORDS}
+SELECT unnest(['orc', 'json']) AS table_format, record_id, id, value, ts,
+       dim_id, dim_value, dim_segment, dim_credit, dim_tags
+FROM enriched"""
+
 NEWEST_ENRICHED_LINE_PER_ID = f"""{_RECORDS}
 SELECT id, record_id, value, ts, dim_value, dim_ts FROM enriched WHERE id IS NOT NULL
 QUALIFY row_number() OVER (

@@ -21,7 +21,7 @@ def enrich_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour and producer, how much of the stream finds its entity."""
     run = Run(spark, data_dir, "match-rate")
     known = DimensionCache(run.dimension("entities").distinct_keys("id"), Expiring())
-    counts = run.keyed_table("counts", totals.MATCH_COUNT_KEYS, buckets=1)
+    counts = run.append_table("counts")
     records = run.stream("stream_records").select("arrived_at", "producer", "id")
     drain(records, totals.match_counts(known, counts), run.checkpoint)
     return totals.match_rate_report(counts.read())
@@ -45,10 +45,11 @@ def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir, "running-totals")
     records = run.table("stream_records").select("id", "value", "ts", "arrived_at")
     with run.replay_in_order(records, "arrived_at", batches=3) as feed:
-        job = totals.running_totals(run.keyed_table("totals"))
+        changed = totals.running_totals(feed.stream())
+        failing = CrashAfterWrite(run.keyed_table("totals"), batch_no=len(feed.pending) // 2)
         with surviving_planned_crash():
-            run.play(feed, CrashAfterWrite(job, batch_no=len(feed.pending) // 2))
-        run.play(feed, totals.running_totals(run.keyed_table("totals")))
+            run.play_stateful(changed, failing, feed)
+        run.play_stateful(changed, run.keyed_table("totals"), feed)
     return run.keyed_table("totals").read()
 
 

@@ -1,6 +1,7 @@
 """Plans that copy the growing table ``source_rows`` into a keyed collection, and check the copy."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from millrace.plans.dataset import (
     tables,
 )
 from millrace.sinks.base import FanOut, Sink, Transformed
+from millrace.sources.replay import stage_commits
 from millrace.streaming.drills import CrashAfterWrite, surviving_planned_crash
 from millrace.streaming.replication import (
     ChangeFilter,
@@ -29,7 +31,7 @@ from millrace.streaming.replication import (
     load_snapshot,
     route_by_id,
 )
-from millrace.streaming.runner import drain, stopping
+from millrace.streaming.runner import AVAILABLE_NOW, drain, stopping
 
 _DOCUMENT = ["id", "value", "ts", "status", "amount"]
 
@@ -59,6 +61,31 @@ def replicate_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def replicate_catch_up(spark: SparkSession, data_dir: str, intake: int = 60) -> DataFrame:
+    """The progress of working off the whole source, ``intake`` commits a batch, with a restart."""
+    run = Run(spark, data_dir, "catch-up")
+    commits = stage_commits(run.table("source_rows"), "committed_at", run.path("source"))
+    # A cached listing would end in a short batch whenever it runs out.
+    options = {"maxFilesPerTrigger": intake, "maxCachedFiles": 0, "recursiveFileLookup": True}
+    start = partial(
+        start_replication,
+        spark,
+        run.path("source"),
+        run.path("collection"),
+        run.checkpoint,
+        order_by=COMMIT_ORDER,
+        progress_path=run.path("progress"),
+        commit_time="committed_at",
+        source_options=options,
+    )
+    with run.listing_many_files():
+        with stopping(start(trigger="1 day")) as query:
+            while commits and not query.lastProgress:
+                query.awaitTermination(0.05)
+        start(trigger=AVAILABLE_NOW).awaitTermination()
+    return run.append_table("progress").read()
+
+
 def replicate_restart_after_failure(
     spark: SparkSession, data_dir: str, cutover: datetime = CUTOVER
 ) -> DataFrame:

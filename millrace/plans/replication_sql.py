@@ -104,3 +104,11 @@ peaks AS (
 SELECT id, (row_number() OVER (ORDER BY peak_writes DESC, writes DESC, id))::INTEGER AS place,
        peak_writes, peak_minute, writes, writes / sum(writes) OVER () AS write_share
 FROM peaks QUALIFY place <= 100"""
+
+# All columns but the measured duration.
+PROGRESS_PER_SIXTY_COMMITS = """
+SELECT batch_no, count(*) AS input_rows, count(DISTINCT id) AS written_ids,
+       max(committed_at) AS reached_at,
+       (sum(count(*)) OVER (ORDER BY batch_no DESC) - count(*))::BIGINT AS pending_rows
+FROM (SELECT *, (dense_rank() OVER (ORDER BY committed_at) - 1) // 60 AS batch_no FROM source_rows)
+GROUP BY batch_no"""

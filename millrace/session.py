@@ -10,8 +10,24 @@ from pyspark.sql import SparkSession
 # Unlike the INT96 default, these timestamps have statistics, so time filters skip row groups.
 WRITING_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# Of a name repeated in a JSON object the last counts. By default the whole line is refused.
+JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+# Parquet skips pages by each value of a list up to this long, but only by a longer one's range.
+PUSHED_LIST_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
+
+STREAM_SETTINGS = {**WRITING_SETTINGS, **JSON_SETTINGS, PUSHED_LIST_SETTING: "256"}
+
+# State with an entry per key outgrows the heap. A batch then uploads only its own changes.
+DISK_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 RECOMMENDED_SETTINGS = {
-    **WRITING_SETTINGS,
+    **STREAM_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

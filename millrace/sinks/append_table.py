@@ -1,4 +1,4 @@
-"""An append-only Parquet table that takes each batch exactly once."""
+"""An append-only table of files that takes each batch exactly once."""
 
 import logging
 from collections.abc import Mapping, Sequence
@@ -8,20 +8,24 @@ from pyspark.sql.types import StructType
 
 from millrace.execution import counting
 from millrace.files import NO_SUCCESS_FILE, Folder, Journal
+from millrace.functions.time import EXACT_JSON_TIMES
 from millrace.schemas import accept_schema
 from millrace.sinks.base import BatchId, Sink
 from millrace.sources.tables import SCHEMA_FOLDER, read_table, stream_table
 
 log = logging.getLogger(__name__)
 
+_TEXT_FORMATS = {"json", "csv", "xml"}
+
 
 class AppendTable(Sink):
-    """A folder with one subfolder of Parquet files per batch, which any engine can read.
+    """A folder with one subfolder of files per batch, which any engine can read.
 
     A batch is written under a hidden name and then renamed. Readers and tailing streams see all
     of it or none, and a replay finds its folder in place and writes nothing.
 
     Args:
+        format: One of Spark's file formats, with its ``options`` for writing and reading.
         merge_schema: Accept batches that add or lack columns; rows read as null where they have
             none. Otherwise the first schema is final. A change of type is always refused.
         split_by: Expressions, by name, whose values go to separate files. They are not columns.
@@ -32,10 +36,14 @@ class AppendTable(Sink):
         spark: SparkSession,
         path: str,
         *,
+        format: str = "parquet",
+        options: Mapping[str, str] | None = None,
         merge_schema: bool = False,
         split_by: Mapping[str, Column] | None = None,
     ):
         self.spark = spark
+        self.format = format
+        self.options = {**(EXACT_JSON_TIMES if format in _TEXT_FORMATS else {}), **(options or {})}
         self.merge_schema = merge_schema
         self.split_by = dict(split_by or {})
         self._folder = Folder(spark, path)
@@ -69,21 +77,22 @@ class AppendTable(Sink):
         name = _folder_name(batch or BatchId.one_off())
         if self._folder.exists(name):
             log.info("Batch %s is in %s already", batch, self.path)
-            return self.spark.read.schema(self.schema).parquet(self._folder / name).count()
+            reader = self.spark.read.options(**self.options)
+            return reader.load(self._folder / name, self.format, self.schema).count()
         self.prepare(rows)
         if self.split_by:
             rows = rows.withColumns(self.split_by)
-        appended = publish(rows, self._folder, name, partition_by=list(self.split_by))
+        appended = publish(rows, self._folder, name, self.format, list(self.split_by), self.options)
         log.info("Appended %d rows to %s", appended, self.path)
         return appended
 
     def read(self) -> DataFrame:
         """The rows in the table now."""
-        return read_table(self.spark, self.path)
+        return read_table(self.spark, self.path, self.format, self.options)
 
     def stream(self, options: Mapping[str, str] | None = None) -> DataFrame:
         """The rows in the table now, and then those of every later append."""
-        return stream_table(self.spark, self.path, options=options)
+        return stream_table(self.spark, self.path, self.format, self.options | dict(options or {}))
 
 
 def publish(
@@ -92,11 +101,13 @@ def publish(
     name: str,
     format: str = "parquet",
     partition_by: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
 ) -> int:
     """Write a subfolder that appears whole, and only if there are rows. Returns their number."""
     counted, count = counting(rows)
+    writer = counted.write.partitionBy(*partition_by).options(**NO_SUCCESS_FILE, **(options or {}))
     with folder.draft() as draft:
-        counted.write.partitionBy(*partition_by).save(folder / draft, format, **NO_SUCCESS_FILE)
+        writer.save(folder / draft, format)
         if written := count():
             folder.rename(draft, name)
     return written

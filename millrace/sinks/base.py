@@ -57,6 +57,27 @@ class Transformed(Sink):
         self.output.close()
 
 
+class Evaluated(Sink):
+    """Computes each batch of a stateful stream exactly once, whatever the next step does with it.
+
+    Spark saves the state as the rows are computed, so a step must not skip those of a replay.
+    """
+
+    def __init__(self, output: Sink):
+        self.output = output
+
+    def prepare(self, rows: DataFrame) -> None:
+        self.output.prepare(rows)
+
+    def write(self, rows: DataFrame, batch: BatchId) -> int:
+        with persisted(rows):
+            rows.write.save(format="noop", mode="append")
+            return self.output.write(rows, batch)
+
+    def close(self) -> None:
+        self.output.close()
+
+
 class FanOut(Sink):
     """Gives each batch to several sinks in turn.
 

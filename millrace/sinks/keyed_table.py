@@ -1,7 +1,7 @@
 """A Parquet table that takes upserts and deletes by key: the stored document collection."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -10,18 +10,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.errors import KeyColumnError
-from millrace.execution import clustered_for_writing, counting
+from millrace.execution import clustered_for_writing, counting, estimated_bytes, is_small
 from millrace.files import NO_SUCCESS_FILE, Folder, Journal
-from millrace.functions.columns import Names, as_names, column, columns, equal_columns, require_keys
+from millrace.functions.columns import (
+    Names,
+    as_names,
+    column,
+    columns,
+    equal_columns,
+    quoted,
+    require_keys,
+)
 from millrace.functions.keys import bucket_of
 from millrace.operators.skew import lookup_join
 from millrace.schemas import accept_schema, empty_frame
+from millrace.session import PUSHED_LIST_SETTING
 from millrace.sinks.base import BatchId, Sink
+from millrace.sources.tables import APPEND_ORDER
 
 log = logging.getLogger(__name__)
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
+# Files are sorted by ``_hash``: the bucket, followed by this many bits of a hash of the key.
+_HASH_BITS = 48
+_LAYOUT = {"parquet.page.row.count.limit": "1000", "parquet.enable.dictionary#_hash": "false"}
+_RANGE_BYTES = 64 << 20
+
+# A lookup names its keys to the scan if the table has this many bytes, in all and for each key.
+_MIN_PRUNED_BYTES, _MIN_BYTES_PER_KEY = 4 << 20, 16 << 10
+_MAX_PUSHED_LISTS = 64
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -33,6 +52,7 @@ class _Version:
     layers: dict[str, int] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    order_by: list[str] = field(default_factory=list)
 
 
 class KeyedTable(Sink):
@@ -89,9 +109,15 @@ class KeyedTable(Sink):
         return self._visible(lambda rows: rows)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows of the keys that occur in ``wanted``, picked out before layers are compared."""
-        keys = wanted.select(self._aliased_keys).distinct()
-        return self._visible(lambda rows: self._filter_by_keys(rows, keys, "left_semi"))
+        """The rows of the keys that occur in ``wanted``, picked out before layers are compared.
+
+        Up to about 16,000 keys are pushed into the scan of a large table, where Parquet skips all
+        pages but theirs. For more keys than that, the table is read through.
+        """
+        keys, may_match = wanted.select(self._aliased_keys).distinct(), self._hash_filter(wanted)
+        return self._visible(
+            lambda rows: self._filter_by_keys(rows.where(may_match), keys, "left_semi")
+        )
 
     def get(self, *key: object) -> DataFrame:
         """The rows of one key, read from its partition alone."""
@@ -116,14 +142,23 @@ class KeyedTable(Sink):
             self._versions.add(asdict(widened))
 
     def write(
-        self, rows: DataFrame, batch: BatchId | None = None, *, delete_if: Column | None = None
+        self,
+        rows: DataFrame,
+        batch: BatchId | None = None,
+        *,
+        delete_if: Column | None = None,
+        order_by: Sequence[str] = (),
     ) -> int:
         """Upsert: ``rows`` replace everything stored under their keys, and other keys stay.
 
         Args:
             delete_if: Marks the rows that only remove their key.
+            order_by: A stored row that is greater by these columns stays. Nothing is read for that,
+                as reads and merges compare the rows. Changing the order costs one merge.
         """
-        version = self._widened(self._current(), rows)
+        if len((stored := self._current()).layers) > 1 and stored.order_by != list(order_by):
+            self._merge(list(stored.layers))
+        version = replace(self._widened(self._current(), rows), order_by=list(order_by))
         if delete_if is not None:
             rows = rows.withColumn("_deleted", delete_if)
         layer, count = self._write_layer(self._with_bucket(version, rows))
@@ -138,14 +173,18 @@ class KeyedTable(Sink):
     ) -> int:
         """Replace the table's rows, columns and notes in one step."""
         version = self._widened(replace(self._current(), schema=self._blank.schema), rows)
-        layer, count = self._write_layer(self._with_bucket(version, rows))
+        rows = self._with_bucket(version, rows)
+        layer, count = self._write_layer(rows if is_small(rows) else _in_hash_ranges(rows, version))
         self._commit(replace(version, layers=layer, notes=dict(notes or {})), batch)
         return count
 
     def compact(self) -> None:
-        """Merge all layers into one, which holds no replaced or deleted row."""
+        """Merge all layers into one, which holds no replaced or deleted row.
+
+        A version that is older than a deletion and arrives after this brings its document back.
+        """
         if layers := list(self._current().layers):
-            self._merge(layers)
+            self._merge(layers, forget_deletions=True)
 
     def vacuum(self) -> None:
         """Remove the layers that this object wrote and the table no longer uses.
@@ -178,26 +217,45 @@ class KeyedTable(Sink):
         self._versions.add(asdict(replace(version, progress=version.progress | reached)))
 
     def _with_bucket(self, version: _Version, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_bucket", bucket_of(columns(self.keys), version.buckets))
+        rows = rows.withColumn("_hash", _sort_hash(columns(self.keys), version.buckets))
+        return rows.withColumn("_bucket", F.expr(f"int(shiftright(_hash, {_HASH_BITS}))"))
+
+    def _hash_filter(self, wanted: DataFrame) -> str:
+        """A condition that the rows of the wanted keys meet, in lists that Parquet is given."""
+        version = self._current()
+        if (size := sum(version.layers.values())) < _MIN_PRUNED_BYTES:
+            return "true"
+        per_list = max(int(wanted.sparkSession.conf.get(PUSHED_LIST_SETTING)), 1)
+        most = min(size // _MIN_BYTES_PER_KEY, _MAX_PUSHED_LISTS * per_list)
+        schema = StructType.fromJson(version.schema)
+        key = [column(name).try_cast(schema[name].dataType) for name in self.keys]
+        found = wanted.select(_sort_hash(key, version.buckets)).distinct().limit(most + 1).collect()
+        if len(found) > most:
+            return "true"
+        hashes = [f"{value}L" for (value,) in sorted(found)]
+        lists = (", ".join(hashes[i : i + per_list]) for i in range(0, len(hashes), per_list))
+        # Files from before the column existed read it as null.
+        return " OR ".join(["_hash IS NULL", *(f"_hash IN ({values})" for values in lists)])
 
     def _write_layer(self, rows: DataFrame) -> tuple[dict[str, int], int]:
         """Write rows where they are. Once grouped by key, they lie by bucket without a shuffle."""
         name = self._folder.reserve(f"_layer={self._versions.number + 1:010d}-")
         counted, count = counting(rows)
-        counted.write.options(**NO_SUCCESS_FILE).parquet(self._folder / name, partitionBy="_bucket")
+        writer = counted.sortWithinPartitions("_bucket", "_hash").write.partitionBy("_bucket")
+        writer.options(**NO_SUCCESS_FILE, **_LAYOUT).parquet(self._folder / name)
         if written := count():
             return {name: self._folder.size_bytes(name)}, written
         self._folder.discard(name)
         return {}, 0
 
-    def _merge(self, newest: list[str]) -> None:
-        """Rewrite the newest layers as one. Deletions are kept while older layers remain."""
+    def _merge(self, newest: list[str], forget_deletions: bool = False) -> None:
+        """Rewrite the newest layers as one. Deletions stay while older rows remain or may come."""
         version = self._current()
         older = {name: size for name, size in version.layers.items() if name not in newest}
         rows = self._latest(version, newest, lambda rows: rows)
-        if not older:
+        if forget_deletions or not (older or version.order_by):
             rows = rows.where("_deleted IS NOT TRUE")
-        layer, count = self._write_layer(clustered_for_writing(rows, ["_bucket"], version.buckets))
+        layer, count = self._write_layer(_in_hash_ranges(self._with_bucket(version, rows), version))
         self._commit(replace(version, layers=older | layer), None)
         log.info("Merged %d layers of %s into one of %d rows", len(newest), self.path, count)
 
@@ -206,15 +264,18 @@ class KeyedTable(Sink):
         if version is self._blank:
             raise FileNotFoundError(f"There is no keyed table at {self.path}")
         rows = self._latest(version, list(version.layers), narrow)
-        return rows.where("_deleted IS NOT TRUE").drop("_deleted", "_bucket")
+        return rows.where("_deleted IS NOT TRUE").drop("_deleted", "_bucket", "_hash", APPEND_ORDER)
 
     def _latest(self, version: _Version, layers: list[str], narrow: Narrowing) -> DataFrame:
-        """Each key's rows in the newest layer that has any. Only increments' keys are gathered."""
+        """Each key's greatest rows by order, then layer. Only increments' keys are gathered."""
         rows = narrow(self._scan(version, layers))
         if len(layers) > 1:
-            age = "bigint(left(_layer, 10))"
-            increments = narrow(self._scan(version, layers[1:]))
-            newest = increments.groupBy(self._aliased_keys).agg(F.expr(f"max({age}) AS _newest"))
+            age, rivals = "bigint(left(_layer, 10))", narrow(self._scan(version, layers[1:]))
+            if version.order_by:
+                age = f"struct({', '.join(map(quoted, version.order_by))}, {age} AS _age)"
+                contested = rivals.select(self._aliased_keys).distinct()
+                rivals = self._filter_by_keys(rows, contested, "left_semi")
+            newest = rivals.groupBy(self._aliased_keys).agg(F.expr(f"max({age}) AS _newest"))
             rows = self._filter_by_keys(rows, newest, "left_anti", f"{age} < _newest")
         return rows.drop("_layer")
 
@@ -226,7 +287,7 @@ class KeyedTable(Sink):
         return rows.join(keys, equal_columns(self._aliases, null_safe=True) & F.expr(where), how)
 
     def _scan(self, version: _Version, layers: list[str]) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
+        schema = StructType.fromJson(version.schema).add("_hash", "long")
         schema = schema.add("_deleted", "boolean").add("_layer", "string").add("_bucket", "integer")
         if not layers:
             return empty_frame(self.spark, schema)
@@ -234,6 +295,18 @@ class KeyedTable(Sink):
         return reader.parquet(*(self._folder / name for name in layers))
 
 
+def _sort_hash(key: Sequence[Column], buckets: int) -> Column:
+    bucket = F.shiftleft(bucket_of(key, buckets).cast("bigint"), _HASH_BITS)
+    return bucket + F.shiftrightunsigned(F.xxhash64(*key), 64 - _HASH_BITS)
+
+
+def _in_hash_ranges(rows: DataFrame, version: _Version) -> DataFrame:
+    """Give each file of a large layer its own hashes, so that a key is looked for in only one."""
+    bits = min((estimated_bytes(rows) // (version.buckets * _RANGE_BYTES)).bit_length(), _HASH_BITS)
+    ranged = rows.withColumn("_range", F.shiftright("_hash", _HASH_BITS - bits))
+    return clustered_for_writing(ranged, ["_range"], version.buckets).drop("_range")
+
+
 def _layers_to_merge(sizes: Mapping[str, int]) -> list[str]:
     """The newest layers, down to the oldest one that is no larger than all those above it.
 

@@ -1,6 +1,8 @@
 """Arriving JSON Lines files, and the stored schema under which a stream reads them."""
 
+import json
 import logging
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal, get_args
@@ -9,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millrace.errors import SettingsError
+from millrace.errors import SchemaError, SettingsError
 from millrace.files import Journal
-from millrace.operators.json_lines import LINE, field_types
+from millrace.functions.json_values import common_type
+from millrace.operators.json_lines import LINE, Sighting, sight_members
 from millrace.schemas import accept_schema
-from millrace.sources.tables import with_batch_limit
+from millrace.sources.tables import file_source_options
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +26,6 @@ Inference = Literal["always", "first_batch", "never"]
 
 # Inferred objects and arrays are kept as JSON text, since their shapes drift. A hint types them.
 _INFERRED_TYPES = {"bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType()}
-_COLUMN_NAME = r"\A\p{L}[\p{L}\p{N}_-]{0,127}\z"
 
 
 def stream_lines(
@@ -33,7 +35,7 @@ def stream_lines(
 
     Lines are read as text so that a running stream is not tied to one schema.
     """
-    settings = {"recursiveFileLookup": "true", "lineSep": "\n", **with_batch_limit(options)}
+    settings = {"recursiveFileLookup": "true", "lineSep": "\n", **file_source_options(options)}
     return (
         spark.readStream.options(**settings)
         .text(path)
@@ -53,14 +55,15 @@ class JsonFields:
         strict: Declared fields whose value must fit, or else the whole line is bad.
         hints: The types of fields that become columns once they appear.
         infer: When other fields become columns: 'always', only in the 'first_batch', or 'never'.
-        max_columns: The width at which inference stops, in case senders put data in field names.
+        max_columns: A guard against senders that put data in field names. A batch that would need
+            more columns fails before anything is written. By default there is no limit.
     """
 
     declared: T.StructType | str = ""
     strict: Sequence[str] = ()
     hints: T.StructType | str = ""
     infer: Inference = "always"
-    max_columns: int = 500
+    max_columns: int | None = None
 
     def also_declaring(self, schema: T.StructType) -> "JsonFields":
         """These settings with the fields of ``schema`` declared, unless they are already."""
@@ -72,11 +75,20 @@ class JsonFields:
 class StreamSchema:
     """The columns of one JSON stream, kept at ``location`` across restarts.
 
-    Columns are only ever added, and each keeps the type that it got first.
+    Every field that was not declared is recorded with a type that widens as needed, from bigint to
+    double to string, and ends up as if all lines had been read at once. A column takes the type
+    that its field has when it is added and keeps it, because tables refuse a change of type.
+
+    Args:
+        run_no: Recorded with the fields that this run is the first to see.
     """
 
-    def __init__(self, spark: SparkSession, location: str, fields: JsonFields = JsonFields()):
+    def __init__(
+        self, spark: SparkSession, location: str, fields: JsonFields = JsonFields(), run_no: int = 1
+    ):
+        self.spark = spark
         self.location = location
+        self.run_no = run_no
         self.fields = fields
         self._declared = _as_schema(fields.declared)
         self._hints = {field.name: field.dataType for field in _as_schema(fields.hints)}
@@ -100,42 +112,79 @@ class StreamSchema:
         """Whether the next batch can add columns."""
         return self.fields.infer == "always" or self.awaits_first_batch()
 
-    def extend(self, parsed: DataFrame, reserved_prefix: str = "_") -> T.StructType:
-        """Add the new fields of a parsed batch, store the result and return it.
+    def observed(self) -> DataFrame:
+        """Each recorded ``field`` with its ``field_type``, ``first_seen`` and ``run_no``.
+
+        A field that has only been null counts as a string.
+        """
+        layout = "map<string, struct<field_type string, first_seen bigint, run_no int>>"
+        entries = F.explode(F.from_json(F.lit(json.dumps(self._observed())), layout))
+        fields = self.spark.range(1, numPartitions=1).select(entries)
+        return fields.selectExpr(
+            "key AS field",
+            "coalesce(value.field_type, 'string') AS field_type",
+            "timestamp_micros(value.first_seen) AS first_seen",
+            "value.run_no",
+        )
+
+    def extend(
+        self, parsed: DataFrame, reserved_prefix: str = "_", seen_at: str | None = None
+    ) -> T.StructType:
+        """``learn`` from all members of parsed lines, which arrived at the times in ``seen_at``."""
+        return self.learn(sight_members(parsed, seen_at), parsed.columns, reserved_prefix)
+
+    def learn(
+        self, sightings: Sequence[Sighting], reserved: Sequence[str], reserved_prefix: str = "_"
+    ) -> T.StructType:
+        """Record the fields of a batch, add columns for the new ones, and return all columns.
 
         Args:
+            reserved: The other columns of the lines.
             reserved_prefix: Marks the names that later steps use for columns of their own.
         """
-        schema = self.current()
-        if self.is_open():
-            for name, data_type in self._new_fields(parsed, schema, reserved_prefix).items():
-                log.info("Adding %s %s to %s", name, data_type.simpleString(), self.location)
-                schema.add(name, data_type)
-        if schema.jsonValue() != self._journal.latest():
-            self._journal.add(schema.jsonValue())
+        schema, earlier = self.current(), self._observed()
+        observed = self._merged(earlier, sightings) if self.is_open() else earlier
+        taken = {name.lower() for name in [*schema.names, *reserved]}
+        lines = Counter()
+        for sighting in sightings:
+            lines[sighting.field] += sighting.lines
+        waiting = (observed.keys() & lines.keys()) - set(schema.names) if self.is_open() else ()
+        # Of names that differ only in case, the most frequent gets the column.
+        for name in sorted(waiting, key=lambda name: (name not in self._hints, -lines[name], name)):
+            kind = observed[name]["field_type"]
+            if name.lower() in taken or not self._is_usable(name, reserved_prefix):
+                if name not in earlier:
+                    log.warning("The name %r is taken or reserved, so its values are rescued", name)
+            elif kind or name in self._hints:
+                schema.add(name, self._hints.get(name, _INFERRED_TYPES.get(kind, T.StringType())))
+                taken.add(name.lower())
+                log.info("Adding %s to %s", schema[-1].simpleString(), self.location)
+        if self.fields.max_columns is not None and len(schema) > self.fields.max_columns:
+            raise SchemaError(f"{self.location} needs {len(schema)} columns, above max_columns")
+        if (entry := schema.jsonValue() | {"observed": observed}) != self._journal.latest():
+            self._journal.add(entry)
         return schema
 
-    def _new_fields(
-        self, parsed: DataFrame, schema: T.StructType, reserved_prefix: str
-    ) -> dict[str, T.DataType]:
-        """Hinted and frequent fields come first, also among names that differ only in case."""
-        taken = [name.lower() for name in [*schema.names, *parsed.columns]]
-        name = F.col("field")
-        is_hinted = name.isin(list(self._hints))
-        candidates = (
-            field_types(parsed, skip=schema.names)
-            .where(~F.lower(name).isin(taken) & ~F.lower(name).startswith(reserved_prefix))
-            .where(is_hinted | (F.isnotnull("field_type") & name.rlike(_COLUMN_NAME)))
-            .orderBy(is_hinted.desc(), F.desc("lines"), name)
-            .limit(max(self.fields.max_columns - len(schema), 0))
-        )
-        spelling = {hinted.lower(): hinted for hinted in self._hints}
-        found = {}
-        for row in candidates.collect():
-            if spelling.setdefault(row.field.lower(), row.field) == row.field:
-                inferred = _INFERRED_TYPES.get(row.field_type, T.StringType())
-                found[row.field] = self._hints.get(row.field, inferred)
-        return found
+    def _observed(self) -> dict[str, dict]:
+        return (self._journal.latest() or {}).get("observed", {})
+
+    def _merged(self, earlier: dict[str, dict], sightings: Sequence[Sighting]) -> dict[str, dict]:
+        observed, unseen = dict(earlier), {"run_no": self.run_no}
+        for _, name, kind, _, time in sightings:
+            if name is not None:
+                known = observed.get(name, unseen)
+                observed[name] = known | {
+                    "field_type": common_type(known.get("field_type"), kind),
+                    "first_seen": min({known.get("first_seen"), time} - {None}, default=None),
+                }
+        return observed
+
+    def _is_usable(self, name: str, reserved_prefix: str) -> bool:
+        """Working columns start with an underscore, and Spark reads ``${...}`` as a variable."""
+        if name in self._hints:
+            return not name.lower().startswith(reserved_prefix)
+        is_reserved = name.lower().startswith(("_", reserved_prefix)) or "${" in name
+        return not is_reserved and name.lower() not in ["", *map(str.lower, self._hints)]
 
 
 def _as_schema(schema: T.StructType | str) -> T.StructType:

@@ -31,6 +31,23 @@ def equal_spans(rows: DataFrame, time: str, count: int) -> Column:
     return F.timestamp_seconds(second - (second - first) % span + span)
 
 
+def stage_commits(rows: DataFrame, time: str, path: str) -> int:
+    """Write a new folder as its writer left it: a Parquet file per commit, dated in their order.
+
+    Returns the number of commits, which are the distinct values of ``time``.
+    """
+    commits = rows.withColumn("_commit", F.unix_micros(time)).repartition("_commit")
+    with scoped_settings(rows.sparkSession, WRITING_SETTINGS):
+        commits.write.option("maxRecordsPerFile", 0).parquet(path, partitionBy="_commit")
+    folder = Folder(rows.sparkSession, path)
+    names = (name.partition("_commit=")[2] for name in folder.names())
+    ordered = sorted(int(commit) for commit in names if commit)
+    for second, commit in enumerate(ordered, start=1):
+        for file in folder.names(f"_commit={commit}"):
+            folder.set_time(f"_commit={commit}/{file}", 1000 * second)
+    return len(ordered)
+
+
 class Replay:
     """Makes rows arrive in the folder ``inbox``, one slot of time after another.
 

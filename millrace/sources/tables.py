@@ -1,8 +1,12 @@
 """Reading a table by its path, whole or as a stream of its appends."""
 
+import re
 from collections.abc import Mapping
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.errors import SchemaError
@@ -11,11 +15,16 @@ from millrace.files import Folder, Journal
 SCHEMA_FOLDER = "_schema"
 
 # Spark's own file formats, which need a schema to be streamed. Table formats bring theirs.
-FILE_FORMATS = {"parquet", "orc", "json", "csv", "text"}
+FILE_FORMATS = {"parquet", "orc", "avro", "json", "csv", "xml", "text"}
 
 # A backlog is worked off in batches of this size, so that a failure costs only one of them.
 MAX_BATCH_BYTES = 256 << 30
 
+# By default Spark passes over a new file that is dated a week before the newest.
+_NO_AGE_LIMIT = "36500d"
+
+APPEND_ORDER = "_appended"
+
 
 def read_table(
     spark: SparkSession,
@@ -38,33 +47,64 @@ def stream_table(
     options: Mapping[str, str] | None = None,
     schema: StructType | None = None,
 ) -> DataFrame:
-    """Stream an append-only table: the rows that it has, and then those of every new file."""
+    """Stream an append-only table: the rows that it has, and then those of every new file.
+
+    It has the columns of all files so far, after those of ``schema``, which an empty folder needs.
+    """
     reader = spark.readStream.format(format)
     if format not in FILE_FORMATS:
         return reader.options(**(options or {})).load(path)
-    stored = _stored_schema(spark, path)
-    if stored:
+    if found := _stored_schema(spark, path):
         reader = reader.option("recursiveFileLookup", True)
-    reader = reader.schema(schema or stored or read_table(spark, path, format, options).schema)
-    return reader.options(**with_batch_limit(options)).load(_as_folder_or_glob(spark, path))
+    else:
+        try:
+            found = read_table(spark, path, format, {"mergeSchema": True, **(options or {})}).schema
+        except AnalysisException as error:
+            if not schema or error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+    declared = {field.name.lower(): field for field in schema or ()}
+    others = [field for field in found or () if field.name.lower() not in declared]
+    reader = reader.schema(StructType([*declared.values(), *others]))
+    return reader.options(**file_source_options(options)).load(_as_folder_or_glob(spark, path))
+
 
+def with_file_position(stream: DataFrame) -> DataFrame:
+    """Add ``_appended`` to a stream of files: the ``time`` and name of each row's ``file``."""
+    parts = "file_modification_time AS time", "file_path AS file", "file_block_start AS block"
+    return stream.withColumn(APPEND_ORDER, F.struct([F.expr(f"_metadata.{p}") for p in parts]))
 
-def require_all_columns(batch: DataFrame, path: str) -> DataFrame:
-    """Pass a batch of a table's stream, unless the table has gained columns since the start.
+
+def in_append_order(batch: DataFrame) -> DataFrame:
+    """Complete ``_appended`` by the row's place, which Spark can number only inside a batch."""
+    place = F.monotonically_increasing_id()
+    return batch.withColumn(APPEND_ORDER, F.col(APPEND_ORDER).withField("place", place))
+
+
+def require_all_columns(
+    batch: DataFrame, path: str, format: str, options: Mapping[str, str] | None
+) -> DataFrame:
+    """Pass a batch ``with_file_position``, unless its files have columns that the stream lacks.
 
     A running stream would overlook them. Failing leaves the batch to be read again in full.
     """
-    stored = _stored_schema(batch.sparkSession, path) or StructType()
-    if gained := [name for name in stored.names if name not in batch.columns]:
+    spark, read = batch.sparkSession, {name.lower() for name in batch.columns}
+    schema = _stored_schema(spark, path)
+    if not schema and (files := batch.select(f"{APPEND_ORDER}.file").distinct().collect()):
+        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)) for (file,) in files]
+        schema = spark.read.load(paths, format, **{"mergeSchema": True, **(options or {})}).schema
+    if gained := [field.name for field in schema or () if field.name.lower() not in read]:
         raise SchemaError(f"{path} has gained {', '.join(gained)}; restart the stream to read them")
     return batch
 
 
-def with_batch_limit(options: Mapping[str, str] | None) -> dict[str, str]:
-    """File source options with the default limit on a batch's size, unless they set their own."""
+def file_source_options(options: Mapping[str, str] | None) -> dict[str, str]:
+    """Add a limit on a batch's size and none on a file's age, unless the options set their own."""
     options = dict(options or {})
-    if not {"maxfilespertrigger", "maxbytespertrigger"} & {name.lower() for name in options}:
+    given = {name.lower() for name in options}
+    if not {"maxfilespertrigger", "maxbytespertrigger"} & given:
         options["maxBytesPerTrigger"] = str(MAX_BATCH_BYTES)
+    if "maxfileage" not in given:
+        options["maxFileAge"] = _NO_AGE_LIMIT
     return options
 
 

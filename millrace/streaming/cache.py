@@ -6,12 +6,18 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.errors import SettingsError
-from millrace.execution import MEMORY_PER_STORED_BYTE, is_small, persist_uncompressed
+from millrace.execution import (
+    MEMORY_PER_STORED_BYTE,
+    estimated_bytes,
+    is_small,
+    persist_uncompressed,
+)
 from millrace.files import Folder, unique_token
 from millrace.functions.columns import Names, all_present, as_names, require_keys
 from millrace.operators.arranged import ArrangedDimension
@@ -108,6 +114,14 @@ def memory_budget(spark: SparkSession, share: float = 0.5) -> Callable[[], int]:
     return lambda: int(share * storage_memory(spark).total_bytes / MEMORY_PER_STORED_BYTE)
 
 
+class MemoryReading(NamedTuple):
+    """Before a batch: the share of cache memory in use by anything, and the held copy's size."""
+
+    now: float
+    memory_pct: float
+    held_bytes: int
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """The dimension that one batch is joined to.
@@ -144,7 +158,12 @@ class DimensionCache:
         policy: When to reload. With None nothing is held, and every batch reads the stored table.
         budget_bytes: The stored size above which nothing is held, or a function that gives the
             present budget. It is checked for every batch; None is unlimited.
+        max_memory_pct: Nothing is held while more of the cluster's cache memory is in use, by this
+            job or any other. Holding resumes once the copy fits below that share again.
         clock: The time in seconds.
+
+    Attributes:
+        reading: What was measured for the latest batch, if there is a ``max_memory_pct``.
     """
 
     def __init__(
@@ -154,13 +173,19 @@ class DimensionCache:
         keys: Names = "id",
         *,
         budget_bytes: int | Callable[[], int | None] | None = None,
+        max_memory_pct: float | None = None,
         clock: Callable[[], float] = time.time,
     ):
+        if max_memory_pct is not None and not 0 <= max_memory_pct <= 100:
+            raise SettingsError("max_memory_pct must lie between 0 and 100")
         self.source = source
         self.policy = policy
         self.keys = as_names(keys)
         self.budget_bytes = budget_bytes if callable(budget_bytes) else lambda: budget_bytes
+        self.max_memory_pct = max_memory_pct
         self.clock = clock
+        self.reading: MemoryReading | None = None
+        self._evicted_bytes: int | None = None
         self._held: Snapshot | None = None
         self._held_listing: Listing | None = None
         self._cached: DataFrame | None = None
@@ -169,6 +194,10 @@ class DimensionCache:
         self._hot_keys: list[int] = []
         self._sampled_at = float("-inf")
 
+    @property
+    def is_holding(self) -> bool:
+        return self._held is not None
+
     def snapshot(self, records_hot: Callable[[], Sequence[int]] = tuple) -> Snapshot:
         """The dimension for a batch that starts now.
 
@@ -177,7 +206,7 @@ class DimensionCache:
         """
         now = self.clock()
         listing = cache(self.source.listing)
-        if self.policy is None or self._exceeds_budget(listing):
+        if self._lacks_memory(now) or self.policy is None or self._exceeds_budget(listing):
             self.release()
             return self._read_through(now)
         if self._held and not self.policy.is_due(now, lambda: listing() != self._held_listing):
@@ -198,6 +227,25 @@ class DimensionCache:
                 self._saved.discard(name)
         self._held = self._cached = None
 
+    def _lacks_memory(self, now: float) -> bool:
+        if self.max_memory_pct is None:
+            return False
+        memory = storage_memory(self.source.spark)
+        held_bytes = 0 if self._cached is None else estimated_bytes(self._cached.select("*"))
+        self.reading = MemoryReading(now, memory.used_pct, held_bytes)
+        # Counting the copy that was given up keeps it from being reloaded only to be dropped again.
+        needed_pct = 100 * (self._evicted_bytes or 0) / memory.total_bytes
+        if memory.used_pct + needed_pct <= self.max_memory_pct:
+            self._evicted_bytes = None
+        elif self._evicted_bytes is None:
+            self._evicted_bytes = held_bytes
+            log.warning(
+                "Falling back to uncached reads: %.3g%% of cache memory is in use, above %g%%",
+                memory.used_pct,
+                self.max_memory_pct,
+            )
+        return self._evicted_bytes is not None
+
     def _exceeds_budget(self, listing: Callable[[], Listing]) -> bool:
         budget = self.budget_bytes()
         exceeds = budget is not None and listing().size_bytes > budget

@@ -1,48 +1,40 @@
-"""Dropping redelivered records, however late they come."""
+"""Dropping redelivered records, however late they come.
+
+Spark's streaming ``dropDuplicates`` keeps an arbitrary delivery of a batch. Here the state store
+only tells which keys are new, and the first of their deliveries is chosen inside the batch. A batch
+looks up its own keys and no others.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from millrace.execution import persisted
-from millrace.functions.columns import columns
-from millrace.operators.keyed import first_per_key
-from millrace.sinks.base import BatchId, Sink
-from millrace.sinks.keyed_table import KeyedTable
-
+from millrace.functions.columns import Names, as_names, columns
+from millrace.sinks.base import Evaluated, Sink, Transformed
 
-class Deduplicator(Sink):
-    """Passes on only the first delivery of each record.
 
-    Spark's streaming ``dropDuplicates`` keeps an arbitrary delivery of a batch, and without a
-    watermark it holds every key in executor state. Here the keys are kept in a table instead.
+def with_new_keys(stream: DataFrame, keys: Names) -> DataFrame:
+    """A stream for ``first_deliveries``, to be run in update mode with its state on disk.
 
-    Args:
-        seen: Remembers the records passed on so far. Its keys, which are never null, identify one.
-        order_by: Decides which of a record's deliveries in one batch is the first.
+    Beside the deliveries, a batch has one row for each key that no earlier batch had.
     """
+    key = F.struct(columns(as_names(keys))).alias("key")
+    # Every batch has its own timestamp, and keeps it when it is replayed.
+    batches = stream.select(key, F.current_timestamp().alias("batch")).groupBy("key")
+    is_new = batches.agg((F.min("batch") == F.max("batch")).alias("is_new")).where("is_new")
+    deliveries = stream.select(key, F.struct("*").alias("delivery"))
+    return deliveries.unionByName(is_new, allowMissingColumns=True)
+
+
+def first_deliveries(order_by: Sequence[str], output: Sink) -> Sink:
+    """A step that passes on the least delivery by ``order_by`` of each new key."""
+
+    def choose(rows: DataFrame) -> DataFrame:
+        delivery = F.col("delivery")
+        rank = F.when(delivery.isNotNull(), F.struct(*(delivery[name] for name in order_by)))
+        first = F.min_by(delivery, rank).alias("delivery")
+        per_key = rows.groupBy("key").agg(first, F.max("is_new").alias("is_new"))
+        return per_key.where("is_new").select("delivery.*")
 
-    def __init__(self, seen: KeyedTable, order_by: Sequence[str], output: Sink):
-        self.seen = seen
-        self.order_by = list(order_by)
-        self.output = output
-
-    def prepare(self, rows: DataFrame) -> None:
-        self.output.prepare(first_per_key(rows, self.seen.keys, self.order_by))
-        self.seen.prepare(rows.select(columns(self.seen.keys)))
-
-    def write(self, rows: DataFrame, batch: BatchId) -> int:
-        if self.seen.has(batch):
-            return 0
-        keys = self.seen.keys
-        fresh = first_per_key(rows, keys, self.order_by).join(
-            self.seen.lookup(rows), keys, "left_anti"
-        )
-        # Remembered last, so that a replay after a failure in between finds the same rows fresh.
-        with persisted(fresh.select(columns(rows.columns))) as fresh:
-            written = self.output.write(fresh, batch)
-            self.seen.write(fresh.select(columns(keys)), batch)
-        return written
-
-    def close(self) -> None:
-        self.output.close()
+    return Transformed(choose, Evaluated(output))

@@ -1,16 +1,29 @@
-"""Steps that consume raw JSON lines: typing them, and cataloguing their fields."""
+"""Steps that consume raw JSON lines: typing them, and tracking their fields."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections import Counter
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.execution import persisted
-from millrace.functions.json_values import common_type
-from millrace.operators.json_lines import FAULT, LINE, decode_fields, field_types, parse_lines
+from millrace.operators.json_lines import (
+    FAULT,
+    LINE,
+    FieldReader,
+    Sighting,
+    parse_lines,
+    rescue_members,
+    sight_members,
+)
 from millrace.sinks.base import BatchId, Sink
-from millrace.sinks.keyed_table import KeyedTable
 from millrace.sources.json_files import StreamSchema
-from millrace.streaming.totals import Accumulator
+
+log = logging.getLogger(__name__)
 
 
 class JsonDecoder(Sink):
@@ -19,6 +32,9 @@ class JsonDecoder(Sink):
     Batches have a column ``raw_line``. Their other columns, such as the source file, go to both
     outputs. A quarantined line keeps its text and gets a ``reason``; blank lines are ignored.
 
+    A batch is parsed, typed and cached once, under the columns known so far. The same pass sums up
+    what was left over, which tells of new fields, of values that do not fit and of bad lines.
+
     Args:
         reserved_prefix: Marks the columns that later steps add. No inferred field gets such a name.
     """
@@ -30,64 +46,72 @@ class JsonDecoder(Sink):
         self.output = output
         self.quarantine = quarantine
         self.reserved_prefix = reserved_prefix
+        self._reader: FieldReader | None = None
 
     def prepare(self, rows: DataFrame) -> None:
-        good, bad = _split(self._decode(parse_lines(rows), self.schema.current()), rows.columns)
-        self.quarantine.prepare(bad)
+        typed = self._typed(rows, self.schema.current())
+        self.quarantine.prepare(_bad_lines(typed, rows.columns))
         # A table of fixed schema must not be created before the first batch has shaped it.
         if not self.schema.awaits_first_batch():
-            self.output.prepare(good)
+            self.output.prepare(_good_rows(typed))
 
     def write(self, rows: DataFrame, batch: BatchId) -> int:
-        parsed = parse_lines(rows)
-        with persisted(parsed, only_if=self.schema.is_open()):
-            schema = self.schema.extend(parsed, self.reserved_prefix)
-            with persisted(self._decode(parsed, schema)) as decoded:
-                good, bad = _split(decoded, rows.columns)
-                self.quarantine.write(bad, batch)
-                return self.output.write(good, batch)
+        known = self.schema.current()
+        with persisted(self._typed(rows, known)) as typed, ThreadPoolExecutor(1) as aside:
+            sightings = sight_members(typed, only=None if self.schema.is_open() else known.names)
+            added = self.schema.learn(sightings, rows.columns, self.reserved_prefix)[len(known) :]
+            _log_misfits(sightings, known, batch)
+
+            @inheritable_thread_target(rows.sparkSession)
+            def set_bad_lines_aside() -> None:
+                if any(sighting.is_bad for sighting in sightings):
+                    self.quarantine.write(_bad_lines(typed, rows.columns), batch)
+
+            quarantined = aside.submit(set_bad_lines_aside)
+            widened = FieldReader(added).read(typed) if added.names else typed
+            written = self.output.write(_good_rows(widened), batch)
+            quarantined.result()
+        return written
 
     def close(self) -> None:
         self.output.close()
         self.quarantine.close()
 
-    def _decode(self, parsed: DataFrame, schema: StructType) -> DataFrame:
-        decoded = decode_fields(parsed, schema, self.schema.fields.strict)
-        return decoded.withColumn(LINE, F.when(F.isnotnull(FAULT), F.col(LINE)))
-
+    def _typed(self, rows: DataFrame, schema: StructType) -> DataFrame:
+        if not self._reader or self._reader.schema != schema:
+            self._reader = FieldReader(schema, self.schema.fields.strict)
+        only_if_bad = F.expr(f"if({FAULT} IS NULL, NULL, {LINE})")
+        return self._reader.read(parse_lines(rows)).withColumn(LINE, only_if_bad)
 
-def _split(decoded: DataFrame, line_columns: list[str]) -> tuple[DataFrame, DataFrame]:
-    good = decoded.where(F.isnull(FAULT)).drop(FAULT, LINE)
-    bad = decoded.where(F.isnotnull(FAULT)).select(*line_columns, F.col(FAULT).alias("reason"))
-    return good, bad
 
-
-class FieldCatalog(Sink):
-    """Keeps every field name that a stream has carried, with its type and first appearance.
-
-    The catalog is a table, so it has room for any number of names. A type widens as needed, from
-    bigint to double to string, and ends up as if all lines had been read at once.
+class SchemaTracker(Sink):
+    """Keeps a stream's schema up to date, by the rules of the jobs, without landing any row.
 
     Args:
         seen_at: The column that tells when a line arrived.
-        run_no: Recorded with the fields that this run adds.
     """
 
-    def __init__(self, spark: SparkSession, path: str, seen_at: str, run_no: int = 1):
+    def __init__(self, schema: StreamSchema, seen_at: str):
+        self.schema = schema
         self.seen_at = seen_at
-        self.run_no = run_no
-        merges = {"field_type": common_type, "lines": F.sum, "first_seen": F.min, "run_no": F.min}
-        self._fields = Accumulator(KeyedTable(spark, path, "field", buckets=1), merges)
-
-    def prepare(self, rows: DataFrame) -> None:
-        self._fields.prepare(self._profile(rows))
 
     def write(self, rows: DataFrame, batch: BatchId) -> int:
-        return self._fields.write(self._profile(rows), batch)
+        self.schema.extend(parse_lines(rows), seen_at=self.seen_at)
+        return 0
+
+
+def _good_rows(typed: DataFrame) -> DataFrame:
+    return rescue_members(typed.where(f"{FAULT} IS NULL")).drop(FAULT, LINE)
+
+
+def _bad_lines(typed: DataFrame, line_columns: list[str]) -> DataFrame:
+    return typed.where(f"{FAULT} IS NOT NULL").select(*line_columns, F.col(FAULT).alias("reason"))
 
-    def read(self) -> DataFrame:
-        """The catalog, in which a field that has only been null counts as a string."""
-        return self._fields.table.read().fillna("string", ["field_type"])
 
-    def _profile(self, rows: DataFrame) -> DataFrame:
-        return field_types(parse_lines(rows), self.seen_at).withColumn("run_no", F.lit(self.run_no))
+def _log_misfits(sightings: Sequence[Sighting], known: StructType, batch: BatchId) -> None:
+    misfits = Counter()
+    for sighting in sightings:
+        if sighting.field in known.names and not sighting.is_bad:
+            misfits[known[sighting.field].simpleString()] += sighting.lines
+    for column, count in misfits.items():
+        log.warning("Batch %d rescued %d values that do not fit %s", batch.number, count, column)

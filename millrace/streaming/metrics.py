@@ -1,20 +1,21 @@
-"""Recording runs and their batches, in the two tables that ``millrace.reports`` reads."""
+"""Recording runs and their batches, for ``millrace.reports`` and for those who watch a job."""
 
 import itertools
 import json
 import secrets
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.session import storage_memory
 from millrace.sinks.append_table import AppendTable
 from millrace.sinks.base import BatchId, Sink
+from millrace.streaming.cache import DimensionCache
 
 RUN_COLUMNS = (
     "run_id bigint, workload string, cache_mode string, workers int, trigger_seconds int, "
@@ -26,6 +27,14 @@ ATTEMPT_COLUMNS = (
     "table_version bigint, bytes_read bigint, cpu_pct double, memory_pct double, failed boolean, "
     "error_text string"
 )
+MEMORY_COLUMNS = (
+    "threshold_pct double, batch_clock timestamp, output_rows bigint, memory_pct double, "
+    "held_bytes bigint, cache_mode string"
+)
+PROGRESS_COLUMNS = (
+    "batch_no bigint, input_rows bigint, written_ids bigint, reached_at timestamp, "
+    "pending_rows bigint, duration_ms bigint"
+)
 
 
 @dataclass
@@ -118,9 +127,7 @@ class RunRecorder:
                 return number, entry
 
     def _row(self, schema: str, **values: object) -> DataFrame:
-        """One row, built from a literal so that writing it starts no Python worker."""
-        row = F.from_json(F.lit(json.dumps({"run_id": self.run_id, **values})), schema)
-        return self.spark.range(1, numPartitions=1).select(F.inline(F.array(row)))
+        return _one_row(self.spark, schema, run_id=self.run_id, **values)
 
 
 class Recorded(Sink):
@@ -143,5 +150,95 @@ class Recorded(Sink):
         self.output.close()
 
 
+class MemoryLog(Sink):
+    """Appends one row per batch with what a guarded dimension measured, and whether it was held.
+
+    Args:
+        output: The step that uses the ``dimension``, which must have a ``max_memory_pct``.
+    """
+
+    def __init__(self, output: Sink, dimension: DimensionCache, readings: AppendTable):
+        self.output = output
+        self.dimension = dimension
+        self.readings = readings
+
+    def prepare(self, rows: DataFrame) -> None:
+        self.output.prepare(rows)
+        self.readings.prepare(_one_row(rows.sparkSession, MEMORY_COLUMNS))
+
+    def write(self, rows: DataFrame, batch: BatchId) -> int:
+        written, reading = self.output.write(rows, batch), self.dimension.reading
+        row = _one_row(
+            rows.sparkSession,
+            MEMORY_COLUMNS,
+            threshold_pct=self.dimension.max_memory_pct,
+            batch_clock=_instant(reading.now),
+            output_rows=written,
+            memory_pct=reading.memory_pct,
+            held_bytes=reading.held_bytes,
+            cache_mode="cached" if self.dimension.is_holding else "uncached",
+        )
+        self.readings.write(row, batch)
+        return written
+
+    def close(self) -> None:
+        self.output.close()
+
+
+class ProgressLog(Sink):
+    """Appends one row per batch of a replication: how far it got, and how much is still to come.
+
+    A replay leaves the row as it is, and an empty batch gets none.
+
+    Args:
+        source: Reads the source table as it stands.
+        time: A row's commit time, in the batches and in the source.
+    """
+
+    def __init__(
+        self, output: Sink, source: Callable[[], DataFrame], time: Column, progress: AppendTable
+    ):
+        self.output = output
+        self.source = source
+        self.time = time
+        self.progress = progress
+
+    def prepare(self, rows: DataFrame) -> None:
+        self.output.prepare(rows)
+        self.progress.prepare(_one_row(rows.sparkSession, PROGRESS_COLUMNS))
+        self._extent(rows)
+
+    def write(self, rows: DataFrame, batch: BatchId) -> int:
+        timer = time.perf_counter()
+        written = self.output.write(rows, batch)
+        duration_ms = int(1000 * (time.perf_counter() - timer))
+        input_rows, last_commit = self._extent(rows).first()
+        if input_rows:
+            reached_at = F.timestamp_micros(F.lit(last_commit).cast("bigint"))
+            row = _one_row(
+                rows.sparkSession,
+                PROGRESS_COLUMNS,
+                batch_no=batch.number,
+                input_rows=input_rows,
+                written_ids=written,
+                pending_rows=self.source().where(self.time > reached_at).count(),
+                duration_ms=duration_ms,
+            )
+            self.progress.write(row.withColumn("reached_at", reached_at), batch)
+        return written
+
+    def close(self) -> None:
+        self.output.close()
+
+    def _extent(self, rows: DataFrame) -> DataFrame:
+        return rows.agg(F.count("*"), F.max(F.unix_micros(self.time)))
+
+
+def _one_row(spark: SparkSession, schema: str, **values: object) -> DataFrame:
+    """One row, built from a literal so that writing it starts no Python worker."""
+    row = F.from_json(F.lit(json.dumps(values)), schema)
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(row)))
+
+
 def _instant(seconds: float) -> str:
     return datetime.fromtimestamp(seconds, UTC).isoformat()

@@ -98,13 +98,28 @@ class Replicator(Sink):
         return True
 
 
+class SoftDeletes(Sink):
+    """Behind a ``Replicator``: the rows that meet ``delete_if`` remove their document."""
+
+    def __init__(self, collection: KeyedTable, delete_if: Column):
+        self.collection = collection
+        self.delete_if = delete_if
+
+    def prepare(self, rows: DataFrame) -> None:
+        self.collection.prepare(rows.where(self.delete_if))
+
+    def write(self, rows: DataFrame, batch: BatchId, order_by: Sequence[str] = ()) -> int:
+        return self.collection.write(rows, batch, delete_if=self.delete_if, order_by=order_by)
+
+
 class NewestWins(Sink):
-    """Behind a ``Replicator``: lets a row replace its document only if it is not older.
+    """Behind a ``Replicator``: lets a row replace or delete its document only if it is not older.
 
-    With the same ``order_by`` in both, the result does not depend on the order of arrival.
+    With the same ``order_by`` in both, the result does not depend on the order of arrival. The
+    collection is not read, so a batch costs the same however large it has grown.
     """
 
-    def __init__(self, collection: KeyedTable, order_by: Sequence[str]):
+    def __init__(self, collection: KeyedTable | SoftDeletes, order_by: Sequence[str]):
         self.collection = collection
         self.order_by = list(order_by)
 
@@ -112,29 +127,39 @@ class NewestWins(Sink):
         self.collection.prepare(rows)
 
     def write(self, rows: DataFrame, batch: BatchId) -> int:
-        if self.collection.is_blank():
-            return self.collection.write(rows, batch)
-        keys, rank = self.collection.keys, F.struct(*columns(self.order_by))
-        with persisted(rows):
-            stored = self.collection.lookup(rows).select(*columns(keys), rank.alias("_stored"))
-            newer = rows.join(stored, keys, "left").where(
-                F.isnull("_stored") | (rank >= F.col("_stored"))
-            )
-            return self.collection.write(newer.drop("_stored"), batch)
+        return self.collection.write(rows, batch, order_by=self.order_by)
 
 
-class SoftDeletes(Sink):
-    """Behind a ``Replicator``: the rows that meet ``delete_if`` remove their document."""
+class StaleFilter(Sink):
+    """``NewestWins`` for a sink that cannot compare versions, such as an outside database.
 
-    def __init__(self, collection: KeyedTable, delete_if: Column):
-        self.collection = collection
-        self.delete_if = delete_if
+    Args:
+        sent: Remembers the key and the order of the last row that was passed on.
+    """
+
+    def __init__(self, output: Sink, sent: KeyedTable, order_by: Sequence[str]):
+        self.output = output
+        self.sent = sent
+        self._rank = F.struct(columns(order_by))
 
     def prepare(self, rows: DataFrame) -> None:
-        self.collection.prepare(rows.where(self.delete_if))
+        self.output.prepare(rows)
+        self.sent.prepare(self._versions(rows))
 
     def write(self, rows: DataFrame, batch: BatchId) -> int:
-        return self.collection.write(rows, batch, delete_if=self.delete_if)
+        is_stale = (self._rank < F.col("_sent")).eqNullSafe(True)
+        with persisted(rows):
+            compared = rows.join(self.sent.lookup(rows), self.sent.keys, "left")
+            with persisted(compared.where(~is_stale).select(columns(rows.columns))) as fresh:
+                written = self.output.write(fresh, batch)
+                self.sent.write(self._versions(fresh), batch)
+        return written
+
+    def close(self) -> None:
+        self.output.close()
+
+    def _versions(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*columns(self.sent.keys), self._rank.alias("_sent"))
 
 
 class ChangeFilter(Sink):

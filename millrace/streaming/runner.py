@@ -14,8 +14,9 @@ from millrace.errors import require_settings
 from millrace.files import Folder
 from millrace.schemas import empty_frame
 from millrace.session import (
+    DISK_STATE_SETTINGS,
     LOCAL_CHECKPOINT_SETTINGS,
-    WRITING_SETTINGS,
+    STREAM_SETTINGS,
     left_unset,
     scoped_settings,
 )
@@ -29,27 +30,22 @@ _launch_settings_lock = Lock()
 
 
 def start_stream(
-    stream: DataFrame,
-    sink: Sink,
-    checkpoint_path: str,
-    *,
-    trigger: str | None = None,
-    output_mode: str = "append",
-    state_partitions: int | None = None,
+    stream: DataFrame, sink: Sink, checkpoint_path: str, **settings: object
 ) -> StreamingQuery:
     """Start feeding a stream's batches to a sink, which is closed when the stream ends.
 
     An error in a batch is logged and stops the stream with that batch uncommitted. A restart from
     the same checkpoint offers the same rows again under the same ``BatchId``.
 
-    Args:
+    Keyword Args:
         trigger: An interval such as '1 minute'; ``AVAILABLE_NOW`` to work off the backlog and
             stop; or None to start each batch as soon as there is input.
         output_mode: 'update' passes on the changed groups of a streaming aggregation.
         state_partitions: How many state stores a new aggregation gets, if not one per shuffle
             partition.
+        state_on_disk: Keep a new aggregation's state in RocksDB, as one entry per key needs.
     """
-    query = _start(stream, sink, checkpoint_path, trigger, output_mode, state_partitions)
+    query = _start(stream, sink, checkpoint_path, **settings)
     Thread(target=_close_when_ended, args=(query, sink), daemon=True).start()
     return query
 
@@ -75,16 +71,10 @@ def start_append(
 
 @contextmanager
 def running(
-    stream: DataFrame,
-    sink: Sink,
-    checkpoint_path: str,
-    *,
-    trigger: str | None = None,
-    output_mode: str = "append",
-    state_partitions: int | None = None,
+    stream: DataFrame, sink: Sink, checkpoint_path: str, **settings: object
 ) -> Iterator[StreamingQuery]:
     """Like ``start_stream``, for a stream that is stopped at the end of a ``with`` block."""
-    query = _start(stream, sink, checkpoint_path, trigger, output_mode, state_partitions)
+    query = _start(stream, sink, checkpoint_path, **settings)
     try:
         yield query
     finally:
@@ -121,9 +111,11 @@ def _start(
     stream: DataFrame,
     sink: Sink,
     checkpoint_path: str,
-    trigger: str | None,
-    output_mode: str,
-    state_partitions: int | None,
+    *,
+    trigger: str | None = None,
+    output_mode: str = "append",
+    state_partitions: int | None = None,
+    state_on_disk: bool = False,
 ) -> StreamingQuery:
     require_settings(checkpoint_path=checkpoint_path)
     spark = stream.sparkSession
@@ -139,6 +131,8 @@ def _start(
 
     writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode)
     settings = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
+    if state_on_disk:
+        settings |= left_unset(spark, DISK_STATE_SETTINGS)
     return _launch(spark, writer, checkpoint_path, trigger, settings)
 
 
@@ -154,7 +148,7 @@ def _launch(
     elif trigger:
         writer = writer.trigger(processingTime=trigger)
     is_local = Folder(spark, checkpoint_path).is_on_local_disk()
-    defaults = WRITING_SETTINGS | (LOCAL_CHECKPOINT_SETTINGS if is_local else {})
+    defaults = STREAM_SETTINGS | (LOCAL_CHECKPOINT_SETTINGS if is_local else {})
     with _launch_settings_lock, scoped_settings(spark, {**left_unset(spark, defaults), **settings}):
         query = writer.start(checkpointLocation=checkpoint_path)
     log.info("Started stream %s with the checkpoint %s", query.id, checkpoint_path)

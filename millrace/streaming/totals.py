@@ -1,4 +1,4 @@
-"""Totals of a stream that are kept up to date in keyed tables."""
+"""Totals of a stream that are kept up to date in stored tables."""
 
 from collections.abc import Callable, Mapping
 
@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from millrace.execution import persisted
 from millrace.functions.columns import column, columns
 from millrace.functions.time import HOUR, MINUTE, period_start, seconds_between
+from millrace.sinks.append_table import AppendTable
 from millrace.sinks.base import BatchId, FanOut, Sink, Transformed
 from millrace.sinks.keyed_table import KeyedTable
 from millrace.streaming.cache import DimensionCache
 from millrace.streaming.enrichment import Enricher
 
-MATCH_COUNT_KEYS = ["hour_start", "producer", "outcome", "unmatched_id"]
 SEGMENT_WINDOW_KEYS = ["window_start", "segment"]
 
 
@@ -49,26 +49,31 @@ class Accumulator(Sink):
         )
 
 
-def running_totals(totals: KeyedTable) -> Sink:
-    """A step that keeps each id's record count, sum of values and range of event times."""
+def running_totals(records: DataFrame) -> DataFrame:
+    """Each id's record count, sum of values and range of event times.
 
-    def contributions(records: DataFrame) -> DataFrame:
-        return records.where("id IS NOT NULL").selectExpr(
-            "id", "1L AS records", "value AS value_sum", "ts AS first_ts", "ts AS last_ts"
+    Run in update mode with its state on disk, a batch gives just the totals that it changed.
+    """
+    return (
+        records.where("id IS NOT NULL")
+        .groupBy("id")
+        .agg(
+            F.count("*").alias("records"),
+            F.sum("value").alias("value_sum"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
         )
-
-    merges = {"records": F.sum, "value_sum": F.sum, "first_ts": F.min, "last_ts": F.max}
-    return Transformed(contributions, Accumulator(totals, merges))
+    )
 
 
-def match_counts(known: DimensionCache, counts: KeyedTable) -> Sink:
+def match_counts(known: DimensionCache, counts: AppendTable) -> Sink:
     """A step that counts how many records find a dimension row; see ``match_rate_report``.
 
     Records are counted per id before the join, so a hot id reaches it as a handful of rows.
 
     Args:
         known: The dimension's ids, once each.
-        counts: A table with the keys ``MATCH_COUNT_KEYS``.
+        counts: Takes each batch's own counts, so no batch reads those of earlier ones.
     """
 
     def count_per_id(records: DataFrame) -> DataFrame:
@@ -78,15 +83,14 @@ def match_counts(known: DimensionCache, counts: KeyedTable) -> Sink:
     def classify(joined: DataFrame) -> DataFrame:
         is_unmatched = F.isnull("dim_id")
         outcome = F.when(F.isnull("id"), "null_id").when(is_unmatched, "unmatched")
-        return joined.withColumns(
-            {
-                "outcome": outcome.otherwise("matched"),
-                "unmatched_id": F.when(is_unmatched, F.col("id")),
-            }
-        )
+        return joined.groupBy(
+            "hour_start",
+            "producer",
+            outcome.otherwise("matched").alias("outcome"),
+            F.when(is_unmatched, F.col("id")).alias("unmatched_id"),
+        ).agg(F.sum("records").alias("records"))
 
-    store = Transformed(classify, Accumulator(counts, {"records": F.sum}))
-    return Transformed(count_per_id, Enricher(known, store))
+    return Transformed(count_per_id, Enricher(known, Transformed(classify, counts)))
 
 
 def match_rate_report(counts: DataFrame) -> DataFrame:
@@ -102,7 +106,7 @@ def match_rate_report(counts: DataFrame) -> DataFrame:
             total("matched").alias("matched"),
             total("null_id").alias("null_ids"),
             total("unmatched").alias("unmatched"),
-            F.count("unmatched_id").alias("unmatched_ids"),
+            F.count_distinct("unmatched_id").alias("unmatched_ids"),
         )
         .withColumn("match_rate", F.col("matched") / F.col("records"))
     )

@@ -79,7 +79,7 @@ class WaitingRoom(Sink):
             pending = self.waiting.read().unionByName(self._unknown_records(rows))
             is_over = (F.unix_micros(self.deadline) < F.lit(horizon)).eqNullSafe(True)
             is_decided = F.col("resolved") | is_over
-            with persisted(self._judge(pending)) as judged:
+            with persisted(pending), persisted(self._judge(pending)) as judged:
                 released = self.output.write(judged.where(is_decided), batch)
                 staying = judged.where(~is_decided).select(columns(pending.columns))
                 self.waiting.overwrite(staying, batch, notes={"horizon": horizon})
@@ -125,7 +125,7 @@ class WaitingRoom(Sink):
     def _judge(self, records: DataFrame) -> DataFrame:
         """Each record as it would be released if no further change came."""
         key = self.log.key
-        creations = self.creations.read().select(
+        creations = self.creations.lookup(records).select(
             column(key).alias("_created"), F.struct("*").alias("_change")
         )
         change = F.col("_change")

@@ -17,6 +17,7 @@ from millrace import (
     memory_budget,
 )
 from millrace.operators.skew import hot_keys
+from millrace.session import StorageMemory
 from tests.support import physical_plan, tuples
 
 
@@ -161,3 +162,15 @@ def test_impossible_lifetimes_are_refused():
         Expiring(-1)
     with pytest.raises(SettingsError):
         Adaptive(60, shortest=120)
+
+
+def test_memory_pressure_evicts_the_copy_until_it_fits_again(new_cache, monkeypatch, caplog):
+    total, used = 10**9, Dial()
+    measure = "millrace.streaming.cache.storage_memory"
+    monkeypatch.setattr(measure, lambda spark: StorageMemory(total, used()))
+    cache, held = new_cache(Pinned(), max_memory_pct=50), []
+    for used.value in (total // 2, total // 2 + 1, total // 2 - 1, total // 4):
+        cache.snapshot()
+        held.append(cache.is_holding)
+    assert held == [True, False, False, True]
+    assert caplog.text.count("Falling back to uncached reads") == 1

@@ -2,8 +2,12 @@
 
 import json
 import logging
+import os
+import time
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
@@ -26,9 +30,11 @@ from millrace import (
 )
 from millrace.cli import available_plans, main
 from millrace.plans import reporting
+from millrace.session import JSON_SETTINGS
+from millrace.sinks.formats import appending_to
 from millrace.streaming.drills import CrashAfterWrite
 from millrace.streaming.runner import stopping
-from tests.support import tuples
+from tests.support import batch, records, tuples
 
 PAIR = "id string, value int"
 
@@ -76,6 +82,60 @@ def test_enrichment_needs_no_schema_and_gains_columns_across_restarts(run_enrich
     ]
 
 
+def test_fields_become_columns_however_many_and_however_named(run_enrichment, land):
+    land({f"extra{i}": "x" for i in range(600)})
+    run_enrichment()
+    odd = dict.fromkeys(["channel", "unit price", "2nd", "a.`b", "long" * 40], 1.5)
+    land({"id": "a", **odd})
+    (row,) = records(run_enrichment().where("id = 'a'"))
+    assert odd.items() <= row.items() and row["extra599"] is row["_rescued"] is None
+
+
+def test_values_that_outgrow_their_column_are_rescued_and_counted(run_enrichment, land, caplog):
+    land({"price": 5})
+    run_enrichment()
+    land({"price": 5.5}, {"price": 6.5})
+    assert tuples(run_enrichment(), "price", "_rescued")[0] == (None, '{"price":5.5}')
+    assert "rescued 2 values that do not fit price:bigint" in caplog.text
+
+
+def test_a_job_allows_repeated_names_without_changing_the_session(spark, run_enrichment, land):
+    ((setting, value),) = JSON_SETTINGS.items()
+    spark.conf.unset(setting)
+    try:
+        land('{"id": "b", "id": "a"}')
+        assert tuples(run_enrichment(), "id") == [("a",)] and spark.conf.get(setting, None) is None
+    finally:
+        spark.conf.set(setting, value)
+
+
+def test_the_command_writes_the_named_format_with_its_options(spark, path, land, dimension):
+    command = (
+        f"enrich --input-path {path('input')} --dimension {dimension} --output {path('output')} "
+        f"--checkpoint-path {path('ck')} --output-format json --output-option compression=gzip "
+        f"--source-option maxFilesPerTrigger=1 --trigger available_now --max-memory-pct 0 "
+        f"--memory-log-path {path('memory')}"
+    )
+    land({"id": "a"})
+    land({"id": "b"})
+    assert main(command.split()) == main(command.split()) == 0
+    enriched = tuples(spark.read.json(path("output")), "id", "dim_segment")
+    assert enriched == [("a", "retail"), ("b", None)] and any(Path(path("output")).rglob("*.gz"))
+    _, (_, second_mode) = tuples(read_table(spark, path("memory")), "batch_clock", "cache_mode")
+    assert second_mode == "uncached"
+
+
+def test_other_formats_must_be_installed_and_get_the_id_of_each_batch(
+    spark, path, frame, run_enrichment, land, caplog
+):
+    with pytest.raises(Exception, match="DATA_SOURCE_NOT_FOUND"):
+        run_enrichment(output_format="unheard-of")
+    assert "Could not start the enrichment" in caplog.text
+    sink = appending_to(spark, path("t"), "noop")
+    assert sink.write(frame(PAIR, ("a", 1)), batch(3)) == 1
+    assert sink.batch_options(batch(3)) == {"txnAppId": "test", "txnVersion": 3}
+
+
 def test_a_fixed_table_rescues_later_fields_and_refuses_a_wider_job(run_enrichment, land):
     fixed = {"hold": None, "fields": JsonFields(infer="first_batch")}
     land({"id": "a", "value": 1})
@@ -161,13 +221,74 @@ def test_versions_split_over_batches(spark, path, frame, arrives_in_order, winne
     assert tuples(KeyedTable(spark, path("copy")).read(), "value") == [(winner,)]
 
 
-def test_replication_stops_for_new_columns_and_a_restart_copies_them(spark, path, frame):
-    source = AppendTable(spark, path("source"), merge_schema=True)
-    source.write(frame(PAIR, ("a", 1)))
-    locations = source.path, path("copy"), path("ck")
+@pytest.mark.parametrize("format", ["parquet", "json"])
+@pytest.mark.parametrize("files_per_batch", [1, 9])
+def test_without_an_order_the_last_appended_row_wins(spark, path, frame, format, files_per_batch):
+    for rows in ([("k", 9)], [("k", 99), ("k", 10)]):
+        frame(PAIR, *rows).coalesce(1).write.save(path("source"), format, mode="append")
+    start_replication(
+        spark,
+        path("source"),
+        path("copy"),
+        path("ck"),
+        trigger=AVAILABLE_NOW,
+        source_format=format,
+        source_options={"maxFilesPerTrigger": files_per_batch},
+    ).awaitTermination()
+    assert tuples(KeyedTable(spark, path("copy")).read().drop("processed_timestamp")) == [("k", 10)]
+
+
+def test_a_connector_never_gets_an_older_version_from_a_later_batch(spark, path, frame):
+    source = AppendTable(spark, path("source"))
+    connector = ConnectorSink("orc", {"path": path("t")})
+    for rows in ([("a", 2)], [("a", 1), ("b", 1)]):
+        source.write(frame(PAIR, *rows))
+        settings = {"order_by": ["value"], "trigger": AVAILABLE_NOW}
+        start_replication(spark, source.path, connector, path("ck"), **settings).awaitTermination()
+    assert tuples(spark.read.orc(path("t")).drop("processed_timestamp")) == [("a", 2), ("b", 1)]
+
+
+def test_a_table_format_cannot_be_replicated_without_an_order(spark, path):
+    with pytest.raises(SettingsError, match="order_by"):
+        start_replication(spark, path("source"), path("copy"), path("ck"), source_format="rate")
+
+
+def test_both_sources_read_a_new_file_with_an_old_date_once(spark, path, land):
+    Path(path("table")).mkdir()
+    for number, days_old in enumerate([0, 30, 0]):
+        land({"id": number})
+        pq.write_table(pa.table({"id": [number]}), path(f"table/a [{number}].parquet"))
+        for file in (f"input/{number}.json", f"table/a [{number}].parquet"):
+            os.utime(path(file), (time.time() - days_old * 86400,) * 2)
+        ingestion = path("input"), path("landed"), path("ck1")
+        start_ingestion(spark, *ingestion, trigger=AVAILABLE_NOW).awaitTermination()
+        replication = path("table"), path("copy"), path("ck2")
+        start_replication(spark, *replication, trigger=AVAILABLE_NOW).awaitTermination()
+    assert tuples(read_table(spark, path("landed")), "id") == [(0,), (1,), (2,)]
+    assert tuples(KeyedTable(spark, path("copy")).read(), "id") == [(0,), (1,), (2,)]
+
+
+@pytest.mark.parametrize(("settings", "millis"), [({}, 60_000), ({"trigger": "7 seconds"}, 7000)])
+def test_the_trigger_interval_reaches_spark(spark, path, frame, settings, millis):
+    AppendTable(spark, path("source")).prepare(frame(PAIR))
+    query = start_replication(spark, path("source"), path("copy"), path("ck"), **settings)
+    with stopping(query):
+        assert query._jsq.streamingQuery().trigger().intervalMs() == millis
+
+
+@pytest.mark.parametrize("plain_folder", [False, True])
+def test_replication_stops_for_new_columns_until_a_restart(spark, path, frame, plain_folder):
+    def append(rows) -> None:
+        if plain_folder:
+            rows.coalesce(1).write.parquet(path("source"), mode="append")
+        else:
+            AppendTable(spark, path("source"), merge_schema=True).write(rows)
+
+    append(frame(PAIR, ("a", 1)))
+    locations = path("source"), path("copy"), path("ck")
     with stopping(start_replication(spark, *locations, trigger=None)) as query:
         query.processAllAvailable()
-        source.write(frame("id string, note string", ("b", "new")))
+        append(frame("id string, note string", ("b", "new")))
         with pytest.raises(StreamingQueryException, match="has gained note"):
             query.processAllAvailable()
     start_replication(spark, *locations, trigger=AVAILABLE_NOW).awaitTermination()
@@ -229,9 +350,12 @@ def test_commands_chain_and_take_settings_from_the_environment(spark, path, land
     locations = {"INPUT_PATH": "input", "OUTPUT": "t", "SOURCE_PATH": "t", "COLLECTION": "copy"}
     for name, location in locations.items():
         monkeypatch.setenv(f"MILLRACE_{name}", path(location))
-    for command in (["ingest"], ["replicate", "--order-by", "n"]):
+    replicate = ["replicate", "--order-by", "n", "--metrics-path", path("metrics")]
+    for command in (["ingest"], replicate):
         main([*command, "--checkpoint-path", path(command[0]), "--trigger", "available_now"])
     assert tuples(KeyedTable(spark, path("copy")).read(), "id", "n") == [("a", 2)]
+    progress = read_table(spark, path("metrics/progress.parquet"))
+    assert tuples(progress, "input_rows", "written_ids", "pending_rows") == [(2, 1, 0)]
 
 
 def test_the_command_line_names_missing_settings_and_secrets(capsys, monkeypatch):

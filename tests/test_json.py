@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from millrace import JsonFields, SchemaError, SettingsError
 from millrace.functions.time import parse_instant
-from millrace.operators.json_lines import decode_fields, field_types, parse_lines, promote_rescued
+from millrace.operators.json_lines import decode_fields, list_rescued, parse_lines, promote_rescued
 from millrace.sources.json_files import StreamSchema
 from tests.support import at, records, tuples
 
@@ -61,6 +61,9 @@ def test_only_iso_text_names_an_instant(frame):
         "20250304T0102+0100": at("2025-03-04T00:02"),
         "2025-02-29T00:00:00Z": None,
         "2025-03-04T25:00:00Z": None,
+        "2025-0304T01:0203": None,
+        "2025-03-04T010203": None,
+        "20250304T01:02:03": None,
         "2025": None,
         "12:30": None,
         "now": None,
@@ -86,17 +89,22 @@ def test_promoting_fields_equals_having_declared_them(parse):
         promote_rescued(stored, StructType.fromDDL("ID int"))
 
 
-def test_a_field_gets_the_narrowest_type_that_holds_its_values(parse):
-    parsed = parse(
+@pytest.mark.parametrize("batches", [[[0, 1]], [[0], [1]], [[1], [0]]])
+def test_a_field_gets_the_narrowest_type_that_holds_its_values(spark, path, parse, batches):
+    lines = (
         '{"whole": 1, "number": 1, "huge": 9223372036854775808, "mixed": 1, "unset": null}',
         '{"whole": null, "number": 1.0, "mixed": true, "object": {}, "list": []}',
     )
-    assert dict(tuples(field_types(parsed), "field", "field_type")) == {
+    for numbers in batches:
+        schema = StreamSchema(spark, path("schema"))
+        schema.extend(parse(*(lines[number] for number in numbers)))
+    assert "unset" not in schema.current().names
+    assert dict(tuples(schema.observed(), "field", "field_type")) == {
         "whole": "bigint",
         "number": "double",
         "huge": "double",
         "mixed": "string",
-        "unset": None,
+        "unset": "string",
         "object": "struct",
         "list": "array",
     }
@@ -111,17 +119,29 @@ def test_the_stored_schema_survives_a_restart_and_only_grows(spark, path, parse)
     assert grown.simpleString() == "struct<id:string,n:bigint,seen:timestamp>"
 
 
-def test_names_that_a_table_cannot_take_get_no_column(spark, path, parse):
-    line = '{"ID": 1, "Size": 1, "size": 2, "raw_line": 3, "dim_x": 4, "_y": 5, "a.b": 6}'
+def test_taken_and_reserved_names_get_no_column_and_are_logged(spark, path, parse, caplog):
+    line = '{"ID": 1, "Size": 1, "size": 2, "raw_line": 3, "dim_x": 4, "_y": 5, "${env:HOME}": 6}'
     schema = StreamSchema(spark, path("schema"), JsonFields("id string"))
     assert schema.extend(parse(line, '{"size": 3}'), reserved_prefix="dim_").names == ["id", "size"]
+    assert caplog.text.count("is taken or reserved") == 6
 
 
-def test_inference_stops_at_the_greatest_width_and_the_rest_is_rescued(spark, path, parse):
-    parsed = parse('{"rare": 1, "usual": 2}', '{"usual": 3}')
-    schema = StreamSchema(spark, path("schema"), JsonFields(max_columns=1)).extend(parsed)
-    decoded = decode_fields(parsed, schema)
-    assert tuples(decoded, "usual", "_rescued") == [(2, '{"rare":1}'), (3, None)]
+def test_the_optional_width_guard_fails_before_anything_is_stored(spark, path, parse):
+    schema = StreamSchema(spark, path("schema"), JsonFields(max_columns=1))
+    with pytest.raises(SchemaError, match="needs 2 columns"):
+        schema.extend(parse('{"rare": 1, "usual": 2}'))
+    assert schema.current().names == []
+
+
+def test_numbers_beyond_every_type_keep_their_digits(parse):
+    digits = "1234567890" * 4
+    line = f'{{"id": {digits}, "note": "\\" 1e999, {digits}", "x": -1e400, "y": [1.5, {digits}.5]}}'
+    decoded = decode(parse(line), "id string, note string")
+    assert tuples(decoded, "id", "note") == [(digits, f'" 1e999, {digits}')]
+    assert tuples(list_rescued(decoded), "field", "json_type", "raw_json") == [
+        ("x", "number", "-1e400"),
+        ("y", "array", f"[1.5,{digits}.5]"),
+    ]
 
 
 @pytest.mark.parametrize("fields", [JsonFields(strict=["id"]), JsonFields(infer="sometimes")])

@@ -23,6 +23,7 @@ from tests.support import assert_same_rows, run_sql
 STATEMENTS = {
     ingestion.enrich_json_cached: ingestion_sql.ENRICHED_LINES_WITH_LATER_FIELDS,
     ingestion.enrich_json_uncached: ingestion_sql.ENRICHED_LINES,
+    ingestion.enrich_into_format: ingestion_sql.ENRICHED_LINES_PER_FORMAT,
     ingestion.enrich_then_replicate: ingestion_sql.NEWEST_ENRICHED_LINE_PER_ID,
     ingestion.json_stream_ingest: ingestion_sql.TYPED_LINES,
     ingestion.json_quarantine: ingestion_sql.BAD_LINES,
@@ -44,6 +45,7 @@ STATEMENTS = {
     enrichment.enrich_resume_after_stop: enrichment_sql.RECORDS_OF_TWO_RUNS,
     enrichment.enrich_replay_after_failure: enrichment_sql.RECORDS_IN_HOURLY_BATCHES,
     enrichment.stream_dedup_enrich: enrichment_sql.FIRST_DELIVERIES_WITH_ENTITIES,
+    enrichment.enriched_documents_sync: enrichment_sql.NEWEST_RECORDS_WITH_CURRENT_ENTITY,
     enrichment.stream_wait_for_dimension: enrichment_sql.UNKNOWN_RECORDS_AFTER_WAITING,
     caching.enrich_pinned_snapshot: caching_sql.RECORDS_FROM_FIRST_LOAD,
     caching.enrich_fresh_each_batch: caching_sql.RECORDS_FROM_FRESH_LOADS,
@@ -52,6 +54,7 @@ STATEMENTS = {
     caching.enrich_cache_fallback: caching_sql.RECORDS_WITH_FALLBACK,
     caching.enrich_adaptive_lifetime: caching_sql.RECORDS_FROM_ADAPTIVE_LOADS,
     caching.cache_staleness_audit: caching_sql.STALE_RECORDS_PER_BATCH,
+    caching.enrich_repair_stale: caching_sql.RECORDS_AFTER_STALE_REPAIR,
     replication.replicate_table: replication_sql.REPLICATED_DOCUMENTS,
     replication.replicate_restart_after_failure: replication_sql.DOCUMENTS_BY_WRITING_RUN,
     replication.keyed_upsert: replication_sql.DOCUMENTS_WITH_UPSERT_OUTCOME,

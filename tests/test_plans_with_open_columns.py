@@ -4,7 +4,16 @@ import json
 
 import pytest
 
-from millrace.plans import caching, caching_sql, ingestion, ingestion_sql, reporting, reporting_sql
+from millrace.plans import (
+    caching,
+    caching_sql,
+    ingestion,
+    ingestion_sql,
+    replication,
+    replication_sql,
+    reporting,
+    reporting_sql,
+)
 from millrace.plans.dataset import table
 from millrace.reports.lifetimes import lifetime_tradeoff
 from millrace.reports.performance import Prices
@@ -30,6 +39,25 @@ def test_every_batch_of_both_modes_is_recorded(spark, data_dir):
     assert_same_rows(recorded.drop("duration_ms"), expected)
 
 
+def test_the_memory_guard_follows_its_readings_and_changes_no_row(spark, data_dir):
+    readings = caching.cache_memory_guard(spark, data_dir)
+    expected = run_sql(data_dir, caching_sql.ROWS_PER_MEMORY_THRESHOLD)
+    assert_same_rows(readings.select(expected.schema.names), expected)
+    for threshold in (0, 80):
+        was_held = False
+        for row in records(readings.where(f"threshold_pct = {threshold}")):
+            assert (row["held_bytes"] > 0) == was_held
+            was_held = row["cache_mode"] == "cached"
+            assert was_held == (row["memory_pct"] <= threshold)
+        assert was_held == bool(threshold)
+
+
+def test_a_backlog_is_worked_off_sixty_commits_at_a_time(spark, data_dir):
+    progress = replication.replicate_catch_up(spark, data_dir).where("duration_ms >= 0")
+    expected = run_sql(data_dir, replication_sql.PROGRESS_PER_SIXTY_COMMITS)
+    assert_same_rows(progress.drop("duration_ms"), expected)
+
+
 def test_long_runs_get_the_same_lifetime_figures_without_being_gathered(spark, odd_dir):
     figures = lifetime_tradeoff(table(spark, odd_dir, "batch_log"), max_folded=12)
     assert_same_rows(figures, run_sql(odd_dir, reporting_sql.LOADS_AND_STALE_BATCHES_PER_LIFETIME))

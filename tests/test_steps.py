@@ -14,9 +14,14 @@ from millrace import (
     StoredDimension,
     enrich,
 )
-from millrace.maintenance import merge_batch, repair_replica, repair_unmatched, with_match_state
+from millrace.maintenance import (
+    merge_batch,
+    repair_replica,
+    repair_stale,
+    repair_unmatched,
+    with_match_state,
+)
 from millrace.operators.replica import stamp
-from millrace.streaming.dedup import Deduplicator
 from millrace.streaming.drills import CrashAfterWrite, PlannedCrash
 from millrace.streaming.replication import (
     ChangeFilter,
@@ -25,7 +30,7 @@ from millrace.streaming.replication import (
     load_snapshot,
     route_by_id,
 )
-from millrace.streaming.totals import MATCH_COUNT_KEYS, match_counts, match_rate_report
+from millrace.streaming.totals import match_counts, match_rate_report
 from millrace.streaming.waiting import WaitingRoom, interleave
 from tests.support import at, batch, feed, tuples
 
@@ -117,25 +122,13 @@ def test_the_tail_starts_right_after_a_snapshot_taken_inside_a_commit(frame, col
     assert tuples(after_snapshot(source, collection, order), "id") == [("b",)]
 
 
-def test_a_record_passes_once_across_a_crash_and_a_restart(spark, path, frame, output):
-    def new_job(sink):
-        return Deduplicator(KeyedTable(spark, path("seen")), ["seq"], sink)
-
-    first = frame(VERSION, ("a", 2, 20), ("a", 1, 10))
-    with pytest.raises(PlannedCrash):
-        feed(new_job(CrashAfterWrite(output, 0)), first)
-    feed(new_job(output), first, frame(VERSION, ("a", 3, 30), ("b", 4, 40)), times=2)
-    assert tuples(output.read()) == [("a", 1, 10), ("b", 4, 40)]
-
-
-def test_an_unmatched_id_counts_once_across_batches(spark, path, frame, known):
+def test_an_unmatched_id_counts_once_across_batches(frame, known, output):
     def arrivals(*ids):
         rows = [(at("2025-01-01"), None, key) for key in ids]
         return frame("arrived_at timestamp, producer string, id string", *rows)
 
-    counts = KeyedTable(spark, path("counts"), MATCH_COUNT_KEYS, buckets=1)
-    feed(match_counts(known, counts), arrivals("known", "x", None), arrivals("x", "y"), times=2)
-    report = match_rate_report(counts.read())
+    feed(match_counts(known, output), arrivals("known", "x", None), arrivals("x", "y"), times=2)
+    report = match_rate_report(output.read())
     assert tuples(report) == [(at("2025-01-01"), None, 5, 1, 1, 3, 2, 0.2)]
 
 
@@ -204,3 +197,19 @@ def test_only_unmatched_rows_are_repaired_and_only_once(frame, collection):
         (2, "repaired"),
         (2, "repaired"),
     ]
+
+
+def test_stale_records_are_repaired_once_whatever_their_fan_out(spark, path, frame):
+    snapshot = frame("id string, value int", ("twice", 1), ("twice", 2), ("later", 3))
+    changes = frame(
+        "change_id long, committed_at timestamp, id string, is_delete boolean, value int",
+        (1, at("2025-01-01T11:00"), "twice", False, 9),
+        (2, at("2025-01-01T11:00:01"), "later", True, None),
+    )
+    clocks = {"loaded_at": at("2025-01-01T10:00"), "batch_clock": at("2025-01-01T11:00")}
+    records = frame("id string", ("twice",), ("twice",), ("twice",), ("later",))
+    records = records.withColumns({name: F.lit(time) for name, time in clocks.items()})
+    table = KeyedTable(spark, path("t"), ["id", "batch_clock"], repeated_keys=True)
+    table.write(enrich(records, snapshot, prefix_all=True))
+    assert [repair_stale(table, snapshot, changes) for _ in range(2)] == [3, 0]
+    assert tuples(table.read(), "dim_value", "repaired") == [(3, None), *[(9, True)] * 3]
