@@ -37,7 +37,7 @@ _MAIL_HOST = re.compile(r"@[a-z0-9.-]+\.[a-z]+", re.IGNORECASE)
 
 def train_secret_model(
     docs: DataFrame,
-    reviewed: DataFrame | None = None,
+    findings: DataFrame | None = None,
     *,
     min_recall: float = 0.99,
     sample_documents: int = 20_000,
@@ -48,7 +48,7 @@ def train_secret_model(
     """Train and calibrate the network on a bounded sample of labelled findings.
 
     Args:
-        reviewed: Findings that people have labelled: ``before``, ``candidate``, ``after`` and
+        findings: Findings that people have labelled: ``before``, ``candidate``, ``after`` and
             ``is_secret``. By default, ``label_by_rules`` labels those of the sampled documents.
         min_recall: The share of held-back secrets that the threshold must let through.
         sample_documents: About this many documents supply findings and surrounding prose.
@@ -58,7 +58,7 @@ def train_secret_model(
     drawn = uniform("doc_id", "text", seed=seed) * docs.count() < sample_documents
     sample = materialize(docs.where(drawn).select("text").dropna(), "secret-sample")
     labelled = (
-        (label_by_rules(sample) if reviewed is None else reviewed)
+        (label_by_rules(sample) if findings is None else findings)
         .select(*Finding._fields, "is_secret")
         .fillna("", ["before", "after"])
         .dropna()

@@ -87,15 +87,15 @@ def test_rules_label_only_the_evident_findings(numbered):
     assert labels == [("555-0100", False), ("abc12345xyz", True)]
 
 
-def test_reviewed_findings_can_make_the_context_decide(frame, numbered):
+def test_given_findings_can_make_the_context_decide(frame, numbered):
     cues = "pin ", "lot "
     rows = [(cue, f"{n}77qq", "", cue == "pin ") for n in range(1000, 1200) for cue in cues]
-    reviewed = frame("before string, candidate string, after string, is_secret boolean", *rows)
-    model = train_secret_model(numbered(), reviewed, augmented=0)
+    findings = frame("before string, candidate string, after string, is_secret boolean", *rows)
+    model = train_secret_model(numbered(), findings, augmented=0)
     pin, lot = model.probabilities([Finding(cue, "123477qq", "") for cue in cues])
     assert pin > 0.9 and lot < 0.1
     with pytest.raises(SettingsError):
-        train_secret_model(numbered(), reviewed.where("is_secret"), augmented=0)
+        train_secret_model(numbered(), findings.where("is_secret"), augmented=0)
 
 
 def test_the_report_lists_the_spans_of_the_rules_and_leaves_clean_texts_alone(spark, sample_dir):
