@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from millrace.llm.batches import per_text
 from millrace.llm.columns import disclose, enclose, on_all_cores
-from millrace.llm.html_blocks import PAGE, Block, split_blocks
+from millrace.llm.html_blocks import ARTICLE, MAIN, PAGE, Block, split_blocks
 from millrace.llm.stop_words import STOP_WORDS
 
 GOOD, NEARLY_GOOD, SHORT, BAD = "good", "nearly good", "short", "bad"
@@ -33,6 +33,7 @@ class BlockRules(NamedTuple):
     good_stop_density: float = 0.15
     max_link_density: float = 0.33
     max_link_density_in_article: float = 0.7
+    min_article_share: float = 0.1
 
     def classify(self, block: Block, in_article: bool) -> str:
         """The label of a block on its own."""
@@ -65,15 +66,11 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
     blocks = split_blocks(page)
-    zone = max([PAGE, *(b.zone for b in blocks if b.link_density <= rules.max_link_density)])
+    zone = _content_zone(blocks, rules)
     in_article = zone > PAGE
     if in_article:
-        blocks = [block for block in blocks if block.zone == zone]
-    labels = [rules.classify(b, in_article) if b.zone >= zone else BAD for b in blocks]
-    if GOOD not in labels and set(labels) - {BAD}:
-        # A brief page has no block that is long enough, so its longest stands in.
-        ambiguous = (i for i, label in enumerate(labels) if label != BAD)
-        labels[max(ambiguous, key=lambda i: len(blocks[i].text))] = GOOD
+        blocks = [block for block in blocks if block.zone >= zone]
+    labels = _first_pass(blocks, rules, zone)
     places = range(len(blocks))
     before, after = _nearest_decided(labels, places), _nearest_decided(labels, places[::-1])[::-1]
 
@@ -91,6 +88,24 @@ def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
     return "\n".join(blocks[i].text for i in places if is_kept(i))
 
 
+def _content_zone(blocks: Sequence[Block], rules: BlockRules) -> int:
+    """The narrowest marked part with a fair share of the page's text, which a teaser has not."""
+    readable = [block for block in blocks if block.link_density <= rules.max_link_density]
+    size = {z: sum(len(b.text) for b in readable if b.zone >= z) for z in (ARTICLE, MAIN, PAGE)}
+    return next((zone for zone in size if size[zone] > rules.min_article_share * size[PAGE]), PAGE)
+
+
+def _first_pass(blocks: Sequence[Block], rules: BlockRules, zone: int) -> list[str]:
+    """Label each block. If none is good, the page is in an unknown language, or else brief."""
+    for applied in (rules, rules._replace(low_stop_density=0, good_stop_density=0)):
+        labels = [applied.classify(b, zone > PAGE) if b.zone >= zone else BAD for b in blocks]
+        if GOOD in labels:
+            return labels
+    if ambiguous := [i for i, label in enumerate(labels) if label != BAD]:
+        labels[max(ambiguous, key=lambda i: len(blocks[i].text))] = GOOD
+    return labels
+
+
 def _nearest_decided(labels: Sequence[str], order: range) -> list[int | None]:
     """For each block in the given order, the last good or bad one up to it."""
     latest = accumulate([None, *order], lambda last, i: i if labels[i] in (GOOD, BAD) else last)

@@ -51,6 +51,17 @@ def test_a_marked_article_keeps_odd_text_but_not_its_link_lists():
     assert main_text(page).split("\n") == ["Hi", KEYWORDS.strip(), FIRST]
 
 
+def test_a_marked_teaser_does_not_hide_an_unmarked_article():
+    page = f"<div><p>{FIRST}<p>{SECOND}</div>{MENU}<article>Read also this</article>"
+    assert main_text(page).split("\n") == [FIRST, SECOND]
+
+
+def test_a_language_without_stop_words_is_judged_by_length_and_links():
+    paragraph = ("погода хорошая и дети играют в саду " * 8).strip()
+    page = f"<div>Вход</div>{MENU}<div><p>{paragraph}<p>Да.<p>{paragraph}</div>{MENU}"
+    assert main_text(page).split("\n") == [paragraph, "Да.", paragraph]
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
