@@ -78,11 +78,13 @@ def settled(rows: DataFrame, label: str) -> DataFrame:
 
 
 def spread(rows: DataFrame, bytes_per_task: int) -> DataFrame:
-    """Deal out the rows for costly work, unless they are so many that a scan fills all cores."""
-    if rows.isStreaming or _fills_all_cores(rows):
+    """Deal out the rows for costly work, unless their scan gives enough tasks anyway."""
+    if rows.isStreaming:
         return rows
-    tasks = min(cores(rows.sparkSession), estimated_bytes(rows) // bytes_per_task)
-    return rows.repartition(tasks) if tasks > 1 else rows
+    size, most = estimated_bytes(rows), cores(rows.sparkSession)
+    tasks = min(most, size // bytes_per_task)
+    is_spread = size >= most * _FULL_TASK_BYTES or tasks <= _tasks_of_batch(rows)
+    return rows if is_spread else rows.repartition(tasks)
 
 
 def in_even_ranges(rows: DataFrame, order: Sequence[Column | str], ranges: int) -> DataFrame:
@@ -141,6 +143,12 @@ def _fills_all_cores(rows: DataFrame) -> bool:
     return estimated_bytes(rows) >= cores(rows.sparkSession) * _FULL_TASK_BYTES
 
 
+def _tasks_of_batch(rows: DataFrame) -> int:
+    """A stream's batch is cut into tasks before it is handed over. Other rows count as one task."""
+    plan = _optimized(rows)
+    return max(plan.rdd().getNumPartitions(), 1) if plan.nodeName() == "LogicalRDD" else 1
+
+
 def _optimized(rows: DataFrame):
     """PySpark has no public way to a plan's statistics, so this module asks the JVM."""
     return rows._jdf.queryExecution().optimizedPlan()

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from millrace.errors import SettingsError, require_settings
 from millrace.functions.columns import Names, as_names, column, require_keys
 from millrace.operators.enrich import PREFIX
+from millrace.operators.json_lines import PARSED_BYTES_PER_TASK
 from millrace.operators.replica import stamp
 from millrace.sinks.append_table import AppendTable
 from millrace.sinks.base import Sink, Transformed
@@ -40,6 +41,9 @@ from millrace.streaming.runner import logged_errors, start_stream
 
 REPLICATION_TRIGGER = "1 minute"
 
+# A small batch that is scanned on all cores needs no shuffle before it is parsed.
+_PARSE_IN_PLACE = {"min_task_bytes": PARSED_BYTES_PER_TASK}
+
 
 @logged_errors("start the ingestion")
 def start_ingestion(
@@ -80,7 +84,7 @@ def start_ingestion(
         _as_sink(spark, output, output_format, output_options, fields),
         AppendTable(spark, quarantine_path),
     )
-    return start_stream(lines, decoder, checkpoint_path, trigger=trigger)
+    return start_stream(lines, decoder, checkpoint_path, trigger=trigger, **_PARSE_IN_PLACE)
 
 
 @logged_errors("start the enrichment")
@@ -154,7 +158,7 @@ def start_enrichment(
         AppendTable(spark, quarantine_path),
         reserved_prefix=PREFIX,
     )
-    return start_stream(lines, decoder, checkpoint_path, trigger=trigger)
+    return start_stream(lines, decoder, checkpoint_path, trigger=trigger, **_PARSE_IN_PLACE)
 
 
 @logged_errors("start the replication")

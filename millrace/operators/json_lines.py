@@ -1,19 +1,21 @@
 """From raw JSON Lines to typed rows, without losing a line or a value.
 
 A line is parsed once into a map of variants. Columns, faults and rescued fields come from that.
+Expressions are kept once built, because building them takes longer than running a small batch.
 """
 
 from collections.abc import Sequence
+from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from millrace.errors import SchemaError
 from millrace.execution import spread
 from millrace.functions import json_values as values
-from millrace.functions.columns import column
+from millrace.functions.columns import column, quoted
 from millrace.functions.keys import is_blank
 
 LINE = "raw_line"
@@ -23,7 +25,7 @@ MEMBERS = "_members"
 _EXACT = "_exact_members"
 
 # Parsing costs far more per byte than the scan by which Spark sizes its tasks.
-_BYTES_PER_TASK = 256 << 10
+PARSED_BYTES_PER_TASK = 256 << 10
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -36,15 +38,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Of a name repeated in an object the last counts. Spark offers that only as one of the
     ``JSON_SETTINGS``, which every stream of this library has. Without it such a line is malformed.
     """
-    line, is_json = F.col(LINE), F.col("_is_json")
+    has_text, *steps = _parsing()
+    parsed = spread(lines, PARSED_BYTES_PER_TASK).where(has_text)
+    for added in steps:
+        parsed = parsed.select("*", *added)
+    return parsed.drop("_parsed")
+
+
+@cache
+def _parsing() -> tuple[Column, list[Column], list[Column]]:
+    line, is_json = F.col(LINE), values.is_json("_parsed")
     fault = F.when(~is_json, "malformed").when(F.isnull(MEMBERS), "not_object")
     return (
-        spread(lines.where(~is_blank(LINE)), _BYTES_PER_TASK)
-        .withColumns({"_parsed": values.parse_line(line), _EXACT: values.exact_members(line)})
-        .withColumn("_is_json", values.is_json("_parsed"))
-        .withColumn(MEMBERS, F.when(is_json, values.members("_parsed")))
-        .withColumn(FAULT, fault)
-        .drop("_parsed", "_is_json")
+        ~is_blank(LINE),
+        [values.parse_line(line).alias("_parsed"), values.exact_members(line).alias(_EXACT)],
+        [F.when(is_json, values.members("_parsed")).alias(MEMBERS), fault.alias(FAULT)],
     )
 
 
@@ -52,8 +60,7 @@ class FieldReader:
     """Moves the fields of a schema out of the ``_members`` of parsed lines, into columns.
 
     Names match case-sensitively. A value that does not fit a ``strict`` field gives its line the
-    fault 'bad_<field>'. Any other such value reads as null and stays a member. The expressions take
-    longer to build than a small batch to run, so a stream keeps its reader.
+    fault 'bad_<field>'. Any other such value reads as null and stays a member.
     """
 
     def __init__(self, schema: StructType, strict: Sequence[str] = ()):
@@ -83,8 +90,12 @@ class FieldReader:
 
 def rescue_members(parsed: DataFrame) -> DataFrame:
     """Keep the members that got no column in ``_rescued``, as the text of a JSON object."""
-    text = values.exact_text(F.to_json(_EXACT), F.to_json(MEMBERS))
-    return parsed.withColumn(RESCUED, F.when(F.size(MEMBERS) > 0, text)).drop(MEMBERS, _EXACT)
+    return parsed.withColumn(RESCUED, _members_as_text()).drop(MEMBERS, _EXACT)
+
+
+@cache
+def _members_as_text() -> Column:
+    return F.when(F.size(MEMBERS) > 0, values.exact_text(F.to_json(_EXACT), F.to_json(MEMBERS)))
 
 
 def decode_fields(parsed: DataFrame, schema: StructType, strict: Sequence[str] = ()) -> DataFrame:
@@ -125,16 +136,21 @@ def sight_members(
         seen_at: The column whose least value is returned as ``first_seen``.
         only: The names to tell apart, by default all.
     """
-    time = F.unix_micros(column(seen_at)) if seen_at else F.lit(None).cast("bigint")
-    field = F.col("field") if only is None else F.when(F.col("field").isin(*only), F.col("field"))
+    time = f"unix_micros({quoted(seen_at)})" if seen_at else "bigint(NULL)"
+    field = "field" if only is None else F.when(F.col("field").isin(list(only)), F.col("field"))
     sightings = (
-        parsed.select(FAULT, time.alias("time"), F.explode_outer(MEMBERS).alias("field", "value"))
-        .groupBy(F.isnotnull(FAULT), field, values.column_type(F.col("value")))
-        .agg(F.count("*"), F.min("time"))
+        parsed.selectExpr(FAULT, f"{time} AS time", f"explode_outer({MEMBERS}) AS (field, value)")
+        .groupBy(F.expr(f"{FAULT} IS NOT NULL"), field, _kind_of_value())
+        .agg(F.expr("count(*)"), F.expr("min(time)"))
     )
     return [Sighting(*row) for row in sightings.collect()]
 
 
+@cache
+def _kind_of_value() -> Column:
+    return values.column_type(F.col("value"))
+
+
 def list_rescued(rows: DataFrame, *carried: str) -> DataFrame:
     """One row per rescued field of a stored table, with its JSON type and its value."""
     value, kind = F.col("_value"), F.col("json_type")

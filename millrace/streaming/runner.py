@@ -44,6 +44,7 @@ def start_stream(
         state_partitions: How many state stores a new aggregation gets, if not one per shuffle
             partition.
         state_on_disk: Keep a new aggregation's state in RocksDB, as one entry per key needs.
+        min_task_bytes: Cut the files of a small batch into tasks down to this size, not 4 MB.
     """
     query = _start(stream, sink, checkpoint_path, **settings)
     Thread(target=_close_when_ended, args=(query, sink), daemon=True).start()
@@ -116,6 +117,7 @@ def _start(
     output_mode: str = "append",
     state_partitions: int | None = None,
     state_on_disk: bool = False,
+    min_task_bytes: int | None = None,
 ) -> StreamingQuery:
     require_settings(checkpoint_path=checkpoint_path)
     spark = stream.sparkSession
@@ -133,6 +135,8 @@ def _start(
     settings = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
     if state_on_disk:
         settings |= left_unset(spark, DISK_STATE_SETTINGS)
+    if min_task_bytes:
+        settings |= left_unset(spark, {"spark.sql.files.openCostInBytes": min_task_bytes})
     return _launch(spark, writer, checkpoint_path, trigger, settings)
 
 
