@@ -10,9 +10,11 @@ import os
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -37,6 +39,7 @@ CAPACITY = 2048
 _ID = np.dtype("<u4")
 _ENCODED_BYTES_AT_ONCE = 64 << 10
 _WORDS_AT_ONCE = 1 << 18
+_REMEMBERED_BYTES = 32 << 20
 
 
 def cut_pieces(
@@ -55,7 +58,7 @@ def cut_pieces(
     Args:
         tokenizer_path: A JSON file of the ``tokenizers`` library.
         word_by_word: The tokenizer drops white space and never looks across it. Each distinct word
-            of a batch is then encoded once, which gives the same ids several times faster.
+            is then encoded only once, which gives the same ids several times faster.
 
     Returns:
         ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
@@ -66,14 +69,16 @@ def cut_pieces(
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    # A worker unpacks a broadcast once, so the words that it remembers there outlast a task.
+    nothing = {"words": pa.array([], pa.string()), "ids": pa.array([], pa.binary())}
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, SimpleNamespace(**nothing)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for batch in batches:
             for first, texts in slices(batch["text"], LARGE_SLICE_BYTES):
-                for skipped, ids, bounds in _encode(texts, shared.value, word_by_word):
+                for skipped, ids, bounds in _encode(texts, word_by_word, *shared.value):
                     ended = np.insert(ids, bounds[1:], end_id)
                     doc_ids = batch["doc_id"][first + skipped :]
                     yield _cut(doc_ids, ended, np.diff(bounds) + 1, capacity)
@@ -125,20 +130,37 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _encode(
-    texts: pa.Array, tokenizer: Tokenizer, word_by_word: bool
+    texts: pa.Array, word_by_word: bool, tokenizer: Tokenizer, known: SimpleNamespace
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For some texts at a time: the index of the first, the ids of all, and their bounds."""
-    units = Words.of(texts) if word_by_word else Words(texts, np.arange(len(texts) + 1))
-    units, index, bounds = units.distinct()
+    if not word_by_word:
+        yield 0, *unpack(_tokenize(texts, tokenizer), _ID)
+        return
+    words, index, bounds = Words.of(texts).distinct()
+    encoded = _recall_or_tokenize(words, tokenizer, known)
+    for first, last in ranges_of(bounds, _WORDS_AT_ONCE):
+        ids, word_bounds = unpack(encoded.take(index[bounds[first] : bounds[last]]), _ID)
+        yield first, ids, word_bounds[bounds[first : last + 1] - bounds[first]]
+
+
+def _recall_or_tokenize(words: pa.Array, tokenizer: Tokenizer, known: SimpleNamespace) -> pa.Array:
+    """The ids of distinct words. The first words met, which include the common ones, are kept."""
+    places = pc.index_in(words, known.words).fill_null(-1).to_numpy().copy()
+    new = words.filter(places < 0)
+    places[places < 0] = len(known.words) + np.arange(len(new))
+    ids = pa.concat_arrays([known.ids, _tokenize(new, tokenizer)])
+    if known.words.nbytes + known.ids.nbytes < _REMEMBERED_BYTES:
+        known.words, known.ids = pa.concat_arrays([known.words, new]), ids
+    return ids.take(places)
+
+
+def _tokenize(texts: pa.Array, tokenizer: Tokenizer) -> pa.Array:
     parts = [pa.array([], pa.binary())]
-    for _, some in slices(units, _ENCODED_BYTES_AT_ONCE):
+    for _, some in slices(texts, _ENCODED_BYTES_AT_ONCE):
         encodings = tokenizer.encode_batch_fast(some.to_pylist(), add_special_tokens=False)
         ids = [encoding.ids for encoding in encodings]
         parts.append(pack(np.fromiter(chain.from_iterable(ids), _ID), bounds_of([*map(len, ids)])))
-    encoded = pa.concat_arrays(parts)
-    for first, last in ranges_of(bounds, _WORDS_AT_ONCE):
-        ids, unit_bounds = unpack(encoded.take(index[bounds[first] : bounds[last]]), _ID)
-        yield first, ids, unit_bounds[bounds[first : last + 1] - bounds[first]]
+    return pa.concat_arrays(parts)
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:

@@ -16,6 +16,7 @@ from millrace.llm import plans
 from millrace.llm.bin_search import best_fit, improve
 from millrace.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from millrace.llm.tokenizer_files import tokenizer_file
+from millrace.session import scoped_settings
 from tests.llm.texts import ODD_TEXTS, prose
 from tests.support import records, tuples
 
@@ -57,7 +58,9 @@ def test_the_search_saves_bins_where_best_fit_is_weak():
 def test_documents_come_back_from_their_sequences(numbered, name, word_by_word):
     texts = [*ODD_TEXTS, *(prose(n, n) for n in range(40)), "a " * 31, "a " * 32, "x" * 3000]
     pieces = cut_pieces(numbered(*texts), tokenizer_file(name), 0, 32, word_by_word=word_by_word)
-    packed = pack_pieces(pieces, 32, shard_pieces=50)
+    # With small batches, later ones take most of their words from what a worker remembers.
+    with scoped_settings(pieces.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
+        packed = pack_pieces(pieces, 32, shard_pieces=50)
     sequences = dict(tuples(assemble_sequences(packed), "sequence_id", "ids"))
     restored = [b""] * len(texts)
     for row in records(packed):
