@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from millrace.errors import SettingsError
@@ -70,25 +70,31 @@ def remove_repeated_windows(
         rank=F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1)),
         tie=F.xxhash64("text"),
     )
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64("rank", "tie"), n_blocks)).groupBy("block")
+    tasks = min(n_blocks, shuffle_partitions(docs.sparkSession))
+
+    def by(number: str, dealt: DataFrame) -> GroupedData:
+        """Deal groups out in turn. By hash, some tasks would get several and others none."""
+        return dealt.repartitionById(tasks, number).groupBy(number)
+
+    blocks = by("block", rows.withColumn("block", F.pmod(F.hash("rank", "tie"), n_blocks)))
 
     def with_blocks(replies: DataFrame, work: Callable, schema) -> DataFrame:
-        return blocks.cogroup(replies.groupBy("block")).applyInArrow(
+        return blocks.cogroup(by("block", replies)).applyInArrow(
             lambda block, own: work(_Block(block, window, n_blocks), own), schema
         )
 
     sketches = blocks.applyInArrow(
         lambda block: _Block(block, window, n_blocks).sketch(),
-        "shard long, block long, entries binary",
+        "shard int, block int, entries binary",
     )
-    estimates = sketches.groupBy("shard").applyInArrow(
-        _estimate_repeats, "shard long, block long, repeated binary"
+    estimates = by("shard", sketches).applyInArrow(
+        _estimate_repeats, "shard int, block int, repeated binary"
     )
     candidates = with_blocks(
-        estimates, _Block.candidates, "shard long, block long, firsts binary, places binary"
+        estimates, _Block.candidates, "shard int, block int, firsts binary, places binary"
     )
-    later = candidates.groupBy("shard").applyInArrow(_later_places, "block long, places binary")
-    schema = rows.select("row", "text").schema.toNullable()
+    later = by("shard", candidates).applyInArrow(_later_places, "block int, places binary")
+    schema = rows.select("row", "text").schema
     cut = with_blocks(later, _Block.cut, schema.add("n_words", "long").add("n_removed", "long"))
     return disclose(cut, "text", "n_words", "n_removed")
 
@@ -105,8 +111,8 @@ def count_min_estimates(keys: np.ndarray) -> np.ndarray:
 
 def _count_blocks(docs: DataFrame, block_bytes: int) -> int:
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    for_all_tasks = min(2 * shuffle_partitions(docs.sparkSession), total // _MIN_BLOCK_BYTES)
-    return max(math.ceil(total / block_bytes), for_all_tasks)
+    tasks = min(shuffle_partitions(docs.sparkSession), math.ceil(total / _MIN_BLOCK_BYTES))
+    return tasks * math.ceil(total / tasks / block_bytes)
 
 
 class _Block:
@@ -137,11 +143,12 @@ class _Block:
         owners = np.searchsorted(self.words.bounds, found["place"], "right") - 1
         found["rank"], found["tie"] = (self.rows[n].to_numpy()[owners] for n in ("rank", "tie"))
         later = _is_later(found)
-        shards, sizes = np.unique(keys[chosen] >> 32, return_counts=True)
+        shards, sizes = np.unique(keys[chosen[~later]] >> 32, return_counts=True)
+        # The settled repeats travel under the block's own number, away from a hot window's shard.
         return self._to_shards(
-            shards,
-            firsts=_pack_some(found, ~later, bounds_of(sizes)),
-            places=_pack_some(found["place"], later, bounds_of(sizes)),
+            np.append(shards.astype(int), self.rows["block"][0].as_py()),
+            firsts=pack(found[~later], bounds_of(np.append(sizes, 0))),
+            places=pack(found["place"][later], bounds_of(np.append(0 * sizes, later.sum()))),
         )
 
     def cut(self, later: pa.Table) -> pa.Table:
@@ -184,7 +191,7 @@ class _Block:
 
     def _to_shards(self, shards: np.ndarray, **payload: pa.Array) -> pa.Table:
         block = pa.repeat(self.rows["block"][0], len(shards))
-        return pa.table({"shard": shards.astype(np.int64), "block": block, **payload})
+        return pa.table({"shard": shards.astype(np.int32), "block": block, **payload})
 
 
 def _estimate_repeats(sketches: pa.Table) -> pa.Table:
@@ -200,7 +207,8 @@ def _estimate_repeats(sketches: pa.Table) -> pa.Table:
 def _later_places(candidates: pa.Table) -> pa.Table:
     """Group one shard's candidates, and tell each block which of its own are not the first."""
     found, bounds = unpack(candidates["firsts"], _OCCURRENCE)
-    across_blocks = _pack_some(found["place"], _is_later(found), bounds)
+    later = _is_later(found)
+    across_blocks = pack(found["place"][later], bounds_of(later)[bounds])
     within_blocks = candidates["places"].combine_chunks().cast(pa.binary())
     places = pc.binary_join_element_wise(across_blocks, within_blocks, b"")
     return pa.table({"block": candidates["block"], "places": places})
@@ -217,10 +225,6 @@ def _is_later(found: np.ndarray) -> np.ndarray:
     return later
 
 
-def _pack_some(values: np.ndarray, chosen: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return pack(values[chosen], bounds_of(chosen)[bounds])
-
-
 def _bit_places(bounds: np.ndarray, byte_bounds: np.ndarray) -> np.ndarray:
     """Where each entry's bit lies when every run of entries starts on a whole byte."""
     return np.arange(bounds[-1]) + np.repeat((8 * byte_bounds - bounds)[:-1], np.diff(bounds))
