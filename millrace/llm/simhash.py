@@ -96,13 +96,13 @@ def drop_near_copies(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -
 
     It is the one with the smallest ``doc_id``. Null comes last, and a hash of the row breaks ties.
     """
-    doc_id = F.col("doc_id")
-    content = F.xxhash64("text", tie_break(docs)).alias("content")
-    identity = F.struct(doc_id.isNull().alias("unnamed"), doc_id, content)
+    identity = F.concat_ws(":", "doc_id", F.xxhash64("text", tie_break(docs)))
     rows = docs.select("doc_id", "text", identity.alias("identity"))
-    marked = mark_near_copies(rows, shingle, max_distance, keep=["identity"])
-    winners = marked.groupBy("component").agg(F.min("identity").alias("identity"))
-    occurrence = F.row_number().over(Window.partitionBy("identity").orderBy("identity.content"))
+    marked = mark_near_copies(rows, shingle, max_distance, keep=["doc_id", "identity"])
+    rank = F.struct(F.isnull("doc_id"), "doc_id", "identity")
+    winners = marked.groupBy("component").agg(F.min_by("identity", rank).alias("identity"))
+    # The join and the choice among repeated rows share one shuffle of the texts.
+    occurrence = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
     distinct = enclose(docs, identity=identity).withColumn("n", occurrence).where("n = 1")
     return disclose(distinct.join(winners, "identity", "left_semi"))
 

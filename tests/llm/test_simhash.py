@@ -12,6 +12,7 @@ from millrace.llm import plans
 from millrace.llm.components import connected_components
 from millrace.llm.simhash import drop_near_copies, mark_near_copies
 from millrace.llm.vantage_tree import close_pairs
+from millrace.session import scoped_settings
 from tests.llm.texts import DOCUMENT, ODD_TEXTS, lower_ascii, prose, split
 from tests.support import tuples
 
@@ -79,6 +80,16 @@ def test_exactly_one_row_of_a_group_stays(frame):
     assert kept == [(None, None), *sorted([(5, one), (5, other)])]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_dropping_rows_shuffles_the_texts_once(spark, numbered):
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = drop_near_copies(numbered(prose(1), prose(2)))._jdf.queryExecution().executedPlan()
+    above_the_texts = []
+    while plan.children().nonEmpty():
+        above_the_texts.append((plan := plan.children().head()).nodeName())
+    assert above_the_texts.count("Exchange") == 1
+
+
 def test_the_report_equals_a_computation_by_hand(spark, small_dir):
     doc_ids, texts = zip(*tuples(plans.documents(spark, small_dir), "doc_id", "text"))
     prints = [fingerprint_by_hand(text) for text in texts]
