@@ -1,13 +1,15 @@
 """Near-duplicate detection by SimHash fingerprints (Charikar, 2002) and vantage-point trees.
 
 Equal fingerprints are merged first, so any number of copies is one point. The top levels of the
-tree are column expressions that send each point to shards whose boundaries overlap. A task grows
-the rest of the tree over its shard, finds the close pairs exactly, and returns at most one link per
-point. The links of all shards are then joined into components.
+tree are column expressions that send each point to shards whose boundaries overlap, and a shard
+that turns out too large is split again. A task grows the rest of the tree over its shard, finds the
+close pairs exactly, and returns at most one link per point. The links of all shards are then joined
+into components.
 """
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -34,6 +36,9 @@ MAX_DISTANCE = 6
 _SAMPLE_POINTS = 1024
 _MIN_SHARD_POINTS, _MAX_SHARD_POINTS = 2048, 2_000_000
 
+# A shard with over this many times the intended points is split again.
+CROWDED = 4
+
 # With its overlap, one side of a split keeps about this share of the points.
 _SIDE_SHARE = 0.6
 
@@ -78,7 +83,7 @@ def mark_near_copies(
     rows = materialize(rows, "fingerprints")
     points = rows.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("first"))
     points = materialize(points, "points")
-    links = _in_shards(points.select("node"), max_distance, shard_points).groupBy("shard")
+    links = in_shards(points.select("node"), max_distance, shard_points).groupBy("shard")
     links = links.applyInArrow(lambda shard: _link(shard, max_distance), "node long, least long")
 
     members = points.join(connected_components(links), "node", "left").select(
@@ -107,6 +112,27 @@ def drop_near_copies(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -
     return disclose(distinct.join(winners, "identity", "left_semi"))
 
 
+def in_shards(points: DataFrame, reach: int, shard_points: int | None = None) -> DataFrame:
+    """Deal each distinct ``node`` to shards of bounded size, so that every close pair shares one.
+
+    A sample only balances the shards. Their sizes are then checked on all points.
+    """
+    total = points.count()
+    per_task = total // shuffle_partitions(points.sparkSession)
+    shard_points = shard_points or min(max(per_task, _MIN_SHARD_POINTS), _MAX_SHARD_POINTS)
+    depth = max(math.ceil(math.log(shard_points / max(total, 1), _SIDE_SHARE)), 1)
+    sample = points.where(uniform("node") * total < _SAMPLE_POINTS).orderBy(uniform("node"))
+    sample = np.array([node for (node,) in sample.limit(_SAMPLE_POINTS).collect()], np.int64)
+
+    points = points.withColumn("shard", F.lit(0).cast("bigint"))
+    for vantage, radius in top_splits(sample.view(np.uint64), depth, reach):
+        distance = F.bit_count(F.col("node").bitwiseXOR(vantage - (vantage >> 63 << 64)))
+        sides = F.sequence((distance > radius + reach).cast("int"), (distance > radius).cast("int"))
+        points = points.withColumn("side", F.explode(sides))
+        points = points.select("node", (2 * F.col("shard") + F.col("side")).alias("shard"))
+    return _without_crowds(points, reach, shard_points)
+
+
 def _fingerprints(texts: pa.Array, shingle: int) -> np.ndarray:
     words = Words.of(pc.ascii_lower(texts))
     counts = np.maximum(words.counts() - shingle + 1, words.counts() > 0)
@@ -123,26 +149,45 @@ def _fingerprints(texts: pa.Array, shingle: int) -> np.ndarray:
     return fingerprints.view("<i8").ravel()
 
 
-def _in_shards(points: DataFrame, reach: int, shard_points: int | None) -> DataFrame:
-    """Each point once for every ``shard`` it falls into. A sample only balances the shards."""
-    total = points.count()
-    per_task = total // shuffle_partitions(points.sparkSession)
-    shard_points = shard_points or min(max(per_task, _MIN_SHARD_POINTS), _MAX_SHARD_POINTS)
-    depth = max(math.ceil(math.log(shard_points / max(total, 1), _SIDE_SHARE)), 1)
-    sample = points.where(uniform("node") * total < _SAMPLE_POINTS).orderBy(uniform("node"))
-    sample = np.array([node for (node,) in sample.limit(_SAMPLE_POINTS).collect()], np.int64)
+def _without_crowds(shards: DataFrame, reach: int, shard_points: int) -> DataFrame:
+    """Split the shards that a dense cluster overfills, because no vantage point separates it.
 
-    points = points.withColumn("shard", F.lit(0).cast("bigint"))
-    for vantage, radius in top_splits(sample.view(np.uint64), depth, reach):
-        distance = F.bit_count(F.col("node").bitwiseXOR(vantage - (vantage >> 63 << 64)))
-        sides = F.sequence((distance > radius + reach).cast("int"), (distance > radius).cast("int"))
-        points = points.withColumn("side", F.explode(sides))
-        points = points.select("node", (2 * F.col("shard") + F.col("side")).alias("shard"))
-    return points
+    The bits that vary in such a shard are dealt into ``reach + 1`` masks, and a close pair agrees
+    under one of them. Fewer bits vary in each part, so a few passes make all parts small enough.
+    They are then bundled into new shards, with negative numbers.
+    """
+    limit, fitting = max(CROWDED * shard_points, 1 << reach), []
+    while not (crowds := materialize(_crowds(shards, reach, limit), "crowds")).isEmpty():
+        routed = lookup_join(shards, crowds, {"shard": "crowd"})
+        fitting.append(routed.where("crowd IS NULL").select("node", "shard"))
+        masked = routed.select("node", "shard", F.explode("masks").alias("mask"))
+        parts = masked.selectExpr("node", "xxhash64(shard, mask, node & mask) AS shard")
+        shards = materialize(parts, "parts")
+    if not fitting:
+        return shards
+    parts = reduce(DataFrame.unionByName, fitting[1:], shards)
+    bundle = -1 - F.pmod("shard", math.ceil(parts.count() / shard_points))
+    return fitting[0].unionByName(parts.withColumn("shard", bundle))
+
+
+def _crowds(shards: DataFrame, reach: int, limit: int) -> DataFrame:
+    """Each shard of over ``limit`` points as ``crowd``, with the ``masks`` that split it."""
+    bits = F.expr("array_remove(transform(sequence(0, 63), i -> varying & shiftleft(1L, i)), 0L)")
+
+    def mask(turn: Column) -> Column:
+        own = F.filter(bits, lambda _, i: i % (reach + 1) == turn)
+        return F.aggregate(own, F.lit(0).cast("bigint"), lambda some, bit: some.bitwiseOR(bit))
+
+    return (
+        shards.groupBy(F.col("shard").alias("crowd"))
+        .agg(F.count("*").alias("n"), F.expr("bit_or(node) ^ bit_and(node) AS varying"))
+        .where(F.col("n") > limit)
+        .select("crowd", F.transform(F.lit(list(range(reach + 1))), mask).alias("masks"))
+    )
 
 
 def _link(shard: pa.Table, reach: int) -> pa.Table:
-    points = np.sort(shard["node"].to_numpy().view(np.uint64))
+    points = np.unique(shard["node"].to_numpy().view(np.uint64))
     roots = points[least_linked(points, reach)]
     least, node = np.sort(np.array([points, roots]).view(np.int64), axis=0)[:, points != roots]
     return pa.table({"node": node, "least": least})

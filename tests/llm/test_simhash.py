@@ -1,6 +1,7 @@
 """Fingerprints, the search for close pairs, and the groups that they form."""
 
 import random
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from itertools import combinations
 
@@ -10,7 +11,7 @@ import xxhash
 
 from millrace.llm import plans
 from millrace.llm.components import connected_components
-from millrace.llm.simhash import drop_near_copies, mark_near_copies
+from millrace.llm.simhash import CROWDED, drop_near_copies, in_shards, mark_near_copies
 from millrace.llm.vantage_tree import close_pairs
 from millrace.session import scoped_settings
 from tests.llm.texts import DOCUMENT, ODD_TEXTS, lower_ascii, prose, split
@@ -50,6 +51,22 @@ def test_the_tree_finds_exactly_the_close_pairs_even_in_a_dense_cluster(reach):
     assert found == set(map(frozenset, zip(points[left], points[right])))
 
 
+@pytest.mark.parametrize("reach", [1, 2])
+def test_a_dense_cluster_overfills_no_shard_and_loses_no_pair(frame, reach):
+    chance = np.random.default_rng(reach)
+    spread = chance.integers(1 << 64, size=1000, dtype=np.uint64)
+    flips = np.uint64(1) << chance.integers(64, size=(3, 2000), dtype=np.uint64)
+    points = np.unique([*spread, *spread[0] ^ np.bitwise_xor.reduce(flips)])
+    nodes = points.view(np.int64).tolist()
+    dealt = tuples(in_shards(frame("node long", *zip(nodes)), reach, 100), "node", "shard")
+    assert max(Counter(shard for _, shard in dealt).values()) < 2 * CROWDED * 100
+    shards = defaultdict(set)
+    for node, shard in dealt:
+        shards[node].add(shard)
+    pairs = np.argwhere(np.bitwise_count(points[:, None] ^ points) <= reach).tolist()
+    assert all(shards[nodes[a]] & shards[nodes[b]] for a, b in pairs)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_components_of_a_long_chain_and_a_hub(frame):
     chain = random.Random(0).sample(range(30), 30)
@@ -59,7 +76,7 @@ def test_components_of_a_long_chain_and_a_hub(frame):
     assert tuples(found, "node", "least") == wanted
 
 
-@pytest.mark.parametrize("shard_points", [None, 20])
+@pytest.mark.parametrize("shard_points", [None, 20, 1])
 def test_groups_equal_a_comparison_of_all_pairs_for_any_number_of_shards(numbered, shard_points):
     texts = [*ODD_TEXTS, prose(0).upper(), prose(0)]
     for seed in range(1, 9):
