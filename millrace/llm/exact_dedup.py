@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.errors import SettingsError
+from millrace.execution import shuffle_partitions
 from millrace.llm.columns import disclose, enclose, or_empty, tie_break
 from millrace.workspace import materialize
 
@@ -37,7 +38,7 @@ def mark_exact_copies(
     docs: DataFrame,
     *,
     normalise: Normaliser | None = None,
-    heavy_share: float = HEAVY_SHARE,
+    heavy_share: float | None = None,
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Tell for every row which row of the same text stays.
@@ -45,29 +46,36 @@ def mark_exact_copies(
     Args:
         normalise: Applied to the texts before they are compared; by default nothing is.
         heavy_share: The share of the rows from which a text is not shuffled. It changes no result.
+            By default it is a thousandth, or one task's share of a shuffle if that is less.
         keep: The input columns to return, by default all. Without the text, none is shuffled.
 
     Returns:
         Those columns, and in place of any of the same name: ``keep_id``, ``group_size``, ``kept``
         and ``text_sha256``. An empty table stays empty.
     """
-    rows = materialize(_with_digest(docs, normalise, keep), "digests")
+    rows = _with_digest(docs, normalise, keep).withColumn("number", F.monotonically_increasing_id())
+    rows = materialize(rows, "digests")
     rows = rows.join(F.broadcast(heavy_digests(rows, heavy_share)), "text_sha256", "left")
     ranked = _by_digest()
     group = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    shuffled = rows.where(_may_stay()).withColumns(
+    shuffled = rows.where("group_size IS NULL").withColumns(
         {
             "keep_id": F.max("doc_id").over(group),
-            "group_size": F.coalesce("group_size", F.count("*").over(group)),
+            "group_size": F.count("*").over(group),
             "kept": F.row_number().over(ranked) == 1,
         }
     )
-    settled = rows.where(~_may_stay()).withColumn("kept", F.lit(False))
+    # Any number of rows may share the winning id, so each heavy digest names one by its number.
+    heavy = rows.where("group_size IS NOT NULL")
+    winner = F.min_by("number", F.struct("tie", "number")).alias("winner")
+    winners = heavy.where(_may_stay()).groupBy("text_sha256").agg(winner)
+    settled = heavy.join(F.broadcast(winners), "text_sha256")
+    settled = settled.withColumn("kept", F.expr("number = winner")).drop("winner")
     return disclose(shuffled.unionByName(settled), "keep_id", "group_size", "kept", "text_sha256")
 
 
 def drop_exact_copies(
-    docs: DataFrame, *, normalise: Normaliser | None = None, heavy_share: float = HEAVY_SHARE
+    docs: DataFrame, *, normalise: Normaliser | None = None, heavy_share: float | None = None
 ) -> DataFrame:
     """The rows that ``mark_exact_copies`` keeps, with their own columns unchanged."""
     rows = _with_digest(docs, normalise, None)
@@ -77,13 +85,16 @@ def drop_exact_copies(
     return disclose(ranked.where("rank = 1"))
 
 
-def heavy_digests(digests: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataFrame:
+def heavy_digests(digests: DataFrame, heavy_share: float | None = None) -> DataFrame:
     """The repeated ``text_sha256`` values with that share of the rows: 1 / share of them at most.
 
     Spark's ``approx_top_k`` is the mergeable Misra-Gries summary of Anderson et al. (2017). Its
     candidates come with their exact ``group_size`` and ``keep_id``. A digest that it missed would
     only be shuffled like any other.
     """
+    if heavy_share is None:
+        one_task = 1 / shuffle_partitions(digests.sparkSession)
+        heavy_share = max(min(HEAVY_SHARE, one_task), MIN_HEAVY_SHARE)
     if not MIN_HEAVY_SHARE <= heavy_share <= 1:
         raise SettingsError(f"heavy_share must lie between {MIN_HEAVY_SHARE} and 1")
     counters = F.lit(max(math.ceil(_COUNTERS_PER_HEAVY_DIGEST / heavy_share / _SUMMARIES), 16))

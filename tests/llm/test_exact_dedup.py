@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from millrace import SettingsError
 from millrace.llm import plans, plans_sql
 from millrace.llm.exact_dedup import drop_exact_copies, heavy_digests, mark_exact_copies
+from millrace.session import scoped_settings
 from tests.llm.texts import DOCUMENT
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.support import assert_same_rows, largest_task_share, run_sql, tuples
 
 MARKS = "doc_id", "keep_id", "group_size", "kept"
 
@@ -41,6 +42,22 @@ def test_heavy_hitters_are_found_among_far_more_digests_than_counters(spark):
         heavy_digests(digests, 0)
 
 
+def test_a_wider_shuffle_makes_smaller_groups_heavy(spark):
+    digests = spark.range(10_000).selectExpr("id doc_id", "string(greatest(id, 5)) text_sha256")
+    assert tuples(heavy_digests(digests)) == []
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": 2000}):
+        assert tuples(heavy_digests(digests)) == [("5", 5, 6)]
+
+
+def test_copies_that_share_their_id_do_not_meet_in_one_task(spark):
+    doc_id = "if(id % 2 = 0, NULL, id)"
+    docs = spark.range(16_000, numPartitions=8).selectExpr(f"{doc_id} doc_id", "'' || doc_id text")
+    with scoped_settings(spark, {"spark.sql.files.minPartitionNum": 8}):
+        copies = mark_exact_copies(docs).where("doc_id IS NULL")
+        assert largest_task_share(copies) < 0.3
+    assert tuples(copies.groupBy(*MARKS).count(), "kept", "count") == [(False, 7999), (True, 1)]
+
+
 def test_texts_can_be_normalised_first(numbered):
     kept = drop_exact_copies(numbered("Same", "SAME", "other"), normalise=F.lower)
     assert tuples(kept) == [(1, "SAME"), (2, "other")]
