@@ -29,9 +29,9 @@ from millrace.llm.batches import (
     slices,
     unpack,
 )
-from millrace.llm.columns import on_all_cores
 from millrace.llm.bin_search import best_fit, improve
-from millrace.llm.columns import disclose, enclose, or_empty, tie_break
+from millrace.llm.columns import disclose, enclose, on_all_cores, or_empty, tie_break
+from millrace.operators.skew import lookup_join
 from millrace.workspace import materialize
 
 CAPACITY = 2048
@@ -41,6 +41,9 @@ _ENCODED_BYTES_AT_ONCE = 64 << 10
 _WORDS_AT_ONCE = 1 << 18
 _REMEMBERED_BYTES = 32 << 20
 
+# Identical rows that would fill over this share of a shard are dealt out one by one.
+_CROWDED_SHARE = 0.1
+
 
 def cut_pieces(
     docs: DataFrame,
@@ -94,9 +97,9 @@ def pack_pieces(
     """Place every row in a sequence, so that few sequences hold all their ``length``.
 
     Rows are dealt by hash into shards, each a sample of all lengths, and each shard is packed by
-    best fit and then improved by swaps. Repeated rows are placed each on its own, ties are settled
-    by that hash, and an empty table stays empty. A length that is null or not from 1 to
-    ``capacity`` is refused.
+    best fit and then improved by swaps. Repeated rows are placed each on its own, over all shards
+    if they are many. Ties are settled by the hash, and an empty table stays empty. A length that is
+    null or not from 1 to ``capacity`` is refused.
 
     Args:
         shard_pieces: The rows that a task packs at once. Each shard may leave one more sequence
@@ -106,12 +109,18 @@ def pack_pieces(
         The input columns, and in place of any of the same name: ``sequence_id`` and the ``offset``
         in that sequence, gapless from 0.
     """
-    draw = F.xxhash64(tie_break(pieces.drop("ids")))
-    rows = materialize(enclose(pieces, length=F.col("length").cast("bigint"), draw=draw), "pieces")
+    rows = enclose(
+        pieces,
+        length=F.col("length").cast("bigint"),
+        draw=F.xxhash64(tie_break(pieces.drop("ids"))),
+        number=F.monotonically_increasing_id(),
+    )
+    rows = materialize(rows, "pieces")
     fits = F.col("length").between(1, capacity)
     total, fitting = rows.agg(F.count("*"), F.count_if(fits)).first()
     if fitting < total:
         raise SettingsError(f"{total - fitting} pieces have no length from 1 to {capacity}")
+    rows = _tell_apart(rows, max(_CROWDED_SHARE * shard_pieces, 1))
     shards = rows.withColumn("shard", F.pmod("draw", max(math.ceil(total / shard_pieces), 1)))
     schema = rows.select("row").schema.add("sequence_id", "long").add("offset", "long")
     packed = shards.groupBy("shard").applyInArrow(lambda shard: _pack(shard, capacity), schema)
@@ -179,6 +188,13 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -
     )
 
 
+def _tell_apart(rows: DataFrame, limit: float) -> DataFrame:
+    """Where over ``limit`` rows have the same ``draw``, give each its own by its ``number``."""
+    crowds = rows.groupBy(F.col("draw").alias("crowd")).count().where(F.col("count") > limit)
+    routed = lookup_join(rows, materialize(crowds.select("crowd"), "crowds"), {"draw": "crowd"})
+    return routed.selectExpr("row", "length", "nvl2(crowd, xxhash64(draw, number), draw) AS draw")
+
+
 def _pack(shard: pa.Table, capacity: int) -> pa.Table:
     lengths = shard["length"].to_pylist()
     waiting = defaultdict(list)

@@ -72,6 +72,13 @@ def test_documents_come_back_from_their_sequences(numbered, name, word_by_word):
     assert max(map(len, sequences.values())) == 4 * 32
 
 
+def test_many_identical_rows_are_spread_over_the_shards(spark):
+    pieces = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id) doc_id", "1 + doc_id % 9 length")
+    packed = tuples(pack_pieces(pieces, 10, shard_pieces=100), "sequence_id", "offset")
+    assert len(set(packed)) == 3000
+    assert max(Counter(sequence_id >> 32 for sequence_id, _ in packed).values()) < 150
+
+
 @pytest.mark.parametrize("length", [None, 0, 11])
 def test_a_piece_that_cannot_fit_is_refused(frame, length):
     with pytest.raises(SettingsError):
