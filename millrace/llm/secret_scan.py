@@ -19,6 +19,7 @@ MODEL_KIND = "model"
 
 _CANDIDATES_AT_ONCE = 4096
 _SNIPPETS, _SNIPPET_CHARS = 2000, 80
+_THRESHOLD_STEPS = 10_000
 
 # Longer candidates are scanned whole, but left out of the training sample to bound its size.
 _MAX_TRAINING_CHARS = 256
@@ -45,30 +46,55 @@ def train_secret_model(
     augmented: int = 6000,
     seed: int = 0,
 ) -> SecretModel:
-    """Train and calibrate the network on a bounded sample of labelled findings.
+    """Train the network on a bounded sample of labelled findings, and set its threshold on all.
 
     Args:
         findings: Findings that people have labelled: ``before``, ``candidate``, ``after`` and
-            ``is_secret``. By default, ``label_by_rules`` labels those of the sampled documents.
-        min_recall: The share of held-back secrets that the threshold must let through.
-        sample_documents: About this many documents supply findings and surrounding prose.
-        max_findings: At most this many distinct labelled findings are used.
+            ``is_secret``. By default, ``label_by_rules`` labels those of all the documents.
+        min_recall: The share that the threshold must let through, both of the secrets held back
+            from training and of all distinct labelled secrets.
+        sample_documents: About this many documents supply the prose around the random variants.
+        max_findings: At most this many distinct labelled findings are trained and calibrated on.
         augmented: The number of random variants added, which alone suffice for an empty table.
     """
-    drawn = uniform("doc_id", "text", seed=seed) * docs.count() < sample_documents
-    sample = materialize(docs.where(drawn).select("text").dropna(), "secret-sample")
     labelled = (
-        (label_by_rules(sample) if findings is None else findings)
+        (label_by_rules(on_all_cores(docs)) if findings is None else findings)
         .select(*Finding._fields, "is_secret")
         .fillna("", ["before", "after"])
         .dropna()
-        .where(F.length(F.concat(*Finding._fields)) <= _MAX_TRAINING_CHARS)
+        .distinct()
     )
+    labelled = materialize(labelled, "findings")
+    short = labelled.where(F.length(F.concat(*Finding._fields)) <= _MAX_TRAINING_CHARS)
+    drawn = uniform("doc_id", "text", seed=seed) * docs.count() < sample_documents
     middle = F.substr("text", (F.length("text") / 2).cast("int"), F.lit(_SNIPPET_CHARS))
-    prose = [row.snippet for row in _at_most(sample.select(middle.alias("snippet")), _SNIPPETS)]
-    examples = [(Finding(*row[:3]), row.is_secret) for row in _at_most(labelled, max_findings)]
-    examples += variants(prose, augmented, seed)
-    return fit_secret_model([e[0] for e in examples], [e[1] for e in examples], min_recall, seed)
+    snippets = docs.where(drawn).select(middle.alias("snippet")).dropna().distinct()
+    examples = [(Finding(*row[:3]), row.is_secret) for row in _at_most(short, max_findings)]
+    examples += variants([row.snippet for row in _at_most(snippets, _SNIPPETS)], augmented, seed)
+    model = fit_secret_model([e[0] for e in examples], [e[1] for e in examples], min_recall, seed)
+    on_all = recall_threshold(labelled.where("is_secret"), model, min_recall)
+    return model._replace(threshold=min(model.threshold, on_all))
+
+
+def recall_threshold(secrets: DataFrame, model: SecretModel, min_recall: float) -> float:
+    """The highest probability, to four decimals, that ``min_recall`` of all the findings reach.
+
+    They are scored where they lie, and only a histogram is collected. Without any it is 1.
+    """
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        findings = (Finding(**row) for batch in batches for row in batch.to_pylist())
+        while some := list(islice(findings, _CANDIDATES_AT_ONCE)):
+            yield pa.record_batch({"probability": model.probabilities(some)})
+
+    scored = secrets.select(*Finding._fields).mapInArrow(score, "probability double")
+    histogram = scored.groupBy(F.floor(F.col("probability") * _THRESHOLD_STEPS)).count().collect()
+    wanted = min_recall * sum(n for _, n in histogram)
+    for step, n in sorted(histogram, reverse=True):
+        wanted -= n
+        if wanted <= 0:
+            return step / _THRESHOLD_STEPS
+    return 1.0
 
 
 def label_by_rules(docs: DataFrame) -> DataFrame:
@@ -111,8 +137,8 @@ def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
 
 
 def _at_most(rows: DataFrame, count: int) -> list[Row]:
-    """So many distinct rows, chosen by hash."""
-    return rows.distinct().orderBy(uniform(*rows.columns)).limit(count).collect()
+    """So many of the rows, chosen by hash."""
+    return rows.orderBy(uniform(*rows.columns)).limit(count).collect()
 
 
 def _model_spans(

@@ -98,6 +98,15 @@ def test_given_findings_can_make_the_context_decide(frame, numbered):
         train_secret_model(numbered(), findings.where("is_secret"), augmented=0)
 
 
+def test_the_recall_holds_on_all_labelled_secrets_and_not_only_on_the_sample(frame, numbered):
+    secrets = [Finding("door code ", f"{n}-{n + 4000}", "") for n in range(100, 600)]
+    schema = "before string, candidate string, after string, is_secret boolean"
+    findings = frame(schema, *((*secret, True) for secret in secrets))
+    model = train_secret_model(numbered(), findings, min_recall=0.9, max_findings=1)
+    assert (model.probabilities(secrets) >= model.threshold).mean() >= 0.9
+    assert (model.probabilities(secrets) >= model.threshold + 1e-4).mean() < 0.9
+
+
 def test_the_report_lists_the_spans_of_the_rules_and_leaves_clean_texts_alone(spark, sample_dir):
     texts = dict(tuples(plans.documents(spark, sample_dir), "doc_id", "text"))
     for row in records(plans.document_secrets(spark, sample_dir)):
