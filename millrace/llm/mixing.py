@@ -1,45 +1,40 @@
 """Sampling a corpus to target token shares in several dimensions at once, in SQL functions alone.
 
 Weighting sources, languages and topics one by one misses the targets, because they are correlated.
-Iterative proportional fitting (Deming and Stephan, 1940) rakes one factor per value until all
-marginals agree. The product of a document's factors, capped at 1, is its probability of being
-sampled. The cap is applied during the fit, so the probabilities are calibrated as they are used.
+Iterative proportional fitting rakes the token totals until all marginals agree, which gives each
+document its probability of being sampled.
 """
 
-import logging
 import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.errors import SettingsError
 from millrace.functions.columns import column
 from millrace.llm.columns import disclose, enclose, or_empty, uniform, words
+from millrace.llm.raking import Weights, rake, rake_table
+from millrace.operators.skew import lookup_join
 from millrace.workspace import materialize
 
-log = logging.getLogger(__name__)
+# Up to this many values per column and combinations of them are collected. More stay in a table.
+LISTED_VALUES, LISTED_CELLS = 1000, 100_000
 
-# The fit holds one token total per combination of targeted values, and refuses more than this many.
-MAX_CELLS = 1_000_000
-
-_MAX_SWEEPS, _TOLERANCE, _MAX_FACTOR = 1000, 1e-9, 1e30
+# A weight too small to matter keeps the values that have no tokens from being excluded.
+_NEGLIGIBLE = 1e-9
 
 
 class Tempered(NamedTuple):
     """Weights equal to each value's tokens to a power: 1 keeps the mix, and 0 makes it even.
 
-    The ``largest`` values get a weight each. All others and null share one.
+    Every value gets its own weight, however many there are, and so does null. If ``largest`` is
+    given, only so many do, and all others share one with null.
     """
 
     power: float
-    largest: int = 1000
-
-
-# Weights by value, at any scale. The key None stands for null and all values that are not listed.
-Weights = Mapping[str | None, float]
+    largest: int | None = None
 
 
 def keyword_topic(text: Column | str, keywords: Mapping[str, str], default: str) -> Column:
@@ -67,6 +62,7 @@ def mix_documents(
     *,
     tokens: Column | None = None,
     seed: int = 0,
+    listed_cells: int = LISTED_CELLS,
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Choose documents so that their tokens are expected to follow the targets.
@@ -81,6 +77,8 @@ def mix_documents(
         targets: For each column to balance, the weights of its values, compared as text.
         keep_share: The share of all tokens to sample.
         tokens: A document's number of tokens, by default its words. Null counts as none.
+        listed_cells: The token totals of up to this many combinations of values are collected for
+            the fit. More are fitted as a table, which takes longer and gives the same shares.
         keep: The input columns to return, by default all.
 
     Returns:
@@ -99,111 +97,64 @@ def mix_documents(
         **{axis: column(name).cast("string") for axis, name in axes.items()},
     )
     rows = materialize(rows, "mixture")
-    weights = {axis: _weights(rows, axis, targets[name]) for axis, name in axes.items()}
-    factors = rake(_cells(rows, weights), dict(zip(targets, weights.values())), keep_share)
-    product = math.prod(_looked_up(axis, factors[name]) for axis, name in axes.items())
-    rows = rows.withColumn("probability", F.least(product, F.lit(1.0)))
+    rows = _with_probability(rows, axes, targets, keep_share, listed_cells)
     rows = rows.withColumn("sampled", F.col("draw") < F.col("probability"))
     return disclose(rows, "n_tokens", "probability", "sampled")
 
 
-def rake(
-    cells: Sequence[tuple], targets: Mapping[str, Weights], keep_share: float
-) -> dict[str, Weights]:
-    """For each target, the factors of its values.
-
-    Args:
-        cells: A value for each of the targets, followed by the tokens of that combination.
-    """
-    tokens = np.array([cell[-1] for cell in cells], float)
-    margins = [
-        _Margin(weights, [cell[i] for cell in cells]) for i, weights in enumerate(targets.values())
-    ]
-
-    def expected() -> np.ndarray:
-        return tokens * np.minimum(math.prod(m.factors[m.of_cell] for m in margins), 1)
-
-    allowed = expected()
-    budget = min(keep_share * tokens.sum(), allowed.sum())
-    goals = [margin.within_supply(allowed, budget) for margin in margins]
-    for _ in range(_MAX_SWEEPS):
-        before = expected()
-        for margin, goal in zip(margins, goals):
-            margin.scale_to(goal, expected())
-        # Targets that contradict each other would drive their factors apart for ever.
-        diverges = max(margin.factors.max() for margin in margins) > _MAX_FACTOR
-        if diverges or np.abs(expected() - before).sum() <= _TOLERANCE * budget:
-            break
-    for name, margin in zip(targets, margins):
-        gap = np.abs(margin.totals(expected()) - margin.shares * budget).max()
-        if gap > 0.001 * budget:
-            log.warning("A share of %s misses its target by %.1f%%", name, 100 * gap / budget)
-    return {name: dict(zip(m.values, m.factors.tolist())) for name, m in zip(targets, margins)}
-
-
-class _Margin:
-    """One dimension of the table of cells: its values with their target shares and factors."""
-
-    def __init__(self, weights: Weights, cell_values: Sequence[str | None]):
-        weights = {None: 0.0, **weights}
-        self.values = list(weights)
-        self.shares = np.array(list(weights.values()), float) / sum(weights.values())
-        self.factors = (self.shares > 0).astype(float)
-        index = {value: i for i, value in enumerate(self.values)}
-        self.of_cell = np.array([index[value] for value in cell_values], int)
-
-    def totals(self, tokens: np.ndarray) -> np.ndarray:
-        return np.bincount(self.of_cell, tokens, len(self.values)).astype(float)
-
-    def within_supply(self, tokens: np.ndarray, budget: float) -> np.ndarray:
-        """Share the budget out, passing on to the others what a value cannot supply."""
-        supply, goal = self.totals(tokens), np.zeros(len(self.values))
-        open_values = self.shares > 0
-        while open_values.any():
-            left, shares = budget - goal[~open_values].sum(), self.shares[open_values]
-            goal[open_values] = left * shares / shares.sum()
-            short = goal > supply
-            if not short.any():
-                break
-            goal[short], open_values = supply[short], open_values & ~short
-        return goal
-
-    def scale_to(self, goal: np.ndarray, tokens: np.ndarray) -> None:
-        """One raking step."""
-        totals = self.totals(tokens)
-        present = totals > 0
-        self.factors[present] *= goal[present] / totals[present]
-
-
-def _weights(rows: DataFrame, axis: str, target: Weights | Tempered) -> Weights:
+def _with_probability(
+    rows: DataFrame,
+    axes: Mapping[str, str],
+    targets: Mapping[str, Weights | Tempered],
+    keep_share: float,
+    listed_cells: int,
+) -> DataFrame:
+    """Fit and add ``probability``: as an expression if the cells are few, or else by a join."""
+    weights = {axis: _weights(rows, axis, targets[name]) for axis, name in axes.items()}
+    rows = rows.withColumns({axis: _pooled(axis, own) for axis, own in weights.items() if own})
+    cells = rows.groupBy(*axes).agg(F.sum("n_tokens").alias("tokens"))
+    if all(weights.values()) and len(listed := cells.take(listed_cells + 1)) <= listed_cells:
+        by_name = dict(zip(targets, weights.values()))
+        factors = rake(sorted(map(tuple, listed), key=repr), by_name, keep_share)
+        product = math.prod(_looked_up(axis, factors[name]) for axis, name in axes.items())
+        return rows.withColumn("probability", F.least(product, F.lit(1.0)))
+
+    def weight(axis: str) -> Column:
+        if weights[axis]:
+            return _looked_up("value", {None: 0.0, **weights[axis]}).cast("double")
+        tempered = F.pow("tokens", F.lit(targets[axes[axis]].power))
+        return F.when(F.col("tokens") > 0, tempered).otherwise(_NEGLIGIBLE)
+
+    fitted = rake_table(cells, {name: weight(axis) for axis, name in axes.items()}, keep_share)
+    on = {axis: f"cell_{axis}" for axis in axes}
+    return lookup_join(rows, fitted.withColumnsRenamed(on), on, null_safe=True)
+
+
+def _weights(rows: DataFrame, axis: str, target: Weights | Tempered) -> Weights | None:
+    """The weights of a column's values, or None if they are too many to list."""
     if not isinstance(target, Tempered):
         if not sum(target.values()) > 0 or min(target.values()) < 0:
             raise SettingsError(f"Weights must not be negative, nor all zero: {target}")
         return {None if value is None else str(value): weight for value, weight in target.items()}
+    most = LISTED_VALUES if target.largest is None else target.largest
     largest = (
         rows.rollup(axis)
         .agg(F.sum("n_tokens").alias("tokens"), F.grouping(axis).alias("is_total"))
         .where(F.col(axis).isNotNull() | (F.col("is_total") == 1))
         .orderBy(F.desc("tokens"), axis)
-        .limit(target.largest + 1)
+        .take(most + 2)
     )
-    tokens = {value: n for value, n, _ in largest.collect()}
+    if target.largest is None and len(largest) > most + 1:
+        return None
+    tokens = {value: n for value, n, _ in largest[: most + 1]}
     total = tokens.pop(None, 0)
     tokens[None] = total - sum(tokens.values())
     weights = {value: n**target.power for value, n in tokens.items() if n}
-    # A weight too small to matter keeps the values that have no tokens from being excluded.
-    return dict.fromkeys(tokens, _TOLERANCE * min(weights.values(), default=1)) | weights
-
-
-def _cells(rows: DataFrame, weights: Mapping[str, Weights]) -> list[tuple]:
-    pooled = [
-        F.when(F.col(axis).isin([value for value in own if value is not None]), F.col(axis))
-        for axis, own in weights.items()
-    ]
-    cells = rows.groupBy(*pooled).agg(F.sum("n_tokens")).limit(MAX_CELLS + 1).collect()
-    if len(cells) > MAX_CELLS:
-        raise SettingsError(f"The targets tell apart over {MAX_CELLS} combinations of values")
-    return sorted(map(tuple, cells), key=repr)
+    return dict.fromkeys(tokens, _NEGLIGIBLE * min(weights.values(), default=1)) | weights
+
+
+def _pooled(axis: str, weights: Weights) -> Column:
+    return F.when(F.col(axis).isin([value for value in weights if value is not None]), F.col(axis))
 
 
 def _looked_up(axis: str, factors: Weights) -> Column:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from millrace import SettingsError
 from millrace.llm import plans
-from millrace.llm.mixing import Tempered, keyword_topic, mix_documents, rake
+from millrace.llm.mixing import LISTED_VALUES, Tempered, keyword_topic, mix_documents
+from millrace.llm.raking import rake
 from tests.support import assert_same_rows, tuples
 
 EVEN = {"source": {"web": 1, "books": 1}, "lang": {"en": 1, "de": 1}}
@@ -57,6 +58,32 @@ def test_tempering_evens_out_the_largest_values_and_pools_the_rest(correlated):
     assert expected == pytest.approx({"web": 3000, "books": 2250, None: 750})
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_each_of_very_many_sources_gets_its_own_share(correlated):
+    host = f"if(doc_id % 3 = 0, NULL, pmod(hash(doc_id), {3 * LISTED_VALUES}))"
+    docs = correlated.withColumn("source", F.expr(host))
+    mixed = mix_documents(docs, {"source": Tempered(0.5)}, 0.1)
+    before = token_totals(mixed, "source", "1")
+    scale = 0.1 * sum(before.values()) / sum(n**0.5 for n in before.values())
+    wanted = {source: scale * n**0.5 for source, n in before.items()}
+    assert token_totals(mixed, "source", "probability") == pytest.approx(wanted)
+    assert mixed.count() == docs.count()
+
+
+def test_a_table_of_cells_is_fitted_like_a_list(correlated, caplog):
+    docs = correlated.withColumn("source", F.expr("if(doc_id % 50 = 0, 'news', source)"))
+    targets = {"source": {"web": 2, "books": 2, "news": 1}, "lang": Tempered(0.9)}
+
+    def probabilities(**options) -> dict:
+        caplog.clear()
+        mixed = mix_documents(docs, targets, 0.3, **options)
+        assert "A share of source misses its target" in caplog.text
+        cells = tuples(mixed.select("source", "lang", "probability").distinct())
+        return {(source, lang): probability for source, lang, probability in cells}
+
+    assert probabilities(listed_cells=0) == pytest.approx(probabilities(), abs=1e-5)
+
+
 def test_targets_that_contradict_each_other_are_logged(caplog):
     cells = [("web", "en", 100), ("books", "de", 100)]
     factors = rake(cells, EVEN | {"lang": {"en": 9, "de": 1}}, 0.2)
