@@ -5,10 +5,13 @@ session, the documents that the stage before kept, and the folder of the input t
 """
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.errors import SettingsError
+from millrace.files import Folder
 from millrace.llm import plans
 from millrace.llm.columns import disclose, enclose
 from millrace.llm.exact_dedup import drop_exact_copies
@@ -17,6 +20,8 @@ from millrace.llm.simhash import drop_near_copies
 from millrace.session import build_session
 from millrace.workspace import new_workspace, temporary_tables
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, which include null and empty ones."""
@@ -61,11 +66,32 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     All but the last return whole input rows, whatever extra columns they have. Texts of any length
     are processed whole, and an empty table passes through every stage.
     """
-    docs, workspace = plans.documents(spark, sf_dir), new_workspace(spark, "corpus")
-    for name, stage in STAGES:
-        with temporary_tables():
-            stage(spark, docs, sf_dir).write.parquet(f"{workspace}/{name}")
-        docs = spark.read.parquet(f"{workspace}/{name}")
+    return run_stages(spark, sf_dir, STAGES)
+
+
+def run_stages(
+    spark: SparkSession, data_dir: str, stages: Sequence[Stage], work_dir: str | None = None
+) -> DataFrame:
+    """Apply some stages in turn. Each result is written, noted as complete, and read again.
+
+    Args:
+        work_dir: Where the results go, by default a new folder in the shared one. A run that is
+            given the folder of an interrupted one goes on after its last complete stage. That is
+            refused if the stage read another table, but changes inside a table go unnoticed.
+    """
+    folder = Folder(spark, work_dir or new_workspace(spark, "corpus"))
+    docs, source = plans.documents(spark, data_dir), str(data_dir).rstrip("/")
+    for name, stage in stages:
+        receipt = f"{name}.json"
+        if not folder.exists(receipt):
+            table = folder.reserve(f"{name}-")
+            with temporary_tables():
+                stage(spark, docs, data_dir).write.parquet(folder / table)
+            folder.write_json(receipt, {"source": source, "table": table})
+        done = folder.read_json(receipt)
+        if done["source"] != source:
+            raise SettingsError(f"{folder / receipt} is about {done['source']}, not {source}")
+        docs, source = spark.read.parquet(folder / done["table"]), done["table"]
     return docs
 
 
@@ -73,8 +99,14 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the layout of the sequences")
+    parser.add_argument("--token-ids", action="store_true", help="write the sequences themselves")
+    parser.add_argument("--work-dir", help="keep the stages' results here, and resume from them")
     options = parser.parse_args()
-    run(build_session("corpus-pipeline"), options.data_dir).write.parquet(options.output)
+    spark = build_session("corpus-pipeline")
+    kept = run_stages(spark, options.data_dir, STAGES[:-1], options.work_dir)
+    packing = plans.training_sequences if options.token_ids else plans.sequence_layout
+    with temporary_tables():
+        packing(kept).write.parquet(options.output)
 
 
 if __name__ == "__main__":

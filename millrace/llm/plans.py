@@ -16,7 +16,7 @@ from millrace.llm.language_model import score_likelihood, train_language_model
 from millrace.llm.lattice import Vocabulary
 from millrace.llm.main_text import extract_main_text
 from millrace.llm.mixing import Tempered, keyword_topic, mix_documents
-from millrace.llm.packing import cut_pieces, pack_pieces
+from millrace.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from millrace.llm.quality import score_quality
 from millrace.llm.secret_patterns import RULES
 from millrace.llm.secret_scan import MODEL_KIND, scan_secrets, train_secret_model
@@ -141,8 +141,17 @@ def mixture(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def sequence_layout(docs: DataFrame) -> DataFrame:
     """Tokenize and pack the documents, with a checksum in place of each piece's ids."""
-    pieces = cut_pieces(docs, tokenizer_file(TOKENIZER), END_ID, SEQUENCE_TOKENS, word_by_word=True)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    pieces = _pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(pieces, SEQUENCE_TOKENS)
+
+
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """Tokenize and pack the documents into one row per sequence, with its token ids."""
+    return assemble_sequences(pack_pieces(_pieces(docs), SEQUENCE_TOKENS))
+
+
+def _pieces(docs: DataFrame) -> DataFrame:
+    return cut_pieces(docs, tokenizer_file(TOKENIZER), END_ID, SEQUENCE_TOKENS, word_by_word=True)
 
 
 def _held_out(folds: int) -> Column:

@@ -1,6 +1,9 @@
 """The five stages together. The junk is made up for the test."""
 
+import pytest
+
 import corpus_pipeline
+from millrace import SettingsError
 from millrace.workspace import materialize
 from tests.llm.texts import prose, split
 from tests.support import assert_same_rows, tuples
@@ -21,3 +24,24 @@ def test_each_stage_removes_its_own_kind_and_the_rest_is_packed(spark, frame, pa
     assert left[:3] == [{*clean, *exact, *near}, {*clean, *near}, {*clean}]
     assert left[4] == left[3] < left[2] and 35 < len(left[3]) < 65
     assert_same_rows(corpus_pipeline.run(spark, path("")), docs)
+
+
+def test_an_interrupted_run_goes_on_after_its_last_complete_stage(spark, numbered, path):
+    for name in "corpus", "other":
+        numbered("a", "b", "c").write.parquet(path(f"{name}/documents.parquet"))
+
+    def without(text: str):
+        return lambda spark, docs, data_dir: docs.where(docs.text != text)
+
+    def fail(spark, docs, data_dir):
+        raise InterruptedError
+
+    def run(data: str, first, second):
+        stages = [("first", first), ("second", second)]
+        return corpus_pipeline.run_stages(spark, path(data), stages, path("work"))
+
+    with pytest.raises(InterruptedError):
+        run("corpus", without("a"), fail)
+    assert tuples(run("corpus", fail, without("b"))) == [(2, "c")]
+    with pytest.raises(SettingsError):
+        run("other", fail, fail)
