@@ -1,7 +1,7 @@
 """A dimension that is too large to broadcast, laid out to be cached and joined to many times."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from millrace.execution import hot_key_slices, scatters_thinly, shuffle_partitions
 from millrace.functions.columns import columns, quoted
 from millrace.operators.enrich import PREFIX, check_join_keys, dimension_names
-from millrace.operators.skew import lookup_join, with_copies, with_salt
+from millrace.operators.skew import RecentHotKeys, lookup_join, with_copies, with_salt
 
 _SALT = "_held_salt"
 _COPY = "_held_copy"
@@ -24,11 +24,13 @@ class ArrangedDimension:
             of every row, but a packed row is decoded only where it matches.
         salted: The ``hot_keys`` of the records. Their rows lie in every partition.
         salts: How many copies each of those rows has.
+        newly_hot: The records' keys that have become hot since it was laid out.
     """
 
     packed: DataFrame
     salted: Sequence[int]
     salts: int
+    newly_hot: RecentHotKeys = field(default_factory=RecentHotKeys)
 
     @classmethod
     def of(
@@ -60,7 +62,8 @@ class ArrangedDimension:
     ) -> DataFrame:
         """Like ``enrich``, with the keys in the order given to ``of``.
 
-        Keys that have become hot since then are still spread, at the cost of a second scan.
+        Keys that have become hot since then are noticed within a few calls, and are then spread at
+        the cost of a second scan.
         """
         dimension = self.rows
         check_join_keys(records, dimension, on)
@@ -69,7 +72,8 @@ class ArrangedDimension:
         if self.salted:
             dealt = with_salt(records, list(on), self.salted, self.salts, _SALT)
             pairs[_SALT] = _COPY
-        joined = lookup_join(dealt, self.packed, pairs, right_in_place=True)
+        hot = self.newly_hot.of(dealt, list(pairs))
+        joined = lookup_join(dealt, self.packed, pairs, left_hot=hot, right_in_place=True)
         if scatters_thinly(records):
             # The join keeps the cache's partitions, and each of them would become a tiny file.
             joined = joined.hint("rebalance")

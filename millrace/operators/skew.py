@@ -53,6 +53,29 @@ def hot_keys(
     return [key for key, n in counts.items() if n >= max(per_partition / 2, _MIN_SAMPLED_ROWS)]
 
 
+class RecentHotKeys:
+    """A stream's ``hot_keys``. They change slowly, so one large batch in ``every`` is sampled."""
+
+    def __init__(self, every: int = 10):
+        self.every = every
+        self._batches = 0
+        self._hot: list[int] = []
+
+    @property
+    def is_due(self) -> bool:
+        """Whether the next large batch will be sampled."""
+        return self._batches % self.every == 0
+
+    def of(self, rows: DataFrame, keys: Sequence[str]) -> list[int]:
+        """The keys to spread in a batch. A small one needs none, and does not count."""
+        if rows.isStreaming or is_small(rows):
+            return []
+        if self.is_due:
+            self._hot = hot_keys(rows, keys)
+        self._batches += 1
+        return self._hot
+
+
 def has_key_in(keys: Sequence[str], hashes: Sequence[int]) -> Column:
     """True for the rows whose key is among the given ``hot_keys``."""
     return key_hash(keys).isin(list(hashes))

@@ -141,6 +141,10 @@ class Snapshot:
     hot_keys: Sequence[int] = ()
     arranged: ArrangedDimension | None = None
 
+    def samples_records(self) -> bool:
+        """Whether the next join may read its records a second time, to find their hot keys."""
+        return self.arranged.newly_hot.is_due if self.arranged else not is_small(self.rows)
+
     def enrich(self, records: DataFrame, on: Mapping[str, str], **naming: object) -> DataFrame:
         """Left-join records to it, with the ``prefix`` and ``prefix_all`` of ``enrich``."""
         if self.arranged:

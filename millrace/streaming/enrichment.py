@@ -5,7 +5,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.execution import is_small, is_tiny, persisted, worth_caching
+from millrace.execution import is_tiny, persisted, worth_caching
 from millrace.functions.columns import Names, as_names
 from millrace.operators.enrich import PREFIX
 from millrace.operators.skew import hot_keys
@@ -70,7 +70,7 @@ class Enricher(Sink):
             caching.enter_context(persisted(rows, only_if=worth_caching(rows)))
             snapshot = self.dimension.snapshot(lambda: hot_keys(rows, list(self.on), is_tiny))
             attempt.batch_clock, attempt.cache_hit = snapshot.now, snapshot.hit
-            if is_small(snapshot.rows):
+            if not snapshot.samples_records():
                 caching.close()
             return self.output.write(self._join(rows, snapshot, batch.number), batch)
 

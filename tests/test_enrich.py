@@ -85,6 +85,16 @@ def test_a_hot_record_key_is_spread_over_all_tasks(spark, hot_key, layout):
     assert largest_task_share(joined) < 0.2 < 0.33 < largest_task_share(plain)
 
 
+@pytest.mark.usefixtures("fixed_tasks")
+def test_a_key_that_becomes_hot_is_spread_from_the_next_sample_on(spark):
+    arranged = ArrangedDimension.of(spark.range(9000), ["id"])
+    arranged.newly_hot.every = 2
+    batches = [spark.range(9000), *[skewed(spark, 9000, 1, "n")] * 3]
+    joins = [arranged.enrich(records, {"id": "id"}) for records in batches]
+    assert [largest_task_share(joined) < 1 / 3 for joined in joins] == [True, False, True, True]
+    assert_same_rows(joins[1], joins[2])
+
+
 @pytest.mark.usefixtures("fixed_tasks")
 def test_a_hot_dimension_key_is_spread_over_all_tasks(spark):
     records, dimension = spark.range(9000), skewed(spark, 9000, 1, "n")
