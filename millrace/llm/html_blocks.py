@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Container
 from typing import NamedTuple
 
 # What the markup says about a block, from the least to the most likely to be main text.
@@ -26,6 +27,9 @@ _CHROME_NAMES = frozenset(
     " newsletter notice popup promo related replies share sidebar social sponsored".split()
 )
 
+# Words that make a header the article's own, and not the site's.
+_ARTICLE_NAMES = frozenset("article entry post story".split())
+
 _MARKUP = re.compile(
     r"""
       <!--.*?(?:-->|\Z)
@@ -38,37 +42,60 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_LAYOUT_FLAG = re.compile(r"\b(?:has|no|with)[-_]\S+")
-_NAME = re.compile("[a-z0-9]+")
+_LAYOUT_FLAG = re.compile(r"\b(?:category|has|no|tag|with)[-_A-Z]\S+")
+_NAME = re.compile("[A-Za-z0-9]+")
+_CAMEL_CASE = re.compile("[A-Za-z][a-z]++(?:[A-Z][a-z]{2,}+)+")
+_CAMEL_PART = re.compile("[A-Z]?[a-z]+")
 
 # Python refuses to read very long numbers, and eight digits are already beyond Unicode.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Block(NamedTuple):
-    """Text between two block boundaries. Siblings in the page have the same ``parent``."""
+    """Text between two block boundaries.
+
+    Siblings in the page have the same ``parent``. ``depth`` is the number of elements that hold
+    this block, and ``shared_depth`` of those that also hold the one before it.
+    """
 
     text: str
     link_density: float
     zone: int
     parent: int
-    is_heading: bool
+    tag: str
+    depth: int
+    shared_depth: int
+
+    @property
+    def is_heading(self) -> bool:
+        return self.tag in _HEADINGS
 
 
 class _Element(NamedTuple):
-    """An open element, with the places where its innermost block and that block's parent start."""
+    """An open element, with the starts of itself, its innermost block and that block's parent."""
 
     tag: str
     zone: int
+    place: int
     block_tag: str
     block_zone: int
     block: int
     parent: int
 
 
-def split_blocks(page: str) -> list[Block]:
-    """The blocks in page order, with references decoded and white space reduced to one space."""
-    reader, place = _Reader(), 0
+def split_blocks(page: str, *, trust_headline: bool = False) -> list[Block]:
+    """The blocks in page order, with references decoded and white space reduced to one space.
+
+    Args:
+        trust_headline: Take the elements around an ``h1`` for plain wrappers, even if they are
+            forms or are named like surroundings. This reads the page twice.
+    """
+    reader = _read(page, ())
+    return (_read(page, reader.around_headline) if trust_headline else reader).blocks
+
+
+def _read(page: str, wrappers: Container[int]) -> "_Reader":
+    reader, place = _Reader(wrappers), 0
     for markup in _MARKUP.finditer(page):
         if markup.start() > place:
             reader.add_text(page[place : markup.start()])
@@ -79,13 +106,16 @@ def split_blocks(page: str) -> list[Block]:
             reader.open(markup["tag"].lower(), markup["attributes"], place)
     reader.add_text(page[place:])
     reader.end_block()
-    return reader.blocks
+    return reader
 
 
 class _Reader:
-    def __init__(self):
+    def __init__(self, wrappers: Container[int]):
         self.blocks: list[Block] = []
-        self._stack = [_Element("", PAGE, "", PAGE, 0, 0)]
+        self.around_headline: set[int] = set()
+        self._wrappers = wrappers
+        self._stack = [_Element("", PAGE, 0, "", PAGE, 0, 0)]
+        self._shared_depth = 0
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_chars = 0
@@ -103,9 +133,10 @@ class _Reader:
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            here = self._stack[-1]
-            density, is_heading = self._link_chars / len(text), here.block_tag in _HEADINGS
-            self.blocks.append(Block(text, density, here.block_zone, here.parent, is_heading))
+            here, links = self._stack[-1], self._link_chars / len(text)
+            position = here.parent, here.block_tag, len(self._stack), self._shared_depth
+            self.blocks.append(Block(text, links, here.block_zone, *position))
+            self._shared_depth = len(self._stack)
         self._parts, self._link_chars = [], 0
 
     def open(self, tag: str, attributes: str, place: int) -> None:
@@ -121,10 +152,12 @@ class _Reader:
         if tag in _VOID or tag not in _BLOCKS and tag != "a" and attributes.endswith("/"):
             return
         outer = self._stack[-1]
-        zone = _zone(tag, attributes, outer.zone)
-        own = (tag, zone, place, outer.block) if tag in _BLOCKS else outer[2:]
-        self._stack.append(_Element(tag, zone, *own))
+        zone = _zone(tag, attributes, outer.zone, place in self._wrappers)
+        own = (tag, zone, place, outer.block) if tag in _BLOCKS else outer[3:]
+        self._stack.append(_Element(tag, zone, place, *own))
         self._open[tag] += 1
+        if tag == "h1":
+            self._note_headline()
 
     def close(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -134,25 +167,39 @@ class _Reader:
                 self.end_block()
             closed = self._stack.pop().tag
             self._open[closed] -= 1
+            self._shared_depth = min(self._shared_depth, len(self._stack))
             if closed == tag:
                 break
 
+    def _note_headline(self) -> None:
+        for element in reversed(self._stack):
+            if element.place in self.around_headline:
+                break
+            self.around_headline.add(element.place)
+
 
-def _zone(tag: str, attributes: str, outer: int) -> int:
+def _zone(tag: str, attributes: str, outer: int, is_wrapper: bool) -> int:
     if tag in ("html", "body"):
         return outer
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    if "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", ""):
         return CHROME
-    if "main" in (tag, values.get("role")):
+    if "main" in (tag, values.get("role", "").lower()):
         return max(outer, MAIN)
     # The id of a heading is its title, which may be any word.
     naming = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
-    labels = " ".join(values[name] for name in naming if name in values)
-    names = {tag, *_NAME.findall(_LAYOUT_FLAG.sub("", labels))}
-    is_page_header = "header" in names and outer != ARTICLE
+    labels = "" if is_wrapper else " ".join(values[name] for name in naming if name in values)
+    names = {tag, *_names(labels)}
+    is_page_header = "header" in names and outer < MAIN and not names & _ARTICLE_NAMES
     if outer == CHROME or tag in _CHROME_TAGS or names & _CHROME_NAMES or is_page_header:
         return CHROME
-    if tag == "article" or values.get("itemprop") == "articlebody":
+    if tag == "article" or values.get("itemprop", "").lower() == "articlebody":
         return ARTICLE
-    return FORM if tag == "form" else outer
+    return FORM if tag == "form" and not is_wrapper else outer
+
+
+def _names(labels: str) -> list[str]:
+    """The lower-case words of class names, both whole and, for camelCase, in their parts."""
+    words = _NAME.findall(_LAYOUT_FLAG.sub("", labels))
+    parts = _CAMEL_PART.findall(" ".join(filter(_CAMEL_CASE.fullmatch, words)))
+    return [word.lower() for word in words + parts]

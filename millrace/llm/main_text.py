@@ -6,8 +6,11 @@ before and after it, which keeps the short paragraphs of an article and drops th
 
 Markup helps where a page has it. Navigation, adverts, comments and the like are bad however well
 they read. Where the page marks its article, text outside is bad, and the rules are milder inside.
+Where it does not, the element that holds the headline and the bulk of the text stands in.
 """
 
+import re
+from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -17,11 +20,18 @@ from pyspark.sql import DataFrame
 
 from millrace.llm.batches import per_text
 from millrace.llm.columns import disclose, enclose, on_all_cores
-from millrace.llm.html_blocks import ARTICLE, MAIN, PAGE, Block, split_blocks
+from millrace.llm.html_blocks import ARTICLE, CHROME, MAIN, PAGE, Block, split_blocks
 from millrace.llm.stop_words import STOP_WORDS
 
 GOOD, NEARLY_GOOD, SHORT, BAD = "good", "nearly good", "short", "bad"
 
+# The headings that open readers' comments, in the languages of the stop words.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ )?(readers?'? |user )?(comments?|kommentare?|commentaires?|comentarios?)( \(\d+\))?:?"
+    r"|\d+ (responses?|reply|replies)|leave a (comment|reply)",
+    re.IGNORECASE,
+)
+
 
 class BlockRules(NamedTuple):
     """The thresholds of the first pass. Lengths are in characters."""
@@ -64,14 +74,30 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 
 def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
-    """The main text of one page."""
+    """The main text of one page.
+
+    Some sites wrap a whole page in a form, or name a wrapper after the sidebar that it also holds.
+    If hardly any text is left, the hints around the headline are therefore set aside.
+    """
     blocks = split_blocks(page)
+    text = _text_of(blocks, rules)
+    if len(text) >= rules.good_length or not any(b.tag == "h1" and b.zone < PAGE for b in blocks):
+        return text
+    unwrapped = _text_of(split_blocks(page, trust_headline=True), rules)
+    return unwrapped if len(unwrapped) >= len(text) + rules.good_length else text
+
+
+def _text_of(blocks: Sequence[Block], rules: BlockRules) -> str:
+    blocks = _with_comments_marked(blocks)
     zone = _content_zone(blocks, rules)
     in_article = zone > PAGE
     if in_article:
         blocks = [block for block in blocks if block.zone >= zone]
     labels = _first_pass(blocks, rules, zone)
     places = range(len(blocks))
+    if zone < ARTICLE:
+        story = _story(blocks, labels)
+        labels = [labels[i] if i in story else BAD for i in places]
     before, after = _nearest_decided(labels, places), _nearest_decided(labels, places[::-1])[::-1]
 
     def is_kept(i: int) -> bool:
@@ -88,6 +114,41 @@ def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
     return "\n".join(blocks[i].text for i in places if is_kept(i))
 
 
+def _with_comments_marked(blocks: Sequence[Block]) -> list[Block]:
+    """Count as surroundings what a heading of comments leads, up to the end of its section."""
+    marked, heading, depth = [], None, 0
+    for block in blocks:
+        is_peer = heading and (block.tag, block.parent) == (heading.tag, heading.parent)
+        if is_peer or block.shared_depth < depth or block.tag == "h1":
+            heading = None
+        is_subheading = block.is_heading and block.tag != "h1" and block.zone >= PAGE
+        if is_subheading and not heading and _COMMENTS_HEADING.fullmatch(block.text):
+            heading, depth = block, block.depth - 1
+        marked.append(block._replace(zone=CHROME) if heading else block)
+    return marked
+
+
+def _story(blocks: Sequence[Block], labels: Sequence[str]) -> range:
+    """The blocks of the least element that holds the bulk of the good text and its headline.
+
+    Later sections may lie outside that element, so the story goes on up to the next bad block. A
+    page without such a headline is all story.
+    """
+    good = [i for i, label in enumerate(labels) if label == GOOD]
+    sizes = Counter()
+    for i in good:
+        sizes[blocks[i].parent] += len(blocks[i].text)
+    bulk = max(sizes, key=sizes.get, default=None)
+    last = max((i for i in good if blocks[i].parent == bulk), default=0)
+    first = next((i for i in range(last) if blocks[i].tag == "h1" and labels[i] != BAD), None)
+    if first is None:
+        return range(len(blocks))
+    depth = min(block.shared_depth for block in blocks[first + 1 : last + 1])
+    borders = [0, *(i for i, block in enumerate(blocks) if block.shared_depth < depth), len(blocks)]
+    start, end = max(i for i in borders if i <= first), min(i for i in borders if i > last)
+    return range(start, next((i for i in range(end, len(blocks)) if labels[i] == BAD), len(blocks)))
+
+
 def _content_zone(blocks: Sequence[Block], rules: BlockRules) -> int:
     """The narrowest marked part with a fair share of the page's text, which a teaser has not."""
     readable = [block for block in blocks if block.link_density <= rules.max_link_density]

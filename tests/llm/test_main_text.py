@@ -56,6 +56,44 @@ def test_a_marked_teaser_does_not_hide_an_unmarked_article():
     assert main_text(page).split("\n") == [FIRST, SECOND]
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    ["<form id=page>", "<div class=content-sidebar-wrap>", "<article class='post tag-social'>"],
+)
+def test_a_wrapper_that_looks_like_surroundings_does_not_hide_the_article(wrapper):
+    page = f"{wrapper}{MENU}<h1>Title</h1><p>{FIRST}<div class=sidebar><p>{OTHER}</div>"
+    assert main_text(page).split("\n") == ["Title", FIRST]
+
+
+def test_a_page_of_surroundings_alone_stays_empty():
+    assert main_text(f"<div class=banner><h1>Site</h1></div><div class=notice>{OTHER}</div>") == ""
+
+
+@pytest.mark.parametrize("name", ["cookieBanner", "CommentList", "sideBar"])
+def test_names_in_camel_case_mark_surroundings_but_generated_names_do_not(name):
+    page = f"<div class='css-1ad3f kAdXy hasSidebar'><p>{FIRST}</div><div class={name}>{OTHER}"
+    assert main_text(page) == FIRST
+
+
+@pytest.mark.parametrize("opening", ["<main><header>", "<div><header class=entry-header>"])
+def test_the_header_of_the_article_itself_stays(opening):
+    page = f"<header><h1>Site</h1></header>{opening}<h1>Title</h1></header><p>{FIRST}"
+    assert main_text(page).split("\n") == ["Title", FIRST]
+
+
+@pytest.mark.parametrize("wrapper", ["div", "article"])
+def test_unnamed_comments_are_known_by_their_heading(wrapper):
+    comments = f"<div><h3>2 Comments</h3><div><p>{OTHER}</div><div><p>Thanks!</div></div>"
+    page = f"<{wrapper}><h1>Title</h1><p>{FIRST}</p>{comments}<p>{SECOND}</p></{wrapper}>"
+    assert main_text(page).split("\n") == ["Title", FIRST, SECOND]
+
+
+def test_unnamed_prose_away_from_the_headline_goes_but_later_sections_stay():
+    story = f"<div><h1>Title</h1><p>{FIRST}<p>{SECOND}</div><div><h2>More</h2><p>{FIRST}</div>"
+    page = f"<div>{OTHER}</div>{MENU}{story}{MENU}<div><p>{OTHER}</div>"
+    assert main_text(page).split("\n") == ["Title", FIRST, SECOND, "More", FIRST]
+
+
 def test_a_language_without_stop_words_is_judged_by_length_and_links():
     paragraph = ("погода хорошая и дети играют в саду " * 8).strip()
     page = f"<div>Вход</div>{MENU}<div><p>{paragraph}<p>Да.<p>{paragraph}</div>{MENU}"
@@ -81,7 +119,7 @@ def test_text_is_decoded_and_broken_markup_is_survived(page, text):
     assert main_text(page) == text
 
 
-@pytest.mark.parametrize("part", "<div>|<a |<a b='|</x>|<!--|<script |<p>a|<".split("|"))
+@pytest.mark.parametrize("part", "<div>|<a |<a b='|</x>|<!--|<script |<p>a|<|<h1>a".split("|"))
 def test_hostile_pages_take_linear_time(part):
     began = time.process_time()
     main_text(part * 50_000)
