@@ -23,10 +23,15 @@ RULES = {
 }
 
 # A candidate is a whole run of eight or more token characters with a digit or an inner capital.
+# One that is assigned to something needs neither, if it starts with twelve letters.
 _TOKEN_CHAR = "[A-Za-z0-9+/_.-]"
 _TELLTALE = "[0-9]|[a-z][A-Z]"
+_ASSIGNMENTS = ("[:=]", """[:=][ "']""", """[:=] ["']""")
+_PLAIN_VALUE = "[A-Za-z]{12}"
+_IS_ASSIGNED = "|".join(f"(?<={sign}){_PLAIN_VALUE}" for sign in _ASSIGNMENTS)
+_MAY_HOLD_CANDIDATE = "|".join([_TELLTALE, *(sign + _PLAIN_VALUE for sign in _ASSIGNMENTS)])
 CANDIDATE = re.compile(
-    rf"(?<!{_TOKEN_CHAR})(?={_TOKEN_CHAR}{{8}})(?={_TOKEN_CHAR}*?(?:{_TELLTALE}))"
+    rf"(?<!{_TOKEN_CHAR})(?={_TOKEN_CHAR}{{8}})(?={_TOKEN_CHAR}*?(?:{_TELLTALE})|{_IS_ASSIGNED})"
     rf"{_TOKEN_CHAR}{{8,}}(?<!\.)={{0,2}}"
 )
 
@@ -69,7 +74,7 @@ def candidates(
     texts: pa.Array, known: Sequence[Sequence[Span]]
 ) -> Iterator[tuple[int, re.Match, bool]]:
     """Every candidate: the index of its text, its match, and whether a known span covers it."""
-    for i, text in _containing(texts, _TELLTALE):
+    for i, text in _containing(texts, _MAY_HOLD_CANDIDATE):
         starts = [span.start for span in known[i]]
         reach = list(accumulate((span.end for span in known[i]), max, initial=0))
         for match in CANDIDATE.finditer(text):

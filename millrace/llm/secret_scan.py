@@ -34,6 +34,8 @@ _FINDINGS = pa.list_(
 )
 _NUMBER = re.compile(r"[0-9+/.-]+")
 _MAIL_HOST = re.compile(r"@[a-z0-9.-]+\.[a-z]+", re.IGNORECASE)
+_URL_USER = re.compile(r"://[^\s:/@]*:\Z")
+_URL_USER_CHARS = 128
 
 
 def train_secret_model(
@@ -98,15 +100,19 @@ def recall_threshold(secrets: DataFrame, model: SecretModel, min_recall: float)
 
 
 def label_by_rules(docs: DataFrame) -> DataFrame:
-    """The findings with an evident label: secrets by a rule, and numbers and mail addresses."""
+    """The findings with an evident label.
+
+    Matches of a rule and passwords in URLs are secrets. Numbers and mail addresses are not.
+    """
 
     def label(texts: pa.Array) -> list[pa.Array]:
         found: list[list[tuple]] = [[] for _ in range(len(texts))]
         for i, match, is_known in candidates(texts, rule_spans(texts)):
             at_signs = (match.start() - 1, match.end())
             is_address = any(_MAIL_HOST.match(match.string, at) for at in at_signs)
-            if is_known or is_address or _NUMBER.fullmatch(match[0]):
-                found[i].append((*Finding.of(match), is_known))
+            is_secret = is_known or _is_url_password(match)
+            if is_secret or is_address or _NUMBER.fullmatch(match[0]):
+                found[i].append((*Finding.of(match), is_secret))
         return [pa.array(found, _FINDINGS)]
 
     kind = "array<struct<before string, candidate string, after string, is_secret boolean>>"
@@ -136,6 +142,12 @@ def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     return disclose(enclose(on_all_cores(docs), secrets=secrets), "secrets")
 
 
+def _is_url_password(match: re.Match) -> bool:
+    text, (start, end) = match.string, match.span()
+    earliest = max(start - _URL_USER_CHARS, 0)
+    return text.startswith("@", end) and bool(_URL_USER.search(text, earliest, start))
+
+
 def _at_most(rows: DataFrame, count: int) -> list[Row]:
     """So many of the rows, chosen by hash."""
     return rows.orderBy(uniform(*rows.columns)).limit(count).collect()

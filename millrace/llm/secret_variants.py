@@ -15,6 +15,7 @@ from millrace.llm.secret_patterns import CANDIDATE, Finding
 _ALPHABETS = {
     "a": string.ascii_letters + string.digits,
     "b": string.ascii_letters + string.digits + "+/",
+    "c": string.ascii_lowercase,
     "d": string.digits,
     "h": "0123456789abcdef",
     "H": "0123456789ABCDEF",
@@ -28,6 +29,7 @@ _FIELD = re.compile(r"\{(\w)(?:(\d+)(?:-(\d+))?)?\}")
 _SECRET_SHAPES = (
     "{a20-48} {a16-24} {b40} {b22}== {b43}= {u32-64} {l24-40} {U20-32} {H32-64} ghp_{a36}"
     " sk-{a32-48} sk_live_{a24} xoxb-{d12}-{a24} AIza{u35} eyJ{u17}.eyJ{u30}.{u43} {w}_{a24-40}"
+    " {w}={c16-32} {w}://{w}:{a10-20}@{w}.org"
 ).split()
 
 # Addresses, numbers, dates, identifiers and paths, which are candidates but no secrets.
@@ -36,6 +38,7 @@ _HARMLESS_SHAPES = (
     " +{d1-2}-{d3}-{d3}-{d4} {d1-3}.{d1-3}.{d1-3}.{d1-3} 20{d2}-{d2}-{d2} 20{d2}-{d2}-{d2}T{d2}"
     " {h8}-{h4}-{h4}-{h4}-{h12} {h8-12} {w}{W}{W} {W}{W}{d1-2} {w}_{w}_{d1-4} {w}{d2-4} {d5-9}.{d2}"
     " v{d1}.{d1-2}.{d1-2}-{w} /{w}/{w}{d1}/{w}.txt https://{w}.example.org/{w}/{d3-6} {U2-4}-{d4-8}"
+    " {w}={w}{w}{w} {w}{w}{w}"
 ).split()
 
 _SECRET_CUES = ("Bearer ", "key: ", "auth=", 'credential "', "pwd ")

@@ -87,6 +87,22 @@ def test_rules_label_only_the_evident_findings(numbered):
     assert labels == [("555-0100", False), ("abc12345xyz", True)]
 
 
+def test_a_password_in_a_url_is_not_labelled_as_a_mail_address(numbered):
+    labelled = label_by_rules(numbered("ftp://ann:k3Pq9xLm2z@example.org or ann.1984@example.org"))
+    assert tuples(labelled, "candidate", "is_secret") == [("ann.1984", False), ("k3Pq9xLm2z", True)]
+
+
+def test_the_network_finds_url_passwords_and_keys_of_letters_alone(numbered, model):
+    in_url, letters = "k3Pq9xLm2zR7", "qzjxkvbwpfgmyqzkxjvw"
+    texts = f"open mysql://shop:{in_url}@example.org now", f"set auth={letters} there"
+    scanned = scan_secrets(numbered(*texts, "the topic: internationalisation of the team"), model)
+    found = [
+        [row["text"][span["start"] : span["end"]] for span in row["secrets"]]
+        for row in records(scanned)
+    ]
+    assert found == [[in_url], [letters], []]
+
+
 def test_given_findings_can_make_the_context_decide(frame, numbered):
     cues = "pin ", "lot "
     rows = [(cue, f"{n}77qq", "", cue == "pin ") for n in range(1000, 1200) for cue in cues]
