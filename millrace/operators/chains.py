@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import column
 from millrace.operators.enrich import check_join_keys
-from millrace.operators.skew import lookup_join
+from millrace.operators.skew import hot_keys, lookup_join
 from millrace.workspace import materialize
 
 
@@ -53,6 +53,43 @@ def follow_links(links: DataFrame, weights: Sequence[str]) -> DataFrame:
     )
 
 
+def nodes_on_chains(links: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The chosen nodes and all that they lead to. No chain from them may be endless.
+
+    This jumps like ``follow_links``, and each pass doubles the known part of every chain. Nodes
+    that no jump lands on are forgotten, so the table shrinks as the other chains merge or end.
+
+    Args:
+        links: One row per ``node``, with its ``next`` node or null, and whether it is ``chosen``.
+        within: Columns, never null, that tell separate sets of nodes apart. They are returned too.
+    """
+
+    def meeting(end: str) -> dict[str, str]:
+        return {end: "_node", **{name: f"_{name}" for name in within}}
+
+    def as_partner(rows: DataFrame) -> DataFrame:
+        return rows.toDF(*(f"_{name}" for name in rows.columns))
+
+    while True:
+        is_finished = F.expr("next IS NULL OR NOT chosen")
+        links, _, unfinished = _store_pass(links.withColumn("finished", is_finished))
+        if not unfinished:
+            return links.where("chosen").select(*within, "node")
+        landings = (
+            links.where("next IS NOT NULL")
+            .groupBy(F.col("next").alias("node"), *within)
+            .agg(F.max("chosen").alias("chosen"))
+        )
+        reached = (
+            lookup_join(links, as_partner(landings), meeting("node"), left_hot=())
+            .where("chosen OR _node IS NOT NULL")
+            .select(*within, "node", "next", F.expr("chosen OR _chosen IS TRUE").alias("chosen"))
+        )
+        hot = hot_keys(links, list(meeting("next")))
+        jumped = lookup_join(reached, as_partner(links), meeting("next"), left_hot=hot)
+        links = jumped.select(*within, "node", F.col("_next").alias("next"), "chosen")
+
+
 def _store_pass(nodes: DataFrame) -> tuple[DataFrame, int, int]:
     """Write one pass down, counting its finished and unfinished nodes on the way."""
     progress = Observation()

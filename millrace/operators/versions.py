@@ -54,9 +54,12 @@ def apply_changes(
     snapshot: DataFrame, changes: DataFrame, log: ChangeLog = ChangeLog()
 ) -> DataFrame:
     """The dimension after all the changes, with the snapshot's columns."""
-    changed = changes.select(column(log.key).alias("_changed")).distinct()
+    # Both uses take even the key from the aggregated row, so Spark reads and shuffles the log once.
+    newest = F.max_by(F.struct(columns(changes.columns)), F.struct(columns(log.order)))
+    last = changes.groupBy(column(log.key)).agg(newest.alias("_last")).select("_last.*")
+    changed = last.select(column(log.key).alias("_changed"))
     untouched = lookup_join(snapshot, changed, {log.key: "_changed"}, "left_anti")
-    written = log.last_changes(changes).where(~log.is_delete)
+    written = last.where(~log.is_delete)
     return untouched.unionByName(written.select(_shaped_like(changes, snapshot)))
 
 

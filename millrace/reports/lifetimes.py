@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.execution import is_tiny
 from millrace.functions.columns import column
 from millrace.functions.time import HALF_HOUR, HOUR, MICROS, period_ceiling, period_end
-from millrace.operators.chains import follow_links
+from millrace.operators.chains import nodes_on_chains
 from millrace.operators.ordered import with_preceding
-from millrace.operators.skew import lookup_join
+from millrace.operators.skew import hot_keys, lookup_join
 from millrace.operators.versions import ChangeLog
 from millrace.reports.log import ATTEMPT_KEY, successes
 from millrace.workspace import materialize
@@ -19,6 +20,8 @@ CANDIDATE_LIFETIMES = (60, 300, 900, 3600, 14400)
 # The most batches that are gathered in one array, about 20 megabytes.
 MAX_FOLDED_BATCHES = 500_000
 
+_TRIAL = ["run_id", "lifetime_seconds"]
+
 
 def lifetime_tradeoff(
     log: DataFrame,
@@ -36,7 +39,8 @@ def lifetime_tradeoff(
     batches = successes(usable, "started_at", "table_version").selectExpr(
         *ATTEMPT_KEY, "unix_micros(started_at) AS time", "table_version AS version"
     )
-    candidates = F.explode(F.lit(list(lifetimes)).cast("array<int>")).alias("lifetime_seconds")
+    distinct = sorted(set(lifetimes))
+    candidates = F.explode(F.lit(distinct).cast("array<int>")).alias("lifetime_seconds")
     if long_runs.isEmpty():
         return _walk_runs(batches, candidates)
     long_runs = materialize(long_runs.selectExpr("run_id AS _long"), "long-runs")
@@ -82,57 +86,50 @@ def _walk_runs(batches: DataFrame, candidates: Column) -> DataFrame:
 def _chain_loads(batches: DataFrame, candidates: Column) -> DataFrame:
     """Suppose a load at every instant, link each to the load it would lead to, and follow links.
 
-    The true loads are the chain that starts at the run's first instant.
+    The true loads are the chain that starts at the run's first instant. Batches are counted for
+    those alone.
     """
-    first_version = F.min_by("version", F.struct("batch_no", "attempt"))
-    loads = materialize(
-        batches.groupBy("run_id", "time").agg(first_version.alias("version")), "instants"
-    ).select("*", candidates)
-    loads = loads.select(
-        "run_id",
-        "version",
-        "time",
-        F.struct("run_id", "lifetime_seconds", "time").alias("node"),
-        (F.col("time") + _lifetime_micros()).alias("expiry"),
-    )
-    links = _next_loads(batches, loads).join(_fresh_batches(batches, loads), "node")
-    chains = follow_links(links.withColumn("loads", F.lit(1).cast("bigint")), ["loads", "fresh"])
-    runs = batches.groupBy("run_id").agg(F.min("time").alias("time"), F.count("*").alias("batches"))
-    return runs.join(chains.select("node.*", "loads", "fresh"), ["run_id", "time"]).selectExpr(
-        "run_id", "lifetime_seconds", "batches", "loads", "batches - fresh AS stale_batches"
+    first_version = F.min_by("version", F.struct("batch_no", "attempt")).alias("version")
+    instants = materialize(batches.groupBy("run_id", "time").agg(first_version), "instants")
+    runs = batches.groupBy(F.col("run_id").alias("_run"))
+    runs = materialize(runs.agg(F.expr("min(time) AS start"), F.expr("count(*) AS batches")), "runs")
+    links = lookup_join(_next_loads(instants, candidates), runs, {"run_id": "_run"})
+    links = links.selectExpr(*_TRIAL, "node", "next", "node = start AS chosen")
+    loads = nodes_on_chains(links, _TRIAL).withColumnRenamed("node", "time")
+    counted = _count_loads(batches, materialize(loads.join(instants, ["time", "run_id"]), "loads"))
+    return counted.join(runs, F.expr("run_id = _run")).selectExpr(
+        *_TRIAL, "batches", "loads", "batches - fresh AS stale_batches"
     )
 
 
-def _next_loads(batches: DataFrame, loads: DataFrame) -> DataFrame:
-    """For each supposed load, the ``next`` one: at the first batch strictly after its expiry."""
-    timeline = loads.selectExpr("run_id", "expiry AS time", "node").unionByName(
-        batches.select("run_id", "time"), allowMissingColumns=True
+def _next_loads(instants: DataFrame, candidates: Column) -> DataFrame:
+    """For a load at each instant, as ``node``: the ``next`` instant strictly after its expiry."""
+    expiries = instants.select("run_id", F.col("time").alias("node"), candidates)
+    timeline = expiries.withColumn("time", F.col("node") + _lifetime_micros()).unionByName(
+        instants.select("run_id", "time"), allowMissingColumns=True
     )
     is_batch = F.isnull("node")
-    later = {"later": (F.min, F.when(is_batch, F.col("time")))}
-    following = F.when(F.isnotnull("later"), F.col("node").withField("time", F.col("later")))
-    return (
-        with_preceding(timeline, ["run_id"], [F.desc("time"), is_batch], later)
-        .where(~is_batch)
-        .select("node", following.alias("next"))
-    )
+    later = {"next": (F.min, F.when(is_batch, F.col("time")))}
+    hot = hot_keys(instants, ["run_id"], unless=is_tiny)
+    linked = with_preceding(timeline, ["run_id"], [F.desc("time"), is_batch], later, hot=hot)
+    return linked.where(~is_batch)
 
 
-def _fresh_batches(batches: DataFrame, loads: DataFrame) -> DataFrame:
-    """For each supposed load, the batches of its own version from its time up to its expiry."""
-    bounds = loads.selectExpr(
-        "run_id", "version", "node", "stack(2, time - 1, -1, expiry, 1) AS (time, sign)"
+def _count_loads(batches: DataFrame, loads: DataFrame) -> DataFrame:
+    """The ``loads``, and as ``fresh`` the batches of a load's version from it up to its expiry."""
+    bounds = loads.withColumn("expiry", F.col("time") + _lifetime_micros()).selectExpr(
+        *_TRIAL, "version", "stack(2, time - 1, -1, expiry, 1) AS (time, sign)"
     )
     timeline = bounds.unionByName(
         batches.select("run_id", "version", "time"), allowMissingColumns=True
     )
-    is_bound = F.isnotnull("node")
+    is_bound = F.isnotnull("sign")
     passed = {"passed": (F.sum, (~is_bound).cast("bigint"))}
     return (
         with_preceding(timeline, ["run_id", "version"], ["time", is_bound], passed)
         .where(is_bound)
-        .groupBy("node")
-        .agg(F.sum(F.col("sign") * F.col("passed")).alias("fresh"))
+        .groupBy(*_TRIAL)
+        .agg(F.expr("count_if(sign = 1) AS loads"), F.expr("sum(sign * passed) AS fresh"))
     )
 
 
