@@ -35,9 +35,7 @@ _MIN_BLOCK_BYTES = 256 << 10
 _ROW_MULTIPLIERS = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 _COUNTERS_PER_ENTRY = 6
 
-_OCCURRENCE = np.dtype(
-    [("high", "<u8"), ("low", "<u8"), ("place", "<u4"), ("rank", "<i8"), ("tie", "<i8")]
-)
+_OCCURRENCE = np.dtype([("high", "<u8"), ("low", "<u8"), ("place", "<u4"), ("rank", "<i8")])
 _WORD_AND_GAP = re.compile(r"\S+\s*", re.ASCII)
 
 
@@ -68,7 +66,7 @@ def remove_repeated_windows(
         besides_text(docs),
         text=F.col("text"),
         rank=F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1)),
-        tie=F.xxhash64("text"),
+        tie=F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1),
     )
     tasks = min(n_blocks, shuffle_partitions(docs.sparkSession))
 
@@ -76,7 +74,9 @@ def remove_repeated_windows(
         """Deal groups out in turn. By hash, some tasks would get several and others none."""
         return dealt.repartitionById(tasks, number).groupBy(number)
 
-    blocks = by("block", rows.withColumn("block", F.pmod(F.hash("rank", "tie"), n_blocks)))
+    # A block is a range of ties, so its number orders the rows of one id and no tie has to travel.
+    block = F.shiftright(F.shiftright("tie", 31) * n_blocks, 32).cast("int")
+    blocks = by("block", rows.withColumn("block", block))
 
     def with_blocks(replies: DataFrame, work: Callable, schema) -> DataFrame:
         return blocks.cogroup(by("block", replies)).applyInArrow(
@@ -141,7 +141,7 @@ class _Block:
         found = np.empty(len(chosen), _OCCURRENCE)
         found["high"], found["low"], found["place"] = *digests[chosen].T, places[chosen]
         owners = np.searchsorted(self.words.bounds, found["place"], "right") - 1
-        found["rank"], found["tie"] = (self.rows[n].to_numpy()[owners] for n in ("rank", "tie"))
+        found["rank"] = self.rows["rank"].to_numpy()[owners]
         later = _is_later(found)
         shards, sizes = np.unique(keys[chosen[~later]] >> 32, return_counts=True)
         # The settled repeats travel under the block's own number, away from a hot window's shard.
@@ -206,6 +206,7 @@ def _estimate_repeats(sketches: pa.Table) -> pa.Table:
 
 def _later_places(candidates: pa.Table) -> pa.Table:
     """Group one shard's candidates, and tell each block which of its own are not the first."""
+    candidates = candidates.sort_by("block")
     found, bounds = unpack(candidates["firsts"], _OCCURRENCE)
     later = _is_later(found)
     across_blocks = pack(found["place"][later], bounds_of(later)[bounds])
@@ -215,8 +216,8 @@ def _later_places(candidates: pa.Table) -> pa.Table:
 
 
 def _is_later(found: np.ndarray) -> np.ndarray:
-    """Mark all but the first occurrence of each digest. Those of one row come in order of place."""
-    names = ("high", "low", "rank", "tie")
+    """Mark all but the first occurrence of each digest. Those of one id come in their order."""
+    names = ("high", "low", "rank")
     table = pa.table({name: np.ascontiguousarray(found[name]) for name in names})
     order = pc.sort_indices(table, [(name, "ascending") for name in names]).to_numpy()
     high, low = found["high"][order], found["low"][order]

@@ -64,3 +64,13 @@ def test_the_texts_are_shuffled_once(numbered):
 def test_the_report_matches_its_sql(spark, sample_dir):
     expected = run_sql(sample_dir, plans_sql.WORDS_LEFT_WITHOUT_REPEATS)
     assert_same_rows(plans.repeated_passages(spark, sample_dir), expected)
+
+
+def test_rows_of_one_id_keep_their_order_however_they_fall_into_blocks(frame):
+    docs = frame(DOCUMENT, *((7, f"own{n} a b c") for n in range(40)))
+    results = [
+        tuples(remove_repeated_windows(docs, window=3, block_bytes=size), "n_removed", "text")
+        for size in (20, 90, 1 << 20)
+    ]
+    assert results[0] == results[1] == results[2]
+    assert [n_removed for n_removed, _ in results[0]] == [0] + [3] * 39
