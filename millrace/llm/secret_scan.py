@@ -68,6 +68,8 @@ def train_secret_model(
     )
     labelled = materialize(labelled, "findings")
     short = labelled.where(F.length(F.concat(*Finding._fields)) <= _MAX_TRAINING_CHARS)
+    # Thinned first, or every task would send its own ``max_findings`` to be chosen from.
+    short = short.where(uniform(*short.columns) * short.count() < 1.1 * max_findings + 100)
     drawn = uniform("doc_id", "text", seed=seed) * docs.count() < sample_documents
     middle = F.substr("text", (F.length("text") / 2).cast("int"), F.lit(_SNIPPET_CHARS))
     snippets = docs.where(drawn).select(middle.alias("snippet")).dropna().distinct()
