@@ -59,14 +59,19 @@ class Finding(NamedTuple):
         return cls(before, match[0], text[end : end + CHARS_AFTER])
 
 
-def rule_spans(texts: pa.Array) -> list[list[Span]]:
-    """For each text, the leftmost non-overlapping matches of each rule, by start and then rule."""
+def rule_spans(texts: pa.Array, values_only: bool = False) -> list[list[Span]]:
+    """For each text, the leftmost non-overlapping matches of each rule, by start and then rule.
+
+    Args:
+        values_only: Start the span of an assignment at its value instead of its keyword.
+    """
     found: list[list[Span]] = [[] for _ in range(len(texts))]
     for kind, (pattern, least) in RULES.items():
         rule = re.compile(pattern, re.ASCII)
+        part = rule.groups if values_only else 0
         for i, text in _containing(texts, pattern):
-            spans = (match.span(rule.groups) for match in rule.finditer(text))
-            found[i] += [Span(kind, start, end) for start, end in spans if end - start >= least]
+            matches = (match for match in rule.finditer(text) if len(match[rule.groups]) >= least)
+            found[i] += [Span(kind, *match.span(part)) for match in matches]
     return [sorted(spans, key=lambda span: span.start) for spans in found]
 
 

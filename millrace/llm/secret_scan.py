@@ -109,7 +109,7 @@ def label_by_rules(docs: DataFrame) -> DataFrame:
 
     def label(texts: pa.Array) -> list[pa.Array]:
         found: list[list[tuple]] = [[] for _ in range(len(texts))]
-        for i, match, is_known in candidates(texts, rule_spans(texts)):
+        for i, match, is_known in candidates(texts, rule_spans(texts, values_only=True)):
             at_signs = (match.start() - 1, match.end())
             is_address = any(_MAIL_HOST.match(match.string, at) for at in at_signs)
             is_secret = is_known or _is_url_password(match)
@@ -128,9 +128,10 @@ def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     Returns:
         The input columns, and in place of any of that name ``secrets``: a list of ``kind``,
         ``start``, ``end`` (code points, exclusive) and ``probability``, ordered by start and then
-        by rule. All matches of the rules are in it, with probability 1. The network adds, under the
-        kind ``model``, the candidates that they do not cover. Null and empty texts give an empty
-        list, repeated rows repeated results, and an empty table stays empty.
+        by rule. All matches of the rules are in it whole, an assignment from its keyword on, with
+        probability 1. The network adds, under the kind ``model``, the candidates that they do not
+        cover. Null and empty texts give an empty list, repeated rows repeated results, and an empty
+        table stays empty.
     """
 
     def scan(texts: pa.Array) -> list[pa.Array]:

@@ -21,7 +21,7 @@ ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?(
 
 
 def spans_by_hand(text: str) -> list[tuple[str, int, int]]:
-    found = [("assign", *m.span(2)) for m in re.finditer(ASSIGNMENT, text) if len(m[2]) >= 8]
+    found = [("assign", *m.span()) for m in re.finditer(ASSIGNMENT, text) if len(m[2]) >= 8]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
     return sorted(found, key=lambda span: span[1])
@@ -43,6 +43,17 @@ def test_the_rules_match_as_their_patterns_say():
     assert {kind for spans in found for kind, *_ in spans} == {"assign", "access", "hex"}
 
 
+def test_an_assignment_spans_its_keyword_but_only_its_value_counts_for_the_length():
+    texts = pa.array(['😀 "API_KEY" : "abcd1234"', "password = abcd123", "token=" + "a" * 32])
+    found = [[span[:3] for span in spans] for spans in rule_spans(texts)]
+    assert found == [[("assign", 3, 23)], [], [("assign", 0, 38), ("hex", 6, 38)]]
+
+
+def test_the_keyword_of_an_assignment_is_not_labelled_as_a_secret(numbered):
+    labelled = label_by_rules(numbered("passWord: abc12345xyz"))
+    assert tuples(labelled, "candidate", "is_secret") == [("abc12345xyz", True)]
+
+
 def test_gradients_equal_finite_differences():
     chance = np.random.default_rng(0)
     network = Network(*(part.astype(float) for part in Network.initial(chance)))
@@ -78,7 +89,7 @@ def test_the_network_adds_secrets_that_no_rule_knows_and_spares_look_alikes(numb
         [(span["kind"], row["text"][span["start"] : span["end"]]) for span in row["secrets"]]
         for row in records(scanned)
     ]
-    assert found == [[("model", unknown), ("assign", known)], [], []]
+    assert found == [[("model", unknown), ("assign", f"password={known}")], [], []]
 
 
 def test_rules_label_only_the_evident_findings(numbered):
