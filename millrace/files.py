@@ -4,9 +4,11 @@ Rows never pass through here. Publishing relies on an atomic rename, as stream c
 """
 
 import json
+import shutil
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -25,6 +27,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._spark = spark
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._locate("").getFileSystem(hadoop_settings)
@@ -45,6 +48,10 @@ class Folder:
     def is_on_local_disk(self) -> bool:
         return self._fs.getUri().getScheme() == "file"
 
+    def local_path(self, name: str = "") -> str:
+        """The absolute path, without a scheme, of an entry of a folder that is on local disk."""
+        return self._fs.makeQualified(self._locate(name)).toUri().getPath()
+
     def create(self, name: str = "") -> None:
         self._fs.mkdirs(self._locate(name))
 
@@ -79,10 +86,18 @@ class Folder:
         """The names that this object has reserved and not discarded."""
         return set(self._reserved)
 
-    def discard(self, name: str) -> None:
-        """Remove an entry whose name this object reserved."""
+    def discard(self, name: str, crowded_depth: int = 0) -> None:
+        """Remove an entry whose name this object reserved.
+
+        Args:
+            crowded_depth: How far below it lie folders of very many files, if any do. A local disk
+                removes files one by one, so there these folders are shared out among tasks.
+        """
         if name not in self._reserved:
             raise PermissionError(f"{self / name} was not made by this run")
+        if crowded_depth and self.is_on_local_disk():
+            crowded = list(Path(self.local_path(name)).glob("*/" * crowded_depth))
+            self._spark.sparkContext.parallelize(crowded).foreach(shutil.rmtree)
         self._fs.delete(self._locate(name), True)
         self._reserved.remove(name)
 

@@ -154,7 +154,7 @@ def _land_files(spark: SparkSession, data_dir: str) -> Run:
 
 
 def _with_file_id(rows: DataFrame) -> DataFrame:
-    file_id = F.regexp_extract(SOURCE_FILE, r"/file_id=(-?\d+)/[^/]+$", 1)
+    file_id = F.regexp_extract(SOURCE_FILE, r"/file_id=(-?\d+)[/.][^/]+$", 1)
     return rows.withColumn("file_id", file_id.cast("bigint"))
 
 

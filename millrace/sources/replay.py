@@ -13,6 +13,7 @@ from millrace.files import Folder
 from millrace.functions.time import EXACT_JSON_TIMES
 from millrace.operators.json_lines import LINE
 from millrace.session import WRITING_SETTINGS, scoped_settings
+from millrace.sinks.line_files import write_line_files
 
 _OPTIONS = {
     # Small row groups let Spark split a slot's files among all cores, however few files it has.
@@ -88,9 +89,13 @@ class Replay:
         self.schema = slotted.drop("_due", *files_by).schema
         if files_by:
             slotted = clustered_for_writing(slotted, files_by)
-        writer = slotted.write.format(format).options(**_OPTIONS[format])
-        with scoped_settings(self.spark, WRITING_SETTINGS):
-            writer.partitionBy("_due", *files_by).save(self._folder / "waiting")
+        self._as_line_files = files_by and format == "text" and self._folder.is_on_local_disk()
+        if self._as_line_files:
+            write_line_files(slotted, self._folder.local_path("waiting"), LINE, "_due", files_by)
+        else:
+            writer = slotted.write.format(format).options(**_OPTIONS[format])
+            with scoped_settings(self.spark, WRITING_SETTINGS):
+                writer.partitionBy("_due", *files_by).save(self._folder / "waiting")
         self._folder.create("inbox")
         slots = (name.partition("_due=")[2] for name in self._folder.names("waiting"))
         self._slots = sorted(int(slot) for slot in slots if slot)
@@ -100,7 +105,8 @@ class Replay:
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._workspace.discard(self._name)
+        # Line files lie in <inbox or waiting>/<slot>/<part>.
+        self._workspace.discard(self._name, crowded_depth=3 if self._as_line_files else 0)
 
     def clock(self) -> int:
         """Stands in for ``time.time`` in jobs that run on recorded time."""
