@@ -20,6 +20,9 @@ _THIN_BYTES = 256 << 10
 # Spark's scans and rebalancing cut rows into tasks of about this size, and often no finer.
 _FULL_TASK_BYTES = 128 << 20
 
+# The rows of many small files are gathered into tasks of at most about this size.
+_GATHERED_TASK_BYTES = 64 << 20
+
 _CACHE_SETTINGS = {
     # Uncompressed rows take half the time to cache and to scan.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
@@ -78,12 +81,22 @@ def settled(rows: DataFrame, label: str) -> DataFrame:
 
 
 def spread(rows: DataFrame, bytes_per_task: int) -> DataFrame:
-    """Deal out the rows for costly work, unless their scan gives enough tasks anyway."""
+    """Deal out the rows for costly work, unless their scan gives a fitting number of tasks anyway.
+
+    A scan starts a task for every few files, however small they are. Each task would set up the
+    work anew and write files of its own, so such a batch is gathered into tasks by its bytes.
+    """
     if rows.isStreaming:
         return rows
     size, most = estimated_bytes(rows), cores(rows.sparkSession)
+    scans, enough = _tasks_of_batch(rows), most * (size // (most * _GATHERED_TASK_BYTES) + 1)
+    if scans > 2 * enough:
+        # Files are scanned in order of size, so merged tasks are uneven until they are shuffled.
+        # Every row meets the filter, without which the optimiser would drop the merging.
+        merged = rows.coalesce(2 * enough).where(F.spark_partition_id() >= 0)
+        return merged.repartition(enough)
     tasks = min(most, size // bytes_per_task)
-    is_spread = size >= most * _FULL_TASK_BYTES or tasks <= _tasks_of_batch(rows)
+    is_spread = size >= most * _FULL_TASK_BYTES or tasks <= scans
     return rows if is_spread else rows.repartition(tasks)
 
 

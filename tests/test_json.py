@@ -10,10 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace import JsonFields, SchemaError, SettingsError
+from millrace.execution import cores
 from millrace.functions.time import parse_instant
 from millrace.operators.json_lines import decode_fields, list_rescued, parse_lines, promote_rescued
-from millrace.sources.json_files import StreamSchema
-from tests.support import at, records, tuples
+from millrace.session import scoped_settings
+from millrace.sinks.append_table import AppendTable
+from millrace.sinks.base import Transformed
+from millrace.sources.json_files import StreamSchema, stream_lines
+from millrace.streaming.runner import drain
+from tests.support import at, largest_task_share, physical_plan, records, tuples
 
 
 @pytest.fixture
@@ -25,6 +30,28 @@ def decode(parsed, ddl: str, strict=()):
     return decode_fields(parsed, StructType.fromDDL(ddl), strict)
 
 
+def test_many_small_files_are_read_and_parsed_in_a_few_even_tasks(spark, tmp_path, path):
+    (inbox := tmp_path / "inbox").mkdir()
+    sizes = [1000, *[1] * (10 * cores(spark))]
+    for number, size in enumerate(sizes):
+        (inbox / f"{number}.json").write_text(f'{{"n": {number}}}\n' * size)
+    batches = []
+
+    def typed(lines):
+        rows = decode(parse_lines(lines), "n int").select("n")
+        if not lines.isEmpty():
+            batches.append((physical_plan(rows), largest_task_share(rows)))
+        return rows
+
+    table = AppendTable(spark, path("typed"))
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        drain(stream_lines(spark, str(inbox)), Transformed(typed, table), path("checkpoint"))
+    [(plan, share)] = batches
+    assert "Coalesce" in plan and share < 1.5 / cores(spark)
+    assert len(table.read().inputFiles()) <= cores(spark)
+    assert tuples(table.read()) == [(n,) for n, size in enumerate(sizes) for _ in range(size)]
+
+
 def test_each_line_gets_the_first_fault_that_applies(parse):
     faults = {
         "{}": None,
