@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.execution import is_tiny, settled
 from millrace.functions.columns import all_present, column, columns
 from millrace.operators.enrich import PREFIX
 from millrace.operators.keyed import last_per_key
 from millrace.operators.ordered import with_preceding
 from millrace.operators.replica import reconcile, stamp
-from millrace.operators.skew import lookup_join
+from millrace.operators.skew import hot_keys, lookup_join
 from millrace.operators.versions import ChangeLog
 from millrace.sinks.keyed_table import KeyedTable
 from millrace.workspace import materialize
@@ -105,10 +106,11 @@ def repair_stale(
     batches = table.read().where(f"{REPAIRED} IS NOT TRUE").where(all_present([log.key]))
     stale = materialize(_missed_changes(batches, snapshot, changes, log), "stale")
     filled = {prefix + name: name for name in snapshot.columns}
-    rows = table.lookup(stale).drop(*filled)
+    rows = settled(table.lookup(stale).drop(*filled), "outdated")
     on = {key: f"_stale_{key}" for key in table.keys}
     counted = rows.groupBy(columns(rows.columns)).agg(F.count("*").alias("_rows"))
-    records = lookup_join(counted, stale.withColumnsRenamed(on), on)
+    hot = hot_keys(rows, table.keys, unless=is_tiny)
+    records = lookup_join(counted, stale.withColumnsRenamed(on), on, left_hot=hot)
 
     # A record has one stored row per match, so division tells repeats from the join's fan-out.
     last, step = F.expr("_rows DIV _matches"), F.lit(_COPIES_PER_ARRAY)
@@ -129,11 +131,14 @@ def _missed_changes(
     commits = changes.select(
         key, time.alias("_at"), F.struct(columns([*log.order, *others])).alias("_change")
     )
-    batches = rows.select(key, F.col("batch_clock").alias("_at"), "loaded_at").distinct()
+    from_cache = rows.where("loaded_at < batch_clock")
+    batches = from_cache.select(key, F.col("batch_clock").alias("_at"), "loaded_at").distinct()
     timeline = batches.unionByName(commits, allowMissingColumns=True)
     committed, loaded_at = F.col("_change")[log.time], F.col("loaded_at")
     folds = {"_change": (F.max, F.col("_change")), "_first": (F.min, committed)}
-    dated = with_preceding(timeline, [log.key], ["_at", "loaded_at"], folds)
+    # A key has one entry per batch, so only its changes can crowd its timeline.
+    hot = hot_keys(commits, [log.key])
+    dated = with_preceding(timeline, [log.key], ["_at", "loaded_at"], folds, hot=hot)
     initial = snapshot.groupBy(key.alias("_of")).agg(F.count("*").alias("_initial"))
     stale = lookup_join(dated.where(committed > loaded_at), initial, {log.key: "_of"}, left_hot=())
     matches = F.coalesce(F.when(F.col("_first") > loaded_at, F.col("_initial")), F.lit(1))

@@ -16,6 +16,7 @@ from millrace.plans.dataset import CUTOVER, Run, tables
 from millrace.reports.lifetimes import staleness_audit
 from millrace.reports.log import with_run
 from millrace.sinks.base import Sink
+from millrace.sinks.keyed_table import Inserts
 from millrace.sources.replay import Replay
 from millrace.streaming.cache import (
     Adaptive,
@@ -93,7 +94,7 @@ def enrich_repair_stale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich from a one-hour cache, then repair the rows that it served from outdated entities."""
     run = Run(spark, data_dir, "repair-stale")
     enriched = run.keyed_table("enriched", ["id", "batch_clock"], buckets=1, repeated_keys=True)
-    _play_amid_changes(run, enriched, Expiring())
+    _play_amid_changes(run, Inserts(enriched), Expiring())
     repair_stale(enriched, run.table("entities").select(_ENTITY), run.table("entity_changes"))
     return enriched.read().select(*_ENRICHED, "loaded_at", REPAIRED).fillna(False, [REPAIRED])
 

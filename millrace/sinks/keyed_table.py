@@ -44,7 +44,10 @@ _MAX_PUSHED_LISTS = 64
 
 @dataclass(frozen=True)
 class _Version:
-    """What a table consists of. ``layers`` gives the size of each folder, oldest first."""
+    """What a table consists of. ``layers`` gives the size of each folder, oldest first.
+
+    ``inserts`` names the layers that share no key with an older one.
+    """
 
     keys: list[str]
     buckets: int
@@ -53,6 +56,7 @@ class _Version:
     progress: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
     order_by: list[str] = field(default_factory=list)
+    inserts: list[str] = field(default_factory=list)
 
 
 class KeyedTable(Sink):
@@ -162,10 +166,19 @@ class KeyedTable(Sink):
         if delete_if is not None:
             rows = rows.withColumn("_deleted", delete_if)
         layer, count = self._write_layer(self._with_bucket(version, rows))
-        self._commit(replace(version, layers=version.layers | layer), batch)
-        if len(version.layers) + len(layer) > self.max_layers:
-            self.vacuum()
-            self._merge(_layers_to_merge(version.layers | layer))
+        self._add_layer(version, layer, batch)
+        return count
+
+    def insert(self, rows: DataFrame, batch: BatchId | None = None) -> int:
+        """Add rows whose keys the caller knows to be new, so that reads need not compare them.
+
+        A batch that comes a second time replaces its rows, as in ``write``.
+        """
+        version = self._widened(self._current(), rows)
+        layer, count = self._write_layer(self._with_bucket(version, rows))
+        if not (batch and self.has(batch)):
+            version = replace(version, inserts=[*version.inserts, *layer])
+        self._add_layer(version, layer, batch)
         return count
 
     def overwrite(
@@ -212,8 +225,15 @@ class KeyedTable(Sink):
         schema = accept_schema(StructType.fromJson(version.schema), rows.schema, self.path, True)
         return replace(version, schema=schema.jsonValue())
 
+    def _add_layer(self, version: _Version, layer: dict[str, int], batch: BatchId | None) -> None:
+        self._commit(replace(version, layers=version.layers | layer), batch)
+        if len(version.layers) + len(layer) > self.max_layers:
+            self.vacuum()
+            self._merge(_layers_to_merge(version.layers | layer))
+
     def _commit(self, version: _Version, batch: BatchId | None) -> None:
         reached = {batch.stream: batch.number} if batch else {}
+        version = replace(version, inserts=sorted(version.layers.keys() & version.inserts))
         self._versions.add(asdict(replace(version, progress=version.progress | reached)))
 
     def _with_bucket(self, version: _Version, rows: DataFrame) -> DataFrame:
@@ -256,6 +276,8 @@ class KeyedTable(Sink):
         if forget_deletions or not (older or version.order_by):
             rows = rows.where("_deleted IS NOT TRUE")
         layer, count = self._write_layer(_in_hash_ranges(self._with_bucket(version, rows), version))
+        if set(newest) <= set(version.inserts):
+            version = replace(version, inserts=[*version.inserts, *layer])
         self._commit(replace(version, layers=older | layer), None)
         log.info("Merged %d layers of %s into one of %d rows", len(newest), self.path, count)
 
@@ -267,10 +289,10 @@ class KeyedTable(Sink):
         return rows.where("_deleted IS NOT TRUE").drop("_deleted", "_bucket", "_hash", APPEND_ORDER)
 
     def _latest(self, version: _Version, layers: list[str], narrow: Narrowing) -> DataFrame:
-        """Each key's greatest rows by order, then layer. Only increments' keys are gathered."""
+        """Each key's greatest rows by order, then layer. Only upserted keys are gathered."""
         rows = narrow(self._scan(version, layers))
-        if len(layers) > 1:
-            age, rivals = "bigint(left(_layer, 10))", narrow(self._scan(version, layers[1:]))
+        if upserts := [name for name in layers[1:] if name not in version.inserts]:
+            age, rivals = "bigint(left(_layer, 10))", narrow(self._scan(version, upserts))
             if version.order_by:
                 age = f"struct({', '.join(map(quoted, version.order_by))}, {age} AS _age)"
                 contested = rivals.select(self._aliased_keys).distinct()
@@ -295,6 +317,19 @@ class KeyedTable(Sink):
         return reader.parquet(*(self._folder / name for name in layers))
 
 
+class Inserts(Sink):
+    """Feeds a keyed table with batches that share no key, as when their time is part of it."""
+
+    def __init__(self, table: KeyedTable):
+        self.table = table
+
+    def prepare(self, rows: DataFrame) -> None:
+        self.table.prepare(rows)
+
+    def write(self, rows: DataFrame, batch: BatchId) -> int:
+        return self.table.insert(rows, batch)
+
+
 def _sort_hash(key: Sequence[Column], buckets: int) -> Column:
     bucket = F.shiftleft(bucket_of(key, buckets).cast("bigint"), _HASH_BITS)
     return bucket + F.shiftrightunsigned(F.xxhash64(*key), 64 - _HASH_BITS)

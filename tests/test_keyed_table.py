@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from millrace import KeyColumnError, KeyedTable
 from millrace.session import scoped_settings
-from tests.support import assert_same_rows, batch, largest_task_share, physical_plan, tuples
+from millrace.sinks.keyed_table import Inserts
+from tests.support import assert_same_rows, batch, feed, largest_task_share, physical_plan, tuples
 
 PAIR = "id string, value int"
 
@@ -20,6 +21,20 @@ def stored_ids(table: KeyedTable) -> list[str]:
     return sorted(key for file in files for key in pq.ParquetFile(file).read()["id"].to_pylist())
 
 
+def test_inserted_batches_are_read_without_a_join_and_can_be_replaced(spark, path, frame):
+    table = KeyedTable(spark, path("t"), buckets=1, max_layers=3)
+    feed(Inserts(table), *(frame(PAIR, (key, 1), (key, 1)) for key in "abcde"))
+    assert "Join" not in physical_plan(KeyedTable(spark, path("t")).read())
+    table.write(frame(PAIR, ("a", 2), ("e", 2)))
+    assert tuples(table.read()) == sorted([("a", 2), ("e", 2), *((key, 1) for key in "bbccdd")])
+
+
+def test_an_inserted_batch_that_comes_again_is_stored_once(spark, path, frame):
+    table = KeyedTable(spark, path("t"), buckets=1)
+    feed(Inserts(table), frame(PAIR, ("a", 1)), frame(PAIR, ("b", 2)), times=2)
+    assert tuples(table.read()) == [("a", 1), ("b", 2)]
+
+
 def test_upserts_and_deletes_behave_like_a_dictionary_across_merges(spark, path, frame):
     chance, expected = random.Random(1), {}
     table = KeyedTable(spark, path("t"), buckets=2, max_layers=2)
