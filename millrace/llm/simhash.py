@@ -1,10 +1,9 @@
 """Near-duplicate detection by SimHash fingerprints (Charikar, 2002) and vantage-point trees.
 
-Equal fingerprints are merged first, so any number of copies is one point. The top levels of the
-tree are column expressions that send each point to shards whose boundaries overlap, and a shard
-that turns out too large is split again. A task grows the rest of the tree over its shard, finds the
-close pairs exactly, and returns at most one link per point. The links of all shards are then joined
-into components.
+Equal fingerprints are merged first, so any number of copies is one point. Each point goes to a
+fixed number of shards, one for each block of its bits, and a close pair meets in one of them. A
+task grows a tree over its shard, finds the close pairs exactly, and returns at most one link per
+point. The links of all shards are then joined into components.
 """
 
 import math
@@ -22,9 +21,9 @@ from pyspark.sql import functions as F
 from millrace.errors import SettingsError
 from millrace.execution import shuffle_partitions
 from millrace.llm.batches import Words, per_text
-from millrace.llm.columns import disclose, enclose, on_all_cores, tie_break, uniform
+from millrace.llm.columns import disclose, enclose, on_all_cores, tie_break
 from millrace.llm.components import connected_components
-from millrace.llm.vantage_tree import least_linked, top_splits
+from millrace.llm.vantage_tree import least_linked
 from millrace.operators.skew import lookup_join
 from millrace.workspace import materialize
 
@@ -33,15 +32,11 @@ SEED = 42
 # Beyond this, the overlap of a split holds nearly all points and the tree prunes nothing.
 MAX_DISTANCE = 6
 
-_SAMPLE_POINTS = 1024
 _MIN_SHARD_POINTS, _MAX_SHARD_POINTS = 2048, 2_000_000
 
-# A shard with over this many times the intended points is split again.
+# Points that agree in a block are split again if they would fill over this many shards.
 CROWDED = 4
 
-# With its overlap, one side of a split keeps about this share of the points.
-_SIDE_SHARE = 0.6
-
 
 def simhash(text: Column | str, shingle: int = 3) -> Column:
     """The 64 bits that are set in over half of the XXH64 hashes of a text's shingles, as a long.
@@ -115,22 +110,19 @@ def drop_near_copies(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -
 def in_shards(points: DataFrame, reach: int, shard_points: int | None = None) -> DataFrame:
     """Deal each distinct ``node`` to shards of bounded size, so that every close pair shares one.
 
-    A sample only balances the shards. Their sizes are then checked on all points.
+    The bits are dealt into ``reach + 1`` masks, and a close pair agrees under one of them. The
+    points that agree under a mask form a part, and whole parts are bundled into shards. So outside
+    dense clusters a point has ``reach + 1`` copies, however many points and shards there are.
     """
     total = points.count()
     per_task = total // shuffle_partitions(points.sparkSession)
     shard_points = shard_points or min(max(per_task, _MIN_SHARD_POINTS), _MAX_SHARD_POINTS)
-    depth = max(math.ceil(math.log(shard_points / max(total, 1), _SIDE_SHARE)), 1)
-    sample = points.where(uniform("node") * total < _SAMPLE_POINTS).orderBy(uniform("node"))
-    sample = np.array([node for (node,) in sample.limit(_SAMPLE_POINTS).collect()], np.int64)
-
-    points = points.withColumn("shard", F.lit(0).cast("bigint"))
-    for vantage, radius in top_splits(sample.view(np.uint64), depth, reach):
-        distance = F.bit_count(F.col("node").bitwiseXOR(vantage - (vantage >> 63 << 64)))
-        sides = F.sequence((distance > radius + reach).cast("int"), (distance > radius).cast("int"))
-        points = points.withColumn("side", F.explode(sides))
-        points = points.select("node", (2 * F.col("shard") + F.col("side")).alias("shard"))
-    return _without_crowds(points, reach, shard_points)
+    bits = np.int64(1) << np.arange(64)
+    masks = F.lit([int(bits[turn :: reach + 1].sum()) for turn in range(reach + 1)])
+    whole = points.withColumns({"part": F.lit(0), "masks": masks})
+    parts = _without_crowds(_split(whole), reach, max(CROWDED * shard_points, 1 << reach))
+    shards = max(math.ceil(parts.count() / shard_points), 1)
+    return parts.select("node", F.pmod("part", shards).alias("shard"))
 
 
 def _fingerprints(texts: pa.Array, shingle: int) -> np.ndarray:
@@ -149,29 +141,27 @@ def _fingerprints(texts: pa.Array, shingle: int) -> np.ndarray:
     return fingerprints.view("<i8").ravel()
 
 
-def _without_crowds(shards: DataFrame, reach: int, shard_points: int) -> DataFrame:
-    """Split the shards that a dense cluster overfills, because no vantage point separates it.
+def _split(parts: DataFrame) -> DataFrame:
+    """Copy each point once for each of its ``masks``, into the part that agrees with it there."""
+    masked = parts.select("node", "part", F.explode("masks").alias("mask"))
+    return masked.selectExpr("node", "xxhash64(part, mask, node & mask) AS part")
+
 
-    The bits that vary in such a shard are dealt into ``reach + 1`` masks, and a close pair agrees
-    under one of them. Fewer bits vary in each part, so a few passes make all parts small enough.
-    They are then bundled into new shards, with negative numbers.
+def _without_crowds(parts: DataFrame, reach: int, limit: int) -> DataFrame:
+    """Split the parts that a dense cluster fills with over ``limit`` points, by the bits that vary.
+
+    Fewer bits vary in each new part, so a few passes make all of them small enough.
     """
-    limit, fitting = max(CROWDED * shard_points, 1 << reach), []
-    while not (crowds := materialize(_crowds(shards, reach, limit), "crowds")).isEmpty():
-        routed = lookup_join(shards, crowds, {"shard": "crowd"})
-        fitting.append(routed.where("crowd IS NULL").select("node", "shard"))
-        masked = routed.select("node", "shard", F.explode("masks").alias("mask"))
-        parts = masked.selectExpr("node", "xxhash64(shard, mask, node & mask) AS shard")
-        shards = materialize(parts, "parts")
-    if not fitting:
-        return shards
-    parts = reduce(DataFrame.unionByName, fitting[1:], shards)
-    bundle = -1 - F.pmod("shard", math.ceil(parts.count() / shard_points))
-    return fitting[0].unionByName(parts.withColumn("shard", bundle))
-
-
-def _crowds(shards: DataFrame, reach: int, limit: int) -> DataFrame:
-    """Each shard of over ``limit`` points as ``crowd``, with the ``masks`` that split it."""
+    fitting = []
+    while not (crowds := materialize(_crowds(parts, reach, limit), "crowds")).isEmpty():
+        routed = lookup_join(parts, crowds, {"part": "crowd"})
+        fitting.append(routed.where("crowd IS NULL").select("node", "part"))
+        parts = materialize(_split(routed), "parts")
+    return reduce(DataFrame.unionByName, fitting, parts)
+
+
+def _crowds(parts: DataFrame, reach: int, limit: int) -> DataFrame:
+    """Each part of over ``limit`` points as ``crowd``, with the ``masks`` that split it."""
     bits = F.expr("array_remove(transform(sequence(0, 63), i -> varying & shiftleft(1L, i)), 0L)")
 
     def mask(turn: Column) -> Column:
@@ -179,7 +169,7 @@ def _crowds(shards: DataFrame, reach: int, limit: int) -> DataFrame:
         return F.aggregate(own, F.lit(0).cast("bigint"), lambda some, bit: some.bitwiseOR(bit))
 
     return (
-        shards.groupBy(F.col("shard").alias("crowd"))
+        parts.groupBy(F.col("part").alias("crowd"))
         .agg(F.count("*").alias("n"), F.expr("bit_or(node) ^ bit_and(node) AS varying"))
         .where(F.col("n") > limit)
         .select("crowd", F.transform(F.lit(list(range(reach + 1))), mask).alias("masks"))

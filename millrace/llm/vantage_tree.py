@@ -7,7 +7,6 @@ whole on one side, and no pair across the sides needs to be looked at.
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 
@@ -18,28 +17,6 @@ _VANTAGE_TRIALS = 4
 _USEFUL_SPLIT = 0.85
 
 
-class Split(NamedTuple):
-    """Inner points lie up to ``radius + reach`` from the vantage, outer ones beyond ``radius``."""
-
-    vantage: int
-    radius: int
-
-
-def top_splits(sample: np.ndarray, depth: int, reach: int) -> list[Split]:
-    """One split for each of the top levels of a tree, shared by all nodes of the level.
-
-    Each vantage is about half of the bits away from the earlier ones, so that their distances are
-    unrelated and a sample of fixed size balances any number of levels.
-    """
-    splits, likeness = [], np.zeros(len(sample), int)
-    for _ in range(min(depth, len(sample))):
-        vantage = sample[likeness.argmin()]
-        distances = np.bitwise_count(sample ^ vantage)
-        splits.append(Split(int(vantage), _best_radius(distances, reach)[1]))
-        likeness = np.maximum(likeness, np.abs(distances.astype(int) - 32))
-    return splits
-
-
 def close_pairs(points: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """All pairs of the distinct points within reach, a leaf at a time. A pair may come again."""
     random, nodes = np.random.default_rng(0), [points]

@@ -67,6 +67,12 @@ def test_a_dense_cluster_overfills_no_shard_and_loses_no_pair(frame, reach):
     assert all(shards[nodes[a]] & shards[nodes[b]] for a, b in pairs)
 
 
+@pytest.mark.parametrize("shard_points", [1000, 10])
+def test_a_point_has_as_many_copies_however_many_shards_there_are(spark, shard_points):
+    points = spark.range(5000).selectExpr("xxhash64(id) AS node")
+    assert in_shards(points, 2, shard_points).count() == 3 * 5000
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_components_of_a_long_chain_and_a_hub(frame):
     chain = random.Random(0).sample(range(30), 30)
