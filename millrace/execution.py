@@ -109,17 +109,22 @@ def in_even_ranges(rows: DataFrame, order: Sequence[Column | str], ranges: int)
     return tied.repartitionByRange(ranges, *order, "_tie_break").drop("_tie_break")
 
 
-def clustered_for_writing(rows: DataFrame, by: Sequence[str], folders: int = 64) -> DataFrame:
+def clustered_for_writing(
+    rows: DataFrame, by: Sequence[str], folders: int = 64, then_by: Sequence[str] = ()
+) -> DataFrame:
     """Bring the rows of each output folder together, but let several tasks write a large one.
 
     Rebalancing does that without the sampling pass of ranges, though only in tasks of full size.
+
+    Args:
+        then_by: The order along which ranges cut a folder that several tasks write.
     """
     tasks = cores(rows.sparkSession)
     if is_small(rows):
         return rows.repartition(min(tasks, folders), *by)
     if _fills_all_cores(rows):
         return rows.hint("rebalance", *by)
-    return in_even_ranges(rows, by, tasks)
+    return in_even_ranges(rows, [*by, *then_by], tasks)
 
 
 def worth_caching(rows: DataFrame) -> bool:

@@ -339,7 +339,7 @@ def _in_hash_ranges(rows: DataFrame, version: _Version) -> DataFrame:
     """Give each file of a large layer its own hashes, so that a key is looked for in only one."""
     bits = min((estimated_bytes(rows) // (version.buckets * _RANGE_BYTES)).bit_length(), _HASH_BITS)
     ranged = rows.withColumn("_range", F.shiftright("_hash", _HASH_BITS - bits))
-    return clustered_for_writing(ranged, ["_range"], version.buckets).drop("_range")
+    return clustered_for_writing(ranged, ["_range"], version.buckets, ["_hash"]).drop("_range")
 
 
 def _layers_to_merge(sizes: Mapping[str, int]) -> list[str]:
