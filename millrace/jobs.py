enrich_into_format: reuse batches that are stored or parsed

Symptom: After a restart the JSON job parsed, sampled and recounted a batch that its table and quarantine already held, and it cached parsed batches a second time for the join.
Evidence: On the large input, 1,500,062 lines were parsed to deliver 1,000,000, and 523,826 stored rows were read back for counts that nothing used.
Fix: A replayed batch that both tables have is skipped; if only its good rows are stored, it is parsed for its bad lines but not joined. The join reads the decoder's cached rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1602 -> 1511 s, shuffle 5.38 -> 5.37 GB, spill 0.00 -> 0.00 GB, read 35.42 -> 26.61 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 6048 -> 4999 s, shuffle 13.51 -> 13.51 GB, spill 0.00 -> 0.00 GB, read 212.42 -> 159.86 GB, longest task 45 -> 51 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1810 -> 1652 s, shuffle 5.35 -> 5.34 GB, spill 0.00 -> 0.00 GB, read 37.27 -> 26.50 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -149,6 +149,7 @@ def start_enrichment(
         _as_sink(spark, output, output_format, output_options, fields),
         prefix_all=True,
         recorder=recorder,
+        cache_batches=False,
     )
     if memory_log_path:
         enricher = MemoryLog(enricher, cache, AppendTable(spark, memory_log_path))

@@ -32,6 +32,10 @@ class Sink(ABC):
     def prepare(self, rows: DataFrame) -> None:
         """Before the stream starts: check the columns of the empty ``rows`` and create tables."""
 
+    def has(self, batch: BatchId) -> bool:
+        """Whether the batch is known to be stored, so that a replay would have nothing to do."""
+        return False
+
     @abstractmethod
     def write(self, rows: DataFrame, batch: BatchId) -> int:
         """Consume a batch, perhaps not for the first time. Returns the number of rows stored."""

@@ -23,6 +23,7 @@ class Enricher(Sink):
         provenance: Add ``batch_no``, ``batch_clock``, and the ``loaded_at`` and
             ``lifetime_seconds`` of the dimension that the batch saw.
         recorder: Where to log the size, duration and cache use of each attempt at a batch.
+        cache_batches: Cache a batch that is read twice. Needless if an earlier step holds it.
     """
 
     def __init__(
@@ -35,6 +36,7 @@ class Enricher(Sink):
         prefix_all: bool = False,
         provenance: bool = False,
         recorder: RunRecorder | None = None,
+        cache_batches: bool = True,
     ):
         self.dimension = dimension
         self.output = output
@@ -43,11 +45,16 @@ class Enricher(Sink):
         self.prefix_all = prefix_all
         self.provenance = provenance
         self.recorder = recorder
+        self.cache_batches = cache_batches
 
     def prepare(self, rows: DataFrame) -> None:
         nothing = Snapshot(self.dimension.source.load().limit(0), 0, 0)
         self.output.prepare(self._join(rows, nothing, 0))
 
+    def has(self, batch: BatchId) -> bool:
+        # A recorder has yet to log the attempt that gets the batch through.
+        return not self.recorder and self.output.has(batch)
+
     def write(self, rows: DataFrame, batch: BatchId) -> int:
         if not self.recorder:
             return self._enrich(rows, batch, Attempt())
@@ -67,7 +74,8 @@ class Enricher(Sink):
     def _enrich(self, rows: DataFrame, batch: BatchId, attempt: Attempt) -> int:
         with ExitStack() as caching:
             # A join of two large sides reads the batch again to find its hot keys.
-            caching.enter_context(persisted(rows, only_if=worth_caching(rows)))
+            if self.cache_batches:
+                caching.enter_context(persisted(rows, only_if=worth_caching(rows)))
             snapshot = self.dimension.snapshot(lambda: hot_keys(rows, list(self.on), is_tiny))
             attempt.batch_clock, attempt.cache_hit = snapshot.now, snapshot.hit
             if not snapshot.samples_records():

@@ -35,6 +35,9 @@ class JsonDecoder(Sink):
     A batch is parsed, typed and cached once, under the columns known so far. The same pass sums up
     what was left over, which tells of new fields, of values that do not fit and of bad lines.
 
+    A replay of a batch that both outputs have is not read, and counts as no rows stored. If only
+    the good rows are there, it is parsed again for any bad lines that the failure left unwritten.
+
     Args:
         reserved_prefix: Marks the columns that later steps add. No inferred field gets such a name.
     """
@@ -56,6 +59,10 @@ class JsonDecoder(Sink):
             self.output.prepare(_good_rows(typed))
 
     def write(self, rows: DataFrame, batch: BatchId) -> int:
+        is_delivered = self.output.has(batch)
+        if is_delivered and self.quarantine.has(batch):
+            log.info("Batch %s is stored already", batch)
+            return 0
         known = self.schema.current()
         with persisted(self._typed(rows, known)) as typed, ThreadPoolExecutor(1) as aside:
             sightings = sight_members(typed, only=None if self.schema.is_open() else known.names)
@@ -69,7 +76,7 @@ class JsonDecoder(Sink):
 
             quarantined = aside.submit(set_bad_lines_aside)
             widened = FieldReader(added).read(typed) if added.names else typed
-            written = self.output.write(_good_rows(widened), batch)
+            written = 0 if is_delivered else self.output.write(_good_rows(widened), batch)
             quarantined.result()
         return written
 
