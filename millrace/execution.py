@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from threading import Lock
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,6 +70,14 @@ def is_tiny(rows: DataFrame) -> bool:
     return 4 * estimated_bytes(rows) <= _broadcast_threshold(rows)
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether the rows are only read, filtered and projected, so reading again shuffles nothing."""
+    plan = _optimized(rows)
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.children().isEmpty()
+
+
 def scatters_thinly(rows: DataFrame) -> bool:
     """Whether a shuffle of the rows leaves many partitions with hardly anything in them."""
     partitions = shuffle_partitions(rows.sparkSession)
@@ -133,10 +142,12 @@ def worth_caching(rows: DataFrame) -> bool:
     return _broadcast_threshold(rows) < estimated_bytes(rows) <= room
 
 
-def persist_uncompressed(rows: DataFrame) -> DataFrame:
-    """Cache rows in memory and on disk as they are. Lost parts are rebuilt from their lineage."""
+def persist_uncompressed(
+    rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER
+) -> DataFrame:
+    """Cache rows as they are. Lost parts are rebuilt from their lineage."""
     with _cache_settings_lock, scoped_settings(rows.sparkSession, _CACHE_SETTINGS):
-        return rows.persist()
+        return rows.persist(level)
 
 
 @contextmanager

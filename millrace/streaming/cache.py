@@ -3,11 +3,13 @@
 import logging
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cache
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from millrace.errors import SettingsError
 from millrace.execution import (
     MEMORY_PER_STORED_BYTE,
     estimated_bytes,
+    is_plain_scan,
     is_small,
     persist_uncompressed,
 )
@@ -31,6 +34,8 @@ log = logging.getLogger(__name__)
 
 DEFAULT_LIFETIME_SECONDS = 3600
 
+_COPY_ID = "_copy_id"
+
 
 class RefreshPolicy(ABC):
     """Decides before each batch whether the held copy must be replaced."""
@@ -280,24 +285,21 @@ class DimensionCache:
         # Files are compressed, so only the cached size shows whether it can be broadcast.
         if is_small(rows) and is_small(held := self._cache(rows)):
             return Snapshot(held, now, now)
-        hot = hot_keys(rows, self.keys)
-        if hot:
-            return Snapshot(self._cache(rows), now, now, hot_keys=hot)
-        arranged = ArrangedDimension.of(rows, self.keys, records_hot())
-        arranged = replace(arranged, packed=self._cache(arranged.packed))
+        with _computed_once(rows) as loaded:
+            hot = hot_keys(loaded, self.keys)
+            if hot:
+                return Snapshot(self._cache(loaded), now, now, hot_keys=hot)
+            arranged = ArrangedDimension.of(loaded, self.keys, records_hot())
+            arranged = replace(arranged, packed=self._cache(arranged.packed))
         return Snapshot(arranged.rows, now, now, arranged=arranged)
 
     def _cache(self, rows: DataFrame) -> DataFrame:
-        """Persist and load the rows.
-
-        Spark serves every equal plan from a cache, even after the files have changed. A constant
-        column makes this plan unlike that of any other reader of the table.
-        """
+        """Persist and load the rows."""
         if self._cached is not None:
             self._cached.unpersist()
-        self._cached = persist_uncompressed(rows.withColumn("_copy_id", F.lit(unique_token())))
+        self._cached = persist_uncompressed(_with_copy_id(rows))
         log.info("Holding %d rows of %s", self._cached.count(), ", ".join(self.source.paths))
-        return self._cached.drop("_copy_id")
+        return self._cached.drop(_COPY_ID)
 
     def _save(self, rows: DataFrame) -> DataFrame:
         spark = self.source.spark
@@ -305,3 +307,29 @@ class DimensionCache:
         path = self._saved / self._saved.reserve("copy-")
         rows.write.parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Inside a ``with`` block, rows that can be read again without repeating their shuffles.
+
+    They wait on the executors' disks, where they take no memory from the copy that is being built.
+    """
+    if is_small(rows) or is_plain_scan(rows):
+        yield rows
+        return
+    computed = persist_uncompressed(_with_copy_id(rows), StorageLevel.DISK_ONLY)
+    try:
+        # Samples are sized by the rows' bytes, which Spark knows only once they are loaded.
+        computed.count()
+        yield computed.drop(_COPY_ID)
+    finally:
+        computed.unpersist()
+
+
+def _with_copy_id(rows: DataFrame) -> DataFrame:
+    """Add a constant column that makes the plan unlike that of any other reader of the table.
+
+    Spark serves every equal plan from a cache, even after the files have changed.
+    """
+    return rows.withColumn(_COPY_ID, F.lit(unique_token()))

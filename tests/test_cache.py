@@ -5,6 +5,7 @@ from dataclasses import dataclass
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from millrace import (
     Adaptive,
@@ -133,6 +134,46 @@ def test_a_large_held_dimension_is_not_shuffled_or_sorted_again(
     assert tuples(joined, "id", "version") == [(id, 1 if id == "a" else None) for id in sorted(ids)]
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("key", "hot"), [("n", 0), ("if(n % 5 = 0, 0, n)", 1)])
+def test_a_large_computed_dimension_is_computed_once_per_load(spark, key, hot):
+    computed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda n: computed.add(1) or n, "bigint").asNondeterministic()
+    numbers = spark.range(1000, numPartitions=2).select(counted("id").alias("n")).distinct()
+    rows = numbers.selectExpr(f"{key} AS id", "n")
+    cache = DimensionCache(StoredDimension(spark, [], lambda: rows, immutable_files=True), Pinned())
+    snapshot = cache.snapshot()
+    assert tuples(snapshot.rows, "n") == list(zip(range(1000)))
+    cache.release()
+    assert (computed.value, len(snapshot.hot_keys)) == (1000, hot)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_reload_keeps_odd_rows_and_one_copy_that_outlives_its_blocks(spark, path, frame):
+    entities = [("a", 1), ("a", 1), ("b", 2), ("b", 3), ("", None), ("c", 4), (None, 5)]
+    frame("id string, version int", *entities).write.parquet(path("entities"))
+    logged = "change_id int, committed_at int, id string, is_delete boolean, version int"
+    source = StoredDimension.with_change_log(
+        spark, path("entities"), path("log"), frame(logged).schema
+    )
+    records = frame("id string", *zip([None, "", "a", "b", "b", "c"]))
+    others, cache = cached_ids(spark), DimensionCache(source, OnChange())
+
+    def joined_after(*changes: tuple) -> list[tuple]:
+        frame(logged, *changes).write.mode("append").parquet(path("log"))
+        snapshot = cache.snapshot()
+        (held,) = cached_ids(spark) - others
+        spark.sparkContext._jsc.sc().env().blockManager().master().removeRdd(held, True)
+        return tuples(snapshot.enrich(records, {"id": "id"}), "id", "version")
+
+    untouched = [(None, None), ("", None), ("a", 1), ("a", 1)]
+    assert joined_after() == [*untouched, ("b", 2), ("b", 2), ("b", 3), ("b", 3), ("c", 4)]
+    changes = (2, 1, "b", False, 7), (1, 1, "b", False, 6), (3, 2, "c", True, None)
+    assert joined_after(*changes) == [*untouched, ("b", 7), ("b", 7), ("c", None)]
+    cache.release()
+    assert cached_ids(spark) <= others
+
+
 def test_an_adaptive_lifetime_halves_on_change_and_doubles_when_quiet():
     policy, now, lifetimes = Adaptive(400, shortest=100, longest=800), 0, []
     policy.loaded(now)
