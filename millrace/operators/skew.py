@@ -58,21 +58,27 @@ class RecentHotKeys:
 
     def __init__(self, every: int = 10):
         self.every = every
-        self._batches = 0
+        self._batches_left = 0
         self._hot: list[int] = []
 
     @property
     def is_due(self) -> bool:
         """Whether the next large batch will be sampled."""
-        return self._batches % self.every == 0
+        return self._batches_left == 0
 
-    def of(self, rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    def remember(self, hot: list[int]) -> None:
+        """Let the result of a sample stand for the next ``every`` large batches."""
+        self._hot, self._batches_left = hot, self.every
+
+    def of(
+        self, rows: DataFrame, keys: Sequence[str], unless: Callable[[DataFrame], bool] = is_small
+    ) -> list[int]:
         """The keys to spread in a batch. A small one needs none, and does not count."""
-        if rows.isStreaming or is_small(rows):
+        if rows.isStreaming or unless(rows):
             return []
         if self.is_due:
-            self._hot = hot_keys(rows, keys)
-        self._batches += 1
+            self.remember(hot_keys(rows, keys, unless))
+        self._batches_left -= 1
         return self._hot
 
 

@@ -4,8 +4,8 @@ import logging
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from contextlib import contextmanager, nullcontext
+from dataclasses import dataclass, field, replace
 from functools import cache
 from typing import NamedTuple
 
@@ -19,13 +19,14 @@ from millrace.execution import (
     estimated_bytes,
     is_plain_scan,
     is_small,
+    is_tiny,
     persist_uncompressed,
 )
 from millrace.files import Folder, unique_token
 from millrace.functions.columns import Names, all_present, as_names, require_keys
 from millrace.operators.arranged import ArrangedDimension
 from millrace.operators.enrich import enrich
-from millrace.operators.skew import hot_keys
+from millrace.operators.skew import RecentHotKeys, hot_keys
 from millrace.session import storage_memory
 from millrace.sources.dimension import Listing, StoredDimension
 from millrace.workspace import new_workspace
@@ -137,6 +138,7 @@ class Snapshot:
         hit: It was held from an earlier batch.
         hot_keys: The keys that hold a large share of its rows.
         arranged: The form in which it is held if it is too large to broadcast.
+        records_hot: The stream's hot keys, for a join that shuffles both sides.
     """
 
     rows: DataFrame
@@ -145,16 +147,23 @@ class Snapshot:
     hit: bool = False
     hot_keys: Sequence[int] = ()
     arranged: ArrangedDimension | None = None
+    records_hot: RecentHotKeys = field(default_factory=RecentHotKeys)
 
     def samples_records(self) -> bool:
-        """Whether the next join may read its records a second time, to find their hot keys."""
-        return self.arranged.newly_hot.is_due if self.arranged else not is_small(self.rows)
+        """Whether the next join may read its records again, to find or to split off hot keys."""
+        if self.arranged:
+            return self.arranged.newly_hot.is_due
+        return not is_small(self.rows) and (self.records_hot.is_due or bool(self.hot_keys))
 
     def enrich(self, records: DataFrame, on: Mapping[str, str], **naming: object) -> DataFrame:
         """Left-join records to it, with the ``prefix`` and ``prefix_all`` of ``enrich``."""
         if self.arranged:
             return self.arranged.enrich(records, on, **naming)
-        return enrich(records, self.rows, on, dimension_hot=self.hot_keys, **naming)
+        require_keys(records, on, "record side")
+        hot = None if is_small(self.rows) else self.records_hot.of(records, list(on), is_tiny)
+        return enrich(
+            records, self.rows, on, records_hot=hot, dimension_hot=self.hot_keys, **naming
+        )
 
 
 class DimensionCache:
@@ -202,12 +211,14 @@ class DimensionCache:
         self._over_budget = False
         self._hot_keys: list[int] = []
         self._sampled_at = float("-inf")
+        self._sampled_files: set[str] = set()
+        self._records_hot = RecentHotKeys()
 
     @property
     def is_holding(self) -> bool:
         return self._held is not None
 
-    def snapshot(self, records_hot: Callable[[], Sequence[int]] = tuple) -> Snapshot:
+    def snapshot(self, records_hot: Callable[[], Sequence[int]] | None = None) -> Snapshot:
         """The dimension for a batch that starts now.
 
         Args:
@@ -224,6 +235,7 @@ class DimensionCache:
         # Listed before it is read: a change in between costs a reload instead of going unseen.
         self._held_listing = listing() if self.policy.watches_files else None
         self._held = self._hold(now, records_hot)
+        self._records_hot = RecentHotKeys()
         self.policy.loaded(now)
         return self._held
 
@@ -272,11 +284,11 @@ class DimensionCache:
         """The stored rows. Hot keys change slowly, so they are not sampled for every batch."""
         rows = self.source.load()
         if now - self._sampled_at > DEFAULT_LIFETIME_SECONDS:
-            self._hot_keys = hot_keys(rows.where(all_present(self.keys)), self.keys)
+            self._sample(rows.where(all_present(self.keys)), self._fixed_files(rows))
             self._sampled_at = now
-        return Snapshot(rows, now, now, hot_keys=self._hot_keys)
+        return Snapshot(rows, now, now, hot_keys=self._hot_keys, records_hot=self._records_hot)
 
-    def _hold(self, now: float, records_hot: Callable[[], Sequence[int]]) -> Snapshot:
+    def _hold(self, now: float, records_hot: Callable[[], Sequence[int]] | None) -> Snapshot:
         rows = self.source.load()
         require_keys(rows, self.keys, "dimension")
         rows = rows.where(all_present(self.keys))
@@ -285,14 +297,30 @@ class DimensionCache:
         # Files are compressed, so only the cached size shows whether it can be broadcast.
         if is_small(rows) and is_small(held := self._cache(rows)):
             return Snapshot(held, now, now)
-        with _computed_once(rows) as loaded:
-            hot = hot_keys(loaded, self.keys)
-            if hot:
-                return Snapshot(self._cache(loaded), now, now, hot_keys=hot)
-            arranged = ArrangedDimension.of(loaded, self.keys, records_hot())
+        files = self._fixed_files(rows)
+        with nullcontext(rows) if self._has_sampled(files) else _computed_once(rows) as loaded:
+            self._sample(loaded, files)
+            if self._hot_keys:
+                return Snapshot(self._cache(loaded), now, now, hot_keys=self._hot_keys)
+            arranged = ArrangedDimension.of(loaded, self.keys, records_hot() if records_hot else ())
             arranged = replace(arranged, packed=self._cache(arranged.packed))
+        if records_hot:
+            # It was laid out for this very batch, in which no key can be newly hot.
+            arranged.newly_hot.remember([])
         return Snapshot(arranged.rows, now, now, arranged=arranged)
 
+    def _fixed_files(self, rows: DataFrame) -> set[str]:
+        """The files behind the rows, if their names alone tell what they hold."""
+        return set(rows.inputFiles()) if self.source.immutable_files else set()
+
+    def _has_sampled(self, files: set[str]) -> bool:
+        return bool(files) and files == self._sampled_files
+
+    def _sample(self, rows: DataFrame, files: set[str]) -> None:
+        """Find the dimension's hot keys, unless they were found in the very same files."""
+        if not self._has_sampled(files):
+            self._hot_keys, self._sampled_files = hot_keys(rows, self.keys), files
+
     def _cache(self, rows: DataFrame) -> DataFrame:
         """Persist and load the rows."""
         if self._cached is not None:

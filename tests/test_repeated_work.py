@@ -1,5 +1,6 @@
 """Work that a stream does only once, however often it restarts or reloads its dimension."""
 
+from itertools import count
 from unittest.mock import Mock
 
 import pytest
@@ -10,17 +11,19 @@ from millrace import (
     AppendTable,
     DimensionCache,
     Enricher,
+    Expiring,
     JsonFields,
     Pinned,
     StoredDimension,
     execution,
     start_enrichment,
 )
+from millrace.session import scoped_settings
 from millrace.sources.json_files import StreamSchema
 from millrace.streaming.ingestion import JsonDecoder
 from millrace.streaming.metrics import RunRecorder
 from millrace.streaming.runner import AVAILABLE_NOW
-from tests.support import batch, tuples
+from tests.support import assert_same_rows, batch, largest_task_share, tuples
 
 PAIR = "id string, value int"
 FIELDS = JsonFields(declared=PAIR, strict=["value"], infer="never")
@@ -92,3 +95,76 @@ def test_a_parsed_batch_is_cached_once(spark, path, frame, lines, monkeypatch):
     start_enrichment(spark, *locations, fields=FIELDS, trigger=AVAILABLE_NOW).awaitTermination()
     assert tuples(AppendTable(spark, path("good")).read(), "id", "value", "dim_value") == ENRICHED
     assert persist.call_count == 1
+
+
+@pytest.fixture
+def samples(spark, monkeypatch) -> list[DataFrame]:
+    """Collects every frame that is sampled."""
+    kind, sampled = type(spark.range(0)), []
+    sample = kind.sample
+
+    def noted(rows: DataFrame, *arguments, **options) -> DataFrame:
+        sampled.append(rows)
+        return sample(rows, *arguments, **options)
+
+    monkeypatch.setattr(kind, "sample", noted)
+    return sampled
+
+
+@pytest.fixture
+def numbers(spark, path, as_if_large) -> StoredDimension:
+    spark.range(3000).write.parquet(path("numbers"))
+    return StoredDimension.table(spark, path("numbers"), immutable_files=True)
+
+
+def skewed(spark, hot_key: int | None) -> DataFrame:
+    """Numbered records of which a third have the hot key."""
+    key = F.when(F.col("n") % 3 == 0, hot_key).otherwise(F.col("n"))
+    return spark.range(3000, numPartitions=8).toDF("n").withColumn("id", key)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("policy", "sampled_batches"), [(None, 1), (Expiring(0), 3)])
+def test_known_hot_keys_are_not_sampled_again(spark, path, frame, samples, policy, sampled_batches):
+    frame(PAIR, *ENTITIES).write.parquet(path("entities"))
+    entities = StoredDimension.table(spark, path("entities"), immutable_files=True)
+    table = AppendTable(spark, path("good"))
+    job = Enricher(DimensionCache(entities, policy, clock=count().__next__), table)
+    for number, rows in enumerate([[("a", 1)], [], [("a", 1), (None, None)]]):
+        job.write(frame(PAIR, *rows), batch(number))
+    job.close()
+    assert tuples(table.read(), "id", "value", "dim_value") == ENRICHED
+    assert len(samples) == 1 + sampled_batches
+
+
+def test_a_dimension_that_gains_files_is_sampled_again(spark, path, numbers):
+    cache = DimensionCache(numbers, Expiring(0), clock=count().__next__)
+    assert not cache.snapshot().hot_keys
+    skewed(spark, 1).select("id").write.mode("append").parquet(path("numbers"))
+    assert [len(cache.snapshot().hot_keys) for _ in range(2)] == [1, 1]
+    cache.release()
+
+
+@pytest.mark.parametrize("hot_key", [1, None])
+def test_an_unsampled_batch_still_spreads_the_hot_key(spark, numbers, hot_key):
+    cache, records = DimensionCache(numbers, None), skewed(spark, hot_key)
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        _, joined = (cache.snapshot().enrich(records, {"id": "id"}) for _ in range(2))
+        plain = records.join(numbers.load().toDF("dim_id"), F.expr("id = dim_id"), "left")
+        assert_same_rows(joined, plain)
+        assert largest_task_share(joined) < 0.2 < 0.33 < largest_task_share(plain)
+
+
+def test_spark_can_split_a_key_that_turns_hot_between_uncached_samples(spark, path, numbers):
+    cache, table = DimensionCache(numbers, None), AppendTable(spark, path("good"))
+    cache.snapshot().enrich(skewed(spark, 1), {"id": "id"})
+    tiny_limits = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 1.5,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+    }
+    with scoped_settings(spark, tiny_limits):
+        written = Enricher(cache, table).write(skewed(spark, 2), batch(1))
+    per_task = table.read().groupBy("_metadata.file_path").count()
+    assert max(rows for _, rows in per_task.collect()) < 0.2 * written
